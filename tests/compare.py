@@ -44,3 +44,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns as tuples in their order, with timestamps in UTC."""
+    table = result.select(*columns).orderBy(*columns).toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))

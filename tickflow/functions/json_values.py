@@ -14,6 +14,11 @@ _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a generator of one row. Later filters on it stay above, instead of each repeating it."""
+    return F.explode(F.array(value))
+
+
 def with_json_object(rows: DataFrame, payload: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct ``name``, which is null unless ``payload`` is exactly one UTF-8 JSON object.
 
@@ -21,8 +26,7 @@ def with_json_object(rows: DataFrame, payload: str, schema: StructType, name: st
     """
     # Spark stops reading after the first value. Inside an array, whatever trails it has to parse too.
     text = F.concat(F.lit("["), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]"))
-    # The generator keeps later filters from being pushed below the parse, where each would repeat it.
-    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(text, ArrayType(schema), _STRICT))))
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(text, ArrayType(schema), _STRICT)))
     return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
 
 
@@ -31,27 +35,21 @@ def to_json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _is_text(field: Column) -> Column:
-    return F.schema_of_variant(field) == "STRING"
-
-
 def as_text(field: Column) -> Column:
     """The field if it is JSON text, else null."""
-    return F.when(_is_text(field), field.cast("string"))
-
-
-def as_decimal(field: Column) -> Column:
-    """A JSON number or numeric text such as ``-1.50`` or ``2e-05`` as a double, else null."""
-    text = field.cast("string")
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
 def as_number(field: Column) -> Column:
     """A JSON number as a double; null for anything else, numeric text included."""
-    return F.when(~_is_text(field), as_decimal(field))
+    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
+
+
+def as_decimal(field: Column) -> Column:
+    """A JSON number or numeric text such as ``-1.50`` or ``2e-05`` as a double, else null."""
+    return F.regexp_extract(field.cast("string"), _DECIMAL, 0).try_cast("double")
 
 
 def as_integer(field: Column) -> Column:
     """A whole JSON number, or text that spells one, as a bigint; else null."""
-    text = field.cast("string")
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.regexp_extract(field.cast("string"), _INTEGER, 0).try_cast("bigint")

@@ -18,9 +18,13 @@ BINANCE_PREFIX = "USDT-"
 RATE_MARKET = "KRW-USDT"
 
 
+def upbit_market(code: Column) -> Column:
+    """The code itself; null without a ``-``."""
+    return F.when(code.contains("-"), code)
+
+
 def upbit_quote(code: Column) -> Column:
-    """The first piece of a code; null without a ``-``."""
-    return F.when(code.contains("-"), F.substring_index(code, "-", 1))
+    return F.substring_index(upbit_market(code), "-", 1)
 
 
 def upbit_base(code: Column) -> Column:

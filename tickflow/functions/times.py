@@ -47,7 +47,8 @@ def utc_date(ms: ColumnOrName) -> Column:
 
 def iso_text(ms: ColumnOrName) -> Column:
     """UTC text such as ``2025-03-01T01:59:11.480000+00:00``, without the fraction when it is zero."""
-    wall_clock = F.timestamp_add("MILLISECOND", column(ms), F.lit("1970-01-01").cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_clock = F.timestamp_add("MILLISECOND", F.when(is_time(ms), column(ms)), epoch)
     to_the_second = F.replace(F.substring(wall_clock.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
     millis = F.pmod(ms, F.lit(SECOND_MS))
     fraction = F.concat(F.lit("."), F.lpad((millis * 1000).cast("string"), 6, "0"))

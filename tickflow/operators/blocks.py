@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.ordering import EVENT_ORDER
+from tickflow.functions.ordering import EVENT_ORDER, latest
 from tickflow.functions.times import DAY_MS, MINUTE_MS, floor_ms, steps
 from tickflow.functions.values import ColumnOrName
 
@@ -125,24 +125,29 @@ def with_price_as_of(
     ticks: DataFrame, quotes: DataFrame, name: str, on: Sequence[str], max_age_ms: int, block_ms: int
 ) -> DataFrame:
     """Each tick once, with ``name``: the last price among the quotes of equal ``on`` that are not after
-    it and at most ``max_age_ms`` older.
+    it and at most ``max_age_ms`` older. No row may be both a tick and a quote.
 
     Both sides are merged in time order within blocks. A block's last quote is copied into the later
     blocks in which it may still be fresh.
     """
     block = floor_ms("event_time_ms", block_ms).alias("block_ms")
-    quotes = quotes.select(*on, block, F.struct(*EVENT_ORDER, "price").alias("quote"))
-    stale_at = F.col("quote.event_time_ms") + max(max_age_ms, block_ms)
+    quotes = quotes.select(*on, block, *EVENT_ORDER, F.col("price").alias(name))
+    last_block = floor_ms(F.col("event_time_ms") + max(max_age_ms, block_ms), block_ms)
     handed_on = (
         quotes.groupBy(*on, "block_ms")
-        .agg(F.max("quote").alias("quote"))
-        .withColumn("block_ms", steps(F.col("block_ms") + block_ms, floor_ms(stale_at, block_ms), block_ms))
+        .agg(F.max("event_time_ms").alias("event_time_ms"), latest(name).alias(name))
+        .withColumn("block_ms", steps(F.col("block_ms") + block_ms, last_block, block_ms))
     )
-    merged = ticks.select("*", block).unionByName(quotes.unionByName(handed_on), allowMissingColumns=True)
-    merged = merged.withColumn("event_time_ms", F.coalesce("event_time_ms", "quote.event_time_ms"))
-    # Quotes have no seq column of their own, so they sort before the ticks of their millisecond.
-    in_order = tick_order(*on)
-    quote = F.max("quote").over(so_far(in_order))
-    matched = merged.withColumns({"quote": quote, "kept": F.col("seq").isNotNull() & is_first_copy(in_order)})
-    is_fresh = F.col("event_time_ms") - F.col("quote.event_time_ms") <= max_age_ms
-    return matched.where("kept").select(*ticks.columns, F.when(is_fresh, F.col("quote.price")).alias(name))
+    offered = quotes.unionByName(handed_on, allowMissingColumns=True)
+    merged = ticks.select("*", block).unionByName(offered, allowMissingColumns=True)
+    is_tick = F.col("is_tick")
+    in_order = Window.partitionBy(*on, "block_ms").orderBy("event_time_ms", is_tick, "seq")
+    quoted_ms = F.last(F.when(~is_tick, F.col("event_time_ms")), ignorenulls=True).over(so_far(in_order))
+    price = F.last(name, ignorenulls=True).over(so_far(in_order))
+    matched = merged.withColumn("is_tick", F.col(name).isNull()).withColumns(
+        {
+            name: F.when(F.col("event_time_ms") - quoted_ms <= max_age_ms, price),
+            "kept": is_tick & is_first_copy(in_order),
+        }
+    )
+    return matched.where("kept").select(*ticks.columns, name)

@@ -6,13 +6,12 @@ the segment before it ends in another state than it assumed. Two runs of a segme
 common shift onwards, so this usually settles in two passes, and it always ends with the exact result.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.times import BAR_MS, floor_ms
 from tickflow.functions.values import direction, or_zero
 from tickflow.operators.bars import priced
@@ -20,11 +19,11 @@ from tickflow.operators.blocks import before
 from tickflow.storage import materialize
 
 _SEGMENT = ["market", "segment"]
-# A state is the last price and the two sums. A segment gives one row per shift and a last row, without
-# a seq, that has the states in which it began and ended.
+_STATE = ["last_price", "up", "down"]
+# A segment gives one row per shift and a last row, without a seq, with the state in which it ended.
 _OUTCOME = (
     "market string, segment bigint, seq bigint, event_time_ms bigint, price double, cumulative_move double,"
-    " entry array<double>, exit array<double>"
+    " last_price double, up double, down double"
 )
 
 
@@ -45,19 +44,16 @@ def _accumulate(moves: list[float], up: float, down: float, threshold: float):
 
 
 def _run_segment(ticks: pa.Table, threshold: float) -> pa.Table:
-    entry = ticks["entry"][0].as_py()
-    ticks = ticks.drop_columns("entry").sort_by([("event_time_ms", "ascending"), ("seq", "ascending")])
+    last_price, up, down = (ticks[name][0].as_py() for name in _STATE)
+    ticks = ticks.drop_columns(_STATE).sort_by([(name, "ascending") for name in EVENT_ORDER])
     prices = ticks["price"].to_numpy()
-    previous, up, down = entry or (prices[0], 0.0, 0.0)
-    moves = np.log(prices / np.append(previous, prices[:-1]))
+    moves = np.log(prices / np.append(last_price or prices[0], prices[:-1]))
     shifts, up, down = _accumulate(moves.tolist(), up, down, threshold)
 
     found = ticks.take(pa.array(shifts, pa.int64()))
     found = found.append_column("cumulative_move", pa.array(shifts.values(), pa.float64()))
-    states = ticks.select(_SEGMENT).slice(0, 1)
-    for name, state in (("entry", entry), ("exit", [prices[-1], up, down])):
-        states = states.append_column(name, pa.array([state], pa.list_(pa.float64())))
-    return pa.concat_tables([found, states], promote_options="default")
+    ending = {name: ticks[name][:1] for name in _SEGMENT} | dict(zip(_STATE, ([prices[-1]], [up], [down])))
+    return pa.concat_tables([found, pa.table(ending)], promote_options="default")
 
 
 def _with_segments(ticks: DataFrame, segment_ticks: int) -> DataFrame:
@@ -70,30 +66,26 @@ def _with_segments(ticks: DataFrame, segment_ticks: int) -> DataFrame:
     return joined.withColumn("segment", or_zero("segment")).drop("bar_ms")
 
 
-def _last_runs(outcomes: DataFrame) -> DataFrame:
-    """Each segment's most recent run: its number ``attempt``, and its ``entry`` and ``exit`` states."""
-    runs = outcomes.where(F.col("seq").isNull()).groupBy(*_SEGMENT)
-    return runs.agg(F.max(F.struct("attempt", "entry", "exit")).alias("run")).select(*_SEGMENT, "run.*")
-
-
-def cusum_shifts(ticks: DataFrame, threshold: float = 0.005, segment_ticks: int = 250_000) -> DataFrame:
+def cusum_shifts(ticks: DataFrame, threshold: float = 0.005, segment_ticks: int = 500_000) -> DataFrame:
     """The ticks at which a market's summed log returns reach ``threshold``, upwards or downwards."""
     segments = _with_segments(priced(ticks), segment_ticks)
-    due = segments.withColumn("entry", F.lit(None).cast("array<double>"))
-    passes = []
-    while True:
+    fresh_start = F.struct(*(F.lit(0.0).alias(name) for name in _STATE))
+
+    def run(due: DataFrame) -> DataFrame:
         # A copy of a tick is a move of zero, which changes nothing, so copies need not be removed.
-        outcome = due.groupBy(*_SEGMENT).applyInArrow(lambda rows: _run_segment(rows, threshold), _OUTCOME)
-        passes.append(materialize(outcome).withColumn("attempt", F.lit(len(passes))))
-        outcomes = reduce(DataFrame.unionByName, passes)
-        runs = _last_runs(outcomes)
-        handed_on = runs.withColumn("actual", F.lag("exit").over(Window.partitionBy("market").orderBy("segment")))
-        mistaken = handed_on.where(~F.col("entry").eqNullSafe(F.col("actual")))
-        mistaken = materialize(mistaken.select(*_SEGMENT, F.col("actual").alias("entry")))
+        flat = due.select(*segments.columns, "entry.*").groupBy(*_SEGMENT)
+        return flat.applyInArrow(lambda rows: _run_segment(rows, threshold), _OUTCOME)
+
+    outcomes = materialize(run(segments.withColumn("entry", fresh_start)).withColumn("entry", fresh_start))
+    while True:
+        handed_on = F.lag(F.struct(*_STATE)).over(Window.partitionBy("market").orderBy("segment"))
+        endings = outcomes.where(F.col("seq").isNull()).withColumn("actual", handed_on)
+        mistaken = endings.where(F.col("entry") != F.col("actual"))
         if mistaken.isEmpty():
             break
-        due = segments.join(mistaken, _SEGMENT)
-    shifts = outcomes.where(F.col("seq").isNotNull()).join(runs, [*_SEGMENT, "attempt"], "left_semi")
-    return shifts.select(
-        "seq", "market", "event_time_ms", "price", direction("cumulative_move").alias("direction"), "cumulative_move"
-    )
+        entries = materialize(mistaken.select(*_SEGMENT, F.col("actual").alias("entry")))
+        corrected = run(segments.join(entries, _SEGMENT)).join(entries, _SEGMENT)
+        outcomes = materialize(outcomes.join(entries, _SEGMENT, "left_anti").unionByName(corrected))
+    move = F.col("cumulative_move")
+    shifts = outcomes.where(F.col("seq").isNotNull())
+    return shifts.select("seq", "market", "event_time_ms", "price", direction(move).alias("direction"), move)

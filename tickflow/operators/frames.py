@@ -5,7 +5,7 @@ A normalised frame keeps ``seq``, ``payload`` and ``received_at`` and gains
 * ``exchange``, ``message_type`` and ``symbol``, as far as they can be read;
 * ``route``: ``ticker``, ``candle``, ``ignored`` (another message type) or ``unreadable``;
 * ``reason``: why it is rejected (``not_object``, ``missing_field``, ``bad_value``), else null;
-* the columns of a tick and of a candle. Those of its route hold if ``reason`` is null.
+* the columns of a tick and of a candle, of which those of its route are filled.
 """
 
 from dataclasses import dataclass
@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from tickflow.functions import symbols
-from tickflow.functions.json_values import as_decimal, as_integer, as_number, as_text, with_json_object
+from tickflow.functions.json_values import (
+    as_decimal,
+    as_integer,
+    as_number,
+    as_text,
+    evaluated_once,
+    with_json_object,
+)
 from tickflow.functions.symbols import BINANCE, UPBIT
 from tickflow.functions.times import MINUTE_MS, is_time, span_start
 from tickflow.functions.values import all_present
-from tickflow.operators.messages import candle_json, ticker_json
+from tickflow.operators.messages import candle_json, ticker_json, with_time_texts
 from tickflow.sources.schemas import (
     CANDLE_TOPIC,
     CANDLE_VALUES,
@@ -38,15 +45,20 @@ BINANCE_CANDLE_KEYS = dict(zip(("i", "o", "h", "l", "c", "v", "q"), ("interval",
 
 @dataclass(frozen=True)
 class _Kind:
-    """One exchange's ticker or candle: the JSON fields it must have, and the columns they must fill."""
+    """One exchange's ticker or candle: the JSON fields that it must have, and the columns read from them."""
 
     message_type: str
-    needed_fields: list[Column]
-    needed_columns: tuple[str, ...]
+    fields: list[Column]
+    columns: dict[str, Column]
+    may_be_null: bool = False
+
+    def applies(self) -> Column:
+        return F.col("message_type") == self.message_type
 
     def fault(self) -> Column:
-        readable = all_present("market", "event_time_ms", *self.needed_columns) & is_time()
-        return F.when(~all_present(*self.needed_fields), "missing_field").when(~readable, "bad_value")
+        needed = () if self.may_be_null else self.columns
+        readable = all_present("market", "event_time_ms", *needed) & is_time()
+        return F.when(~all_present(*self.fields), "missing_field").when(~readable, "bad_value")
 
 
 def _untyped(*keys: str) -> StructType:
@@ -54,12 +66,14 @@ def _untyped(*keys: str) -> StructType:
 
 
 def _classify(frames: DataFrame, exchange: str, ticker: _Kind, candle: _Kind) -> DataFrame:
+    values = {
+        name: F.when(kind.applies(), value) for kind in (ticker, candle) for name, value in kind.columns.items()
+    }
     unreadable = F.col("message").isNull()
-    is_ticker = F.col("message_type") == ticker.message_type
-    is_candle = F.col("message_type") == candle.message_type
-    route = F.when(unreadable, "unreadable").when(is_ticker, "ticker").when(is_candle, "candle")
-    reason = F.when(unreadable, "not_object").when(is_ticker, ticker.fault()).when(is_candle, candle.fault())
-    return frames.select(
+    route = F.when(unreadable, "unreadable").when(ticker.applies(), "ticker").when(candle.applies(), "candle")
+    reason = F.when(unreadable, "not_object")
+    reason = reason.when(ticker.applies(), ticker.fault()).when(candle.applies(), candle.fault())
+    return frames.withColumns(values).select(
         F.lit(exchange).alias("exchange"),
         "seq",
         F.col("payload").cast("binary"),
@@ -71,9 +85,7 @@ def _classify(frames: DataFrame, exchange: str, ticker: _Kind, candle: _Kind) ->
         "market",
         "asset",
         "event_time_ms",
-        *TICKER_VALUES,
-        "candle_type",
-        *CANDLE_VALUES,
+        *values,
     )
 
 
@@ -86,18 +98,24 @@ def normalize_upbit(frames: DataFrame) -> DataFrame:
         .withColumns({"message_type": as_text(message["type"]), "symbol": as_text(message["code"])})
         .withColumns(
             {
-                "market": F.when(symbol.contains("-"), symbol),
+                "market": symbols.upbit_market(symbol),
                 "asset": symbols.upbit_base(symbol),
                 "event_time_ms": as_integer(message["timestamp"]),
-                **{name: as_decimal(message[key]) for name, key in zip(TICKER_VALUES, UPBIT_TICKER_KEYS)},
-                "candle_type": F.col("message_type"),
-                **{name: as_number(message[name]) for name in CANDLE_VALUES},
             }
         )
     )
     head = [message["code"], message["timestamp"]]
-    ticker = _Kind("ticker", head + [message[key] for key in UPBIT_TICKER_KEYS], TICKER_VALUES)
-    candle = _Kind("candle.1s", head + [message[key] for key in CANDLE_VALUES], ())
+    ticker = _Kind(
+        "ticker",
+        head + [message[key] for key in UPBIT_TICKER_KEYS],
+        {name: as_decimal(message[key]) for name, key in zip(TICKER_VALUES, UPBIT_TICKER_KEYS)},
+    )
+    candle = _Kind(
+        "candle.1s",
+        head + [message[key] for key in CANDLE_VALUES],
+        {"candle_type": F.col("message_type"), **{name: as_number(message[name]) for name in CANDLE_VALUES}},
+        may_be_null=True,
+    )
     return _classify(read, UPBIT, ticker, candle)
 
 
@@ -115,7 +133,7 @@ def _with_binance_message(frames: DataFrame) -> DataFrame:
     has_data_key = F.array_contains(F.json_object_keys(F.col("payload").cast("string")), "data")
     message = F.when(outer["data"].isNotNull(), outer["data"])
     message = message.when(outer.isNotNull() & ~has_data_key, outer.dropFields("data"))
-    return named.withColumn("message", F.explode(F.array(message)))
+    return named.withColumn("message", evaluated_once(message))
 
 
 def normalize_binance(frames: DataFrame) -> DataFrame:
@@ -131,19 +149,27 @@ def normalize_binance(frames: DataFrame) -> DataFrame:
                 "market": symbols.binance_market(symbol),
                 "asset": candle_asset.otherwise(symbols.binance_base(symbol)),
                 "event_time_ms": as_integer(message["time"]),
-                "price": as_decimal(message["price"]),
-                "acc_vol_24h": as_decimal(message["volume"]),
-                "signed_change_rate": as_decimal(message["percent"]) / 100,
-                "candle_type": F.concat(F.lit("kline."), as_text(kline["interval"])),
-                **{name: as_decimal(kline[name]) for name in CANDLE_VALUES},
             }
         )
     )
     head = [message["symbol"], message["time"]]
-    ticker_fields = [message[name] for name in ("price", "volume", "percent")]
-    candle_fields = [kline[name] for name in BINANCE_CANDLE_KEYS.values()]
-    ticker = _Kind("24hrTicker", head + ticker_fields, TICKER_VALUES)
-    candle = _Kind("kline", head + candle_fields, ("candle_type", *CANDLE_VALUES))
+    ticker = _Kind(
+        "24hrTicker",
+        head + [message[name] for name in ("price", "volume", "percent")],
+        {
+            "price": as_decimal(message["price"]),
+            "acc_vol_24h": as_decimal(message["volume"]),
+            "signed_change_rate": as_decimal(message["percent"]) / 100,
+        },
+    )
+    candle = _Kind(
+        "kline",
+        head + [kline[name] for name in BINANCE_CANDLE_KEYS.values()],
+        {
+            "candle_type": F.concat(F.lit("kline."), as_text(kline["interval"])),
+            **{name: as_decimal(kline[name]) for name in CANDLE_VALUES},
+        },
+    )
     return _classify(read, BINANCE, ticker, candle)
 
 
@@ -176,13 +202,14 @@ def to_messages(frames: DataFrame) -> DataFrame:
         .otherwise(reported(UNKNOWN_TOPIC, "message_type"))
     )
     wanted = frames.where((route != "ignored") | (F.col("exchange") == UPBIT))
-    return wanted.select("seq", "received_at", F.inline(F.array(message)))
+    return with_time_texts(wanted).select("seq", "received_at", F.inline(F.array(message)))
 
 
 def rejected(frames: DataFrame) -> DataFrame:
     """The normalised frames that failed, with their reason and unchanged payload."""
     size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
-    return frames.where(all_present("reason")).select("exchange", "seq", "received_at", "reason", size, "payload")
+    failed = frames.withColumn("reason", evaluated_once(F.col("reason"))).where(all_present("reason"))
+    return failed.select("exchange", "seq", "received_at", "reason", size, "payload")
 
 
 def routing_counts(frames: DataFrame) -> DataFrame:
@@ -208,7 +235,7 @@ def symbol_map(frames: DataFrame) -> DataFrame:
         "symbol",
         by_exchange(symbols.upbit_quote(symbol), symbols.binance_quote(symbol)).alias("quote"),
         base.alias("base"),
-        by_exchange(F.when(symbol.contains("-"), symbol), symbols.binance_market(symbol)).alias("market"),
+        by_exchange(symbols.upbit_market(symbol), symbols.binance_market(symbol)).alias("market"),
         base.alias("ticker_asset"),
         candle_asset.alias("candle_asset"),
         (base == candle_asset).alias("assets_agree"),

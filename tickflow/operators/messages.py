@@ -21,6 +21,7 @@ from tickflow.sources.schemas import (
 
 # Candle messages call two of their fields by other names than the tables do.
 _CANDLE_KEYS = {"candle_type": "type", "event_time_ms": "timestamp"}
+_TIME_TEXTS = ("event_time", "minute_ts")
 
 
 def _decode(log: DataFrame, message: StructType, keys: dict[str, str]) -> DataFrame:
@@ -76,17 +77,17 @@ def candle_table(log: DataFrame) -> DataFrame:
     return candles.select("seq", "exchange", "candle_type", "market", "asset", *CANDLE_VALUES, "event_ts")
 
 
-def _time_texts() -> list[Column]:
-    return [
-        iso_text("event_time_ms").alias("event_time"),
-        iso_text(floor_ms("event_time_ms", MINUTE_MS)).alias("minute_ts"),
-    ]
+def with_time_texts(ticks: DataFrame) -> DataFrame:
+    """Add ``event_time`` and ``minute_ts``, the event time and its minute as ISO text."""
+    minute_ms = floor_ms("event_time_ms", MINUTE_MS)
+    return ticks.withColumns({"event_time": iso_text("event_time_ms"), "minute_ts": iso_text(minute_ms)})
 
 
 def ticker_json() -> Column:
-    """A tick as a canonical message. JSON has no NaN or infinity, so they are written as null."""
-    values = [finite(name).alias(name) for name in TICKER_VALUES]
-    return to_json_object(*INSTRUMENT, *values, "event_time_ms", *_time_texts())
+    """A tick with its time texts as a canonical message. NaN and infinity, which JSON lacks, become null."""
+    return to_json_object(
+        *(finite(name).alias(name) if name in TICKER_VALUES else name for name in TICKER_MESSAGE.names)
+    )
 
 
 def candle_json() -> Column:
@@ -104,28 +105,24 @@ def candle_json() -> Column:
 def encode_archive(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     """Archived rows with a market and an event time as messages keyed by market, each ``seq`` once."""
 
-    def encode(rows: DataFrame, topic: str, value: Column, *extra: Column) -> DataFrame:
+    def publishable(rows: DataFrame) -> DataFrame:
         # Copies go while the rows are still narrow; the JSON text is never shuffled.
-        unique = rows.where(all_present("market") & is_time()).distinct()
-        return unique.select(
-            F.lit(topic).alias("topic"),
-            "seq",
-            F.col("market").cast("binary").alias("msg_key"),
-            value.cast("binary").alias("msg_value"),
-            "received_at",
-            *extra,
-        )
+        return rows.where(all_present("market") & is_time()).distinct()
+
+    def message(topic: str, value: Column) -> list[Column]:
+        key = F.col("market").cast("binary").alias("msg_key")
+        return [F.lit(topic).alias("topic"), "seq", key, value.cast("binary").alias("msg_value"), "received_at"]
 
-    tickers = encode(ticks, TICKER_TOPIC, ticker_json(), *_time_texts())
-    return tickers.unionByName(encode(candles, CANDLE_TOPIC, candle_json()), allowMissingColumns=True)
+    tickers = with_time_texts(publishable(ticks)).select(*message(TICKER_TOPIC, ticker_json()), *_TIME_TEXTS)
+    volumes = publishable(candles).select(*message(CANDLE_TOPIC, candle_json()))
+    return tickers.unionByName(volumes, allowMissingColumns=True)
 
 
 def decode_published(published: DataFrame) -> DataFrame:
     """Published ticker and candle messages side by side; the other kind's columns are null."""
-    texts = ("event_time", "minute_ts")
     topic = F.col("topic")
-    tickers = decode_tickers(published.where(topic == TICKER_TOPIC), (*INSTRUMENT, *TICKER_VALUES, *texts))
+    tickers = decode_tickers(published.where(topic == TICKER_TOPIC), (*INSTRUMENT, *TICKER_VALUES, *_TIME_TEXTS))
     candles = decode_candles(published.where(topic == CANDLE_TOPIC))
     return tickers.unionByName(candles, allowMissingColumns=True).select(
-        "seq", "topic", *INSTRUMENT, "event_time_ms", *TICKER_VALUES, *texts, "candle_type", *CANDLE_VALUES
+        "seq", "topic", *INSTRUMENT, "event_time_ms", *TICKER_VALUES, *_TIME_TEXTS, "candle_type", *CANDLE_VALUES
     )

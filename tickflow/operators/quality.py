@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.json_values import evaluated_once
 from tickflow.functions.ordering import EVENT_ORDER, latest
 from tickflow.functions.times import BAR_MS, DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_ms, is_time, span_start, steps
-from tickflow.functions.values import all_present, close_return, finite, or_zero
+from tickflow.functions.values import all_present, any_of, close_return, finite
 from tickflow.operators.bars import priced
 from tickflow.operators.blocks import with_earlier_max, with_previous
 from tickflow.operators.messages import decode_tickers
@@ -27,11 +28,13 @@ def _both_feeds(ticks: DataFrame, candles: DataFrame, *columns: str) -> DataFram
 def minute_stamp_problems(ticker_log: DataFrame, pattern: str = MINUTE_PATTERN) -> DataFrame:
     """Ticker messages whose minute text is 'missing', 'unparsable' or a 'mismatch' with their epoch time."""
     stamps = decode_tickers(ticker_log, ("market", "minute_ts")).where(is_time())
+    # Spark's parser ignores case, but the T and Z of ISO 8601 are capitals.
+    parsed = F.when(~F.col("minute_ts").rlike(r"\d(t\d|z$)"), F.try_to_timestamp("minute_ts", F.lit(pattern)))
     compared = stamps.select(
         "seq",
         "market",
         F.col("minute_ts").alias("minute_text"),
-        F.try_to_timestamp("minute_ts", F.lit(pattern)).alias("parsed_minute"),
+        evaluated_once(parsed).alias("parsed_minute"),
         span_start("event_time_ms", MINUTE_MS).alias("expected_minute"),
     )
     problem = (
@@ -69,8 +72,8 @@ def lateness_losses(ticks: DataFrame, candles: DataFrame, lateness_s: Sequence[i
     )
 
 
-def with_broken_rules(candles: DataFrame) -> DataFrame:
-    """Each candle once, with ``broken_rules``: the names of the plausibility rules that it breaks."""
+def validate_candles(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The candles that pass all plausibility rules, and the others with their ``broken_rules``; each once."""
     values = [finite(name) for name in CANDLE_VALUES]
     opening, high, low, close, volume, notional = values
     mean_price = F.try_divide(notional, volume)
@@ -83,7 +86,9 @@ def with_broken_rules(candles: DataFrame) -> DataFrame:
         "bad_notional": (volume > 0) & ((mean_price < 0.99 * low) | (mean_price > 1.01 * high)),
     }
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
-    return candles.distinct().withColumn("broken_rules", broken)
+    is_rejected = any_of(*rules.values()).eqNullSafe(True)
+    clean, rejected = candles.where(~is_rejected).distinct(), candles.where(is_rejected).distinct()
+    return clean, rejected.withColumn("broken_rules", broken)
 
 
 def outages(ticks: DataFrame, candles: DataFrame, max_silence_ms: int = 30 * SECOND_MS) -> DataFrame:

@@ -79,5 +79,10 @@ def compare_markets(
     tiled = packed.withColumn("tile", F.pmod(F.hash("market"), F.lit(n_tiles)))
     sent = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
     paired = sent.withColumns({"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")})
+
+    def compare_unless_empty(rows: pa.Table) -> pa.Table:
+        pair = TilePair(rows)
+        return compare(pair) if len(pair.left) and len(pair.right) else pa.table({})
+
     pairs = spread_groups(paired, n_tiles * (n_tiles + 1) // 2, "left", "right")
-    return pairs.applyInArrow(lambda rows: compare(TilePair(rows)), schema)
+    return pairs.applyInArrow(compare_unless_empty, schema)

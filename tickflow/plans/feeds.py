@@ -57,11 +57,10 @@ def active_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the candles into ``clean_candles`` and ``rejected_candles``, and list each broken rule."""
     output = output or scratch_folder(spark)
-    checked = quality.with_broken_rules(read_table(spark, data_dir, "candles"))
-    is_clean = F.size("broken_rules") == 0
-    store_by_date(checked.where(is_clean).drop("broken_rules"), f"{output}/clean_candles", "received_at")
-    rejected = store_by_date(checked.where(~is_clean), f"{output}/rejected_candles", "received_at")
-    return rejected.select("seq", F.explode("broken_rules").alias("rule_name"), "market")
+    clean, rejected = quality.validate_candles(read_table(spark, data_dir, "candles"))
+    store_by_date(clean, f"{output}/clean_candles", "received_at")
+    quarantined = store_by_date(rejected, f"{output}/rejected_candles", "received_at")
+    return quarantined.select("seq", F.explode("broken_rules").alias("rule_name"), "market")
 
 
 def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:

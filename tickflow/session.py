@@ -1,10 +1,13 @@
 """Session settings. The library runs on any session; these are its defaults."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master and sizing come from ``spark-submit`` or ``conf``."""
@@ -23,11 +26,12 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session's owner has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -18,10 +18,15 @@ from tickflow.functions.values import all_present
 from tickflow.operators.bars import start_as
 from tickflow.operators.detectors import windowed_bars
 from tickflow.rules import SPIKE_RETURN, is_spike
+from tickflow.sources.schemas import INTEGER, NUMBER, TEXT, record
 from tickflow.sources.topics import Topic
 from tickflow.streaming.inputs import BAR_LATENESS_MS, priced_stream, tick_stream
 from tickflow.streaming.run import StreamRun
 
+_ALERT = record(
+    market=TEXT, start_ms=INTEGER, return_10s=NUMBER, alert_number=INTEGER, n_suppressed_before=INTEGER
+)
+
 
 def _spikes(ticks: DataFrame, threshold: float) -> DataFrame:
     bars = windowed_bars(ticks, ["market"]).where(is_spike("bar_return", threshold))
@@ -29,7 +34,9 @@ def _spikes(ticks: DataFrame, threshold: float) -> DataFrame:
     return bars.select("market", "window", start, F.col("bar_return").alias("return_10s"))
 
 
-def _cool_down(market: str, spikes: Iterator[pd.DataFrame], state: GroupState, cooldown_ms: int) -> pd.DataFrame:
+def _cool_down(
+    market: str, spikes: Iterator[pd.DataFrame], state: GroupState, cooldown_ms: int
+) -> Iterator[pd.DataFrame]:
     last_alert_ms, n_alerts, n_suppressed = state.get if state.exists else (None, 0, 0)
     alerts = []
     for spike in pd.concat(spikes).sort_values("start_ms").itertuples():
@@ -39,7 +46,8 @@ def _cool_down(market: str, spikes: Iterator[pd.DataFrame], state: GroupState, c
         else:
             n_suppressed += 1
     state.update((last_alert_ms, n_alerts, n_suppressed))
-    return pd.DataFrame(alerts, columns=["market", "start_ms", "return_10s", "alert_number", "n_suppressed_before"])
+    if alerts:
+        yield pd.DataFrame(alerts, columns=_ALERT.names)
 
 
 def raise_alerts(
@@ -56,8 +64,8 @@ def raise_alerts(
     ticks = run.watermarked(priced_stream(run, tickers), lateness_ms)
     run.append("spikes", _spikes(ticks, threshold).drop("window"))
     alerts = run.read_appended("spikes").groupBy("market").applyInPandasWithState(
-        lambda key, spikes, state: iter([_cool_down(key[0], spikes, state, cooldown_ms)]),
-        "market string, start_ms bigint, return_10s double, alert_number bigint, n_suppressed_before bigint",
+        lambda key, spikes, state: _cool_down(key[0], spikes, state, cooldown_ms),
+        _ALERT,
         "last_alert_ms bigint, n_alerts bigint, n_suppressed bigint",
         "append",
         GroupStateTimeout.NoTimeout,

@@ -1,8 +1,10 @@
 """The inputs, watermarks and outputs of one streaming job."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import MISSING, dataclass, field
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +24,12 @@ _UNLIMITED_LATENESS_MS = 2 * LATEST_MS
 _END_OF_INPUT_MS = 4 * LATEST_MS
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# State lives on disk rather than in the heap, and each batch uploads only its changes.
+# State lives on disk rather than in the heap, each batch uploads only its changes, and a write does not
+# first read its key just to keep a row count.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On mounted folders, Spark's default manager starts several processes for each file it renames.
 _MOUNTED_FOLDER_DEFAULTS = {
@@ -55,30 +59,23 @@ class Start(str, Enum):
     LATEST = "latest"
 
 
+def _setting(meaning: str, default: Any = MISSING) -> Any:
+    return field(default=default, metadata={"help": meaning})
+
+
 @dataclass(frozen=True)
 class StreamSettings:
-    """What all streaming jobs can be told.
-
-    output: the folder for the job's tables, topics and reports.
-    checkpoints: the folder for its positions and state; by default inside the output folder.
-    mode: run live, catch up on the present input, or replay it to the end.
-    start: where to begin reading; by default the job's choice when live, else the earliest message.
-    brokers: Kafka servers to publish to, instead of the output folder.
-    max_files_per_batch: how many input files a micro-batch may read.
-    max_messages_per_batch: how many Kafka messages a micro-batch may read.
-    more_input: in a replay, leave the windows open for a later instalment of the input.
-    console_rows: also print this many rows of every micro-batch of every output.
-    """
+    """What every streaming job can be told."""
 
-    output: str
-    checkpoints: str | None = None
-    mode: Mode = Mode.LIVE
-    start: Start | None = None
-    brokers: str | None = None
-    max_files_per_batch: int | None = None
-    max_messages_per_batch: int | None = None
-    more_input: bool = False
-    console_rows: int = 0
+    output: str = _setting("the folder for the job's tables, topics and reports")
+    checkpoints: str | None = _setting("the folder for positions and state, if not the output's", None)
+    mode: Mode = _setting("run live, catch up on the present input, or replay it to the end", Mode.LIVE)
+    start: Start | None = _setting("where to begin, if not at the job's own default", None)
+    brokers: str | None = _setting("Kafka servers to publish to, instead of the output folder", None)
+    max_files_per_batch: int | None = _setting("how many input files a micro-batch may read", None)
+    max_messages_per_batch: int | None = _setting("how many Kafka messages a micro-batch may read", None)
+    more_input: bool = _setting("in a replay, leave the windows open for a later instalment", False)
+    console_rows: int = _setting("also print this many rows of each output's micro-batches", 0)
 
 
 class StreamRun:
@@ -231,20 +228,21 @@ class StreamRun:
         self._run_queries()
         self._writers, self._end_marker, self._stage = [], None, self._stage + 1
 
-    def _session_defaults(self) -> dict[str, str]:
+    def spark_defaults(self) -> AbstractContextManager:
+        """The Spark settings with which the queries start, and under which their state can be inspected."""
         defaults = dict(_STATE_DEFAULTS)
         if storage.scheme(self.spark, self._checkpoints) == storage.scheme(self.spark, self._output) == "file":
             defaults |= _MOUNTED_FOLDER_DEFAULTS
         if session.is_local(self.spark):
             # Streams never merge partitions, and each partition is a state store of its own.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return defaults
+        return session.defaults(self.spark, defaults)
 
     def _run_queries(self) -> None:
         is_live = self.settings.mode == Mode.LIVE
         running = []
         try:
-            with session.defaults(self.spark, self._session_defaults()):
+            with self.spark_defaults():
                 for writer in self._writers:
                     running.append((writer if is_live else writer.trigger(availableNow=True)).start())
             while running:

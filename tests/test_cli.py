@@ -8,7 +8,7 @@ from tests.samples import logged, tick
 from tickflow import cli
 from tickflow.rules import EventRule
 from tickflow.sources.topics import Topic
-from tickflow.streaming.run import Mode, Start, StreamSettings
+from tickflow.streaming.settings import Mode, Start, StreamSettings
 
 
 @pytest.fixture

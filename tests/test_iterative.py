@@ -52,7 +52,8 @@ def test_cusum_is_exact_for_a_drift_whose_runs_never_meet(spark, tmp_path):
     assert_same_rows(found, table(plain_cusum(str(tmp_path)), found.columns))
 
 
-def test_clipped_thresholds(spark, data_dir):
+@pytest.mark.parametrize("task_returns", [40, 10**6])
+def test_clipped_thresholds(spark, data_dir, task_returns):
     expected = []
     for market, returns in fetch(sql.returns(), data_dir).groupby("market"):
         kept, passes = list(returns.r), 0
@@ -64,7 +65,7 @@ def test_clipped_thresholds(spark, data_dir):
             kept, passes = calm, passes + 1
         if len(returns) >= 10:
             expected.append((market, len(returns), len(kept), passes, deviation, max(0.001, 4 * deviation)))
-    found = volatility.clipped_thresholds(read_table(spark, data_dir, "ticks"))
+    found = volatility.clipped_thresholds(read_table(spark, data_dir, "ticks"), task_returns=task_returns)
     assert_same_rows(found, table(expected, found.columns))
 
 

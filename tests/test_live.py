@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import rows_of
 from tests.samples import at, candle, logged, ms, tick
+from tickflow import session
 from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.topics import Topic
 from tickflow.streaming import alerts, boards, detection, ingest, windows
-from tickflow.streaming.run import Mode, Start, StreamRun, StreamSettings
+from tickflow.streaming.replay import IncompleteReplay
+from tickflow.streaming.run import StreamRun
+from tickflow.streaming.settings import Mode, Start, StreamSettings, spark_defaults
 
 
 class Feed:
@@ -25,10 +28,10 @@ class Feed:
         self.tickers = Topic(samples.add_file(folder, "ticker_log", []), TICKER_TOPIC)
         self.candles = Topic(samples.add_file(folder, "candle_log", []), CANDLE_TOPIC)
 
-    def deliver(self, job, ticks, candles=None, **settings) -> StreamRun:
+    def deliver(self, job, ticks, candles=None, mode=Mode.CATCH_UP, **settings) -> StreamRun:
         samples.add_file(self.folder, "ticker_log", [logged(row) for row in ticks])
         samples.add_file(self.folder, "candle_log", [logged(row) for row in candles or ()])
-        run = StreamRun(self.spark, StreamSettings(str(self.folder), mode=Mode.CATCH_UP, **settings))
+        run = StreamRun(self.spark, StreamSettings(str(self.folder), mode=mode, **settings))
         job(run, self.tickers, *([] if candles is None else [self.candles]))
         return run
 
@@ -75,7 +78,7 @@ def test_candidates_do_not_wait_for_candles_and_state_is_evicted(spark, feed, tm
         state = spark.read.format("statestore").option("operatorId", operator)
         return state.load(str(tmp_path / "checkpoints" / "decisions")).count()
 
-    with run.spark_defaults():
+    with session.defaults(spark, spark_defaults(spark, run.settings)):
         assert state_rows(0) + state_rows(1) == 2
 
 
@@ -136,6 +139,24 @@ def test_starting_at_the_latest_skips_only_what_preceded_the_first_start(feed):
     assert rows_of(run.table("tickers"), "seq") == [(2,), (3,)]
 
 
+def test_a_replay_in_small_batches_waits_for_its_last_file(feed, tmp_path):
+    for ticks in (clock(9000), clock(9001), spike(0)[:1]):
+        samples.add_file(tmp_path, "ticker_log", [logged(row) for row in ticks])
+    run = feed.deliver(alerts.match_exchange_spikes, spike(0)[1:], mode=Mode.REPLAY, replay_batch_bytes=1)
+    assert rows_of(run.table("spike_matches"), "binance_window_start") == [(at(0),)]
+    assert len(list(tmp_path.glob("checkpoints/spike_matches/commits/[0-9]*"))) > 4
+
+
+def test_a_replay_with_bounded_disorder_emits_early_and_refuses_to_lose_rows(feed):
+    def replay(ticks):
+        bounded = {"mode": Mode.REPLAY, "replay_disorder_ms": 600_000, "more_input": True}
+        return feed.deliver(windows.detect_sliding_shocks, ticks, **bounded).table("sliding_shocks")
+
+    assert replay(spike(0) + clock(700)).count() == 6
+    with pytest.raises(IncompleteReplay):
+        replay(spike(10))
+
+
 def test_one_failing_output_stops_the_others(spark, feed, tmp_path):
     samples.add_file(tmp_path, "ticker_log", [logged(tick(1, 1, 1.0))])
     run = StreamRun(spark, StreamSettings(str(tmp_path), console_rows=1))

@@ -105,6 +105,7 @@ def test_kafka_source_options():
         "subscribe": "prices",
         "startingOffsets": "latest",
         "includeHeaders": "true",
+        "maxRecordsPerPartition": "200000",
         "maxOffsetsPerTrigger": "500",
     }
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import candle, tick
-from tickflow.models import anomalies, forecasts, regimes, segments
+from tickflow.models import anomalies, forecasts, garch, regimes, segments
 from tickflow.operators.bars import start_as
 from tickflow.plans import common_sql as sql
 from tickflow.plans import learning
@@ -159,6 +159,17 @@ def test_garch_fits_are_at_least_as_likely_as_any_on_a_grid(spark, data_dir):
     assert not series
 
 
+def test_planted_garch_parameters_are_recovered_from_chunks_of_a_long_series(spark):
+    returns, variance = [], 1e-6
+    for shock in np.random.default_rng(9).normal(size=50_000):
+        returns.append(shock * math.sqrt(variance))
+        variance = 0.03e-6 + 0.08 * returns[-1] ** 2 + 0.89 * variance
+    ticks = [tick(i, 10 * i, math.exp(level)) for i, level in enumerate(np.append(0, np.cumsum(returns)))]
+    (fit,) = garch.fit_garch(samples.frame(spark, "ticks", ticks), chunk_returns=10_000).collect()
+    assert (fit.alpha, fit.beta) == pytest.approx((0.08, 0.89), abs=0.011)
+    assert fit.log_likelihood == pytest.approx(garch_likelihood(np.array(returns), fit.alpha, fit.beta), rel=1e-11)
+
+
 def test_planted_anomalies_score_highest(spark):
     rng = np.random.default_rng(6)
     ticks, candles = [], []

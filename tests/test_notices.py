@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 
 from tickflow.sinks.notices import announced, folder_channel, webhook_channel
 from tickflow.streaming.detection import compare_raw_feeds
-from tickflow.streaming.run import Mode, StreamRun, StreamSettings
+from tickflow.streaming.run import StreamRun
+from tickflow.streaming.settings import Mode, StreamSettings
 
 WEBHOOK = "https://chat.invalid/hook"
 

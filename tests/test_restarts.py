@@ -12,7 +12,8 @@ from tickflow.plans import replays_sql
 from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.topics import Topic
 from tickflow.streaming import alerts, boards, detection, ingest, windows
-from tickflow.streaming.run import Mode, StreamRun, StreamSettings
+from tickflow.streaming.run import StreamRun
+from tickflow.streaming.settings import Mode, StreamSettings
 
 TOPICS = {"ticker_log": TICKER_TOPIC, "candle_log": CANDLE_TOPIC}
 TICKERS, CANDLES, BOTH = ["ticker_log"], ["candle_log"], list(TOPICS)

@@ -51,7 +51,8 @@ def test_the_earlier_maximum_spans_all_levels_of_blocks(spark):
     rng = random.Random(2)
     positions = sorted({rng.randrange(-(2**bits), 2**bits) for bits in (5, 24, 46, 63) for _ in range(25)})
     values = [rng.randrange(20) + index for index in range(len(positions))]
-    rows = spark.createDataFrame([("a", *row) for row in zip(positions, values)] * 2, "key string, seq long, value long")
+    twice = [("a", *row) for row in zip(positions, values)] * 2
+    rows = spark.createDataFrame(twice, "key string, seq bigint, value bigint")
     found = with_earlier_max(rows, ["key"], "value", "earlier")
     assert rows_of(found, "seq", "earlier") == list(zip(positions, [None, *accumulate(values, max)]))
 

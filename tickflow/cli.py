@@ -16,7 +16,8 @@ from tickflow.session import build_session
 from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.topics import Topic
 from tickflow.streaming import alerts, boards, detection, ingest, windows
-from tickflow.streaming.run import StreamRun, StreamSettings
+from tickflow.streaming.run import StreamRun
+from tickflow.streaming.settings import StreamSettings
 
 STREAM_JOBS = (
     ingest.ingest_upbit,

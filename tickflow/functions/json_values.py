@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickflow.functions.values import finite
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER = r"\A[+-]?\d+\z"

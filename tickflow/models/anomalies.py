@@ -22,7 +22,8 @@ _SHRINKAGE = 0.05
 def minute_signals(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     """Per market and minute with ticks: its return, final volume, number of ticks, and how far that
     return lies from the same asset's on the other exchange (null without one)."""
-    minutes = price_bars(priced(ticks).distinct(), MINUTE_MS).join(minute_volumes(candles), ["market", "start_ms"], "left")
+    bars = price_bars(priced(ticks).distinct(), MINUTE_MS)
+    minutes = bars.join(minute_volumes(candles), ["market", "start_ms"], "left")
     pair = Window.partitionBy("start_ms", is_paired(), F.when(is_paired(), market_base()).otherwise(F.col("market")))
     move = F.col("bar_return")
     return minutes.select(

@@ -180,9 +180,9 @@ def forecast_follower_returns(ticks: DataFrame) -> Forecast:
         paired_closes(ticks, BAR_MS),
         {**paired_returns(line, BAR_MS), "gap": log_spread() - usual_spread},
         {**features, "next_return": line.at("upbit_return", BAR_MS)},
-    )
+    ).where(all_present(upbit, binance, "next_return"))
     model, scored = _fit_and_predict(
-        examples.where(all_present(upbit, binance, "next_return")).select("asset", "start_ms", "next_return", *features),
+        examples.select("asset", "start_ms", "next_return", *features),
         BAR_MS,
         list(features),
         LinearRegression(labelCol="next_return", solver="normal", regParam=1e-4, fitIntercept=False),

@@ -1,68 +1,92 @@
-"""GARCH(1,1) with variance targeting, fitted to each market's 10-second log returns."""
+"""GARCH(1,1) with variance targeting, fitted to each market's 10-second log returns.
+
+The likelihood is a sum over returns, and the variance forgets its past geometrically. So a long series is
+cut into chunks, each preceded by enough earlier returns to reproduce the variance to the last digit.
+Tasks score a grid of parameters on one chunk, and the scores are summed per market.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tickflow.functions.times import DAY_MS
+from tickflow.functions.times import BAR_MS, DAY_MS
+from tickflow.functions.values import or_zero, square
+from tickflow.operators.blocks import Timeline, before
 from tickflow.operators.volatility import log_returns
+from tickflow.storage import materialize
 
 MAX_PERSISTENCE = 0.999
-
-_FIT = pa.schema(
-    {
-        "market": pa.string(),
-        "n_returns": pa.int64(),
-        **dict.fromkeys(("mean_square", "alpha", "beta", "log_likelihood"), pa.float64()),
-    }
-)
+MAX_BETA = 0.995
+# MAX_BETA to this power is below 1e-21.
+_MEMORY_RETURNS = 10_000
 
 
 def _discounted_past(values: np.ndarray, beta: float) -> np.ndarray:
     """At each position, the sum of all earlier values, each discounted by ``beta`` per further step back."""
     sums = np.append(0.0, values[:-1])
     reach = 1
-    while reach < len(sums) and beta**reach > 1e-30:
+    while reach < len(sums) and beta**reach > 1e-21:
         sums[reach:] += beta**reach * sums[:-reach]
         reach *= 2
     return sums
 
 
-def _best_on_grid(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> tuple[float, float, float]:
-    """The greatest log likelihood of squared returns with mean 1, and the alpha and beta that give it."""
-    best = (-np.inf, 0.0, 0.0)
-    for beta in betas:
-        # With a mean square of 1 the recursion unrolls to h = 1 + alpha * past, whatever alpha is.
-        past = _discounted_past(squares - 1, beta)
-        for alpha in np.unique(np.clip(alphas, 0, MAX_PERSISTENCE - beta - 1e-9)):
-            variances = 1 + alpha * past
-            likelihood = -0.5 * (np.log(variances).sum() + (squares / variances).sum())
-            if likelihood > best[0]:
-                best = (likelihood, alpha, beta)
-    return best
-
-
-def _fit(returns: pa.Table, min_returns: int) -> pa.Table:
-    squares = returns.sort_by("start_ms")["ret"].to_numpy() ** 2
-    n, mean_square = len(squares), squares.mean()
-    if n < min_returns or mean_square == 0:
-        return _FIT.empty_table()
-    coarse = np.arange(20) * 0.05
-    likelihood, alpha, beta = _best_on_grid(squares / mean_square, coarse, coarse)
-    for step in (0.02, 0.007, 0.002):
-        around = np.arange(-2, 3) * step
-        betas = np.unique(np.clip(beta + around, 0, MAX_PERSISTENCE - 0.001))
-        likelihood, alpha, beta = _best_on_grid(squares / mean_square, alpha + around, betas)
-    fit = (returns["market"][0].as_py(), n, mean_square, alpha, beta, likelihood - 0.5 * n * np.log(mean_square))
-    return pa.table([[value] for value in fit], schema=_FIT)
-
-
-def fit_garch(ticks: DataFrame, min_returns: int = 50) -> DataFrame:
+def _grid_scores(squares: np.ndarray, n_lead_in: int, alphas: np.ndarray, betas: np.ndarray) -> Iterator[np.ndarray]:
+    """Alpha, beta and log likelihood of squared returns with mean 1, not counting the first ``n_lead_in``."""
+    for beta in np.unique(betas.clip(0, MAX_BETA)):
+        allowed = np.unique(alphas.clip(0, MAX_PERSISTENCE - beta - 1e-9))
+        # With a mean square of 1 the recursion unrolls to 1 + alpha * past, whatever alpha is.
+        variances = 1 + np.outer(allowed, _discounted_past(squares - 1, beta)[n_lead_in:])
+        likelihoods = -0.5 * (np.log(variances) + squares[n_lead_in:] / variances).sum(axis=1)
+        yield np.stack([allowed, np.full_like(allowed, beta), likelihoods])
+
+
+def _score_chunk(days: pa.Table, offsets: np.ndarray) -> pa.Table:
+    days = days.sort_by("position")
+    market, mean_square, alpha, beta = (days[name][0].as_py() for name in ("market", "mean_square", "alpha", "beta"))
+    squares = pc.list_flatten(days["squares"]).to_numpy() / mean_square
+    n_lead_in = len(squares) - len(pc.list_flatten(days.filter(days["is_own"])["squares"]))
+    scores = np.hstack(list(_grid_scores(squares, n_lead_in, alpha + offsets, beta + offsets)))
+    return pa.table([[market] * scores.shape[1], *scores], names=["market", "alpha", "beta", "score"])
+
+
+def fit_garch(
+    ticks: DataFrame, min_returns: int = 50, finer_steps: Sequence[float] = (0.01,), chunk_returns: int = 200_000
+) -> DataFrame:
     """Per market, how strongly a shock raises the variance (``alpha``) and how much of it lasts (``beta``).
 
-    The likelihood is searched on a coarse grid and then on finer ones around the best point. A task holds
-    one number per 10 seconds of a market's history, 25 MB a year, however many ticks it has.
+    All multiples of 0.05 are tried, and then, for each of ``finer_steps``, the points around the best so far.
     """
-    schema = "market string, n_returns bigint, mean_square double, alpha double, beta double, log_likelihood double"
-    by_market = log_returns(ticks, DAY_MS).drop("block_ms").groupBy("market")
-    return by_market.applyInArrow(lambda returns: _fit(returns, min_returns), schema)
+    in_order = F.sort_array(F.collect_list(F.struct("start_ms", square("ret").alias("square"))))
+    days = log_returns(ticks, DAY_MS).groupBy("market", "block_ms")
+    days = materialize(days.agg(in_order["square"].alias("squares"), F.sum(square("ret")).alias("total")))
+
+    market, n = Window.partitionBy("market"), F.size("squares")
+    numbered = days.select(
+        "market",
+        "block_ms",
+        or_zero(F.sum(n).over(before(market.orderBy("block_ms")))).alias("position"),
+        F.sum(n).over(market).alias("n_returns"),
+        (F.sum("total").over(market) / F.sum(n).over(market)).alias("mean_square"),
+    ).where((F.col("n_returns") >= min_returns) & (F.col("mean_square") > 0))
+    line = Timeline(time="position", back_ms=_MEMORY_RETURNS + DAY_MS // BAR_MS, block_ms=chunk_returns)
+    chunks = line.split(days.join(numbered, ["market", "block_ms"])).withColumn("is_own", line.is_own)
+    markets = numbered.where(F.col("position") == 0).select("market", "n_returns", "mean_square")
+
+    def best_around(centred: DataFrame, offsets: np.ndarray) -> DataFrame:
+        scores = centred.groupBy("market", "block_ms").applyInArrow(
+            lambda chunk: _score_chunk(chunk, offsets), "market string, alpha double, beta double, score double"
+        )
+        totals = scores.repartition("market").groupBy("market", "alpha", "beta").agg(F.sum("score").alias("score"))
+        best = F.max(F.struct("score", -F.col("beta"), "alpha", "beta"))
+        return totals.groupBy("market").agg(*(best[name].alias(name) for name in ("alpha", "beta", "score")))
+
+    fits = best_around(chunks.withColumns({"alpha": F.lit(0.0), "beta": F.lit(0.0)}), np.arange(20) * 0.05)
+    for step in finer_steps:
+        fits = best_around(chunks.join(materialize(fits), "market"), np.arange(-4, 5) * step)
+    likelihood = F.col("score") - 0.5 * F.col("n_returns") * F.log("mean_square")
+    return markets.join(fits, "market").select(*markets.columns, "alpha", "beta", likelihood.alias("log_likelihood"))

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.times import DAY_MS, floor_ms
 from tickflow.operators.bars import market_returns, start_as
 
 # Weak prior beliefs, in imagined minutes: regimes last, and the turbulent one has the larger variance
@@ -59,16 +60,18 @@ def _label(returns: pa.Table, max_iterations: int) -> pa.Table:
     return pa.table({**dict(zip(returns.column_names, returns.columns)), **fitted})
 
 
-def volatility_regimes(ticks: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Every minute with a return, labelled 'calm' or 'turbulent' in the light of its market's whole history.
+def volatility_regimes(ticks: DataFrame, period_ms: int = 90 * DAY_MS, max_iterations: int = 100) -> DataFrame:
+    """Every minute with a return, labelled 'calm' or 'turbulent' in the light of the minutes before and after.
 
-    A task holds a few numbers per minute of one market, however many ticks it has.
+    What counts as calm changes over the years, so a market gets a model for each ``period_ms``. That also
+    bounds what a task holds: one number per minute of the period.
     """
-    schema = (
+    periods = market_returns(ticks).withColumn("period_ms", floor_ms("start_ms", period_ms))
+    fitted = periods.groupBy("market", "period_ms").applyInArrow(
+        lambda rows: _label(rows.drop_columns("period_ms"), max_iterations),
         "market string, start_ms bigint, ret double,"
-        " turbulent_probability double, calm_volatility double, turbulent_volatility double"
+        " turbulent_probability double, calm_volatility double, turbulent_volatility double",
     )
-    fitted = market_returns(ticks).groupBy("market").applyInArrow(lambda rows: _label(rows, max_iterations), schema)
     return fitted.select(
         "market",
         start_as("minute_ts"),

@@ -40,8 +40,9 @@ def merge_ticks(ticks: DataFrame, ticker_log: DataFrame) -> tuple[DataFrame, Dat
 
     A message needs a market and an event time. Merged rows gain ``event_date`` and their ``origin``.
     """
-    fresh = decode_tickers(not_archived(ticker_log, ticks))
     is_tick = all_present("market", "event_time_ms")
+    raw_if_rejected = {name: F.when(~is_tick, F.col(name)) for name in ("msg_key", "msg_value")}
+    fresh = materialize(decode_tickers(not_archived(ticker_log, ticks)).withColumns(raw_if_rejected))
     added = fresh.where(is_tick).select(*ticks.columns, F.lit("log").alias("origin"))
     merged = ticks.distinct().withColumn("origin", F.lit("archive")).unionByName(added)
     event_date = F.when(is_time(), utc_date("event_time_ms")).alias("event_date")

@@ -1,6 +1,6 @@
 """Ordered work on long series, cut into blocks so that no task ever sees a whole market or feed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER, latest
 from tickflow.functions.times import DAY_MS, MINUTE_MS, floor_ms, steps
-from tickflow.functions.values import ColumnOrName
+from tickflow.functions.values import ColumnOrName, column
 
 # The stretch of one market's raw ticks that a task sorts at a time, unless a caller picks another.
 TICK_BLOCK_MS = 5 * MINUTE_MS
@@ -29,7 +29,7 @@ class Timeline:
     """Window functions that look a bounded time back or ahead, at the cost of a single shuffle.
 
     ``split`` puts each row into its own block and copies it into the margins of the blocks that look at
-    it. Windows then run within ``keys`` and block, and ``trim`` discards the copies.
+    it. Windows then run within ``keys`` and block, after which the copies are discarded.
     """
 
     keys: Sequence[str] = ("market",)
@@ -43,15 +43,20 @@ class Timeline:
         last = floor_ms(F.col(self.time) + self.back_ms, self.block_ms)
         return rows.withColumn("block_ms", steps(first, last, self.block_ms))
 
-    def trim(self, rows: DataFrame) -> DataFrame:
-        return rows.where(floor_ms(self.time, self.block_ms) == F.col("block_ms")).drop("block_ms")
+    @property
+    def is_own(self) -> Column:
+        """Whether a row lies in its own block rather than in a margin."""
+        return floor_ms(self.time, self.block_ms) == F.col("block_ms")
 
     def add(self, rows: DataFrame, *stages: dict[str, Column]) -> DataFrame:
-        """Split, add each stage's columns in turn, and trim."""
-        rows = self.split(rows)
+        """Add each stage's columns in turn; a later stage may use the columns of an earlier one."""
+        return self.add_to_split(self.split(rows), *stages)
+
+    def add_to_split(self, rows: DataFrame, *stages: dict[str, Column]) -> DataFrame:
+        """``add`` for rows that were split already, so that unwanted blocks could be left out."""
         for columns in stages:
             rows = rows.withColumns(columns)
-        return self.trim(rows)
+        return rows.where(self.is_own).drop("block_ms")
 
     @property
     def in_order(self) -> WindowSpec:
@@ -66,6 +71,29 @@ class Timeline:
         return F.first(value).over(self.between(offset_ms, offset_ms))
 
 
+class TrailingSpan(Timeline):
+    """Aggregates over the ``span_ms`` before each row, at a cost that does not grow with the rows in it.
+
+    Spark computes a sliding frame anew for every row. With blocks as long as the span, however, the span
+    is the start of the row's own block plus the end of the previous one, and both are running aggregates.
+    """
+
+    def __init__(self, span_ms: int, time: str = "start_ms"):
+        super().__init__(back_ms=span_ms, time=time, block_ms=span_ms)
+
+    def parts(self, aggregate: Callable[[Column], Column], value: ColumnOrName) -> tuple[Column, Column]:
+        """The aggregate of a value over both parts. Rows of the current row's own time are in neither."""
+        block = Window.partitionBy(*self.keys, "block_ms")
+        head = block.orderBy("offset_ms").rangeBetween(Window.unboundedPreceding, -1)
+        tail = block.orderBy(F.desc("offset_ms")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        own, previous = F.when(self.is_own, column(value)), F.when(~self.is_own, column(value))
+        return aggregate(own).over(head), aggregate(previous).over(tail)
+
+    def add_to_split(self, rows: DataFrame, *stages: dict[str, Column]) -> DataFrame:
+        offset = {"offset_ms": F.pmod(self.time, F.lit(self.block_ms))}
+        return super().add_to_split(rows, offset, *stages).drop("offset_ms")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str, block_ms: int = DAY_MS
 ) -> DataFrame:

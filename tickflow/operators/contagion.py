@@ -36,7 +36,8 @@ def _link_tiles(pair: TilePair, min_shared: int, one_in: int) -> pa.Table:
     linked = (shared >= min_shared) & (shared * one_in >= np.add.outer(n_left, n_right) - shared)
     markets = pa.concat_arrays([pair.left, pair.right]).unique().sort()
     rows, columns = np.nonzero(np.triu(linked, 1) if pair.is_diagonal else linked)
-    first, second = pc.index_in(pair.left, markets).to_numpy()[rows], pc.index_in(pair.right, markets).to_numpy()[columns]
+    first = pc.index_in(pair.left, markets).to_numpy()[rows]
+    second = pc.index_in(pair.right, markets).to_numpy()[columns]
     return pa.table(
         {
             "market": markets,

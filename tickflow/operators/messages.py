@@ -106,8 +106,8 @@ def encode_archive(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     """Archived rows with a market and an event time as messages keyed by market, each ``seq`` once."""
 
     def publishable(rows: DataFrame) -> DataFrame:
-        # Copies go while the rows are still narrow; the JSON text is never shuffled.
-        return rows.where(all_present("market") & is_time()).distinct()
+        # Rows are deduplicated and laid out by arrival while they are narrow; the JSON is never shuffled.
+        return rows.where(all_present("market") & is_time()).distinct().repartitionByRange("seq")
 
     def message(topic: str, value: Column) -> list[Column]:
         key = F.col("market").cast("binary").alias("msg_key")

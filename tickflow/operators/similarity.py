@@ -99,12 +99,9 @@ def _search_shard(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
     )
 
 
-def _into_shards(shapes: DataFrame, shard_size: int) -> tuple[DataFrame, _Cells | None]:
-    """Add each shape's ``shard``. There are no cells if one shard holds them all."""
-    n_shapes = shapes.count()
+def _into_shards(shapes: DataFrame, n_shapes: int, shard_size: int) -> tuple[DataFrame, _Cells]:
+    """Add each shape's ``shard``. The centres are learned from a sample, and every shape is assigned."""
     n_cells = min(math.ceil(n_shapes / shard_size), _MAX_CELLS)
-    if n_cells < 2:
-        return shapes.withColumn("shard", F.lit(0).cast("bigint")), None
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     training = points.sample(min(1.0, n_cells * _TRAINING_SHAPES_PER_CELL / n_shapes), seed=0)
     model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0, predictionCol="cell").fit(training)
@@ -119,34 +116,41 @@ def _into_shards(shapes: DataFrame, shard_size: int) -> tuple[DataFrame, _Cells
     return sharded, _Cells(centres, np.repeat(np.arange(len(centres)), n_shards))
 
 
-def nearest_shapes(
-    shapes: DataFrame, count: int = 5, thoroughness: float = 0.5, shard_size: int = 2_048
-) -> DataFrame:
+def _route_visits(members: DataFrame, planned: DataFrame, lane_size: int) -> tuple[DataFrame, DataFrame]:
+    """Visitors and members by ``shard`` and ``lane``. A shard with very many visitors is copied into lanes."""
+    visits = planned.withColumn("shard", F.explode("visits")).drop("visits")
+    lanes = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / lane_size).alias("n_lanes")))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    return (
+        visits.join(lanes, "shard").withColumn("lane", F.pmod(F.hash(*_SPIKE), "n_lanes")),
+        members.join(lanes, "shard").withColumn("lane", every_lane),
+    )
+
+
+def nearest_shapes(shapes: DataFrame, count: int = 5, thoroughness: float = 0.5, shard_size: int = 2_048) -> DataFrame:
     """For each ``shape``, the ``count`` nearest of other markets by Euclidean distance, ranked by ``place``.
 
     A cell is searched if its border lies within ``thoroughness`` times the distance to beat. At 1 the
-    result is exact; the default skips cells that are barely in reach and misses about one in a thousand.
+    result is exact; the default skips the cells that are barely in reach, which seldom hold a neighbour.
     """
-    members, cells = _into_shards(materialize(shapes), shard_size)
-    n_shards = 1 if cells is None else len(cells.of_shard)
-    if cells is None:
-        members = members.withColumn("lane", F.lit(0))
-        queries = members.withColumn("radius", F.lit(math.inf))
+    shapes = materialize(shapes)
+    n_shapes, n_shards = shapes.count(), 1
+    if n_shapes <= 2 * shard_size:
+        members = shapes.withColumns({"shard": F.lit(0), "lane": F.lit(0)})
+        visitors = members.withColumn("radius", F.lit(math.inf))
     else:
-        schema = "market string, start_ms bigint, shape array<double>, shard bigint, radius double, visits array<bigint>"
+        members, cells = _into_shards(shapes, n_shapes, shard_size)
+        n_shards = len(cells.of_shard)
         planned = spread_groups(members, n_shards, "shard").applyInArrow(
-            lambda shard: _plan_visits(shard, cells, count, thoroughness), schema
+            lambda shard: _plan_visits(shard, cells, count, thoroughness),
+            "market string, start_ms bigint, shape array<double>, shard bigint, radius double, visits array<bigint>",
         )
-        visits = materialize(planned).withColumn("shard", F.explode("visits")).drop("visits")
-        # A shard with very many visitors is copied into lanes that share them.
-        lanes = visits.groupBy("shard").agg(F.ceil(F.count("*") / (16 * shard_size)).alias("n_lanes"))
-        lanes = materialize(lanes)
-        queries = visits.join(lanes, "shard").withColumn("lane", F.pmod(F.hash(*_SPIKE), "n_lanes"))
-        members = members.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-
-    sides = [spread_groups(side.toDF(*side.columns), n_shards, "shard", "lane") for side in (queries, members)]
-    found = sides[0].cogroup(sides[1]).applyInArrow(
-        lambda visitors, shard: _search_shard(visitors, shard, count),
+        visitors, members = _route_visits(members, materialize(planned), 16 * shard_size)
+
+    # Both sides derive from one table; toDF gives each its own columns, as a cogroup requires.
+    left, right = (spread_groups(side.toDF(*side.columns), n_shards, "shard", "lane") for side in (visitors, members))
+    found = left.cogroup(right).applyInArrow(
+        lambda queries, shard: _search_shard(queries, shard, count),
         "market string, start_ms bigint, other_market string, other_start_ms bigint, distance double",
     )
     ranking = Window.partitionBy(*_SPIKE).orderBy("distance", "other_market", "other_start_ms")

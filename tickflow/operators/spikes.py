@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.times import BAR_MS, HOUR_MS, MINUTE_MS, duration, is_time, span_start
 from tickflow.functions.values import change, direction, is_finite, or_zero, square
 from tickflow.operators.bars import exchange_bars, market_bars, price_bars, priced, spike_bars, start_as
-from tickflow.operators.blocks import Timeline
+from tickflow.operators.blocks import TrailingSpan
 from tickflow.operators.candles import final_volumes, with_volume
 from tickflow.operators.detectors import newest_first
 from tickflow.rules import (
@@ -127,11 +127,12 @@ def adaptive_spikes(
     min_return: float = EVENT_RETURN,
 ) -> DataFrame:
     """10-second returns of at least ``min_score`` times the root mean square of the market's recent ones."""
-    line = Timeline(back_ms=history_ms)
-    history = line.between(-history_ms, -1)
-    scored = line.add(
+    history = TrailingSpan(history_ms)
+    n_history, squares = (sum(map(or_zero, history.parts(total, square("bar_return")))) for total in (F.count, F.sum))
+    scored = history.add(
         market_bars(ticks),
-        {"n_history": F.count("*").over(history), "sigma": F.sqrt(F.avg(square("bar_return")).over(history))},
+        {"n_history": n_history, "squares": squares},
+        {"sigma": F.sqrt(F.try_divide("squares", "n_history"))},
         {"score": F.try_divide("bar_return", "sigma")},
     )
     unusual = (F.col("n_history") >= min_history) & (F.abs("score") >= min_score)

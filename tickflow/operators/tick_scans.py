@@ -12,7 +12,7 @@ from tickflow.functions.statistics import array_median
 from tickflow.functions.times import BAR_MS, MINUTE_MS, floor_ms
 from tickflow.functions.values import change, close_return
 from tickflow.operators.bars import market_bars, priced
-from tickflow.operators.blocks import TICK_BLOCK_MS, Timeline, before, in_tick_blocks, so_far, tick_order
+from tickflow.operators.blocks import TICK_BLOCK_MS, Timeline, TrailingSpan, before, in_tick_blocks, so_far, tick_order
 from tickflow.rules import SPIKE_RETURN
 from tickflow.storage import materialize
 
@@ -100,9 +100,7 @@ def frozen_runs(
 def trailing_shocks(ticks: DataFrame, threshold: float = SPIKE_RETURN, span_ms: int = BAR_MS) -> DataFrame:
     """Ticks that lie ``threshold`` above the low, or below the high, of the ``span_ms`` before them.
 
-    Bars of that length first rule out the calm stretches. In the others, a tick's trailing span is the
-    start of its own bar plus the end of the previous one. Both are running extremes, so the cost per
-    tick does not grow with the number of ticks in the span.
+    Bars of that length first rule out the calm stretches, whose ticks are then never sorted.
     """
     line = Timeline(back_ms=span_ms)
     two_bars = line.between(-span_ms, 0)
@@ -111,24 +109,17 @@ def trailing_shocks(ticks: DataFrame, threshold: float = SPIKE_RETURN, span_ms:
         {"low": F.min("min_price").over(two_bars), "high": F.max("max_price").over(two_bars)},
     )
     widest = F.greatest(change("low", "max_price"), -change("high", "min_price"))
-    sources = F.explode(F.array("start_ms", F.col("start_ms") - span_ms)).alias("source_ms")
-    wanted = materialize(bars.where(widest >= threshold - _SLACK).select("market", "start_ms", sources))
-
-    located = priced(ticks).withColumn("source_ms", floor_ms("event_time_ms", span_ms))
-    rows = located.join(wanted, ["market", "source_ms"])
-    rows = rows.withColumn("offset_ms", F.col("event_time_ms") - F.col("source_ms"))
-    is_own = F.col("source_ms") == F.col("start_ms")
-    own, previous = F.when(is_own, F.col("price")), F.when(~is_own, F.col("price"))
-    bar = Window.partitionBy("market", "start_ms")
-    head = bar.orderBy("offset_ms").rangeBetween(Window.unboundedPreceding, -1)
-    tail = bar.orderBy(F.desc("offset_ms")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    restless = bars.where(widest >= threshold - _SLACK).select("market", F.col("start_ms").alias("block_ms"))
+
+    span = TrailingSpan(span_ms, time="event_time_ms")
+    wanted = span.split(priced(ticks)).join(materialize(restless), ["market", "block_ms"], "left_semi")
     extremes = {
-        "low_before": F.least(F.min(own).over(head), F.min(previous).over(tail)),
-        "high_before": F.greatest(F.max(own).over(head), F.max(previous).over(tail)),
+        "low_before": F.least(*span.parts(F.min, "price")),
+        "high_before": F.greatest(*span.parts(F.max, "price")),
     }
     moves = {"rise": change("low_before", "price"), "fall": change("high_before", "price")}
     is_shock = (F.col("rise") >= threshold) | (F.col("fall") <= -threshold)
-    shocks = rows.withColumns(extremes).withColumns(moves).where(is_own & is_shock)
+    shocks = span.add_to_split(wanted, extremes, moves).where(is_shock)
     return shocks.select("seq", "market", "event_time_ms", "price", *extremes, *moves).distinct()
 
 

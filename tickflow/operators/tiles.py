@@ -59,7 +59,7 @@ def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
 
 def spread_groups(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
     """Group rows for work that is heavy for its bytes, which adaptive execution would merge into few tasks."""
-    n_tasks = min(2 * n_groups - 1, 8 * rows.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = min(2 * n_groups, 8 * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 

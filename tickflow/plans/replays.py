@@ -10,7 +10,8 @@ from tickflow.sources.tables import table_path
 from tickflow.sources.topics import Topic
 from tickflow.storage import scratch_folder
 from tickflow.streaming import alerts, boards, detection, ingest, windows
-from tickflow.streaming.run import Mode, StreamRun, StreamSettings
+from tickflow.streaming.run import StreamRun
+from tickflow.streaming.settings import Mode, StreamSettings
 
 
 def _replay(spark: SparkSession, output: str | None, job: Callable[..., None], *inputs) -> StreamRun:

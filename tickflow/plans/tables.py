@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.operators import archive, bars, candles, messages
-from tickflow.sinks.tables import KeyedTable, read_stored, store, store_by_date, with_date
+from tickflow.sinks.tables import KeyedTable, clustered, read_stored, store, store_by_date, with_date, with_hour
 from tickflow.sources.schemas import INSTRUMENT
 from tickflow.sources.tables import read_table, read_tables
 from tickflow.storage import materialize, scratch_folder
@@ -32,31 +32,36 @@ def tick_archive_merge(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or scratch_folder(spark)
     merged, rejected = archive.merge_ticks(*read_tables(spark, data_dir, "ticks", "ticker_log"))
+    table = KeyedTable(f"{output}/ticks", ["seq"], ["is_archived", "received_at"], "event_date")
     ranked = merged.withColumn("is_archived", F.col("origin") == "archive")
-    KeyedTable(f"{output}/ticks", ["seq"], ["is_archived"], "event_date").upsert(ranked)
-    KeyedTable(f"{output}/rejected_ticks", ["seq"], ["received_at"], "date").upsert(with_date(rejected, "received_at"))
-    return read_stored(spark, f"{output}/ticks", merged.schema)
+    table.upsert(clustered(ranked, "event_date", "seq"))
+    quarantine = KeyedTable(f"{output}/rejected_ticks", ["seq"], ["received_at"], "date")
+    quarantine.upsert(with_date(rejected, "received_at"))
+    return read_stored(spark, table.path, merged.schema)
 
 
 def final_candle_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive's last candle per market and second in ``final_candles``, then upsert the log's."""
+    output = output or scratch_folder(spark)
     archived, log = read_tables(spark, data_dir, "candles", "candle_log")
-    table = KeyedTable(f"{output or scratch_folder(spark)}/final_candles", ["market", "second_ts"], EVENT_ORDER, "date")
-    for versions in (archived, messages.decode_candles(archive.not_archived(log, archived))):
-        final = archive.final_candle_rows(versions)
-        table.upsert(with_date(final, "second_ts"))
-    return read_stored(spark, table.path, final.schema).drop("event_time_ms")
+    table = KeyedTable(f"{output}/final_candles", ["market", "second_ts"], EVENT_ORDER, "hour_ms")
+    stored = with_hour(archive.final_candle_rows(archived), "second_ts")
+    table.upsert(clustered(stored, "hour_ms", "second_ts"))
+    fresh = messages.decode_candles(archive.not_archived(log, archived))
+    table.upsert(with_hour(archive.final_candle_rows(fresh), "second_ts"))
+    return read_stored(spark, table.path, stored.schema).drop("event_time_ms", "hour_ms")
 
 
 def minute_close_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive's minute closes in ``closes``, apply the ticker log, and return only what changed."""
+    output = output or scratch_folder(spark)
     ticks, log = read_tables(spark, data_dir, "ticks", "ticker_log")
-    table = KeyedTable(f"{output or scratch_folder(spark)}/closes", ["market", "minute_ts"], EVENT_ORDER, "date")
-    closes = with_date(archive.close_rows(ticks), "minute_ts")
-    table.upsert(closes)
+    table = KeyedTable(f"{output}/closes", ["market", "minute_ts"], EVENT_ORDER, "hour_ms")
+    stored = with_hour(archive.close_rows(ticks), "minute_ts")
+    table.upsert(clustered(stored, "hour_ms", "minute_ts"))
     fresh = archive.close_rows(messages.decode_tickers(archive.not_archived(log, ticks), ("market", "price")))
-    changes = materialize(archive.close_changes(read_stored(spark, table.path, closes.schema), fresh))
-    table.upsert(with_date(changes, "minute_ts").select(*closes.columns))
+    changes = materialize(archive.close_changes(read_stored(spark, table.path, stored.schema), fresh))
+    table.upsert(with_hour(changes, "minute_ts").select(*stored.columns))
     return changes.select("market", "minute_ts", "old_close", F.col("close_price").alias("new_close"), "change_type")
 
 
@@ -87,7 +92,7 @@ def ohlcv_rollup(spark: SparkSession, data_dir: str, output: str | None = None)
 def market_day_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill ``market_days``: each market's daily price range, tick count and last reported figures."""
     rows = bars.day_summaries(read_table(spark, data_dir, "ticks"))
-    return store(rows, f"{output or scratch_folder(spark)}/market_days", "trade_date")
+    return store(clustered(rows, "trade_date"), f"{output or scratch_folder(spark)}/market_days", "trade_date")
 
 
 def filled_minute_closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow import storage
-from tickflow.functions.times import utc_date
+from tickflow.functions.times import HOUR_MS, floor_ms, utc_date
 from tickflow.operators.versions import newest_rows
 
 
@@ -29,14 +29,28 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def clustered(rows: DataFrame, *order: str) -> DataFrame:
+    """Give each task an equal, contiguous share of the rows in the given order, ready to be written.
+
+    A task then writes to one or two partitions rather than to all, a large partition is written by many
+    tasks, and readers can skip files by their ranges.
+    """
+    return rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
+
+
 def with_date(rows: DataFrame, timestamp: str) -> DataFrame:
     """Add the partition column ``date``: the UTC date of a timestamp column."""
     return rows.withColumn("date", utc_date(F.unix_millis(timestamp)))
 
 
+def with_hour(rows: DataFrame, timestamp: str) -> DataFrame:
+    """Add the partition column ``hour_ms``, for tables in which an upsert should rewrite little."""
+    return rows.withColumn("hour_ms", floor_ms(F.unix_millis(timestamp), HOUR_MS))
+
+
 def store_by_date(rows: DataFrame, path: str, timestamp: str) -> DataFrame:
     """``store``, divided by the UTC date of a timestamp column: a rerun replaces its dates."""
-    return store(with_date(rows, timestamp), path, "date").drop("date")
+    return store(clustered(with_date(rows, timestamp), "date", timestamp), path, "date").drop("date")
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -63,15 +77,21 @@ class KeyedTable:
         if not storage.exists(spark, self.path):
             write_partitions(changes, self.path, self.partition)
             return
+
+        def read(path: str) -> DataFrame:
+            return read_stored(spark, path, changes.schema)
+
         # Replacing a partition is not atomic, so its new content is saved first. What a failed run has
         # saved stays in place, and counts as stored when its changes are applied again.
         pending = f"{self.path}/_pending"
         with storage.folder_kept_on_failure(spark, pending) as saved:
             changes.write.parquet(f"{saved}/changes")
-            touched = read_stored(spark, f"{saved}/changes", changes.schema)
-            touched = touched.select(F.col(self.partition).alias("touched")).distinct()
-            unapplied = spark.read.schema(changes.schema).parquet(f"{pending}/*/*")
-            known = read_stored(spark, self.path, changes.schema).unionByName(unapplied)
-            affected = known.join(touched, F.col(self.partition).eqNullSafe(F.col("touched")), "left_semi")
-            newest_rows(affected, self.key, self.version).write.parquet(f"{saved}/merged")
-            write_partitions(read_stored(spark, f"{saved}/merged", changes.schema), self.path, self.partition)
+            touched = read(f"{saved}/changes").select(self.partition).distinct().toArrow()[0].to_pylist()
+            if not touched:
+                return
+            partition = F.col(self.partition)
+            is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
+            known = read(self.path).unionByName(read(f"{pending}/*/*")).where(is_touched)
+            newest_rows(known, self.key, self.version).write.parquet(f"{saved}/merged")
+            merged = clustered(read(f"{saved}/merged"), self.partition, *self.version)
+            write_partitions(merged, self.path, self.partition)

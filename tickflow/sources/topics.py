@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.sources.schemas import PUBLISHED_LOG
-
 KAFKA_PREFIX = "kafka://"
 SEQ_HEADER = "seq"
+# Topics are keyed by market, so a busy market fills one Kafka partition. Several tasks then share its reading.
+MESSAGES_PER_TASK = 200_000
 
 
 def kafka_servers(location: str) -> str | None:
@@ -31,6 +31,7 @@ class Topic:
             "subscribe": self.name,
             "startingOffsets": start,
             "includeHeaders": "true",
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
             **limits,
         }
 
@@ -48,8 +49,3 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("value").alias("msg_value"),
         F.col("timestamp").alias("received_at"),
     )
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """All messages that were published to a folder, with their topic."""
-    return spark.read.schema(PUBLISHED_LOG).parquet(path)

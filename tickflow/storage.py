@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path, which may be a pattern."""
+    files, location = _locate(spark, path)
+    return sum(files.getContentSummary(match.getPath()).getLength() for match in files.globStatus(location) or ())
+
+
 def scheme(spark: SparkSession, path: str) -> str:
     """The kind of file system behind a path, such as ``file``, ``hdfs`` or ``s3a``."""
     return _locate(spark, path)[0].getUri().getScheme()

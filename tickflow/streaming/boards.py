@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
-from tickflow.functions.times import HOUR_MS, floor_ms
 from tickflow.operators.detectors import minute_closes
+from tickflow.sinks.tables import with_hour
 from tickflow.sources.schemas import TICKER_VALUES
 from tickflow.sources.topics import Topic
 from tickflow.streaming.inputs import CLOSE_LATENESS_MS, priced_stream, tick_stream
@@ -21,9 +21,9 @@ def upsert_minute_closes(run: StreamRun, ticks: DataFrame, lateness_ms: int) ->
         "close_price",
         "close_time_ms",
         "close_seq",
-        floor_ms("close_time_ms", HOUR_MS).alias("hour_ms"),
     )
-    run.upsert("minute_closes", closes, ["exchange", "asset", "minute_ts"], ["close_time_ms", "close_seq"], "hour_ms")
+    key, version = ["exchange", "asset", "minute_ts"], ["close_time_ms", "close_seq"]
+    run.upsert("minute_closes", with_hour(closes, "minute_ts"), key, version, "hour_ms")
 
 
 def track_minute_closes(run: StreamRun, tickers: Topic, lateness_ms: int = CLOSE_LATENESS_MS) -> None:

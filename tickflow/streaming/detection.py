@@ -37,7 +37,8 @@ from tickflow.streaming.inputs import (
     candle_stream,
     tick_stream,
 )
-from tickflow.streaming.run import Start, StreamRun
+from tickflow.streaming.run import StreamRun
+from tickflow.streaming.settings import Start
 
 log = logging.getLogger(__name__)
 

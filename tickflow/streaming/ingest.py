@@ -64,7 +64,9 @@ def deduplicate_ticks(run: StreamRun, tickers: Topic, lateness_ms: int = HOUR_MS
     ticks = tick_stream(run, tickers, *INSTRUMENT, *TICKER_VALUES).where(all_present("market"))
     # State keys are compared bit by bit; adding zero turns -0.0 into 0.0.
     values = [(F.col(name) + 0.0).alias(name) for name in TICKER_VALUES]
-    keys = run.watermarked(ticks.select(*INSTRUMENT, "event_ts", *values), lateness_ms, closes_windows=False)
-    time_ms = F.unix_millis("event_ts").alias("event_time_ms")
-    run.append("distinct_ticks", keys.dropDuplicates().select(*INSTRUMENT, time_ms, *TICKER_VALUES))
+    # Spark drops whatever is not after its first watermark, which is the epoch.
+    remembered_from = F.timestamp_millis(F.greatest("event_time_ms", F.lit(1))).alias("event_ts")
+    keys = ticks.select(*INSTRUMENT, "event_time_ms", *values, remembered_from)
+    distinct = run.watermarked(keys, lateness_ms, closes_windows=False).dropDuplicates()
+    run.append("distinct_ticks", distinct.drop("event_ts"))
     run.wait()

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tickflow.operators.bars import priced
 from tickflow.operators.messages import decode_candles, decode_tickers, with_event_ts
 from tickflow.sources.topics import Topic
-from tickflow.streaming.run import Start, StreamRun
+from tickflow.streaming.run import StreamRun
+from tickflow.streaming.settings import Start
 
 # How late a message may be when live: for 10-second bars, for minute baselines and for minute closes.
 BAR_LATENESS_MS = 30_000

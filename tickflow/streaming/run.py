@@ -1,81 +1,20 @@
 """The inputs, watermarks and outputs of one streaming job."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
-from dataclasses import MISSING, dataclass, field
-from enum import Enum
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickflow import session, storage
-from tickflow.functions.times import LATEST_MS, duration
+from tickflow.functions.times import duration
 from tickflow.sinks.tables import KeyedTable, read_stored, write_batch
 from tickflow.sinks.topics import to_kafka, to_log
 from tickflow.sources.schemas import PUBLISHED_LOG
-from tickflow.sources.tables import skip_present_files, stream_files
+from tickflow.sources.tables import skip_present_files, spread_for_parsing, stream_files
 from tickflow.sources.topics import KAFKA_PREFIX, Topic, from_kafka, kafka_servers
-
-# A replay allows more lateness than any two times can differ by, and ends with a marker beyond even that.
-_UNLIMITED_LATENESS_MS = 2 * LATEST_MS
-_END_OF_INPUT_MS = 4 * LATEST_MS
-
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-# State lives on disk rather than in the heap, each batch uploads only its changes, and a write does not
-# first read its key just to keep a row count.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# On mounted folders, Spark's default manager starts several processes for each file it renames.
-_MOUNTED_FOLDER_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
-
-
-class Mode(str, Enum):
-    """How long a job runs and what it does with late messages.
-
-    ``LIVE`` runs until it is stopped and drops what is later than the job allows. ``CATCH_UP`` is the same
-    job on the same checkpoints, but stops at the end of the present input with its windows still open.
-    ``REPLAY`` drops nothing and closes all windows at the end, which finishes its checkpoints.
-    """
-
-    LIVE = "live"
-    CATCH_UP = "catch-up"
-    REPLAY = "replay"
-
-
-class Start(str, Enum):
-    """Where a job without checkpoints begins to read."""
-
-    EARLIEST = "earliest"
-    LATEST = "latest"
-
-
-def _setting(meaning: str, default: Any = MISSING) -> Any:
-    return field(default=default, metadata={"help": meaning})
-
-
-@dataclass(frozen=True)
-class StreamSettings:
-    """What every streaming job can be told."""
-
-    output: str = _setting("the folder for the job's tables, topics and reports")
-    checkpoints: str | None = _setting("the folder for positions and state, if not the output's", None)
-    mode: Mode = _setting("run live, catch up on the present input, or replay it to the end", Mode.LIVE)
-    start: Start | None = _setting("where to begin, if not at the job's own default", None)
-    brokers: str | None = _setting("Kafka servers to publish to, instead of the output folder", None)
-    max_files_per_batch: int | None = _setting("how many input files a micro-batch may read", None)
-    max_messages_per_batch: int | None = _setting("how many Kafka messages a micro-batch may read", None)
-    more_input: bool = _setting("in a replay, leave the windows open for a later instalment", False)
-    console_rows: int = _setting("also print this many rows of each output's micro-batches", 0)
+from tickflow.streaming.replay import UNLIMITED_LATENESS_MS, EndMarker, check_nothing_dropped
+from tickflow.streaming.settings import Mode, Start, StreamSettings, spark_defaults
 
 
 class StreamRun:
@@ -84,15 +23,17 @@ class StreamRun:
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         self.spark = spark
         self.settings = settings
-        self._output = settings.output.rstrip("/")
-        self._checkpoints = settings.checkpoints or f"{self._output}/checkpoints"
-        self._writers: list[DataStreamWriter] = []
         self._schemas: dict[str, StructType] = {}
-        self._stage = 0
-        self._end_marker: DataFrame | None = None
+        self._begin_stage(0)
+
+    def _begin_stage(self, number: int) -> None:
+        self._stage = number
+        self._writers: list[DataStreamWriter] = []
+        self._end_marker = EndMarker(self.spark, f"{self.settings.checkpoint_folder}/end_of_stage_{number}")
+        self._takes_several_batches = bool(self.settings.max_messages_per_batch)
 
     def path(self, name: str) -> str:
-        return f"{self._output}/{name}"
+        return f"{self.settings.output}/{name}"
 
     def table(self, name: str) -> DataFrame:
         """What an output holds so far."""
@@ -103,46 +44,61 @@ class StreamRun:
     def _start(self, live_start: Start) -> Start:
         return self.settings.start or (live_start if self.settings.mode == Mode.LIVE else Start.EARLIEST)
 
-    def read_files(self, name: str, path: str, schema: StructType, live_start: Start = Start.EARLIEST) -> DataFrame:
-        """The Parquet input ``name`` as a stream."""
-        stream = stream_files(self.spark, path, schema, self.settings.max_files_per_batch)
-        if self._start(live_start) == Start.EARLIEST:
-            return stream
-        return skip_present_files(stream, path, f"{self._checkpoints}/start_of_{name}")
-
-    def _read_kafka(self, topic: Topic, start: Start) -> DataFrame:
+    def _read_files(self, name: str, path: str, schema: StructType, start: Start, max_files: int | None) -> DataFrame:
+        replayed_bytes = storage.size_in_bytes(self.spark, path) if self.settings.mode == Mode.REPLAY else 0
+        limit = {}
+        if max_files:
+            limit = {"maxFilesPerTrigger": max_files}
+        elif replayed_bytes > self.settings.replay_batch_bytes:
+            limit = {"maxBytesPerTrigger": self.settings.replay_batch_bytes}
+        self._takes_several_batches |= bool(limit)
+        stream = stream_files(self.spark, path, schema, **limit)
+        if start == Start.LATEST:
+            stream = skip_present_files(stream, path, f"{self.settings.checkpoint_folder}/start_of_{name}")
+        return spread_for_parsing(stream, replayed_bytes)
+
+    def _read_topic(self, topic: Topic, start: Start, max_files: int | None) -> DataFrame:
+        if not kafka_servers(topic.location):
+            return topic.select_from(self._read_files(topic.name, topic.location, PUBLISHED_LOG, start, max_files))
         options = topic.kafka_options(Start(start).value, self.settings.max_messages_per_batch)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
+    def read_files(self, name: str, path: str, schema: StructType) -> DataFrame:
+        """The Parquet input ``name`` as a stream."""
+        return self._read_files(name, path, schema, self._start(Start.EARLIEST), self.settings.max_files_per_batch)
+
     def subscribe(self, topic: Topic, live_start: Start = Start.EARLIEST) -> DataFrame:
         """A topic's messages as a stream of log rows."""
-        if kafka_servers(topic.location):
-            return self._read_kafka(topic, self._start(live_start))
-        return topic.select_from(self.read_files(topic.name, topic.location, PUBLISHED_LOG, live_start))
+        return self._read_topic(topic, self._start(live_start), self.settings.max_files_per_batch)
 
-    @property
-    def _end_folder(self) -> str:
-        return f"{self._checkpoints}/end_of_stage_{self._stage}"
+    def read_appended(self, name: str) -> DataFrame:
+        """One of this job's tables as the input of a further stage, whole micro-batches at a time."""
+        self._finish_stage(name)
+        return stream_files(self.spark, self.path(name), self._schemas[name])
+
+    def read_published(self, name: str, topic: str) -> DataFrame:
+        """A topic that this job publishes as the input of a further stage."""
+        self._finish_stage(name)
+        location = KAFKA_PREFIX + self.settings.brokers if self.settings.brokers else self.path(name)
+        return self._read_topic(Topic(location, topic), Start.EARLIEST, max_files=None)
+
+    def _finish_stage(self, name: str) -> None:
+        """Live stages run side by side. Stages that end run in turn, so that each sees all of its input."""
+        storage.make_folder(self.spark, self.path(name))
+        if self.settings.mode != Mode.LIVE:
+            self.wait()
 
     def watermarked(self, rows: DataFrame, lateness_ms: int, closes_windows: bool = True) -> DataFrame:
-        """Set the watermark on ``event_ts``.
+        """Set the watermark on ``event_ts``. A replay ignores ``lateness_ms``.
 
         Outputs that do not wait for a window to close pass ``closes_windows=False``. Their state then
         outlasts a replay, so that it can be continued.
         """
-        if self.settings.mode != Mode.REPLAY:
-            return rows.withWatermark("event_ts", duration(lateness_ms))
-        if not closes_windows:
-            return rows.withWatermark("event_ts", duration(_UNLIMITED_LATENESS_MS))
-        end = F.timestamp_millis(F.lit(_END_OF_INPUT_MS))
-        if self._end_marker is None:
-            storage.make_folder(self.spark, self._end_folder)
-            self._end_marker = self.spark.readStream.text(self._end_folder).select(end.alias("event_ts"))
-        marked = rows.unionByName(self._end_marker, allowMissingColumns=True)
-        watermarked = marked.withWatermark("event_ts", duration(_UNLIMITED_LATENESS_MS))
-        # No filter is pushed below an observation, so none can remove the marker before the watermark sees it.
-        counted = watermarked.observe(f"replayed {' '.join(rows.columns)}", F.count("*").alias("rows"))
-        return counted.where(F.col("event_ts") < end)
+        if self.settings.mode == Mode.REPLAY:
+            lateness_ms = self.settings.replay_disorder_ms or UNLIMITED_LATENESS_MS
+            if closes_windows:
+                return self._end_marker.attach(rows, lateness_ms)
+        return rows.withWatermark("event_ts", duration(lateness_ms))
 
     def _add(self, name: str, rows: DataFrame, writer: DataStreamWriter, output_mode: str = "append") -> None:
         self._schemas[name] = rows.schema
@@ -150,9 +106,9 @@ class StreamRun:
         if self.settings.console_rows:
             console = rows.writeStream.format("console").options(numRows=self.settings.console_rows, truncate=False)
             writers[f"{name}_console"] = console
-        job = self._output.rpartition("/")[2]
+        job = self.settings.output.rstrip("/").rpartition("/")[2]
         for query, each in writers.items():
-            each.option("checkpointLocation", f"{self._checkpoints}/{query}")
+            each.option("checkpointLocation", f"{self.settings.checkpoint_folder}/{query}")
             self._writers.append(each.outputMode(output_mode).queryName(f"{job}.{query}"))
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -199,54 +155,29 @@ class StreamRun:
             writer = log.writeStream.format("parquet").partitionBy("topic").option("path", self.path(name))
         self._add(name, log, writer)
 
-    def read_appended(self, name: str) -> DataFrame:
-        """One of this job's tables as the input of a further stage."""
-        self._finish_stage(name)
-        return stream_files(self.spark, self.path(name), self._schemas[name])
-
-    def read_published(self, name: str, topic: str) -> DataFrame:
-        """A topic that this job publishes as the input of a further stage."""
-        self._finish_stage(name)
-        if self.settings.brokers:
-            return self._read_kafka(Topic(KAFKA_PREFIX + self.settings.brokers, topic), Start.EARLIEST)
-        return Topic(self.path(name), topic).select_from(stream_files(self.spark, self.path(name), PUBLISHED_LOG))
-
-    def _finish_stage(self, name: str) -> None:
-        """Live stages run side by side. Stages that end run in turn, so that each sees all of its input."""
-        storage.make_folder(self.spark, self.path(name))
-        if self.settings.mode != Mode.LIVE:
-            self.wait()
-
     def wait(self) -> None:
         """Run the declared outputs until they end. If one fails, stop the others and raise its error."""
-        settings = self.settings
-        if self._end_marker is not None and not settings.more_input:
+        if self._end_marker.n_attached and not self.settings.more_input:
             # Input that is spread over several batches goes first, or the marker would overtake it.
-            if settings.max_files_per_batch or settings.max_messages_per_batch:
+            if self._takes_several_batches:
                 self._run_queries()
-            storage.write_text(self.spark, f"{self._end_folder}/marker", "end of input\n")
+            self._end_marker.release()
         self._run_queries()
-        self._writers, self._end_marker, self._stage = [], None, self._stage + 1
-
-    def spark_defaults(self) -> AbstractContextManager:
-        """The Spark settings with which the queries start, and under which their state can be inspected."""
-        defaults = dict(_STATE_DEFAULTS)
-        if storage.scheme(self.spark, self._checkpoints) == storage.scheme(self.spark, self._output) == "file":
-            defaults |= _MOUNTED_FOLDER_DEFAULTS
-        if session.is_local(self.spark):
-            # Streams never merge partitions, and each partition is a state store of its own.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return session.defaults(self.spark, defaults)
+        self._begin_stage(self._stage + 1)
 
     def _run_queries(self) -> None:
-        is_live = self.settings.mode == Mode.LIVE
+        mode = self.settings.mode
         running = []
         try:
-            with self.spark_defaults():
+            with session.defaults(self.spark, spark_defaults(self.spark, self.settings)):
                 for writer in self._writers:
-                    running.append((writer if is_live else writer.trigger(availableNow=True)).start())
+                    running.append((writer if mode == Mode.LIVE else writer.trigger(availableNow=True)).start())
             while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                for query in list(running):
+                    if query.awaitTermination(1):
+                        running.remove(query)
+                    if mode == Mode.REPLAY:
+                        check_nothing_dropped(query)
         finally:
             for query in running:
                 query.stop()

@@ -1,6 +1,9 @@
-"""First and last values in event order: by exchange time, ties by feed position."""
+"""First and last values in event order: by exchange time, ties by feed position.
 
-from decimal import Decimal
+Ranking rows by a struct would turn a hash aggregation into a sort of its whole input, so the two parts are
+packed into one number. Within a bar the time needs few bits, and any ordinary ``seq`` fits beside it in a
+bigint. Only the rows for which it does not are ranked by a decimal, which halves an aggregation's speed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,20 +12,35 @@ from tickflow.functions.values import ColumnOrName
 
 EVENT_ORDER = ("event_time_ms", "seq")
 
+_ALL_POSITIONS = f"{2**64}BD"
 
-def event_rank() -> Column:
-    """``event_time_ms`` and any 64-bit ``seq`` as one number that sorts like the pair.
 
-    A struct would sort the same, but would turn a hash aggregation into a sort of its whole input.
-    """
-    return F.col("event_time_ms").cast("decimal(16,0)") * F.lit(Decimal(2**64)) + F.col("seq")
+def _highest_ranked(value: ColumnOrName, sign: str, span_ms: int | None, where: Column | None) -> Column:
+    def rank(condition: str, number: str) -> Column:
+        ranked = F.expr(f"IF({condition}, {sign}({number}), NULL)")
+        return ranked if where is None else F.when(where, ranked)
+
+    time = "event_time_ms" if span_ms is None else f"pmod(event_time_ms, {span_ms})"
+    as_decimal = f"CAST({time} AS DECIMAL(16)) * {_ALL_POSITIONS} + seq"
+    if span_ms is None:
+        return F.max_by(value, rank("true", as_decimal))
+    seq_bits = 63 - span_ms.bit_length()
+    narrow = rank(f"shiftright(seq, {seq_bits}) = 0", f"shiftleft({time}, {seq_bits}) + seq")
+    wide = rank(f"shiftright(seq, {seq_bits}) <> 0", as_decimal)
+    # Within one millisecond, every seq that fits compares with those that do not as 0 does.
+    narrow_time = F.call_function("div", F.max(narrow), F.lit(2**seq_bits))
+    wide_wins = F.coalesce(F.max(wide) > narrow_time * F.expr(_ALL_POSITIONS), narrow_time.isNull())
+    return F.when(wide_wins, F.max_by(value, wide)).otherwise(F.max_by(value, narrow))
 
 
-def earliest(value: ColumnOrName) -> Column:
-    """Aggregate: the value, even null, of the first message."""
-    return F.min_by(value, event_rank())
+def earliest(value: ColumnOrName, span_ms: int | None) -> Column:
+    """Aggregate: the value, even null, of the first message.
+
+    Each group must lie within one epoch-aligned ``span_ms``; pass ``None`` for groups that do not.
+    """
+    return _highest_ranked(value, "-", span_ms, None)
 
 
-def latest(value: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the value, even null, of the last message, or of the last that meets ``where``."""
-    return F.max_by(value, event_rank() if where is None else F.when(where, event_rank()))
+def latest(value: ColumnOrName, span_ms: int | None, where: Column | None = None) -> Column:
+    """Like ``earliest``, for the last message or the last that meets ``where``."""
+    return _highest_ranked(value, "", span_ms, where)

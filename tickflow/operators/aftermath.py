@@ -114,7 +114,7 @@ def recovery_times(
         candidates.join(materialize(_recovery_bars(spikes, bars, spans_ms)), ["market", "within_ms"])
         .where(_undoes_spike("price", "price"))
         .groupBy("market", "start_ms")
-        .agg(earliest("seq").alias("recovery_seq"), F.min("event_time_ms").alias("recovered_ms"))
+        .agg(earliest("seq", BAR_MS).alias("recovery_seq"), F.min("event_time_ms").alias("recovered_ms"))
     )
     return spikes.join(recoveries, ["market", "start_ms"], "left").select(
         "market",

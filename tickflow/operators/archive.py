@@ -61,7 +61,9 @@ def close_rows(ticks: DataFrame) -> DataFrame:
     """Each market's close per minute (``minute_ts``), with the time and position of the closing tick."""
     minutes = priced(ticks).groupBy("market", span_start("event_time_ms", MINUTE_MS).alias("minute_ts"))
     return minutes.agg(
-        latest("price").alias("close_price"), F.max("event_time_ms").alias("event_time_ms"), latest("seq").alias("seq")
+        latest("price", MINUTE_MS).alias("close_price"),
+        F.max("event_time_ms").alias("event_time_ms"),
+        latest("seq", MINUTE_MS).alias("seq"),
     )
 
 

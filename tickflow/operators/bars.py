@@ -30,11 +30,11 @@ def priced(ticks: DataFrame, *extra: str) -> DataFrame:
     return ticks.where(usable).select("market", *EVENT_ORDER, "price", *extra)
 
 
-def price_aggregates() -> list[Column]:
+def price_aggregates(span_ms: int | None) -> list[Column]:
     """A bar's prices and row count. Spark computes only those that a query goes on to use."""
     return [
-        earliest("price").alias("first_price"),
-        latest("price").alias("last_price"),
+        earliest("price", span_ms).alias("first_price"),
+        latest("price", span_ms).alias("last_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.count("*").alias("n_ticks"),
@@ -51,7 +51,7 @@ def with_moves(bars: DataFrame) -> DataFrame:
 def price_bars(ticks: DataFrame, span_ms: int = BAR_MS, keys: Sequence[str] = ("market",)) -> DataFrame:
     """One bar per key and epoch-aligned span (``start_ms``) of the given ticks, with its moves."""
     start = floor_ms("event_time_ms", span_ms).alias("start_ms")
-    return with_moves(ticks.groupBy(*keys, start).agg(*price_aggregates()))
+    return with_moves(ticks.groupBy(*keys, start).agg(*price_aggregates(span_ms)))
 
 
 def market_bars(ticks: DataFrame, span_ms: int = BAR_MS) -> DataFrame:
@@ -127,8 +127,8 @@ def day_summaries(ticks: DataFrame) -> DataFrame:
     reported = ("acc_vol_24h", "signed_change_rate")
     day = floor_ms("event_time_ms", DAY_MS).alias("start_ms")
     days = priced(ticks, *reported).distinct().groupBy("market", day)
-    last_reported = [latest(name, where=is_finite(name)).alias(name) for name in reported]
-    return days.agg(*price_aggregates(), *last_reported).select(
+    last_reported = [latest(name, DAY_MS, where=is_finite(name)).alias(name) for name in reported]
+    return days.agg(*price_aggregates(DAY_MS), *last_reported).select(
         "market",
         utc_date("start_ms").alias("trade_date"),
         "n_ticks",

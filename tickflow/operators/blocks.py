@@ -163,7 +163,7 @@ def with_price_as_of(
     last_block = floor_ms(F.col("event_time_ms") + max(max_age_ms, block_ms), block_ms)
     handed_on = (
         quotes.groupBy(*on, "block_ms")
-        .agg(F.max("event_time_ms").alias("event_time_ms"), latest(name).alias(name))
+        .agg(F.max("event_time_ms").alias("event_time_ms"), latest(name, block_ms).alias(name))
         .withColumn("block_ms", steps(F.col("block_ms") + block_ms, last_block, block_ms))
     )
     offered = quotes.unionByName(handed_on, allowMissingColumns=True)

@@ -23,7 +23,7 @@ def final_candles(candles: DataFrame, values: Sequence[str] = CANDLE_VALUES) ->
     """The ``values`` of each market's last message per second; ``event_time_ms`` is the second's start."""
     second = floor_ms("event_time_ms", SECOND_MS).alias("second_ms")
     seconds = candles.where(all_present("market") & is_time()).groupBy("market", second)
-    final = seconds.agg(*(latest(name).alias(name) for name in values))
+    final = seconds.agg(*(latest(name, SECOND_MS).alias(name) for name in values))
     return final.withColumnRenamed("second_ms", "event_time_ms")
 
 
@@ -72,7 +72,7 @@ def volume_bars(candles: DataFrame, ratio: float = CONFIRM_RATIO) -> DataFrame:
         F.count("*").alias("n_messages"),
         F.sum(VOLUME).alias("vol_10s"),
         F.sum(NOTIONAL).alias("notional_10s"),
-        latest(VOLUME).alias("final_vol_10s"),
+        latest(VOLUME, SECOND_MS).alias("final_vol_10s"),
     )
     sums = [F.sum(name).alias(name) for name in ("n_messages", "vol_10s", "notional_10s", "final_vol_10s")]
     # One shuffle by minute serves both the bars and their baseline.

@@ -32,7 +32,7 @@ def windowed_bars(
 ) -> DataFrame:
     """Price bars per key and ``window``, a column by which a stream can close them."""
     window = F.window("event_ts", duration(span_ms), duration(slide_ms or span_ms))
-    return with_moves(ticks.groupBy(*keys, window).agg(*price_aggregates()))
+    return with_moves(ticks.groupBy(*keys, window).agg(*price_aggregates(None if slide_ms else span_ms)))
 
 
 def _bars_with_volume(ticks: DataFrame, candles: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +41,7 @@ def _bars_with_volume(ticks: DataFrame, candles: DataFrame, keys: Sequence[str])
     # Candles come without a place in the event order, so the price aggregates pass them over.
     both = prices.unionByName(candles.select(*keys, "event_ts", VOLUME, NOTIONAL), allowMissingColumns=True)
     bars = both.groupBy(*keys, F.window("event_ts", duration(BAR_MS))).agg(
-        *price_aggregates(),
+        *price_aggregates(BAR_MS),
         F.sum(VOLUME).alias("vol_10s"),
         F.sum(NOTIONAL).alias("notional_10s"),
         F.bool_or(F.col("seq").isNotNull()).alias("has_ticks"),
@@ -158,9 +158,9 @@ def minute_closes(ticks: DataFrame) -> DataFrame:
     """The last price, even null, per exchange, asset and one-minute ``window``, with its time and position."""
     named = ticks.where(all_present("exchange", "asset"))
     return named.groupBy("exchange", "asset", F.window("event_ts", duration(MINUTE_MS))).agg(
-        latest("price").alias("close_price"),
+        latest("price", MINUTE_MS).alias("close_price"),
         F.max("event_time_ms").alias("close_time_ms"),
-        latest("seq").alias("close_seq"),
+        latest("seq", MINUTE_MS).alias("close_seq"),
     )
 
 

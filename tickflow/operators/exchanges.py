@@ -32,7 +32,8 @@ def paired_closes(ticks: DataFrame, span_ms: int) -> DataFrame:
         .groupBy(market_base().alias("asset"), floor_ms("event_time_ms", span_ms).alias("start_ms"))
     )
     return spans.agg(
-        latest("price", where=on_upbit).alias("upbit_close"), latest("price", where=~on_upbit).alias("binance_close")
+        latest("price", span_ms, where=on_upbit).alias("upbit_close"),
+        latest("price", span_ms, where=~on_upbit).alias("binance_close"),
     )
 
 

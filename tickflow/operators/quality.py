@@ -130,8 +130,8 @@ def reconcile(ticks: DataFrame, candles: DataFrame, tolerance: float = SPIKE_RET
     minutes = messages.groupBy("market", span_start("event_time_ms", MINUTE_MS).alias("minute_ts")).agg(
         F.count_if(is_tick).alias("n_ticks"),
         F.count_if(~is_tick).alias("n_candles"),
-        latest("price", where=is_tick).alias("tick_close"),
-        latest("price", where=~is_tick).alias("candle_close"),
+        latest("price", MINUTE_MS, where=is_tick).alias("tick_close"),
+        latest("price", MINUTE_MS, where=~is_tick).alias("candle_close"),
     )
     difference = close_return("candle_close", "tick_close")
     status = (

@@ -35,7 +35,9 @@ def clustered(rows: DataFrame, *order: str) -> DataFrame:
     A task then writes to one or two partitions rather than to all, a large partition is written by many
     tasks, and readers can skip files by their ranges.
     """
-    return rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
+    # Ties are spread by a hash. It leaves out sums of doubles, whose last bit a retried task may change.
+    exact = [name for name, kind in rows.dtypes if kind not in ("double", "boolean")]
+    return rows.repartitionByRange(*order, F.hash(*exact)).sortWithinPartitions(*order)
 
 
 def with_date(rows: DataFrame, timestamp: str) -> DataFrame:

@@ -54,7 +54,7 @@ def build_final_volume_bars(run: StreamRun, candles: Topic, lateness_ms: int = B
     seconds = (
         run.watermarked(messages, lateness_ms)
         .groupBy("market", F.window("event_ts", duration(SECOND_MS)))
-        .agg(latest(VOLUME).alias(VOLUME), latest(NOTIONAL).alias(NOTIONAL), F.count("*").alias("n_versions"))
+        .agg(*(latest(name, SECOND_MS).alias(name) for name in (VOLUME, NOTIONAL)), F.count("*").alias("n_versions"))
     )
     bars = seconds.groupBy("market", F.window("window", duration(BAR_MS)).alias("bar")).agg(
         F.count("*").alias("n_seconds"),

@@ -177,7 +177,7 @@ def test_the_live_chain_runs_its_stages_side_by_side(spark, tmp_path):
         return rows_of(run.table("return_gaps"), "minute_ts", "ret_gap_pp") if any(commits) else []
 
     paths = [samples.add_file(tmp_path, name, []) for name in ("upbit_frames", "binance_frames")]
-    run = StreamRun(spark, StreamSettings(str(tmp_path)))
+    run = StreamRun(spark, StreamSettings(str(tmp_path), batch_interval_ms=200))
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(detection.compare_raw_feeds, run, *paths)
         try:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER, earliest, latest
-from tickflow.functions.times import BAR_MS, DAY_MS, MINUTE_MS, floor_ms, is_time, steps, utc_date
+from tickflow.functions.times import BAR_MS, MINUTE_MS, floor_ms, is_time, steps, utc_date
 from tickflow.functions.values import (
     all_present,
     change,
@@ -123,21 +123,24 @@ def asset_minute_returns(ticks: DataFrame) -> DataFrame:
 
 
 def day_summaries(ticks: DataFrame) -> DataFrame:
-    """Each market's UTC day: price range, tick count, and the last figures that the exchange reported."""
+    """Each market's UTC day: price range, tick count, and the last figures that the exchange reported.
+
+    Copies affect only the count, so only the ticks' positions are shuffled; the rest comes from minute bars.
+    """
     reported = ("acc_vol_24h", "signed_change_rate")
-    day = floor_ms("event_time_ms", DAY_MS).alias("start_ms")
-    days = priced(ticks, *reported).distinct().groupBy("market", day)
-    last_reported = [latest(name, DAY_MS, where=is_finite(name)).alias(name) for name in reported]
-    return days.agg(*price_aggregates(DAY_MS), *last_reported).select(
-        "market",
-        utc_date("start_ms").alias("trade_date"),
-        "n_ticks",
-        F.col("first_price").alias("open_price"),
-        F.col("max_price").alias("high_price"),
-        F.col("min_price").alias("low_price"),
-        F.col("last_price").alias("close_price"),
-        *reported,
+    day = ["market", "trade_date"]
+    dated = priced(ticks, *reported).withColumn("trade_date", utc_date("event_time_ms"))
+    minutes = dated.groupBy(*day, floor_ms("event_time_ms", MINUTE_MS).alias("start_ms")).agg(
+        *price_aggregates(MINUTE_MS), *(latest(name, MINUTE_MS, is_finite(name)).alias(name) for name in reported)
+    )
+    figures = minutes.groupBy(*day).agg(
+        F.min_by("first_price", "start_ms").alias("open_price"),
+        F.max("max_price").alias("high_price"),
+        F.min("min_price").alias("low_price"),
+        F.max_by("last_price", "start_ms").alias("close_price"),
+        *(F.max_by(name, F.when(all_present(name), F.col("start_ms"))).alias(name) for name in reported),
     )
+    return dated.groupBy(*day).agg(F.count_distinct("seq").alias("n_ticks")).join(figures, day)
 
 
 def filled_closes(ticks: DataFrame, max_age_minutes: int = 10) -> DataFrame:

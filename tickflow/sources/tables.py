@@ -8,7 +8,6 @@ from tickflow import storage
 from tickflow.sources.schemas import TABLES
 
 _FILE_TIME = "_metadata.file_modification_time"
-_JSON_COLUMNS = {"msg_value", "payload"}
 # Spark cuts no finer splits than the first, but the second is already worth a task if it is compressed JSON.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 _JSON_BYTES_PER_TASK = 2**17
@@ -18,6 +17,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def holds_json(schema: StructType) -> bool:
+    return "msg_value" in schema.names or "payload" in schema.names
+
+
 def spread_for_parsing(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Repartition a JSON input that is so small that most cores would idle while a few parse it."""
     n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size_in_bytes // _JSON_BYTES_PER_TASK)
@@ -29,22 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the feed tables, stored as a Parquet file or folder ``<name>.parquet`` in ``data_dir``."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
-    holds_json = not _JSON_COLUMNS.isdisjoint(TABLES[name].names)
-    return spread_for_parsing(rows, storage.size_in_bytes(spark, path)) if holds_json else rows
+    return spread_for_parsing(rows, storage.size_in_bytes(spark, path)) if holds_json(TABLES[name]) else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: StructType, **options: int | str) -> DataFrame:
     """A stream of the rows in a Parquet file, or in the files that appear in a folder."""
     if storage.is_file(spark, path):
         # A file stream takes folders and patterns only, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    # By default Spark ignores a file that is dated a week before the newest, as a restored one may be.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def skip_present_files(stream: DataFrame, path: str, bookmark: str) -> DataFrame:

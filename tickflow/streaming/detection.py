@@ -59,10 +59,10 @@ def decide_spikes(
     A minute is decided once both streams have passed it by their lateness. The parsed messages go to
     ``parsed_tickers`` and ``parsed_candles``.
     """
-    ticks = tick_stream(run, tickers, "market", "asset", "price")
-    volumes = candle_stream(run, candles, "market", "asset", VOLUME, NOTIONAL)
-    run.append("parsed_tickers", ticks)
-    run.append("parsed_candles", volumes)
+    ticks, volumes = run.side_outputs(
+        parsed_tickers=tick_stream(run, tickers, "market", "asset", "price"),
+        parsed_candles=candle_stream(run, candles, "market", "asset", VOLUME, NOTIONAL),
+    )
     ticks, volumes = run.watermarked(ticks, window_lateness_ms), run.watermarked(volumes, baseline_lateness_ms)
     run.append("spike_decisions", detectors.spike_decisions(ticks, volumes, threshold, ratio))
     run.wait()
@@ -96,9 +96,9 @@ def emit_spike_events(
     """
     ticks = tick_stream(run, tickers, *INSTRUMENT, "price", live_start=Start.LATEST)
     volumes = candle_stream(run, candles, *INSTRUMENT, VOLUME, NOTIONAL, live_start=Start.LATEST)
-    ticks, volumes = ticks.where(rule.covers() & all_present("price")), volumes.where(rule.covers())
-    run.append("parsed_tickers", ticks)
-    run.append("parsed_candles", volumes)
+    ticks, volumes = run.side_outputs(
+        parsed_tickers=ticks.where(rule.covers() & all_present("price")), parsed_candles=volumes.where(rule.covers())
+    )
 
     def report(batch: DataFrame, batch_id: int) -> None:
         text = json.dumps(batch_report(batch, batch_id, rule, reported_events), ensure_ascii=False)

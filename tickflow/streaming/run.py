@@ -11,7 +11,7 @@ from tickflow.functions.times import duration
 from tickflow.sinks.tables import KeyedTable, read_stored, write_batch
 from tickflow.sinks.topics import to_kafka, to_log
 from tickflow.sources.schemas import PUBLISHED_LOG
-from tickflow.sources.tables import skip_present_files, spread_for_parsing, stream_files
+from tickflow.sources.tables import holds_json, skip_present_files, spread_for_parsing, stream_files
 from tickflow.sources.topics import KAFKA_PREFIX, Topic, from_kafka, kafka_servers
 from tickflow.streaming.replay import UNLIMITED_LATENESS_MS, EndMarker, check_nothing_dropped
 from tickflow.streaming.settings import Mode, Start, StreamSettings, spark_defaults
@@ -45,17 +45,19 @@ class StreamRun:
         return self.settings.start or (live_start if self.settings.mode == Mode.LIVE else Start.EARLIEST)
 
     def _read_files(self, name: str, path: str, schema: StructType, start: Start, max_files: int | None) -> DataFrame:
-        replayed_bytes = storage.size_in_bytes(self.spark, path) if self.settings.mode == Mode.REPLAY else 0
-        limit = {}
-        if max_files:
-            limit = {"maxFilesPerTrigger": max_files}
-        elif replayed_bytes > self.settings.replay_batch_bytes:
-            limit = {"maxBytesPerTrigger": self.settings.replay_batch_bytes}
-        self._takes_several_batches |= bool(limit)
-        stream = stream_files(self.spark, path, schema, **limit)
+        options = {"maxFilesPerTrigger": max_files} if max_files else {}
+        replayed_bytes = 0
+        if self.settings.mode == Mode.REPLAY:
+            replayed_bytes = storage.size_in_bytes(self.spark, path)
+            if not options and replayed_bytes > self.settings.replay_batch_bytes:
+                options = {"maxBytesPerTrigger": self.settings.replay_batch_bytes}
+            self._takes_several_batches |= bool(options)
+            # By default Spark ignores a new file that is dated a week before the newest it has seen.
+            options["maxFileAge"] = "36500d"
+        stream = stream_files(self.spark, path, schema, **options)
         if start == Start.LATEST:
             stream = skip_present_files(stream, path, f"{self.settings.checkpoint_folder}/start_of_{name}")
-        return spread_for_parsing(stream, replayed_bytes)
+        return spread_for_parsing(stream, replayed_bytes) if holds_json(schema) else stream
 
     def _read_topic(self, topic: Topic, start: Start, max_files: int | None) -> DataFrame:
         if not kafka_servers(topic.location):
@@ -115,6 +117,18 @@ class StreamRun:
         """Append each row to a Parquet table exactly once."""
         self._add(name, rows, rows.writeStream.format("parquet").option("path", self.path(name)))
 
+    def side_outputs(self, **streams: DataFrame) -> list[DataFrame]:
+        """Append each stream to the table of its name, and return streams of the same rows to go on with.
+
+        A replay reads them back, so that its input is parsed only once. Other modes do not wait for the tables.
+        """
+        for name, rows in streams.items():
+            self.append(name, rows)
+        if self.settings.mode != Mode.REPLAY:
+            return list(streams.values())
+        self.wait()
+        return [self._read_files(name, self.path(name), self._schemas[name], Start.EARLIEST, None) for name in streams]
+
     def append_batches(
         self,
         name: str,
@@ -167,11 +181,13 @@ class StreamRun:
 
     def _run_queries(self) -> None:
         mode = self.settings.mode
+        interval = duration(self.settings.batch_interval_ms)
+        trigger = {"processingTime": interval} if mode == Mode.LIVE else {"availableNow": True}
         running = []
         try:
             with session.defaults(self.spark, spark_defaults(self.spark, self.settings)):
                 for writer in self._writers:
-                    running.append((writer if mode == Mode.LIVE else writer.trigger(availableNow=True)).start())
+                    running.append(writer.trigger(**trigger).start())
             while running:
                 for query in list(running):
                     if query.awaitTermination(1):

@@ -44,6 +44,7 @@ class StreamSettings:
     mode: Mode = _setting("run live, catch up on the present input, or replay it to the end", Mode.LIVE)
     start: Start | None = _setting("where to begin, if not at the job's own default", None)
     brokers: str | None = _setting("Kafka servers to publish to, instead of the output folder", None)
+    batch_interval_ms: int = _setting("the time from one live micro-batch to the next", 5_000)
     max_files_per_batch: int | None = _setting("how many input files a micro-batch may read", None)
     max_messages_per_batch: int | None = _setting("how many Kafka messages a micro-batch may read", None)
     replay_batch_bytes: int = _setting("a replay reads larger files in micro-batches of this size", 64 * 2**30)

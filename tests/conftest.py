@@ -13,6 +13,7 @@ def spark():
     """A session in a zone with a half-hour offset and summer time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.enabled": "false",

@@ -33,14 +33,14 @@ def _highest_ranked(value: ColumnOrName, sign: str, span_ms: int | None, where:
     return F.when(wide_wins, F.max_by(value, wide)).otherwise(F.max_by(value, narrow))
 
 
-def earliest(value: ColumnOrName, span_ms: int | None) -> Column:
-    """Aggregate: the value, even null, of the first message.
+def earliest(value: ColumnOrName, span_ms: int | None, where: Column | None = None) -> Column:
+    """Aggregate: the value, even null, of the first message, or of the first that meets ``where``.
 
     Each group must lie within one epoch-aligned ``span_ms``; pass ``None`` for groups that do not.
     """
-    return _highest_ranked(value, "-", span_ms, None)
+    return _highest_ranked(value, "-", span_ms, where)
 
 
 def latest(value: ColumnOrName, span_ms: int | None, where: Column | None = None) -> Column:
-    """Like ``earliest``, for the last message or the last that meets ``where``."""
+    """Like ``earliest``, for the last message."""
     return _highest_ranked(value, "", span_ms, where)

@@ -117,7 +117,7 @@ def tick_order(*keys: str) -> WindowSpec:
 
 
 def is_first_copy(window: WindowSpec) -> Column:
-    """Whether a row is the first with its ``seq``, in a window that sorts copies next to each other."""
+    """Whether a row has a ``seq`` and is the first with it, in a window that sorts nulls first and copies together."""
     return ~F.lag("seq").over(window).eqNullSafe(F.col("seq"))
 
 
@@ -143,7 +143,7 @@ def with_earlier_max(
         earlier = with_earlier_max(maxima, keys, value, name, block_bits, seq_bits - block_bits)
         handed_on = earlier.select(*keys, F.col("seq").alias("seq_block"), F.col(name).alias(value))
         rows = rows.unionByName(handed_on, allowMissingColumns=True)
-    # A row handed on has no seq: it sorts first, and passes for a copy of the nothing before it.
+    # A row handed on has no seq, so it sorts first in its block.
     in_order = Window.partitionBy(*keys, *block).orderBy("seq")
     scanned = rows.withColumns({name: F.max(value).over(before(in_order)), "kept": is_first_copy(in_order)})
     return scanned.where("kept").drop("kept", *block)

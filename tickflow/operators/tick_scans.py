@@ -61,8 +61,10 @@ def bad_ticks(
 
 
 def _merge_runs(pieces: DataFrame, *keys: str) -> DataFrame:
-    """Merge consecutive pieces of equal price. ``adjoins`` says that no tick lies before a piece and
-    after the previous one; a run keeps that of its first piece."""
+    """Merge consecutive pieces of equal price into runs, numbered from 1, and mark the last.
+
+    A piece is a tick or a shorter run. ``adjoins`` says that no other tick lies between it and the one before.
+    """
     in_order = Window.partitionBy(*keys).orderBy(*EVENT_ORDER)
     continues = F.col("adjoins") & F.lag("price").over(in_order).eqNullSafe(F.col("price"))
     marked = pieces.withColumns({"opens": ~continues, "is_last": F.lead("seq").over(in_order).isNull()})

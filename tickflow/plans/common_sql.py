@@ -70,6 +70,10 @@ def bars(ticks: str = PRICED, span_ms: int = 10_000, keys: str = "market") -> st
     FROM {ticks} GROUP BY {keys}, t)"""
 
 
+def on_time(ticks: str) -> str:
+    return f"(SELECT * FROM {ticks} WHERE epoch_us(received_at) <= ({floor('event_time_ms', 10_000)} + 40000) * 1000)"
+
+
 def spikes(ticks: str = PRICED) -> str:
     return f"(SELECT * FROM {bars(ticks)} WHERE abs(r) >= 0.003)"
 

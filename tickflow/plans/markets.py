@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import candles, comovement, contagion, exchanges, factor, tick_scans, volatility
-from tickflow.sources.tables import read_table
+from tickflow.operators import candles, comovement, contagion, exchanges, factor, reliability, tick_scans, volatility
+from tickflow.operators.blocks import TICK_BLOCK_MS
+from tickflow.sources.tables import read_table, read_tables
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +27,19 @@ def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility.move_quantiles(read_table(spark, data_dir, "ticks"))
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
     """Each market's deepest fall from an earlier peak over the whole archive."""
-    return tick_scans.max_drawdowns(read_table(spark, data_dir, "ticks"))
+    return tick_scans.max_drawdowns(read_table(spark, data_dir, "ticks"), block_ms)
+
+
+def price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much trading it takes to move each market by a spike, hour by hour, to spot thin markets."""
+    return reliability.price_impact(*read_tables(spark, data_dir, "ticks", "candles"))
+
+
+def stablecoin_peg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The USDC-to-USDT rate that binance's prices imply each minute; the return gap assumes that it is 1."""
+    return reliability.stablecoin_peg(read_table(spark, data_dir, "ticks"))
 
 
 def exchange_premium_asof(spark: SparkSession, data_dir: str) -> DataFrame:

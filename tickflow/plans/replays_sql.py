@@ -72,12 +72,9 @@ SELECT market, seq, exchange, price, acc_vol_24h, signed_change_rate, event_time
     count(*) OVER (PARTITION BY market) AS n_messages
 FROM {PRICED_MESSAGES} QUALIFY row_number() OVER (PARTITION BY market ORDER BY event_time_ms DESC, seq DESC) = 1"""
 
-_ON_TIME = f"""(
-SELECT * FROM {PRICED_MESSAGES} WHERE epoch_us(received_at) <= ({floor("event_time_ms", 10_000)} + 40000) * 1000)"""
-
 ON_TIME_BARS_STREAM = f"""
 SELECT market, epoch_ms(t) AS window_start, n_ticks, first_price, last_price, r AS return_10s
-FROM {sql.bars(_ON_TIME)}"""
+FROM {sql.bars(sql.on_time(PRICED_MESSAGES))}"""
 
 FINAL_VOLUME_BARS_STREAM = f"""
 SELECT market, epoch_ms(t) AS window_start, kept.n AS n_seconds, sent.n - kept.n AS n_replaced,

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.values import finite
-from tickflow.operators import aftermath, candles, cusum, detectors, similarity, spikes, tick_scans
+from tickflow.operators import aftermath, candles, cusum, detectors, reliability, similarity, spikes, tick_scans
 from tickflow.operators.messages import with_event_ts
-from tickflow.rules import CONFIRM_RATIO, REPORTED_EVENTS, SPIKE_RETURN, EventRule
+from tickflow.rules import BAR_LATENESS_MS, CONFIRM_RATIO, REPORTED_EVENTS, SPIKE_RETURN, EventRule
 from tickflow.sources.schemas import INSTRUMENT, NOTIONAL, VOLUME
 from tickflow.sources.tables import read_table, read_tables
 
@@ -96,6 +96,16 @@ def volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.volume_surges(*read_tables(spark, data_dir, "candles", "ticks"))
 
 
+def late_spike_impact(spark: SparkSession, data_dir: str, lateness_ms: int = BAR_LATENESS_MS) -> DataFrame:
+    """Which spikes a live detector catches, misses or falsely raises because some ticks come too late."""
+    return reliability.late_spike_impact(read_table(spark, data_dir, "ticks"), lateness_ms)
+
+
+def bad_tick_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which spikes are genuine, and which an isolated wrong price has made or hidden."""
+    return reliability.bad_tick_impact(read_table(spark, data_dir, "ticks"))
+
+
 def spike_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the price went on or reversed 10 seconds, 1 minute and 5 minutes after each spike."""
     return aftermath.forward_returns(read_table(spark, data_dir, "ticks"))

@@ -2,6 +2,7 @@
 
 from tickflow.plans import common_sql as sql
 from tickflow.plans.common_sql import PRICED, finite, floor
+from tickflow.plans.feeds_sql import BAD_TICK_DETECTION
 
 _BARS, _SPIKES = sql.bars(), sql.spikes()
 _ON_EXCHANGES = f"(SELECT * FROM {PRICED} WHERE exchange IS NOT NULL)"
@@ -102,6 +103,19 @@ FROM (
     QUALIFY count(*) OVER history >= 5 AND volume / baseline >= 5)
 LEFT JOIN {sql.bars(PRICED, 60_000)} USING (market, t)"""
 
+LATE_SPIKE_IMPACT = f"""
+SELECT market, epoch_ms(t) AS window_start, whole.r AS return_10s, live.r AS on_time_return,
+    if(abs(live.r) >= 0.003, if(abs(whole.r) >= 0.003, 'caught', 'false'), 'missed') AS outcome
+FROM {_BARS} whole LEFT JOIN {sql.bars(sql.on_time(PRICED))} live USING (market, t)
+WHERE abs(whole.r) >= 0.003 OR abs(live.r) >= 0.003"""
+
+BAD_TICK_IMPACT = f"""
+SELECT market, epoch_ms(t) AS window_start, whole.r AS return_10s, clean.r AS clean_return,
+    if(abs(clean.r) >= 0.003, if(abs(whole.r) >= 0.003, 'genuine', 'masked'), 'false') AS outcome
+FROM {_BARS} whole
+LEFT JOIN {sql.bars(f"(SELECT * FROM {PRICED} ANTI JOIN ({BAD_TICK_DETECTION}) USING (seq))")} clean USING (market, t)
+WHERE abs(whole.r) >= 0.003 OR abs(clean.r) >= 0.003"""
+
 SPIKE_FORWARD_RETURNS = f"""
 SELECT s.market, epoch_ms(t) AS window_start, horizon_s, r AS return_10s,
     last(price ORDER BY event_time_ms, seq) AS later_price, (later_price - last_price) / last_price AS forward_return,

@@ -1,4 +1,4 @@
-"""What counts as a spike, and when volume confirms one."""
+"""What counts as a spike, when volume confirms one, and when a message is late."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickflow.functions.symbols import BINANCE
+from tickflow.functions.times import BAR_MS, floor_ms
 from tickflow.functions.values import ColumnOrName, column
 
 # Detector defaults: the absolute 10-second return of a spike and of a reportable event, the share of
@@ -15,6 +16,11 @@ EVENT_RETURN = 0.001
 CONFIRM_RATIO = 0.3
 REPORTED_EVENTS = 50
 
+# How late a message may be when live: for 10-second bars, for minute baselines and for minute closes.
+BAR_LATENESS_MS = 30_000
+BASELINE_LATENESS_MS = 120_000
+CLOSE_LATENESS_MS = 600_000
+
 
 def is_spike(bar_return: ColumnOrName, threshold: float = SPIKE_RETURN) -> Column:
     """Whether a return reaches the threshold in either direction; null for a null return."""
@@ -26,6 +32,11 @@ def is_confirmed(volume: ColumnOrName, baseline: ColumnOrName, ratio: float = CO
     return (column(baseline) > 0) & (column(volume) >= column(baseline) * ratio)
 
 
+def is_late(lateness_ms: int = BAR_LATENESS_MS) -> Column:
+    """Whether a message arrived more than ``lateness_ms`` after the end of its 10-second window."""
+    return F.col("received_at") > F.timestamp_millis(floor_ms("event_time_ms", BAR_MS) + BAR_MS + lateness_ms)
+
+
 @dataclass(frozen=True)
 class EventRule:
     """The settings of the spike event detector.

@@ -17,10 +17,10 @@ from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration
 from tickflow.functions.values import all_present
 from tickflow.operators.bars import start_as
 from tickflow.operators.detectors import windowed_bars
-from tickflow.rules import SPIKE_RETURN, is_spike
+from tickflow.rules import BAR_LATENESS_MS, SPIKE_RETURN, is_spike
 from tickflow.sources.schemas import INTEGER, NUMBER, TEXT, record
 from tickflow.sources.topics import Topic
-from tickflow.streaming.inputs import BAR_LATENESS_MS, priced_stream, tick_stream
+from tickflow.streaming.inputs import priced_stream, tick_stream
 from tickflow.streaming.run import StreamRun
 
 _ALERT = record(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.operators.detectors import minute_closes
+from tickflow.rules import CLOSE_LATENESS_MS
 from tickflow.sinks.tables import with_hour
 from tickflow.sources.schemas import TICKER_VALUES
 from tickflow.sources.topics import Topic
-from tickflow.streaming.inputs import CLOSE_LATENESS_MS, priced_stream, tick_stream
+from tickflow.streaming.inputs import priced_stream, tick_stream
 from tickflow.streaming.run import StreamRun
 
 

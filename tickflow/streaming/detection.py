@@ -13,7 +13,15 @@ from tickflow.functions.symbols import BINANCE, UPBIT
 from tickflow.functions.values import all_present
 from tickflow.operators import detectors
 from tickflow.operators.messages import decode_tickers, with_event_ts
-from tickflow.rules import CONFIRM_RATIO, REPORTED_EVENTS, SPIKE_RETURN, EventRule
+from tickflow.rules import (
+    BAR_LATENESS_MS,
+    BASELINE_LATENESS_MS,
+    CLOSE_LATENESS_MS,
+    CONFIRM_RATIO,
+    REPORTED_EVENTS,
+    SPIKE_RETURN,
+    EventRule,
+)
 from tickflow.sinks.notices import announced, folder_channel, webhook_channel
 from tickflow.sources.schemas import (
     CANDIDATE_TOPIC,
@@ -30,13 +38,7 @@ from tickflow.sources.schemas import (
 from tickflow.sources.topics import Topic
 from tickflow.streaming.boards import upsert_minute_closes
 from tickflow.streaming.ingest import publish_feeds
-from tickflow.streaming.inputs import (
-    BAR_LATENESS_MS,
-    BASELINE_LATENESS_MS,
-    CLOSE_LATENESS_MS,
-    candle_stream,
-    tick_stream,
-)
+from tickflow.streaming.inputs import candle_stream, tick_stream
 from tickflow.streaming.run import StreamRun
 from tickflow.streaming.settings import Start
 

@@ -8,11 +8,6 @@ from tickflow.sources.topics import Topic
 from tickflow.streaming.run import StreamRun
 from tickflow.streaming.settings import Start
 
-# How late a message may be when live: for 10-second bars, for minute baselines and for minute closes.
-BAR_LATENESS_MS = 30_000
-BASELINE_LATENESS_MS = 120_000
-CLOSE_LATENESS_MS = 600_000
-
 
 def tick_stream(run: StreamRun, topic: Topic, *fields: str, live_start: Start = Start.EARLIEST) -> DataFrame:
     """The ticker messages that have an event time."""

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import latest
-from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration, floor_ms
+from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration
 from tickflow.functions.values import all_present, or_zero
 from tickflow.operators.detectors import window_bounds, windowed_bars
 from tickflow.operators.messages import key_text
-from tickflow.rules import EventRule
+from tickflow.rules import BAR_LATENESS_MS, EventRule, is_late
 from tickflow.sources.schemas import NOTIONAL, VOLUME
 from tickflow.sources.topics import Topic
-from tickflow.streaming.inputs import BAR_LATENESS_MS, candle_stream, priced_stream
+from tickflow.streaming.inputs import candle_stream, priced_stream
 from tickflow.streaming.run import StreamRun
 
 # How far the arrival times in a topic may be out of order, as when its partitions are read at different speeds.
@@ -28,14 +28,13 @@ def build_on_time_bars(
     window early nor make a punctual tick late.
     """
     ticks = priced_stream(run, tickers)
-    deadline = F.timestamp_millis(floor_ms("event_time_ms", BAR_MS) + BAR_MS + lateness_ms)
-    is_late = F.col("received_at") > deadline
-    run.append("late_ticks", ticks.where(is_late))
+    late = is_late(lateness_ms)
+    run.append("late_ticks", ticks.where(late))
 
     # The arrival times carry the watermark. They form bars without a price, which are discarded.
     arrivals = run.subscribe(tickers).select(F.col("received_at").alias("event_ts"))
     clock = run.watermarked(arrivals, lateness_ms + disorder_ms)
-    bars = windowed_bars(clock.unionByName(ticks.where(~is_late), allowMissingColumns=True), ["market"])
+    bars = windowed_bars(clock.unionByName(ticks.where(~late), allowMissingColumns=True), ["market"])
     on_time = bars.where(all_present("first_price")).select(
         "market",
         F.col("window.start").alias("window_start"),

@@ -11,12 +11,6 @@ from tickflow.sources.topics import Topic
 from tickflow.streaming.settings import Mode, Start, StreamSettings
 
 
-@pytest.fixture
-def run_command(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name, conf: spark)
-    return lambda line: cli.main(line.split())
-
-
 def test_options_become_settings_and_job_arguments():
     options = cli.build_parser().parse_args(
         "stream emit_spike_events --output out --mode catch-up --start latest --tickers kafka://broker:9092"

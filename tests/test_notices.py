@@ -8,9 +8,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tickflow.sinks.notices import announced, folder_channel, webhook_channel
-from tickflow.streaming.detection import compare_raw_feeds
-from tickflow.streaming.run import StreamRun
-from tickflow.streaming.settings import Mode, StreamSettings
 
 WEBHOOK = "https://chat.invalid/hook"
 
@@ -28,10 +25,10 @@ def posted(monkeypatch):
     return texts
 
 
-def test_a_failed_chain_leaves_its_error_and_still_fails(spark, tmp_path, posted):
-    run = StreamRun(spark, StreamSettings(str(tmp_path), mode=Mode.REPLAY))
+def test_a_failed_chain_leaves_its_error_and_still_fails(run_command, tmp_path, posted):
+    feeds = f"--upbit-frames {tmp_path}/absent --binance-frames {tmp_path}/absent"
     with pytest.raises(AnalysisException):
-        compare_raw_feeds(run, str(tmp_path / "absent"), str(tmp_path / "absent"), webhook=WEBHOOK)
+        run_command(f"stream compare_raw_feeds --mode replay {feeds} --output {tmp_path} --notify {WEBHOOK}")
     (notice,) = [path.read_text().strip() for path in tmp_path.glob("notices/*.txt")]
     assert notice.startswith("compare_raw_feeds failed:") and "absent" in notice
     assert posted == [notice]

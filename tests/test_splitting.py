@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tickflow.operators import aftermath, comovement, contagion, tick_scans, volatility
-from tickflow.operators.blocks import Timeline, with_earlier_max, with_previous, with_price_as_of
+from tickflow.operators.blocks import Timeline, fill_as_of, with_earlier_max, with_previous
 from tickflow.plans import feeds_sql, markets_sql, shocks_sql
 
 CASES = [
@@ -60,14 +60,8 @@ def test_the_earlier_maximum_spans_all_levels_of_blocks(spark):
 @pytest.mark.parametrize("block_ms", [2, 7, 1000])
 def test_prices_as_of_are_fresh_and_ignore_arrival_order(spark, times, block_ms):
     quotes = [(time, seq, float(seq)) for seq, time in enumerate(times * 2, start=1000)]
-    ticks = [(time, time + 200) for time in range(-200, 200)]
-    found = with_price_as_of(
-        spark.createDataFrame(ticks * 2, "event_time_ms bigint, seq bigint"),
-        spark.createDataFrame(quotes, "event_time_ms bigint, seq bigint, price double"),
-        "quote",
-        on=[],
-        max_age_ms=5,
-        block_ms=block_ms,
-    )
-    fresh = {time: [quote for quote in quotes if 0 <= time - quote[0] <= 5] for time, _ in ticks}
+    ticks = [(time, time + 200, None) for time in range(-200, 200)]
+    rows = spark.createDataFrame(ticks * 2 + quotes, "event_time_ms bigint, seq bigint, quote double")
+    found = fill_as_of(rows, "quote", keys=[], max_age_ms=5, block_ms=block_ms)
+    fresh = {time: [quote for quote in quotes if 0 <= time - quote[0] <= 5] for time, _, _ in ticks}
     assert rows_of(found, "event_time_ms", "quote") == [(t, max(q)[2] if q else None) for t, q in fresh.items()]

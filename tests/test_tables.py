@@ -83,7 +83,7 @@ def test_an_upsert_keeps_newer_rows_and_untouched_files(spark, keyed, tmp_path):
     found = rows_of(spark.read.parquet(keyed.path), "key", "value")
     assert found == [("a", "kept"), ("b", "new"), ("c", "apart"), ("d", "new")]
     assert set(tmp_path.glob("keyed/part=2/*")) == untouched
-    assert not any(tmp_path.glob("keyed/_pending/*"))
+    assert not any(tmp_path.glob("keyed/_pending/*/*"))
 
 
 def test_a_partition_lost_in_mid_write_returns_with_the_rerun(spark, keyed, tmp_path, monkeypatch):

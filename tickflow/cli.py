@@ -13,6 +13,7 @@ from typing import Any, get_args
 
 from tickflow.plans import feeds, learning, markets, replays, shocks, tables
 from tickflow.session import build_session
+from tickflow.sinks.notices import announced, webhook_channel
 from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.topics import Topic
 from tickflow.streaming import alerts, boards, detection, ingest, windows
@@ -98,9 +99,12 @@ def arguments_for(target: Callable, options: argparse.Namespace) -> dict[str, An
 
 
 def build_parser() -> argparse.ArgumentParser:
-    streaming = argparse.ArgumentParser(add_help=False)
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    common.add_argument("--notify", metavar="URL", help="a chat webhook to tell whether the job succeeded")
+    streaming = argparse.ArgumentParser(add_help=False, parents=[common])
     _add_options(streaming, StreamSettings)
-    batch = argparse.ArgumentParser(add_help=False)
+    batch = argparse.ArgumentParser(add_help=False, parents=[common])
     batch.add_argument("--save", help="write the result to this new Parquet folder instead of printing it")
     batch.add_argument("--show", type=int, default=20, help="how many rows to print (default: %(default)s)")
 
@@ -115,16 +119,12 @@ def build_parser() -> argparse.ArgumentParser:
             text = inspect.getdoc(job).replace("``", "")
             first_paragraph = text.partition("\n\n")[0].replace("%", "%%")
             command = commands.add_parser(job.__name__, parents=[shared], help=first_paragraph, description=text)
-            command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
             command.set_defaults(job=job)
             _add_options(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tickflow").setLevel(logging.INFO)
+def _run(options: argparse.Namespace) -> None:
     spark = build_session(f"tickflow {options.job.__name__}", dict(pair.split("=", 1) for pair in options.conf))
     arguments = arguments_for(options.job, options)
     if options.kind == "stream":
@@ -133,3 +133,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.job(spark, **arguments).write.parquet(options.save)
     else:
         options.job(spark, **arguments).show(options.show, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickflow").setLevel(logging.INFO)
+    with announced(options.job.__name__, [webhook_channel(options.notify)] if options.notify else []):
+        _run(options)

@@ -19,7 +19,8 @@ def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
 
 def slope(y: ColumnOrName, x: ColumnOrName) -> Column:
     """Aggregate: the least-squares slope, with an intercept, of ``y`` on ``x``; neither may be null."""
-    return F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+    covariance = F.when(varies(y), F.covar_pop(x, y)).otherwise(0.0)
+    return F.when(varies(x), F.try_divide(covariance, F.var_pop(x)))
 
 
 def array_median(values: Column) -> Column:

@@ -22,6 +22,7 @@ from tickflow.functions.values import (
 )
 from tickflow.operators.blocks import Timeline
 from tickflow.rules import SPIKE_RETURN, is_spike
+from tickflow.storage import materialize
 
 
 def priced(ticks: DataFrame, *extra: str) -> DataFrame:
@@ -149,9 +150,10 @@ def filled_closes(ticks: DataFrame, max_age_minutes: int = 10) -> DataFrame:
     Nothing is filled past the last minute of the data.
     """
     max_age_ms = max_age_minutes * MINUTE_MS
-    last_minute = priced(ticks).agg(floor_ms(F.max("event_time_ms"), MINUTE_MS)).scalar()
+    closes = materialize(market_bars(ticks, MINUTE_MS).select("market", "start_ms", "last_price"))
+    last_minute = closes.agg(F.max("start_ms")).scalar()
     line = Timeline(ahead_ms=max_age_ms)
-    closes = line.add(market_bars(ticks, MINUTE_MS), {"next_ms": F.lead("start_ms").over(line.in_order)})
+    closes = line.add(closes, {"next_ms": F.lead("start_ms").over(line.in_order)})
     start = F.col("start_ms")
     stands_until = F.least(F.col("next_ms") - MINUTE_MS, start + max_age_ms, last_minute)
     minutes = closes.withColumn("until_ms", stands_until).withColumn(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.ordering import EVENT_ORDER, latest
+from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.times import DAY_MS, MINUTE_MS, floor_ms, steps
 from tickflow.functions.values import ColumnOrName, column
 
@@ -149,33 +149,22 @@ def with_earlier_max(
     return scanned.where("kept").drop("kept", *block)
 
 
-def with_price_as_of(
-    ticks: DataFrame, quotes: DataFrame, name: str, on: Sequence[str], max_age_ms: int, block_ms: int
-) -> DataFrame:
-    """Each tick once, with ``name``: the last price among the quotes of equal ``on`` that are not after
-    it and at most ``max_age_ms`` older. No row may be both a tick and a quote.
+def fill_as_of(rows: DataFrame, quote: str, keys: Sequence[str], max_age_ms: int, block_ms: int) -> DataFrame:
+    """An as-of join within one table: rows with a value in ``quote`` offer it to the rows without.
 
-    Both sides are merged in time order within blocks. A block's last quote is copied into the later
-    blocks in which it may still be fresh.
+    Returns each of the latter once, with the key's last quote that is not after it and at most ``max_age_ms``
+    older, or null. A quote is copied into the later blocks in which it may still be fresh.
     """
-    block = floor_ms("event_time_ms", block_ms).alias("block_ms")
-    quotes = quotes.select(*on, block, *EVENT_ORDER, F.col("price").alias(name))
-    last_block = floor_ms(F.col("event_time_ms") + max(max_age_ms, block_ms), block_ms)
-    handed_on = (
-        quotes.groupBy(*on, "block_ms")
-        .agg(F.max("event_time_ms").alias("event_time_ms"), latest(name, block_ms).alias(name))
-        .withColumn("block_ms", steps(F.col("block_ms") + block_ms, last_block, block_ms))
-    )
-    offered = quotes.unionByName(handed_on, allowMissingColumns=True)
-    merged = ticks.select("*", block).unionByName(offered, allowMissingColumns=True)
-    is_tick = F.col("is_tick")
-    in_order = Window.partitionBy(*on, "block_ms").orderBy("event_time_ms", is_tick, "seq")
-    quoted_ms = F.last(F.when(~is_tick, F.col("event_time_ms")), ignorenulls=True).over(so_far(in_order))
-    price = F.last(name, ignorenulls=True).over(so_far(in_order))
-    matched = merged.withColumn("is_tick", F.col(name).isNull()).withColumns(
-        {
-            name: F.when(F.col("event_time_ms") - quoted_ms <= max_age_ms, price),
-            "kept": is_tick & is_first_copy(in_order),
-        }
+    time, is_quote = F.col("event_time_ms"), F.col("is_quote")
+    fresh_until = time + F.when(is_quote, max_age_ms).otherwise(0)
+    blocked = rows.withColumn("is_quote", F.col(quote).isNotNull()).withColumn(
+        "block_ms", steps(floor_ms(time, block_ms), floor_ms(fresh_until, block_ms), block_ms)
     )
-    return matched.where("kept").select(*ticks.columns, name)
+    in_order = Window.partitionBy(*keys, "block_ms").orderBy(time, is_quote.desc(), "seq")
+
+    def last_quoted(value: ColumnOrName) -> Column:
+        return F.last(F.when(is_quote, column(value)), ignorenulls=True).over(so_far(in_order))
+
+    found = F.when(time - last_quoted(time) <= max_age_ms, last_quoted(quote))
+    filled = blocked.withColumns({quote: found, "kept": ~is_quote & is_first_copy(in_order)})
+    return filled.where("kept").select(*rows.columns)

@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER, latest
 from tickflow.functions.statistics import correlation, slope
-from tickflow.functions.symbols import (
-    BINANCE,
-    BINANCE_PREFIX,
-    RATE_MARKET,
-    UPBIT,
-    UPBIT_PREFIX,
-    is_paired,
-    market_base,
-)
+from tickflow.functions.symbols import BINANCE, RATE_MARKET, UPBIT, UPBIT_PREFIX, is_paired, market_base
 from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration, floor_ms
 from tickflow.functions.values import all_present, close_return
 from tickflow.operators.bars import priced
-from tickflow.operators.blocks import Timeline, with_price_as_of
+from tickflow.operators.blocks import TICK_BLOCK_MS, Timeline, fill_as_of
 
 
 def paired_closes(ticks: DataFrame, span_ms: int) -> DataFrame:
@@ -49,19 +41,24 @@ def log_spread() -> Column:
     return F.log(F.col("upbit_close") / F.col("binance_close"))
 
 
-def premiums(ticks: DataFrame, max_age_ms: int = MINUTE_MS) -> DataFrame:
+def premiums(ticks: DataFrame, max_age_ms: int = MINUTE_MS, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
     """Every KRW tick against the asset's latest USDT price and the latest KRW-per-USDT rate.
 
     A ``price_ratio`` above 1 means that upbit is dearer. Quotes older than ``max_age_ms`` do not count.
     """
-    market = F.col("market")
-    usable = priced(ticks).withColumn("asset", market_base())
-    in_won = usable.where(market.startswith(UPBIT_PREFIX) & (market != RATE_MARKET))
-    in_won = in_won.select("asset", *EVENT_ORDER, F.col("price").alias("krw_price"))
-    in_tether = usable.where(market.startswith(BINANCE_PREFIX))
-    quoted = with_price_as_of(in_won, in_tether, "usdt_price", ["asset"], max_age_ms, MINUTE_MS)
-    # All assets share the one rate, so only time can divide this lookup, and its blocks are short.
-    rated = with_price_as_of(quoted, usable.where(market == RATE_MARKET), "krw_per_usdt", [], max_age_ms, BAR_MS)
+    market, price = F.col("market"), F.col("price")
+    in_won = market.startswith(UPBIT_PREFIX)
+    both = priced(ticks.where(is_paired() & (market != RATE_MARKET))).select(
+        market_base().alias("asset"),
+        *EVENT_ORDER,
+        F.when(in_won, price).alias("krw_price"),
+        F.when(~in_won, price).alias("usdt_price"),
+    )
+    quoted = fill_as_of(both, "usdt_price", ["asset"], max_age_ms, block_ms)
+    rates = priced(ticks.where(market == RATE_MARKET)).select(*EVENT_ORDER, price.alias("krw_per_usdt"))
+    # All assets share the one rate, so only time can divide this lookup, and its blocks are shorter.
+    with_rates = quoted.unionByName(rates, allowMissingColumns=True)
+    rated = fill_as_of(with_rates, "krw_per_usdt", [], max_age_ms, min(block_ms, 2 * BAR_MS))
     ratio = F.try_divide("krw_price", F.col("usdt_price") * F.col("krw_per_usdt"))
     return rated.select(
         "seq", "asset", "event_time_ms", "krw_price", "usdt_price", "krw_per_usdt", ratio.alias("price_ratio")

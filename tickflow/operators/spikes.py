@@ -33,6 +33,7 @@ def latest_events(ticks: DataFrame, rule: EventRule = EventRule(), limit: int =
     watched = ticks.where(rule.covers() & is_time() & is_finite("price"))
     events = price_bars(watched, BAR_MS, ("market", "asset")).where(rule.fires("bar_return", "bar_range"))
     newest = events.select("*", start_as("window_start")).orderBy(*newest_first()).limit(limit)
+    # The window has no partitions, but it sees only the rows that the limit has left.
     return newest.select(
         F.row_number().over(Window.orderBy(*newest_first())).alias("list_position"),
         "market",

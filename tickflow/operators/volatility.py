@@ -140,6 +140,8 @@ def clipped_thresholds(
     Returns beyond ``max_deviations`` from the mean are removed again and again until none is left. One
     task does that for a market with up to ``task_returns``, about four years; longer ones take a job per step.
     """
+    # One return among nine equal ones lies exactly 3 deviations out, and rounding must not push it over.
+    max_deviations *= 1 + 1e-12
     returns = materialize(market_returns(ticks).select("market", "ret"))
     long_markets = materialize(returns.groupBy("market").count().where(F.col("count") > task_returns))
     calm = (

@@ -42,9 +42,9 @@ def stablecoin_peg(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.stablecoin_peg(read_table(spark, data_dir, "ticks"))
 
 
-def exchange_premium_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def exchange_premium_asof(spark: SparkSession, data_dir: str, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
     """The premium of every upbit tick over the latest binance price, at the latest currency rate."""
-    return exchanges.premiums(read_table(spark, data_dir, "ticks"))
+    return exchanges.premiums(read_table(spark, data_dir, "ticks"), block_ms=block_ms)
 
 
 def return_gap_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

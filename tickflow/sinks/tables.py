@@ -85,7 +85,7 @@ class KeyedTable:
 
         # Replacing a partition is not atomic, so its new content is saved first. What a failed run has
         # saved stays in place, and counts as stored when its changes are applied again.
-        pending = f"{self.path}/_pending"
+        pending = f"{self.path}/_pending/upserts"
         with storage.folder_kept_on_failure(spark, pending) as saved:
             changes.write.parquet(f"{saved}/changes")
             touched = read(f"{saved}/changes").select(self.partition).distinct().toArrow()[0].to_pylist()
@@ -93,7 +93,8 @@ class KeyedTable:
                 return
             partition = F.col(self.partition)
             is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-            known = read(self.path).unionByName(read(f"{pending}/*/*")).where(is_touched)
+            unapplied = spark.read.schema(changes.schema).parquet(pending, recursiveFileLookup=True)
+            known = read(self.path).unionByName(unapplied).where(is_touched)
             newest_rows(known, self.key, self.version).write.parquet(f"{saved}/merged")
             merged = clustered(read(f"{saved}/merged"), self.partition, *self.version)
             write_partitions(merged, self.path, self.partition)

@@ -22,7 +22,7 @@ from tickflow.rules import (
     SPIKE_RETURN,
     EventRule,
 )
-from tickflow.sinks.notices import announced, folder_channel, webhook_channel
+from tickflow.sinks.notices import announced, folder_channel
 from tickflow.sources.schemas import (
     CANDIDATE_TOPIC,
     DECISION_TOPIC,
@@ -161,18 +161,13 @@ def compare_returns(run: StreamRun, tickers: Topic, lateness_ms: int = CLOSE_LAT
 
 
 def compare_raw_feeds(
-    run: StreamRun,
-    upbit_frames: str,
-    binance_frames: str,
-    lateness_ms: int = CLOSE_LATENESS_MS,
-    webhook: str | None = None,
+    run: StreamRun, upbit_frames: str, binance_frames: str, lateness_ms: int = CLOSE_LATENESS_MS
 ) -> None:
     """Publish both raw feeds to shared topics, and append ``return_gaps`` from the published tickers.
 
-    The outcome is left under ``notices`` and, if one is given, posted to a chat ``webhook``.
+    A notice of success, or of failure with its error, is left under ``notices``.
     """
-    channels = [folder_channel(run.spark, run.path("notices"))] + ([webhook_channel(webhook)] if webhook else [])
-    with announced("compare_raw_feeds", channels):
+    with announced("compare_raw_feeds", [folder_channel(run.spark, run.path("notices"))]):
         publish_feeds(run, {UPBIT: upbit_frames, BINANCE: binance_frames})
         published = run.read_published("messages", TICKER_TOPIC)
         ticks = with_event_ts(decode_tickers(published, ("exchange", "asset", "price")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickflow.cli import BATCH_JOBS
 from tickflow.operators import bars, frames, messages
-from tickflow.operators.blocks import TICK_BLOCK_MS, in_tick_blocks
+from tickflow.operators.blocks import TickBlocks
 from tickflow.sinks.tables import clustered
 from tickflow.sources.tables import read_table
 
@@ -54,10 +54,10 @@ def test_filters_do_not_repeat_the_json_parse(spark, odd_dir, plan_of):
     assert [plan_of(rows).count("from_json") for rows in (ticks, published)] == [1, 1]
 
 
-def test_a_single_market_is_spread_over_all_tasks(spark, as_if_large):
-    ticks = spark.range(50_000).select(
-        F.lit("USDT-HOT").alias("market"), F.col("id").alias("seq"), (F.col("id") * 1000).alias("event_time_ms")
-    )
-    for spread in (in_tick_blocks(ticks, TICK_BLOCK_MS), clustered(ticks, "market")):
+@pytest.mark.parametrize("spacing_ms", [1, 1000], ids=["one burst", "many hours"])
+def test_a_single_market_is_spread_over_all_tasks(spark, as_if_large, spacing_ms):
+    time = (F.col("id") * spacing_ms).alias("event_time_ms")
+    ticks = spark.range(50_000).select(F.lit("USDT-HOT").alias("market"), F.col("id").alias("seq"), time)
+    for spread in (TickBlocks(block_ticks=100).assign_once(ticks), clustered(ticks, "market")):
         sizes = spread.select("*", F.spark_partition_id().alias("task")).toPandas().task.value_counts()
         assert sizes.max() < 50_000 / 4

@@ -8,14 +8,14 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tickflow.operators import aftermath, comovement, contagion, tick_scans, volatility
-from tickflow.operators.blocks import Timeline, fill_as_of, with_earlier_max, with_previous
+from tickflow.operators.blocks import TickBlocks, Timeline, fill_as_of, with_earlier_max, with_previous
 from tickflow.plans import feeds_sql, markets_sql, shocks_sql
 
 CASES = [
-    (partial(tick_scans.bad_ticks, block_ms=1_000), feeds_sql.BAD_TICK_DETECTION),
-    (partial(tick_scans.bad_ticks, block_ms=17_000), feeds_sql.BAD_TICK_DETECTION),
-    (partial(tick_scans.frozen_runs, block_ms=7_000), feeds_sql.FROZEN_PRICE_RUNS),
-    (partial(tick_scans.max_drawdowns, block_ms=3_000), markets_sql.MAX_DRAWDOWN),
+    (partial(tick_scans.bad_ticks, blocks=TickBlocks(block_ms=1_000)), feeds_sql.BAD_TICK_DETECTION),
+    (partial(tick_scans.bad_ticks, blocks=TickBlocks(block_ticks=23)), feeds_sql.BAD_TICK_DETECTION),
+    (partial(tick_scans.frozen_runs, blocks=TickBlocks(7_000, block_ticks=2)), feeds_sql.FROZEN_PRICE_RUNS),
+    (partial(tick_scans.max_drawdowns, blocks=TickBlocks(3_000, block_ticks=3)), markets_sql.MAX_DRAWDOWN),
     (partial(aftermath.recovery_times, spans_ms=(640_000, 80_000, 20_000)), shocks_sql.SPIKE_RECOVERY_TIME),
     (partial(volatility.ewma_volatility, block_ms=240_000), markets_sql.EWMA_VOLATILITY),
     (partial(comovement.correlated_markets, tile_markets=2), markets_sql.CORRELATED_MARKETS),

@@ -8,9 +8,10 @@ from tests import samples
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.samples import logged, tick
 from tickflow import storage
-from tickflow.plans import feeds, tables
+from tickflow.plans import feeds, tables, tables_sql
 from tickflow.sinks import tables as sinks
 from tickflow.sinks.tables import KeyedTable
+from tickflow.sources.tables import Dates
 
 SCHEMA = "key string, version int, value string, part int"
 
@@ -34,6 +35,17 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("ticker_bars/date=*")) == ["date=2025-02-28", "date=2025-03-01"]
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [(tables.minute_returns, tables_sql.MINUTE_RETURNS), (tables.ohlcv_rollup, tables_sql.OHLCV_ROLLUP)],
+    ids=["minute_returns", "ohlcv_rollup"],
+)
+def test_backfills_of_single_days_add_up_to_the_whole(spark, odd_dir, tmp_path, job, statement):
+    expected = run_sql(statement, odd_dir)
+    assert 0 < job(spark, odd_dir, str(tmp_path), Dates(last_date="2025-02-28")).count() < len(expected)
+    assert_same_rows(job(spark, odd_dir, str(tmp_path), Dates("2025-03-01", "2025-03-01")), expected)
+
+
 def test_merges_accumulate_and_quarantine_what_is_no_tick(spark, tmp_path):
     junk = {**logged(tick(4, 4, 4.0)), "msg_value": b"{"}
     logs = {"first": [logged(tick(1, 1, 9.0)), logged(tick(2, 2, 2.0))], "second": [logged(tick(3, 3, 3.0)), junk]}

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.times import DAY_MS, MINUTE_MS, floor_ms, steps
 from tickflow.functions.values import ColumnOrName, column
-
-# The stretch of one market's raw ticks that a task sorts at a time, unless a caller picks another.
-TICK_BLOCK_MS = 5 * MINUTE_MS
+from tickflow.storage import materialize
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -111,20 +109,39 @@ def with_previous(
     return together.withColumn(name, previous).where(F.col(time).isNotNull())
 
 
-def tick_order(*keys: str) -> WindowSpec:
-    """The messages of one key and block, in event order."""
-    return Window.partitionBy(*keys, "block_ms").orderBy(*EVENT_ORDER)
-
-
 def is_first_copy(window: WindowSpec) -> Column:
     """Whether a row has a ``seq`` and is the first with it, in a window that sorts nulls first and copies together."""
     return ~F.lag("seq").over(window).eqNullSafe(F.col("seq"))
 
 
-def in_tick_blocks(ticks: DataFrame, block_ms: int) -> DataFrame:
-    """Each tick once, with its ``block_ms``. Windows over ``tick_order("market")`` reuse this sort."""
-    blocked = ticks.withColumn("block_ms", floor_ms("event_time_ms", block_ms))
-    return blocked.withColumn("kept", is_first_copy(tick_order("market"))).where("kept").drop("kept")
+@dataclass(frozen=True)
+class TickBlocks:
+    """The stretches of one market's raw ticks that a task sorts at a time.
+
+    A block lasts ``block_ms``. One that holds more than ``block_ticks`` is cut into shorter ones.
+    """
+
+    block_ms: int = 5 * MINUTE_MS
+    block_ticks: int = 500_000
+
+    def assign(self, ticks: DataFrame) -> DataFrame:
+        """Add ``block_ms``, the start of each tick's block."""
+        blocked = ticks.withColumn("block_ms", floor_ms("event_time_ms", self.block_ms))
+        crowded = blocked.groupBy("market", "block_ms").count().where(F.col("count") > self.block_ticks)
+        crowded = materialize(crowded)
+        if crowded.isEmpty():
+            return blocked
+        piece_ms = F.coalesce(F.ceil(self.block_ms * self.block_ticks / F.col("count")), F.lit(self.block_ms))
+        start = F.col("block_ms") + floor_ms(F.col("event_time_ms") - F.col("block_ms"), piece_ms)
+        return blocked.join(crowded, ["market", "block_ms"], "left").select(*ticks.columns, start.alias("block_ms"))
+
+    def assign_once(self, ticks: DataFrame) -> DataFrame:
+        """``assign``, and remove copies in the sort that windows over ``in_order`` need anyway."""
+        return self.assign(ticks).withColumn("kept", is_first_copy(self.in_order)).where("kept").drop("kept")
+
+    @property
+    def in_order(self) -> WindowSpec:
+        return Window.partitionBy("market", "block_ms").orderBy(*EVENT_ORDER)
 
 
 def with_earlier_max(

@@ -12,7 +12,7 @@ from tickflow.functions.symbols import BINANCE, RATE_MARKET, UPBIT, UPBIT_PREFIX
 from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration, floor_ms
 from tickflow.functions.values import all_present, close_return
 from tickflow.operators.bars import priced
-from tickflow.operators.blocks import TICK_BLOCK_MS, Timeline, fill_as_of
+from tickflow.operators.blocks import Timeline, fill_as_of
 
 
 def paired_closes(ticks: DataFrame, span_ms: int) -> DataFrame:
@@ -41,7 +41,7 @@ def log_spread() -> Column:
     return F.log(F.col("upbit_close") / F.col("binance_close"))
 
 
-def premiums(ticks: DataFrame, max_age_ms: int = MINUTE_MS, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
+def premiums(ticks: DataFrame, max_age_ms: int = MINUTE_MS, block_ms: int = 2 * MINUTE_MS) -> DataFrame:
     """Every KRW tick against the asset's latest USDT price and the latest KRW-per-USDT rate.
 
     A ``price_ratio`` above 1 means that upbit is dearer. Quotes older than ``max_age_ms`` do not count.

@@ -12,7 +12,7 @@ from tickflow.functions.statistics import array_median
 from tickflow.functions.times import BAR_MS, MINUTE_MS, floor_ms
 from tickflow.functions.values import change, close_return
 from tickflow.operators.bars import market_bars, priced
-from tickflow.operators.blocks import TICK_BLOCK_MS, Timeline, TrailingSpan, before, in_tick_blocks, so_far, tick_order
+from tickflow.operators.blocks import TickBlocks, Timeline, TrailingSpan, before, so_far
 from tickflow.rules import SPIKE_RETURN
 from tickflow.storage import materialize
 
@@ -37,15 +37,15 @@ def bad_ticks(
     max_deviation: float = 0.02,
     reach: int = 5,
     min_neighbours: int = 4,
-    block_ms: int = TICK_BLOCK_MS,
+    blocks: TickBlocks = TickBlocks(),
 ) -> DataFrame:
     """Ticks that deviate by more than ``max_deviation`` from the median of the ``reach`` ticks on each side."""
-    in_block = tick_order("market")
+    in_block = blocks.in_order
 
     def is_inside(depth: int) -> Column:
         return F.lag("seq", depth).over(in_block).isNotNull() & F.lead("seq", depth).over(in_block).isNotNull()
 
-    blocked = in_tick_blocks(priced(ticks), block_ms)
+    blocked = blocks.assign_once(priced(ticks))
     blocked = blocked.withColumns({"settled": is_inside(reach), "deep": is_inside(2 * reach)})
     first_look = _with_suspect_median(blocked, in_block, reach, max_deviation).withColumnRenamed("neighbours", "near")
     # A tick near an edge has all its neighbours among the ticks that are not deep inside any block.
@@ -79,11 +79,11 @@ def _merge_runs(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 def frozen_runs(
-    ticks: DataFrame, min_ms: int = MINUTE_MS, min_ticks: int = 5, block_ms: int = TICK_BLOCK_MS
+    ticks: DataFrame, min_ms: int = MINUTE_MS, min_ticks: int = 5, blocks: TickBlocks = TickBlocks()
 ) -> DataFrame:
     """Runs of at least ``min_ticks`` consecutive ticks with one price that last ``min_ms`` or longer."""
     is_frozen = (F.col("n_ticks") >= min_ticks) & (F.col("end_ms") - F.col("event_time_ms") >= min_ms)
-    singles = in_tick_blocks(priced(ticks), block_ms).withColumns(
+    singles = blocks.assign_once(priced(ticks)).withColumns(
         {"end_ms": F.col("event_time_ms"), "n_ticks": F.lit(1), "adjoins": F.lit(True)}
     )
     within_blocks = _merge_runs(singles, "market", "block_ms").withColumn("adjoins", F.col("run") == 1)
@@ -125,7 +125,7 @@ def trailing_shocks(ticks: DataFrame, threshold: float = SPIKE_RETURN, span_ms:
     return shocks.select("seq", "market", "event_time_ms", "price", *extremes, *moves).distinct()
 
 
-def max_drawdowns(ticks: DataFrame, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
+def max_drawdowns(ticks: DataFrame, blocks: TickBlocks = TickBlocks()) -> DataFrame:
     """Each market's deepest fall from an earlier peak, with both ends of it.
 
     The blocks' highs and lows bound the fall in each block. Only blocks that could hold the deepest one,
@@ -137,17 +137,17 @@ def max_drawdowns(ticks: DataFrame, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
 
     # Of equal prices the earlier one is the greater peak.
     as_peak = F.struct("price", (-F.col("event_time_ms")).alias("earliness"))
-    blocked = priced(ticks).withColumn("block_ms", floor_ms("event_time_ms", block_ms))
-    blocks = blocked.groupBy("market", "block_ms").agg(F.max(as_peak).alias("high"), F.min("price").alias("low"))
+    blocked = blocks.assign(priced(ticks))
+    ranges = blocked.groupBy("market", "block_ms").agg(F.max(as_peak).alias("high"), F.min("price").alias("low"))
     market = Window.partitionBy("market")
     earlier = F.col("earlier_peak")
-    bounded = blocks.withColumn("earlier_peak", F.max("high").over(before(market.orderBy("block_ms")))).withColumns(
+    bounded = ranges.withColumn("earlier_peak", F.max("high").over(before(market.orderBy("block_ms")))).withColumns(
         {"certain": F.max(fall(earlier, "low")).over(market), "possible": fall(F.greatest(earlier, "high"), "low")}
     )
     contends = (F.col("possible") > 0) & (F.col("possible") >= F.col("certain") - _SLACK)
     contenders = materialize(bounded.where(earlier.isNull() | contends).select("market", "block_ms", earlier))
 
-    peak = F.greatest(earlier, F.max(as_peak).over(so_far(tick_order("market"))))
+    peak = F.greatest(earlier, F.max(as_peak).over(so_far(blocks.in_order)))
     falls = blocked.join(contenders, ["market", "block_ms"]).withColumn("peak", peak)
     depth = fall(F.col("peak"), "price")
     result = F.struct(

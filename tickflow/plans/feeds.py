@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import frames, quality, tick_scans
-from tickflow.operators.blocks import TICK_BLOCK_MS
+from tickflow.operators.blocks import TickBlocks
 from tickflow.sinks.tables import store_by_date
 from tickflow.sources.tables import read_table, read_tables
 from tickflow.storage import scratch_folder
@@ -64,14 +64,14 @@ def candle_validation(spark: SparkSession, data_dir: str, output: str | None = N
     return quarantined.select("seq", F.explode("broken_rules").alias("rule_name"), "market")
 
 
-def bad_tick_detection(spark: SparkSession, data_dir: str, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
+def bad_tick_detection(spark: SparkSession, data_dir: str, blocks: TickBlocks = TickBlocks()) -> DataFrame:
     """Isolated wrong prices, more than 2% from their neighbours' median, that would raise false spikes."""
-    return tick_scans.bad_ticks(read_table(spark, data_dir, "ticks"), block_ms=block_ms)
+    return tick_scans.bad_ticks(read_table(spark, data_dir, "ticks"), blocks=blocks)
 
 
-def frozen_price_runs(spark: SparkSession, data_dir: str, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
+def frozen_price_runs(spark: SparkSession, data_dir: str, blocks: TickBlocks = TickBlocks()) -> DataFrame:
     """Stretches of a minute or more in which a market repeats one price, which hides real shocks."""
-    return tick_scans.frozen_runs(read_table(spark, data_dir, "ticks"), block_ms=block_ms)
+    return tick_scans.frozen_runs(read_table(spark, data_dir, "ticks"), blocks=blocks)
 
 
 def tick_candle_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

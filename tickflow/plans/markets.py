@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import candles, comovement, contagion, exchanges, factor, reliability, tick_scans, volatility
-from tickflow.operators.blocks import TICK_BLOCK_MS
+from tickflow.operators.blocks import TickBlocks
 from tickflow.sources.tables import read_table, read_tables
 
 
@@ -27,9 +27,9 @@ def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility.move_quantiles(read_table(spark, data_dir, "ticks"))
 
 
-def max_drawdown(spark: SparkSession, data_dir: str, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str, blocks: TickBlocks = TickBlocks()) -> DataFrame:
     """Each market's deepest fall from an earlier peak over the whole archive."""
-    return tick_scans.max_drawdowns(read_table(spark, data_dir, "ticks"), block_ms)
+    return tick_scans.max_drawdowns(read_table(spark, data_dir, "ticks"), blocks)
 
 
 def price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +42,9 @@ def stablecoin_peg(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.stablecoin_peg(read_table(spark, data_dir, "ticks"))
 
 
-def exchange_premium_asof(spark: SparkSession, data_dir: str, block_ms: int = TICK_BLOCK_MS) -> DataFrame:
+def exchange_premium_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premium of every upbit tick over the latest binance price, at the latest currency rate."""
-    return exchanges.premiums(read_table(spark, data_dir, "ticks"), block_ms=block_ms)
+    return exchanges.premiums(read_table(spark, data_dir, "ticks"))
 
 
 def return_gap_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

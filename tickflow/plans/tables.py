@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
+from tickflow.functions.times import MINUTE_MS
 from tickflow.operators import archive, bars, candles, messages
 from tickflow.sinks.tables import KeyedTable, clustered, read_stored, store, store_by_date, with_date, with_hour
 from tickflow.sources.schemas import INSTRUMENT
-from tickflow.sources.tables import read_table, read_tables
+from tickflow.sources.tables import Dates, read_table, read_tables
 from tickflow.storage import materialize, scratch_folder
 
 
@@ -65,33 +66,35 @@ def minute_close_refresh(spark: SparkSession, data_dir: str, output: str | None
     return changes.select("market", "minute_ts", "old_close", F.col("close_price").alias("new_close"), "change_type")
 
 
-def ticker_bars_10s(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ticker_bars_10s(spark: SparkSession, data_dir: str, output: str | None = None, dates: Dates = Dates()) -> DataFrame:
     """Backfill ``ticker_bars``: every market's 10-second price bars with their spike features."""
-    rows = bars.ticker_bars(read_table(spark, data_dir, "ticks"))
+    rows = bars.ticker_bars(dates.select(read_table(spark, data_dir, "ticks")))
     return store_by_date(rows, f"{output or scratch_folder(spark)}/ticker_bars", "window_start")
 
 
-def candle_bars_10s(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def candle_bars_10s(spark: SparkSession, data_dir: str, output: str | None = None, dates: Dates = Dates()) -> DataFrame:
     """Backfill ``candle_bars``: 10-second volume bars with their minute's baseline and confirmation flag."""
-    rows = candles.volume_bars(read_table(spark, data_dir, "candles"))
+    rows = candles.volume_bars(dates.select(read_table(spark, data_dir, "candles")))
     return store_by_date(rows, f"{output or scratch_folder(spark)}/candle_bars", "window_start")
 
 
-def minute_returns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def minute_returns(spark: SparkSession, data_dir: str, output: str | None = None, dates: Dates = Dates()) -> DataFrame:
     """Backfill ``minute_returns``: closes and returns of every asset on every exchange."""
-    rows = bars.asset_minute_returns(read_table(spark, data_dir, "ticks"))
+    rows = bars.asset_minute_returns(dates.select(read_table(spark, data_dir, "ticks"), lead_in_ms=MINUTE_MS))
     return store_by_date(rows, f"{output or scratch_folder(spark)}/minute_returns", "minute_ts")
 
 
-def ohlcv_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ohlcv_rollup(spark: SparkSession, data_dir: str, output: str | None = None, dates: Dates = Dates()) -> DataFrame:
     """Backfill ``ohlcv_bars``: 1-minute, 5-minute and hourly candles with a volume-weighted price."""
-    rows = candles.ohlcv_bars(read_table(spark, data_dir, "candles"))
+    rows = candles.ohlcv_bars(dates.select(read_table(spark, data_dir, "candles")))
     return store_by_date(rows, f"{output or scratch_folder(spark)}/ohlcv_bars", "bar_start")
 
 
-def market_day_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def market_day_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, dates: Dates = Dates()
+) -> DataFrame:
     """Backfill ``market_days``: each market's daily price range, tick count and last reported figures."""
-    rows = bars.day_summaries(read_table(spark, data_dir, "ticks"))
+    rows = bars.day_summaries(dates.select(read_table(spark, data_dir, "ticks")))
     return store(clustered(rows, "trade_date"), f"{output or scratch_folder(spark)}/market_days", "trade_date")
 
 

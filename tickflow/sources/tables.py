@@ -1,10 +1,14 @@
 """Parquet inputs, read at once or as a stream."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow import storage
+from tickflow.functions.times import DAY_MS
 from tickflow.sources.schemas import TABLES
 
 _FILE_TIME = "_metadata.file_modification_time"
@@ -13,6 +17,26 @@ _LEAST_SPLIT_BYTES = 4 * 2**20
 _JSON_BYTES_PER_TASK = 2**17
 
 
+@dataclass(frozen=True)
+class Dates:
+    """A range of UTC dates, written like ``2025-03-01``. Both ends are included, and either may be open."""
+
+    first_date: str | None = None
+    last_date: str | None = None
+
+    def select(self, rows: DataFrame, lead_in_ms: int = 0) -> DataFrame:
+        """The rows with an event time in the range or up to ``lead_in_ms`` before it; the scan skips the rest."""
+        if self.first_date:
+            rows = rows.where(F.col("event_time_ms") >= _midnight_ms(self.first_date) - lead_in_ms)
+        if self.last_date:
+            rows = rows.where(F.col("event_time_ms") < _midnight_ms(self.last_date) + DAY_MS)
+        return rows
+
+
+def _midnight_ms(day: str) -> int:
+    return (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MS
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

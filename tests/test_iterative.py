@@ -69,7 +69,7 @@ def test_clipped_thresholds(spark, data_dir, task_returns):
     assert_same_rows(found, table(expected, found.columns))
 
 
-def plain_leader_rank(data_dir: str, damping: float) -> list[tuple]:
+def plain_leader_rank(data_dir: str, damping: float = 0.85) -> list[tuple]:
     spikes = list(fetch(sql.spikes(), data_dir).itertuples())
     markets = sorted({spike.market for spike in spikes})
     votes = Counter(
@@ -87,12 +87,12 @@ def plain_leader_rank(data_dir: str, damping: float) -> list[tuple]:
 
 def test_shock_leaders(spark, data_dir):
     found = contagion.shock_leaders(read_table(spark, data_dir, "ticks"))
-    assert_same_rows(found, table(plain_leader_rank(data_dir, 0.85), found.columns))
+    assert_same_rows(found, table(plain_leader_rank(data_dir), found.columns))
 
 
 def test_shock_leaders_over_several_shards(odd_ticks, odd_dir):
-    found = contagion.shock_leaders(odd_ticks, damping=0.2, shard_rows=400)
-    assert_same_rows(found, table(plain_leader_rank(odd_dir, 0.2), found.columns))
+    found = contagion.shock_leaders(odd_ticks, shard_rows=400)
+    assert_same_rows(found, table(plain_leader_rank(odd_dir), found.columns))
 
 
 def test_components_of_long_shuffled_chains(spark):

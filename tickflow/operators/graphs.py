@@ -54,8 +54,17 @@ def _settle_shard(rows: pa.Table, damping: float, tolerance: float) -> pa.Table:
     return settled.append_column("change", pa.array(np.abs(score - start) / score))
 
 
+def _edge_weights(members: DataFrame) -> DataFrame:
+    """Each node's ``out_weight`` and ``in_weight``: its number of edges through all hubs, none to itself."""
+    sends, receives = F.col("sends"), F.col("receives")
+    hubs = members.groupBy("hub").agg(F.sum(sends).alias("senders"), F.sum(receives).alias("receivers"))
+    out_weight = F.sum(sends * (F.col("receivers") - receives)).alias("out_weight")
+    in_weight = F.sum(receives * (F.col("senders") - sends)).alias("in_weight")
+    return members.join(hubs, "hub").groupBy("node").agg(out_weight, in_weight)
+
+
 def hub_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, shard_rows: int = SHARD_ROWS
+    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """Each ``node``'s ``in_weight`` and PageRank ``score`` in a graph that is given by hubs.
 
@@ -68,29 +77,31 @@ def hub_pagerank(
     which only rescales the solution, so the final normalisation accounts for them.
     """
     members = materialize(members)
-    sends, receives = F.col("sends"), F.col("receives")
-    hubs = members.groupBy("hub").agg(F.sum(sends).alias("senders"), F.sum(receives).alias("receivers"))
-    nodes = members.join(hubs, "hub").groupBy("node").agg(
-        F.sum(sends * (F.col("receivers") - receives)).alias("out_weight"),
-        F.sum(receives * (F.col("senders") - sends)).alias("in_weight"),
-    )
+    nodes = materialize(_edge_weights(members))
     n_shards = max(1, math.ceil(members.count() / shard_rows))
     state = members.join(nodes, "node").select(
         "node",
         "hub",
         F.pmod(F.hash("node"), F.lit(n_shards)).alias("shard"),
-        or_zero(F.try_divide(sends, "out_weight")).alias("share"),
-        receives,
+        or_zero(F.try_divide("sends", "out_weight")).alias("share"),
+        "receives",
         F.lit(1.0).alias("score"),
         F.lit(math.inf).alias("change"),
     )
+    schema, score = state.schema.toNullable(), F.col("score")
+    # In the solution, the score that is not passed on adds up to 1 per node. Rescaling to that between
+    # passes removes the error that would otherwise fade the slowest.
+    balance = F.count("*") / F.sum(score * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1))
     while True:
-        flows = state.groupBy("hub").agg(F.sum(F.col("share") * F.col("score")).alias("flow"))
+        flows = state.groupBy("hub").agg(F.sum(F.col("share") * score).alias("flow"))
         shards = spread_groups(state.join(flows, "hub"), n_shards, "shard")
-        schema = state.schema.toNullable()
-        state = materialize(shards.applyInArrow(lambda rows: _settle_shard(rows, damping, tolerance / 10), schema))
-        if n_shards == 1 or state.agg(F.max("change")).first()[0] <= tolerance:
+        state = materialize(shards.applyInArrow(lambda rows: _settle_shard(rows, damping, tolerance / 100), schema))
+        settled = state.groupBy("node").agg(F.max(score).alias("score"), F.max("change").alias("change"))
+        scores = nodes.join(settled, "node")
+        if n_shards == 1:
+            break
+        change, factor = scores.agg(F.max("change"), balance).first()
+        if change <= tolerance:
             break
-    scores = state.groupBy("node").agg(F.max("score").alias("score"))
-    total = scores.agg(F.sum("score")).scalar()
-    return nodes.join(scores, "node").select("node", "in_weight", (F.col("score") / total).alias("score"))
+        state = state.withColumn("score", score * factor)
+    return scores.select("node", "in_weight", (score / scores.agg(F.sum("score")).scalar()).alias("score"))

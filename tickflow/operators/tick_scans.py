@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.statistics import array_median
-from tickflow.functions.times import BAR_MS, MINUTE_MS, floor_ms
+from tickflow.functions.times import BAR_MS, MINUTE_MS
 from tickflow.functions.values import change, close_return
 from tickflow.operators.bars import market_bars, priced
 from tickflow.operators.blocks import TickBlocks, Timeline, TrailingSpan, before, so_far

@@ -91,7 +91,8 @@ def test_shock_leaders(spark, data_dir):
 
 
 def test_shock_leaders_over_several_shards(odd_ticks, odd_dir):
-    found = contagion.shock_leaders(odd_ticks, shard_rows=400)
+    # The graph has more rows than spikes, so it cannot fit into one shard of this size.
+    found = contagion.shock_leaders(odd_ticks, shard_rows=len(fetch(sql.spikes(), odd_dir)))
     assert_same_rows(found, table(plain_leader_rank(odd_dir), found.columns))
 
 

@@ -176,6 +176,7 @@ def _log(rng: random.Random, rows: list[dict]) -> list[dict]:
     odd_fields = (
         {"price": "1.5", VOLUME: "n/a"},
         {"event_time_ms": 1.5, "timestamp": "17"},
+        {"event_time_ms": 0, "timestamp": 0},
         {"minute_ts": None, "trace": {"price": 1}},
         {"minute_ts": "2025-03-01T09:20:00+09:00"},
         {"minute_ts": "2025-03-01 00:20"},

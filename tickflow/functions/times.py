@@ -41,6 +41,11 @@ def steps(first_ms: Column, last_ms: Column, step_ms: int) -> Column:
     return F.explode(F.sequence(first_ms, last_ms, F.lit(step_ms).cast("bigint")))
 
 
+def state_clock(ms: ColumnOrName) -> Column:
+    """A timestamp for a watermark on single rows, of which Spark drops any that is not after the epoch."""
+    return F.timestamp_millis(F.greatest(ms, F.lit(1)))
+
+
 def utc_date(ms: ColumnOrName) -> Column:
     return F.date_from_unix_date((floor_ms(ms, DAY_MS) / DAY_MS).cast("int"))
 

@@ -73,6 +73,7 @@ def fit_garch(
         F.sum(n).over(market).alias("n_returns"),
         (F.sum("total").over(market) / F.sum(n).over(market)).alias("mean_square"),
     ).where((F.col("n_returns") >= min_returns) & (F.col("mean_square") > 0))
+    # This timeline counts returns instead of milliseconds. Days stay whole, so the margin is a day longer.
     line = Timeline(time="position", back_ms=_MEMORY_RETURNS + DAY_MS // BAR_MS, block_ms=chunk_returns)
     chunks = line.split(days.join(numbered, ["market", "block_ms"])).withColumn("is_own", line.is_own)
     markets = numbered.where(F.col("position") == 0).select("market", "n_returns", "mean_square")

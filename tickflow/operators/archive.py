@@ -41,6 +41,7 @@ def merge_ticks(ticks: DataFrame, ticker_log: DataFrame) -> tuple[DataFrame, Dat
     A message needs a market and an event time. Merged rows gain ``event_date`` and their ``origin``.
     """
     is_tick = all_present("market", "event_time_ms")
+    # The log is parsed once for both results, and only rejected rows keep their bytes.
     raw_if_rejected = {name: F.when(~is_tick, F.col(name)) for name in ("msg_key", "msg_value")}
     fresh = materialize(decode_tickers(not_archived(ticker_log, ticks)).withColumns(raw_if_rejected))
     added = fresh.where(is_tick).select(*ticks.columns, F.lit("log").alias("origin"))

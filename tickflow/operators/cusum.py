@@ -19,6 +19,7 @@ from tickflow.operators.blocks import before
 from tickflow.storage import materialize
 
 _SEGMENT = ["market", "segment"]
+# What a segment hands to the next. A last price of 0 stands for none.
 _STATE = ["last_price", "up", "down"]
 # A segment gives one row per shift and a last row, without a seq, with the state in which it ended.
 _OUTCOME = (
@@ -27,7 +28,7 @@ _OUTCOME = (
 )
 
 
-def _accumulate(moves: list[float], up: float, down: float, threshold: float):
+def _accumulate(moves: list[float], up: float, down: float, threshold: float) -> tuple[dict[int, float], float, float]:
     """The sum reached at each shift, by position, and the two sums after the last move."""
     shifts = {}
     for position, move in enumerate(moves):

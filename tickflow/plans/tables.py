@@ -41,28 +41,41 @@ def tick_archive_merge(spark: SparkSession, data_dir: str, output: str | None =
     return read_stored(spark, table.path, merged.schema)
 
 
-def final_candle_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the archive's last candle per market and second in ``final_candles``, then upsert the log's."""
+def final_candle_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, dates: Dates = Dates()
+) -> DataFrame:
+    """Store the archive's last candle per market and second in ``final_candles``, then upsert the log's.
+
+    ``dates`` narrows the first step, for a table that holds the rest of the archive already.
+    """
     output = output or scratch_folder(spark)
     archived, log = read_tables(spark, data_dir, "candles", "candle_log")
     table = KeyedTable(f"{output}/final_candles", ["market", "second_ts"], EVENT_ORDER, "hour_ms")
-    stored = with_hour(archive.final_candle_rows(archived), "second_ts")
-    table.upsert(clustered(stored, "hour_ms", "second_ts"))
+    finals = with_hour(archive.final_candle_rows(dates.select(archived)), "second_ts")
+    table.upsert(clustered(finals, "hour_ms", "second_ts"))
     fresh = messages.decode_candles(archive.not_archived(log, archived))
     table.upsert(with_hour(archive.final_candle_rows(fresh), "second_ts"))
-    return read_stored(spark, table.path, stored.schema).drop("event_time_ms", "hour_ms")
+    return read_stored(spark, table.path, finals.schema).drop("event_time_ms", "hour_ms")
 
 
-def minute_close_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the archive's minute closes in ``closes``, apply the ticker log, and return only what changed."""
+def minute_close_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, dates: Dates = Dates()
+) -> DataFrame:
+    """Store the archive's minute closes in ``closes``, apply the ticker log, and return only what changed.
+
+    ``dates`` narrows the first step, for a table that holds the rest of the archive already.
+    """
     output = output or scratch_folder(spark)
     ticks, log = read_tables(spark, data_dir, "ticks", "ticker_log")
     table = KeyedTable(f"{output}/closes", ["market", "minute_ts"], EVENT_ORDER, "hour_ms")
-    stored = with_hour(archive.close_rows(ticks), "minute_ts")
-    table.upsert(clustered(stored, "hour_ms", "minute_ts"))
-    fresh = archive.close_rows(messages.decode_tickers(archive.not_archived(log, ticks), ("market", "price")))
-    changes = materialize(archive.close_changes(read_stored(spark, table.path, stored.schema), fresh))
-    table.upsert(with_hour(changes, "minute_ts").select(*stored.columns))
+    closes = with_hour(archive.close_rows(dates.select(ticks)), "minute_ts")
+    table.upsert(clustered(closes, "hour_ms", "minute_ts"))
+
+    new_ticks = messages.decode_tickers(archive.not_archived(log, ticks), ("market", "price"))
+    fresh = materialize(with_hour(archive.close_rows(new_ticks), "minute_ts"))
+    stored = read_stored(spark, table.path, closes.schema).where(table.touched_by(fresh))
+    changes = materialize(archive.close_changes(stored, fresh))
+    table.upsert(changes.select(*closes.columns))
     return changes.select("market", "minute_ts", "old_close", F.col("close_price").alias("new_close"), "change_type")
 
 

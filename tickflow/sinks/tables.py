@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,6 +73,12 @@ class KeyedTable:
     version: Sequence[str]
     partition: str
 
+    def touched_by(self, rows: DataFrame) -> Column:
+        """A filter for the partitions in which ``rows`` fall, by which a scan skips all others."""
+        values = rows.select(self.partition).distinct().toArrow()[0].to_pylist()
+        partition = F.col(self.partition)
+        return partition.isin(values) | (partition.isNull() & F.lit(None in values))
+
     def upsert(self, changes: DataFrame) -> None:
         """Merge rows, at most one per key, into the table, rewriting only the partitions they touch."""
         spark = changes.sparkSession
@@ -88,13 +94,8 @@ class KeyedTable:
         pending = f"{self.path}/_pending/upserts"
         with storage.folder_kept_on_failure(spark, pending) as saved:
             changes.write.parquet(f"{saved}/changes")
-            touched = read(f"{saved}/changes").select(self.partition).distinct().toArrow()[0].to_pylist()
-            if not touched:
-                return
-            partition = F.col(self.partition)
-            is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
             unapplied = spark.read.schema(changes.schema).parquet(pending, recursiveFileLookup=True)
-            known = read(self.path).unionByName(unapplied).where(is_touched)
+            known = read(self.path).unionByName(unapplied).where(self.touched_by(read(f"{saved}/changes")))
             newest_rows(known, self.key, self.version).write.parquet(f"{saved}/merged")
             merged = clustered(read(f"{saved}/merged"), self.partition, *self.version)
             write_partitions(merged, self.path, self.partition)

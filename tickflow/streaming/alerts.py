@@ -1,7 +1,8 @@
 """Jobs that relate a market's spikes or messages over time.
 
 Where that takes custom state, a first stage reduces the ticks to finished windows and a second keeps the
-state per market. So a busy market is spread over many tasks, and Python sees only the few rows that remain.
+state per market. So a busy market is spread over many tasks, and Python sees at most one row for each window
+that a micro-batch has closed.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickflow.functions.symbols import BINANCE, UPBIT, is_paired, market_base, paired_exchange
-from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration
+from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration, state_clock
 from tickflow.functions.values import all_present
 from tickflow.operators.bars import start_as
 from tickflow.operators.detectors import windowed_bars
@@ -23,9 +24,7 @@ from tickflow.sources.topics import Topic
 from tickflow.streaming.inputs import priced_stream, tick_stream
 from tickflow.streaming.run import StreamRun
 
-_ALERT = record(
-    market=TEXT, start_ms=INTEGER, return_10s=NUMBER, alert_number=INTEGER, n_suppressed_before=INTEGER
-)
+_ALERT = record(market=TEXT, start_ms=INTEGER, return_10s=NUMBER, alert_number=INTEGER, n_suppressed_before=INTEGER)
 
 
 def _spikes(ticks: DataFrame, threshold: float) -> DataFrame:
@@ -63,21 +62,23 @@ def raise_alerts(
     """
     ticks = run.watermarked(priced_stream(run, tickers), lateness_ms)
     run.append("spikes", _spikes(ticks, threshold).drop("window"))
-    alerts = run.read_appended("spikes").groupBy("market").applyInPandasWithState(
+    by_market = run.read_appended("spikes").groupBy("market")
+    alerts = by_market.applyInPandasWithState(
         lambda key, spikes, state: _cool_down(key[0], spikes, state, cooldown_ms),
-        _ALERT,
-        "last_alert_ms bigint, n_alerts bigint, n_suppressed bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
+        outputStructType=_ALERT,
+        stateStructType="last_alert_ms bigint, n_alerts bigint, n_suppressed bigint",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    run.append("alerts", alerts.select("market", start_as("window_start"), *alerts.columns[2:]))
+    outbox = alerts.select("market", start_as("window_start"), "return_10s", "alert_number", "n_suppressed_before")
+    run.append("alerts", outbox)
     run.wait()
 
 
 def match_spikes(ticks: DataFrame, max_gap_ms: int = 30 * SECOND_MS, threshold: float = SPIKE_RETURN) -> DataFrame:
-    """Pairs of an asset's spikes on both exchanges with the same sign and at most ``max_gap_ms`` apart,
-    and the spikes without a partner.
+    """An asset's spikes paired between the exchanges, and the spikes without a partner.
 
+    Partners have the same sign and start at most ``max_gap_ms`` apart.
     A sliding window around each bar gathers the few spikes within reach of it. That is a full outer
     range join which needs only one more aggregation, and reads the stream once.
     """
@@ -152,13 +153,14 @@ def watch_silent_markets(
     run.append("activity", activity.drop("window"))
 
     # Finished windows arrive in time order, so the second stage has no lateness to allow.
-    finished = run.read_appended("activity").withColumn("event_ts", F.timestamp_millis("last_ms"))
-    alarms = finished.withWatermark("event_ts", duration(0)).groupBy("market").applyInPandasWithState(
+    finished = run.read_appended("activity").withColumn("event_ts", state_clock("last_ms"))
+    by_market = finished.withWatermark("event_ts", duration(0)).groupBy("market")
+    alarms = by_market.applyInPandasWithState(
         lambda key, rows, state: iter([_watch(key[0], rows, state, max_silence_ms)]),
-        "market string, last_seen_ms bigint, resumed_ms bigint",
-        "last_seen_ms bigint",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+        outputStructType="market string, last_seen_ms bigint, resumed_ms bigint",
+        stateStructType="last_seen_ms bigint",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
     run.append("silence_alarms", alarms)
     run.wait()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.symbols import BINANCE, UPBIT
-from tickflow.functions.times import HOUR_MS
+from tickflow.functions.times import HOUR_MS, state_clock
 from tickflow.functions.values import all_present
 from tickflow.operators import frames as raw
 from tickflow.operators.messages import candle_table, ticker_table
@@ -64,9 +64,7 @@ def deduplicate_ticks(run: StreamRun, tickers: Topic, lateness_ms: int = HOUR_MS
     ticks = tick_stream(run, tickers, *INSTRUMENT, *TICKER_VALUES).where(all_present("market"))
     # State keys are compared bit by bit; adding zero turns -0.0 into 0.0.
     values = [(F.col(name) + 0.0).alias(name) for name in TICKER_VALUES]
-    # Spark drops whatever is not after its first watermark, which is the epoch.
-    remembered_from = F.timestamp_millis(F.greatest("event_time_ms", F.lit(1))).alias("event_ts")
-    keys = ticks.select(*INSTRUMENT, "event_time_ms", *values, remembered_from)
+    keys = ticks.select(*INSTRUMENT, "event_time_ms", *values, state_clock("event_time_ms").alias("event_ts"))
     distinct = run.watermarked(keys, lateness_ms, closes_windows=False).dropDuplicates()
     run.append("distinct_ticks", distinct.drop("event_ts"))
     run.wait()

@@ -63,7 +63,8 @@ def build_final_volume_bars(run: StreamRun, candles: Topic, lateness_ms: int = B
     )
     vwap = F.when(F.col("vol_10s") > 0, F.col("notional_10s") / F.col("vol_10s")).alias("vwap")
     start = F.col("bar.start").alias("window_start")
-    run.append("final_volume_bars", bars.select("market", start, *bars.columns[2:], vwap))
+    finished = bars.select("market", start, "n_seconds", "n_replaced", "vol_10s", "notional_10s", vwap)
+    run.append("final_volume_bars", finished)
     run.wait()
 
 

@@ -157,6 +157,15 @@ def test_a_replay_with_bounded_disorder_emits_early_and_refuses_to_lose_rows(fee
         replay(spike(10))
 
 
+def test_a_small_replay_uses_few_state_stores_and_leaves_the_session_as_it_was(spark, feed, tmp_path):
+    with session.temporarily(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        before = spark.conf.getAll
+        feed.deliver(boards.track_latest_quotes, spike(0), mode=Mode.REPLAY)
+        assert spark.conf.getAll == before
+    stores = list(tmp_path.glob("checkpoints/latest_quotes/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_one_failing_output_stops_the_others(spark, feed, tmp_path):
     samples.add_file(tmp_path, "ticker_log", [logged(tick(1, 1, 1.0))])
     run = StreamRun(spark, StreamSettings(str(tmp_path), console_rows=1))

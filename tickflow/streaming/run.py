@@ -1,5 +1,6 @@
 """The inputs, watermarks and outputs of one streaming job."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tickflow.sources.schemas import PUBLISHED_LOG
 from tickflow.sources.tables import holds_json, skip_present_files, spread_for_parsing, stream_files
 from tickflow.sources.topics import KAFKA_PREFIX, Topic, from_kafka, kafka_servers
 from tickflow.streaming.replay import UNLIMITED_LATENESS_MS, EndMarker, check_nothing_dropped
-from tickflow.streaming.settings import Mode, Start, StreamSettings, spark_defaults
+from tickflow.streaming.settings import Mode, Start, StreamSettings, partitions_for, spark_defaults
 
 
 class StreamRun:
@@ -24,6 +25,8 @@ class StreamRun:
         self.spark = spark
         self.settings = settings
         self._schemas: dict[str, StructType] = {}
+        # Only a complete replay of files knows how much input there will be.
+        self._input_bytes = 0 if settings.mode == Mode.REPLAY and not settings.more_input else math.inf
         self._begin_stage(0)
 
     def _begin_stage(self, number: int) -> None:
@@ -49,6 +52,7 @@ class StreamRun:
         replayed_bytes = 0
         if self.settings.mode == Mode.REPLAY:
             replayed_bytes = storage.size_in_bytes(self.spark, path)
+            self._input_bytes += replayed_bytes
             if not options and replayed_bytes > self.settings.replay_batch_bytes:
                 options = {"maxBytesPerTrigger": self.settings.replay_batch_bytes}
             self._takes_several_batches |= bool(options)
@@ -62,6 +66,7 @@ class StreamRun:
     def _read_topic(self, topic: Topic, start: Start, max_files: int | None) -> DataFrame:
         if not kafka_servers(topic.location):
             return topic.select_from(self._read_files(topic.name, topic.location, PUBLISHED_LOG, start, max_files))
+        self._input_bytes = math.inf
         options = topic.kafka_options(Start(start).value, self.settings.max_messages_per_batch)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
@@ -185,7 +190,10 @@ class StreamRun:
         trigger = {"processingTime": interval} if mode == Mode.LIVE else {"availableNow": True}
         running = []
         try:
-            with session.defaults(self.spark, spark_defaults(self.spark, self.settings)):
+            with (
+                session.defaults(self.spark, spark_defaults(self.spark, self.settings)),
+                session.temporarily(self.spark, partitions_for(self.spark, self._input_bytes)),
+            ):
                 for writer in self._writers:
                     running.append(writer.trigger(**trigger).start())
             while running:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from tickflow import session, storage
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 16 * 2**20
 
 
 class Mode(str, Enum):
@@ -73,6 +75,14 @@ def spark_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str, s
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
     if session.is_local(spark):
-        # Streams never merge partitions, and each partition is a state store of its own.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     return defaults
+
+
+def partitions_for(spark: SparkSession, input_bytes: float) -> dict[str, str]:
+    """No more partitions than an input of known size can fill.
+
+    Spark never merges a stream's partitions, and each is a state store that has to commit every batch.
+    """
+    useful = max(spark.sparkContext.defaultParallelism, input_bytes / _INPUT_BYTES_PER_PARTITION)
+    return {_PARTITIONS: str(int(min(useful, int(spark.conf.get(_PARTITIONS)))))}

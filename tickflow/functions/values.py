@@ -22,8 +22,9 @@ def any_of(*conditions: Column) -> Column:
     return reduce(or_, conditions)
 
 
-def all_present(*values: ColumnOrName) -> Column:
-    return all_of(*(column(value).isNotNull() for value in values))
+def all_present(*names: str) -> Column:
+    """Whether none of the named columns or struct fields is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def is_finite(value: ColumnOrName) -> Column:

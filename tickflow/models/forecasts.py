@@ -180,7 +180,7 @@ def forecast_follower_returns(ticks: DataFrame) -> Forecast:
         paired_closes(ticks, BAR_MS),
         {**paired_returns(line, BAR_MS), "gap": log_spread() - usual_spread},
         {**features, "next_return": line.at("upbit_return", BAR_MS)},
-    ).where(all_present(upbit, binance, "next_return"))
+    ).where(all_present("upbit_return", "binance_return", "next_return"))
     model, scored = _fit_and_predict(
         examples.select("asset", "start_ms", "next_return", *features),
         BAR_MS,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.times import BAR_MS, DAY_MS
 from tickflow.functions.values import or_zero, square
 from tickflow.operators.blocks import Timeline, before
+from tickflow.operators.python_tasks import spread_groups
 from tickflow.operators.volatility import log_returns
 from tickflow.storage import materialize
 
@@ -79,7 +80,7 @@ def fit_garch(
     markets = numbered.where(F.col("position") == 0).select("market", "n_returns", "mean_square")
 
     def best_around(centred: DataFrame, offsets: np.ndarray) -> DataFrame:
-        scores = centred.groupBy("market", "block_ms").applyInArrow(
+        scores = spread_groups(centred, "market", "block_ms").applyInArrow(
             lambda chunk: _score_chunk(chunk, offsets), "market string, alpha double, beta double, score double"
         )
         totals = scores.repartition("market").groupBy("market", "alpha", "beta").agg(F.sum("score").alias("score"))

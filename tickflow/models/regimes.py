@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.times import DAY_MS, floor_ms
 from tickflow.operators.bars import market_returns, start_as
+from tickflow.operators.python_tasks import spread_groups
 
 # Weak prior beliefs, in imagined minutes: regimes last, and the turbulent one has the larger variance
 # (as a multiple of the market's own). They keep short or mostly flat series from degenerating.
@@ -67,7 +68,7 @@ def volatility_regimes(ticks: DataFrame, period_ms: int = 90 * DAY_MS, max_itera
     bounds what a task holds: one number per minute of the period.
     """
     periods = market_returns(ticks).withColumn("period_ms", floor_ms("start_ms", period_ms))
-    fitted = periods.groupBy("market", "period_ms").applyInArrow(
+    fitted = spread_groups(periods, "market", "period_ms").applyInArrow(
         lambda rows: _label(rows.drop_columns("period_ms"), max_iterations),
         "market string, start_ms bigint, ret double,"
         " turbulent_probability double, calm_volatility double, turbulent_volatility double",

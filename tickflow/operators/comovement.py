@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickflow.functions.statistics import correlation, slope
 from tickflow.functions.symbols import is_paired, paired_exchange
 from tickflow.operators.bars import market_returns
-from tickflow.operators.tiles import TILE_MARKETS, TilePair, best_columns, compare_markets
+from tickflow.operators.python_tasks import best_columns
+from tickflow.operators.tiles import TILE_MARKETS, TilePair, compare_markets
 from tickflow.storage import materialize
 
 # A spread this small beside the values it came from is rounding error, and the series is constant.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.statistics import varies
 from tickflow.functions.values import square
 from tickflow.operators.bars import market_returns
-from tickflow.operators.tiles import spread_groups
+from tickflow.operators.python_tasks import spread_groups
 from tickflow.storage import materialize
 
 _CELLS_PER_TASK = 1_000_000
@@ -51,7 +51,7 @@ def _top_eigenvector(cells: DataFrame, n_cells: int, side: str, other: str) -> t
     """The leading eigenvector and eigenvalue of the Gram matrix of a ``side`` known to be short."""
     labels = cells.select(side).distinct().toArrow()[side].combine_chunks().sort()
     n_parts = math.ceil(n_cells / _CELLS_PER_TASK)
-    parts = spread_groups(cells.withColumn("part", F.pmod(F.hash(other), F.lit(n_parts))), n_parts, "part")
+    parts = spread_groups(cells.withColumn("part", F.pmod(F.hash(other), F.lit(n_parts))), "part", n_groups=n_parts)
     schema = "band bigint, entries array<double>"
     partial = parts.applyInArrow(lambda part: _partial_gram(part, side, other, labels), schema)
     bands = partial.groupBy("band").applyInArrow(_add_bands, schema).toArrow().sort_by("band")

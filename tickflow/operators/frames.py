@@ -37,7 +37,7 @@ from tickflow.sources.schemas import (
     record,
 )
 
-# The exchanges' keys for the ticker values and, on binance, for the head of a message and its candle.
+# upbit's keys for the three ticker values, and what binance's one-letter keys of a message and a candle mean.
 UPBIT_TICKER_KEYS = ("trade_price", "acc_trade_volume_24h", "signed_change_rate")
 BINANCE_KEYS = {"e": "type", "E": "time", "s": "symbol", "c": "price", "v": "volume", "P": "percent"}
 BINANCE_CANDLE_KEYS = dict(zip(("i", "o", "h", "l", "c", "v", "q"), ("interval", *CANDLE_VALUES)))
@@ -48,7 +48,7 @@ class _Kind:
     """One exchange's ticker or candle: the JSON fields that it must have, and the columns read from them."""
 
     message_type: str
-    fields: list[Column]
+    fields: tuple[str, ...]
     columns: dict[str, Column]
     may_be_null: bool = False
 
@@ -58,7 +58,8 @@ class _Kind:
     def fault(self) -> Column:
         needed = () if self.may_be_null else self.columns
         readable = all_present("market", "event_time_ms", *needed) & is_time()
-        return F.when(~all_present(*self.fields), "missing_field").when(~readable, "bad_value")
+        complete = all_present(*(f"message.{field}" for field in self.fields))
+        return F.when(~complete, "missing_field").when(~readable, "bad_value")
 
 
 def _untyped(*keys: str) -> StructType:
@@ -104,15 +105,14 @@ def normalize_upbit(frames: DataFrame) -> DataFrame:
             }
         )
     )
-    head = [message["code"], message["timestamp"]]
     ticker = _Kind(
         "ticker",
-        head + [message[key] for key in UPBIT_TICKER_KEYS],
+        ("code", "timestamp", *UPBIT_TICKER_KEYS),
         {name: as_decimal(message[key]) for name, key in zip(TICKER_VALUES, UPBIT_TICKER_KEYS)},
     )
     candle = _Kind(
         "candle.1s",
-        head + [message[key] for key in CANDLE_VALUES],
+        ("code", "timestamp", *CANDLE_VALUES),
         {"candle_type": F.col("message_type"), **{name: as_number(message[name]) for name in CANDLE_VALUES}},
         may_be_null=True,
     )
@@ -152,10 +152,9 @@ def normalize_binance(frames: DataFrame) -> DataFrame:
             }
         )
     )
-    head = [message["symbol"], message["time"]]
     ticker = _Kind(
         "24hrTicker",
-        head + [message[name] for name in ("price", "volume", "percent")],
+        ("symbol", "time", "price", "volume", "percent"),
         {
             "price": as_decimal(message["price"]),
             "acc_vol_24h": as_decimal(message["volume"]),
@@ -164,7 +163,7 @@ def normalize_binance(frames: DataFrame) -> DataFrame:
     )
     candle = _Kind(
         "kline",
-        head + [kline[name] for name in BINANCE_CANDLE_KEYS.values()],
+        ("symbol", "time", *(f"k.{name}" for name in BINANCE_CANDLE_KEYS.values())),
         {
             "candle_type": F.concat(F.lit("kline."), as_text(kline["interval"])),
             **{name: as_decimal(kline[name]) for name in CANDLE_VALUES},

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.values import or_zero
-from tickflow.operators.tiles import spread_groups
+from tickflow.operators.python_tasks import spread_groups
 from tickflow.storage import materialize
 
 SHARD_ROWS = 1_000_000
@@ -94,7 +94,7 @@ def hub_pagerank(
     balance = F.count("*") / F.sum(score * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1))
     while True:
         flows = state.groupBy("hub").agg(F.sum(F.col("share") * score).alias("flow"))
-        shards = spread_groups(state.join(flows, "hub"), n_shards, "shard")
+        shards = spread_groups(state.join(flows, "hub"), "shard", n_groups=n_shards)
         state = materialize(shards.applyInArrow(lambda rows: _settle_shard(rows, damping, tolerance / 100), schema))
         settled = state.groupBy("node").agg(F.max(score).alias("score"), F.max("change").alias("change"))
         scores = nodes.join(settled, "node")

@@ -67,7 +67,7 @@ def ticker_table(log: DataFrame) -> DataFrame:
         "event_time_ms",
         F.timestamp_millis(time_ms).alias("event_ts"),
         span_start(time_ms, MINUTE_MS).alias("minute_ts"),
-        all_present(time_ms, "price").alias("usable"),
+        (time_ms.isNotNull() & all_present("price")).alias("usable"),
     )
 
 

@@ -79,7 +79,7 @@ def validate_candles(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
     mean_price = F.try_divide(notional, volume)
     rules = {
         "missing_key": ~all_present(*INSTRUMENT, "event_time_ms"),
-        "missing_value": ~all_present(*values),
+        "missing_value": any_of(*(value.isNull() for value in values)),
         "bad_price": F.least(opening, high, low, close) <= 0,
         "bad_range": (high < F.greatest(low, opening, close)) | (low > F.least(opening, close)),
         "negative_amount": F.least(volume, notional) < 0,

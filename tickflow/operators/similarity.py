@@ -20,7 +20,7 @@ from tickflow.functions.times import BAR_MS
 from tickflow.functions.values import or_zero
 from tickflow.operators.bars import market_bars, start_as
 from tickflow.operators.blocks import Timeline
-from tickflow.operators.tiles import best_columns, spread_groups
+from tickflow.operators.python_tasks import best_columns, spread_groups
 from tickflow.rules import SPIKE_RETURN, is_spike
 from tickflow.storage import materialize
 
@@ -141,14 +141,15 @@ def nearest_shapes(shapes: DataFrame, count: int = 5, thoroughness: float = 0.5,
     else:
         members, cells = _into_shards(shapes, n_shapes, shard_size)
         n_shards = len(cells.of_shard)
-        planned = spread_groups(members, n_shards, "shard").applyInArrow(
+        planned = spread_groups(members, "shard", n_groups=n_shards).applyInArrow(
             lambda shard: _plan_visits(shard, cells, count, thoroughness),
             "market string, start_ms bigint, shape array<double>, shard bigint, radius double, visits array<bigint>",
         )
         visitors, members = _route_visits(members, materialize(planned), 16 * shard_size)
 
     # Both sides derive from one table; toDF gives each its own columns, as a cogroup requires.
-    left, right = (spread_groups(side.toDF(*side.columns), n_shards, "shard", "lane") for side in (visitors, members))
+    sides = [side.toDF(*side.columns) for side in (visitors, members)]
+    left, right = (spread_groups(side, "shard", "lane", n_groups=n_shards) for side in sides)
     found = left.cogroup(right).applyInArrow(
         lambda queries, shard: _search_shard(queries, shard, count),
         "market string, start_ms bigint, other_market string, other_start_ms bigint, distance double",

@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import DAY_MS, MINUTE_MS, floor_ms
+from tickflow.operators.python_tasks import spread_groups
 from tickflow.storage import materialize
 
 TILE_MARKETS = 1_024
@@ -43,26 +44,6 @@ class TilePair:
             yield matrix[: len(self.left)], matrix[-len(self.right) :]
 
 
-def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``count`` greatest scores above minus infinity; ties go to the left."""
-    scores = np.array(scores, order="C")
-    every_row = np.arange(len(scores))
-    rows, columns = [], []
-    for _ in range(count):
-        best = scores.argmax(axis=1)
-        found = scores[every_row, best] > -np.inf
-        rows.append(every_row[found])
-        columns.append(best[found])
-        scores[every_row, best] = -np.inf
-    return np.concatenate(rows), np.concatenate(columns)
-
-
-def spread_groups(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
-    """Group rows for work that is heavy for its bytes, which adaptive execution would merge into few tasks."""
-    n_tasks = min(2 * n_groups, 8 * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *keys).groupBy(*keys)
-
-
 def compare_markets(
     series: DataFrame, compare: Callable[[TilePair], pa.Table], schema: str, tile_markets: int = TILE_MARKETS
 ) -> DataFrame:
@@ -84,5 +65,5 @@ def compare_markets(
         pair = TilePair(rows)
         return compare(pair) if len(pair.left) and len(pair.right) else pa.table({})
 
-    pairs = spread_groups(paired, n_tiles * (n_tiles + 1) // 2, "left", "right")
+    pairs = spread_groups(paired, "left", "right", n_groups=n_tiles * (n_tiles + 1) // 2)
     return pairs.applyInArrow(compare_unless_empty, schema)

@@ -33,7 +33,7 @@ def clustered(rows: DataFrame, *order: str) -> DataFrame:
     """Give each task an equal, contiguous share of the rows in the given order, ready to be written.
 
     A task then writes to one or two partitions rather than to all, a large partition is written by many
-    tasks, and readers can skip files by their ranges.
+    tasks, and readers can skip files by their ranges. Finding the shares runs the rows' last stage once more.
     """
     # Ties are spread by a hash. It leaves out sums of doubles, whose last bit a retried task may change.
     exact = [name for name, kind in rows.dtypes if kind not in ("double", "boolean")]

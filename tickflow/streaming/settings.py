@@ -63,12 +63,14 @@ class StreamSettings:
 
 def spark_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
     """The Spark settings with which queries start, unless the session sets them itself."""
-    # State lives on disk rather than in the heap, each batch uploads only its changes, and a write does
-    # not first read its key just to keep a row count.
     defaults = {
+        # State lives on disk rather than in the heap, each batch uploads only its changes, and a write does
+        # not first read its key just to keep a row count.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # The JVM compiles no longer method, and normalising a frame in a single one would exceed this.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     if {storage.scheme(spark, path) for path in (settings.output, settings.checkpoint_folder)} == {"file"}:
         # On mounted folders, Spark's default manager starts several processes for each file it renames.

@@ -1,6 +1,7 @@
 """Stored tables: reruns, upserts, and recovery from a stop in the middle of a write."""
 
 import shutil
+from types import SimpleNamespace
 
 import pytest
 
@@ -112,6 +113,12 @@ def test_a_partition_lost_in_mid_write_returns_with_the_rerun(spark, keyed, tmp_
     assert found == [("a", "kept"), ("b", "new"), ("c", "apart"), ("d", "old")]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     rows = storage.materialize(spark.range(3))
     assert all(storage.shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())

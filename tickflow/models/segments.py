@@ -11,6 +11,7 @@ from tickflow.rules import SPIKE_RETURN, is_spike
 from tickflow.storage import materialize
 
 _FEATURES = ("log_windows", "mean_abs_return", "spike_share")
+_MARKETS_PER_TASK = 100_000
 
 
 def _cluster(points: DataFrame, count: int, good_cost: float, max_starts: int) -> KMeansModel:
@@ -49,6 +50,8 @@ def market_segments(
     if min(count, n_distinct) < 2:
         return markets.withColumn("segment", F.lit(0))
     scores = [(F.col(name) - mean) / sd for name, mean, sd in zip(_FEATURES, means, deviations) if sd]
-    points = markets.withColumn("features", array_to_vector(F.array(*scores)))
+    # k-means draws its starts per partition, so the layout is made to depend on the data alone.
+    laid_out = markets.repartition(2 + n_markets // _MARKETS_PER_TASK, "market").sortWithinPartitions("market")
+    points = laid_out.withColumn("features", array_to_vector(F.array(*scores)))
     model = _cluster(points, min(count, n_distinct), n_markets * len(scores) / 2, max_starts)
     return model.transform(points).drop("features")

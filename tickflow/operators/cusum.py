@@ -8,20 +8,21 @@ common shift onwards, so this usually settles in two passes, and it always ends
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.times import BAR_MS, floor_ms
-from tickflow.functions.values import direction, or_zero
+from tickflow.functions.values import any_of, direction, or_zero
 from tickflow.operators.bars import priced
 from tickflow.operators.blocks import before
 from tickflow.storage import materialize
 
+_MAX_PUSHED_RANGES = 64
 _SEGMENT = ["market", "segment"]
 # What a segment hands to the next. A last price of 0 stands for none.
 _STATE = ["last_price", "up", "down"]
-# A segment gives one row per shift and a last row, without a seq, with the state in which it ended.
+# A segment gives one row per shift and a last row, without a seq, with the time and state in which it ended.
 _OUTCOME = (
     "market string, segment bigint, seq bigint, event_time_ms bigint, price double, cumulative_move double,"
     " last_price double, up double, down double"
@@ -53,7 +54,8 @@ def _run_segment(ticks: pa.Table, threshold: float) -> pa.Table:
 
     found = ticks.take(pa.array(shifts, pa.int64()))
     found = found.append_column("cumulative_move", pa.array(shifts.values(), pa.float64()))
-    ending = {name: ticks[name][:1] for name in _SEGMENT} | dict(zip(_STATE, ([prices[-1]], [up], [down])))
+    ending = {name: ticks[name][-1:] for name in (*_SEGMENT, "event_time_ms")}
+    ending |= {"last_price": prices[-1:], "up": [up], "down": [down]}
     return pa.concat_tables([found, pa.table(ending)], promote_options="default")
 
 
@@ -67,6 +69,13 @@ def _with_segments(ticks: DataFrame, segment_ticks: int) -> DataFrame:
     return joined.withColumn("segment", or_zero("segment")).drop("bar_ms")
 
 
+def _during(mistaken: list[Row]) -> Column:
+    """A filter by which the scan skips what lies outside a few segments; for many it lets everything pass."""
+    if len(mistaken) > _MAX_PUSHED_RANGES:
+        return F.lit(True)
+    return any_of(*(F.col("event_time_ms").between(segment.after_ms, segment.event_time_ms) for segment in mistaken))
+
+
 def cusum_shifts(ticks: DataFrame, threshold: float = 0.005, segment_ticks: int = 500_000) -> DataFrame:
     """The ticks at which a market's summed log returns reach ``threshold``, upwards or downwards."""
     segments = _with_segments(priced(ticks), segment_ticks)
@@ -78,14 +87,16 @@ def cusum_shifts(ticks: DataFrame, threshold: float = 0.005, segment_ticks: int
         return flat.applyInArrow(lambda rows: _run_segment(rows, threshold), _OUTCOME)
 
     outcomes = materialize(run(segments.withColumn("entry", fresh_start)).withColumn("entry", fresh_start))
+    in_order = Window.partitionBy("market").orderBy("segment")
+    previous = {"actual": F.lag(F.struct(*_STATE)).over(in_order), "after_ms": F.lag("event_time_ms").over(in_order)}
     while True:
-        handed_on = F.lag(F.struct(*_STATE)).over(Window.partitionBy("market").orderBy("segment"))
-        endings = outcomes.where(F.col("seq").isNull()).withColumn("actual", handed_on)
+        endings = outcomes.where(F.col("seq").isNull()).withColumns(previous)
         mistaken = endings.where(F.col("entry") != F.col("actual"))
-        if mistaken.isEmpty():
+        first_few = mistaken.take(_MAX_PUSHED_RANGES + 1)
+        if not first_few:
             break
         entries = materialize(mistaken.select(*_SEGMENT, F.col("actual").alias("entry")))
-        corrected = run(segments.join(entries, _SEGMENT)).join(entries, _SEGMENT)
+        corrected = run(segments.where(_during(first_few)).join(entries, _SEGMENT)).join(entries, _SEGMENT)
         outcomes = materialize(outcomes.join(entries, _SEGMENT, "left_anti").unionByName(corrected))
     move = F.col("cumulative_move")
     shifts = outcomes.where(F.col("seq").isNotNull())

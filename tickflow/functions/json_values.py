@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 
@@ -23,9 +23,13 @@ def with_json_object(rows: DataFrame, payload: str, schema: StructType, name: st
     A field of the wrong type is null and leaves the others intact.
     """
     # Spark stops reading after the first value. Inside an array, whatever trails it has to parse too.
-    text = F.concat(F.lit("["), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]"))
-    parsed = rows.withColumn(name, evaluated_once(F.from_json(text, ArrayType(schema), _STRICT)))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    text = F.concat(F.lit('{"values":['), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]}"))
+    wrapper = StructType().add("values", ArrayType(schema)).add("faulty", "string")
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(text, wrapper, _STRICT)))
+    # It also reads on after any fault in a field, so the few faulty texts have their syntax checked apart.
+    is_well_formed = F.expr(f"{name}.faulty IS NULL OR try_parse_json({name}.faulty) IS NOT NULL")
+    values = F.col(f"{name}.values")
+    return parsed.withColumn(name, F.when((F.size(values) == 2) & is_well_formed, F.get(values, 0)))
 
 
 def to_json_object(*fields: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.values import or_zero
 from tickflow.operators.python_tasks import spread_groups
-from tickflow.storage import materialize
+from tickflow.storage import materialize, release
 
 SHARD_ROWS = 1_000_000
 
@@ -22,22 +22,26 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges from a ``node`` to a lesser ``root`` into one edge per node, to the least of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), which never add to the number of edges and shorten chains geometrically.
+    and Beyond" (2014), which never add to the number of edges and shorten chains geometrically. Edges meet
+    only stored tables with one row per key, so Spark can split the partition of a node with very many.
     """
+    edges = materialize(edges.distinct())
     while not _is_star_forest(edges):
-        above = _least_roots(edges).withColumnRenamed("node", "root")
-        lifted = edges.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+        above = _least_roots(edges)
+        raised = edges.join(above.withColumnRenamed("node", "root"), "root", "left")
+        lifted = materialize(raised.select("node", F.coalesce("least", "root").alias("root")))
         least = _least_roots(lifted)
         hooked = lifted.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
-        edges = materialize(least.union(hooked).toDF("node", "root").distinct())
-    return edges.distinct()
+        previous, edges = edges, materialize(least.union(hooked).toDF("node", "root").distinct())
+        release(previous, above, lifted, least)
+    return edges
 
 
 def _settle_shard(rows: pa.Table, damping: float, tolerance: float) -> pa.Table:

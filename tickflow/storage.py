@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.session import is_local
 
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
@@ -92,6 +95,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     are below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _SCRATCH_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _SCRATCH_FOLDERS.pop(table, None):
+            files, location = _locate(table.sparkSession, folder)
+            files.cancelDeleteOnExit(location)
+            files.delete(location, True)

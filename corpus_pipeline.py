@@ -38,8 +38,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     The first document with a template keeps it, so a text that was copied many times with small edits survives
     once. Every row comes back, even if no line is left of it, and a null text stays null.
     """
-    rules = TemplateRules(keep_first=True)
-    kept = _with_input_columns(docs, lambda rows: drop_template_lines(rows, rules).withColumn("text", F.col("kept_text")))
+
+    def without_templates(rows: DataFrame) -> DataFrame:
+        return drop_template_lines(rows, TemplateRules(keep_first=True)).withColumn("text", F.col("kept_text"))
+
+    kept = _with_input_columns(docs, without_templates)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
@@ -66,7 +69,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     encoded = bpe.encode(docs, vocabulary_file(RANK_FILE), with_decoded=True)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("decoded")
+    n_tokens = F.size("token_ids").cast("long")
+    return encoded.withColumns({"n_tokens": n_tokens, "round_trips": round_trips}).drop("decoded")
 
 
 STAGES = [

@@ -131,8 +131,8 @@ def without_template_lines(texts, rules):
         if level >= rules.min_texts:
             return " ".join(token if count >= level else "<*>" for token, count in zip(shape, counts))
 
-    distinct = set(filter(None, texts))
-    support = Counter(node for text in distinct for shape in set(map(masked, text.split("\n"))) for node in nodes(shape))
+    shapes = [shape for text in set(filter(None, texts)) for shape in set(map(masked, text.split("\n")))]
+    support = Counter(node for shape in shapes for node in nodes(shape))
     parsed = [[(line, template(masked(line))) for line in (text or "").split("\n")] for text in texts]
     holders = defaultdict(list)
     for number, lines in enumerate(parsed):

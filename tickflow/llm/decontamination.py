@@ -181,7 +181,7 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def find_contamination(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching(), block_bytes: int = 2**23
 ) -> DataFrame:
-    """Add whether each document is ``contaminated`` by any of the ``items`` (``item_id``, ``text``), and the ``matches``.
+    """Add whether each document is ``contaminated`` by ``items`` (``item_id``, ``text``), and its ``matches``.
 
     Words are runs of letters and digits in lower case. A match gives its ``start`` and ``stop`` in such words, the
     ``item_id``, whether it is the ``whole_item`` or a line, and the exact number of ``edits``; of equally good

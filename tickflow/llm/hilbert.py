@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.values import all_of
 from tickflow.llm.arrays import from_lists
 from tickflow.llm.frames import batch_function, keyed, store, unkeyed
 from tickflow.storage import release
@@ -136,11 +137,16 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) ->
     sharded.limit(0).write.parquet(f"{folder}/columns")
 
 
-def read_box(spark: SparkSession, folder: str, **bounds: tuple) -> DataFrame:
-    """The rows with each named dimension between its ``(low, high)``. Only shards whose box meets these are read."""
+def shards_in_box(spark: SparkSession, folder: str, **bounds: tuple) -> list[int]:
+    """The written shards that may hold rows with each named dimension between its ``(low, high)``."""
     boxes = spark.read.parquet(f"{folder}/boxes")
-    rows = spark.read.schema(spark.read.parquet(f"{folder}/columns").schema).parquet(f"{folder}/shards")
     for name, (low, high) in bounds.items():
         boxes = boxes.where((F.col(name)["low"] <= high) & (F.col(name)["high"] >= low))
-        rows = rows.where(F.col(name).between(low, high))
-    return rows.where(F.col("shard").isin([box.shard for box in boxes.select("shard").collect()]))
+    return sorted(box.shard for box in boxes.select("shard").collect())
+
+
+def read_box(spark: SparkSession, folder: str, **bounds: tuple) -> DataFrame:
+    """The rows with each named dimension between its ``(low, high)``. No other shard's file is opened."""
+    rows = spark.read.schema(spark.read.parquet(f"{folder}/columns").schema).parquet(f"{folder}/shards")
+    inside = [F.col(name).between(low, high) for name, (low, high) in bounds.items()]
+    return rows.where(all_of(F.col("shard").isin(shards_in_box(spark, folder, **bounds)), *inside))

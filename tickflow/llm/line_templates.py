@@ -61,8 +61,8 @@ def _route_lines(column: pa.Array, depth: int) -> list[pa.Array]:
     rolling = RollingHash(np.where(_is_value(tokens), GOLDEN, tokens.hashes()))
     filled = tokens.counts > 0
     firsts, counts = line_offsets[:-1][filled], tokens.counts[filled]
-    leaves = rolling.of(firsts, np.minimum(counts, depth)) + mix(counts)
-    routed = to_structs(line=numbers[filled], leaf=leaves.view(np.int64), shape=rolling.of(firsts, counts).view(np.int64))
+    leaves, shapes = rolling.of(firsts, np.minimum(counts, depth)) + mix(counts), rolling.of(firsts, counts)
+    routed = to_structs(line=numbers[filled], leaf=leaves.view(np.int64), shape=shapes.view(np.int64))
     return [to_lists(routed, lines.select(filled).offsets)]
 
 

@@ -7,7 +7,7 @@ from itertools import count, repeat
 import numpy as np
 import pyarrow as pa
 
-from tickflow.llm.arrays import changes, from_binary, offsets_of, ranges, run_offsets, to_binary, to_lists
+from tickflow.llm.arrays import changes, from_binary, ranges, run_offsets, to_binary, to_lists
 from tickflow.llm.texts import SPACE, eight_bytes, is_continuation
 
 # The pattern by which the byte-level vocabularies split a text, and the contractions that it names.

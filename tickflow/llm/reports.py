@@ -11,8 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import bpe, decontamination, doubling, hilbert, line_templates, repetition, simhash
-from tickflow.llm import suffix_dedup, token_files, toxicity
+from tickflow.llm import (
+    bpe,
+    decontamination,
+    doubling,
+    hilbert,
+    line_templates,
+    repetition,
+    simhash,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
 from tickflow.llm.arrays import from_lists
 from tickflow.llm.frames import batch_function
 from tickflow.llm.pretokens import vocabulary_file
@@ -117,15 +127,15 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and its longest match: the item, its words and its edits."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    by_length = F.transform("matches", lambda match: F.struct((match.stop - match.start).alias("words"), match.alias("m")))
-    found = decontamination.find_contamination(docs, items).withColumn("longest", F.array_max(by_length))
-    return found.select(
+    lengths = F.transform("matches", lambda match: match["stop"] - match["start"])
+    longest = F.get("matches", F.array_position(lengths, F.array_max(lengths)).cast("int") - 1)
+    return decontamination.find_contamination(docs, items).select(
         "doc_id",
         "contaminated",
         F.size(F.array_distinct("matches.item_id")).alias("n_items"),
-        F.coalesce("longest.words", F.lit(0)).alias("matched_words"),
-        "longest.m.item_id",
-        "longest.m.edits",
+        F.coalesce(F.array_max(lengths), F.lit(0)).alias("matched_words"),
+        longest["item_id"].alias("item_id"),
+        longest["edits"].alias("edits"),
     )
 
 

@@ -5,7 +5,6 @@ share a shard (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007)
 BK-trees of bounded size, which travel to the shard's probes. The links found are joined into components.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat

@@ -67,7 +67,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty. Input columns of these names, or named ``decoded``, give way.
     """
-    encoded = bpe.encode(docs, vocabulary_file(RANK_FILE), with_decoded=True)
+    encoded = bpe.encode(docs, vocabulary_file(RANK_FILE), ["token_ids", "decoded"])
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long")
     return encoded.withColumns({"n_tokens": n_tokens, "round_trips": round_trips}).drop("decoded")

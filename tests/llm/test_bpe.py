@@ -41,4 +41,4 @@ def test_unknown_ids_and_broken_bytes_have_a_defined_result(spark):
     assert corpus.by_id(bpe.decode(ids.coalesce(1), rank_file), "decoded") == [b"", b"", None, None]
     # The text is corrupted on purpose.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
-    assert corpus.by_id(bpe.encode(broken.coalesce(1), rank_file, with_decoded=True), "decoded") == ["a�b".encode()]
+    assert corpus.by_id(bpe.encode(broken.coalesce(1), rank_file, ["decoded"]), "decoded") == ["a�b".encode()]

@@ -6,20 +6,19 @@ and concatenates in order. Nothing is shuffled; only the vocabulary is broadcast
 """
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import from_binary, from_lists, offsets_of, owners_of, ranges, to_lists
-from tickflow.llm.frames import Compute, annotate, sizes_of, slices, task_function
-from tickflow.llm.pretokens import SPLIT_PATTERN, TextEncoder, WordSplitter
+from tickflow.llm.frames import Compute, annotate, once_per_worker, sizes_of, slices, task_function
+from tickflow.llm.pretokens import SPLIT_PATTERN, TextEncoder, WordSplitter, pack_ids
 
 # A row is a token on the bytes [start, stop) of the word that begins at byte `word`. A token's id is its rank, so
 # the least of (merged, start, stop), packed in one number, names the pair to contract. The pair's right row
@@ -68,6 +67,7 @@ FROM text_tokens LEFT JOIN vocabulary USING (token)
 GROUP BY text
 """
 
+_OUTPUT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 _SLICE_BYTES = 2**21
 _ROWS_PER_QUERY = 2**19
 _PIECE_BYTES = 64
@@ -176,38 +176,40 @@ def _join_runs(runs: list[list[int]], contract_again: Callable[[list[int]], list
     return tokens
 
 
-def _start_encoding(ranks: Broadcast, with_decoded: bool) -> Compute:
-    table = MergeTable(ranks.value)
+def _start_encoding(ranks: dict[bytes, int], outputs: Sequence[str]) -> Compute:
+    table = MergeTable(ranks)
     encoder = TextEncoder(WordSplitter(regex.compile(SPLIT_PATTERN).findall), table.encode_words)
+    forms = {"token_ids": lambda token_ids: token_ids, "packed_ids": pack_ids, "decoded": table.decode}
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         token_ids = encoder.encode(texts)
-        return [token_ids, table.decode(token_ids)] if with_decoded else [token_ids]
+        return [forms[name](token_ids) for name in outputs]
 
     return compute
 
 
-def _start_decoding(ranks: Broadcast) -> Compute:
-    table = MergeTable(ranks.value)
+def _start_decoding(ranks: dict[bytes, int]) -> Compute:
+    table = MergeTable(ranks)
     return lambda token_ids: [table.decode(token_ids)]
 
 
-def encode(docs: DataFrame, rank_file: str, with_decoded: bool = False) -> DataFrame:
-    """Add the ``token_ids`` of each whole text. ``with_decoded`` also adds what ``decode`` makes of them.
+def encode(docs: DataFrame, rank_file: str, outputs: Sequence[str] = ("token_ids",)) -> DataFrame:
+    """Encode each whole text, and add the chosen ``outputs``.
+
+    These are the list ``token_ids``, the same ids as ``packed_ids`` in little-endian 32-bit integers, and the bytes
+    ``decoded`` from them in the same task.
 
     Each match of ``SPLIT_PATTERN`` is encoded separately, without special tokens; of two pairs with the same rank
     the left one merges. A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Texts and
     words may have any length. No other column is read, so null ids and repeated rows are encoded like any others.
     Columns with the result's names are replaced, and an empty table gives an empty result.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-    fields = "token_ids array<int>, decoded binary" if with_decoded else "token_ids array<int>"
-    encoded = task_function(fields, partial(_start_encoding, ranks, with_decoded), _SLICE_BYTES)
-    return annotate(docs, fields, encoded(F.make_valid_utf8("text")))
+    start = once_per_worker(docs.sparkSession, partial(_start_encoding, outputs=outputs), read_ranks(rank_file))
+    fields = ", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)
+    return annotate(docs, fields, task_function(fields, start, _SLICE_BYTES)(F.make_valid_utf8("text")))
 
 
 def decode(rows: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` spell: empty for a null or empty list, null for an unknown id."""
-    ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-    decoded = task_function("decoded binary", partial(_start_decoding, ranks), _ROWS_PER_QUERY)
-    return annotate(rows, "decoded binary", decoded("token_ids"))
+    start = once_per_worker(rows.sparkSession, _start_decoding, read_ranks(rank_file))
+    return annotate(rows, "decoded binary", task_function("decoded binary", start, _ROWS_PER_QUERY)("token_ids"))

@@ -11,18 +11,17 @@ Texts are never shuffled. In a pass, for each length that the items have:
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm import cgk
 from tickflow.llm.arrays import HashSet, changes, group_keys, merge_spans, ranges, run_offsets, to_lists, to_structs
-from tickflow.llm.frames import Compute, field_names, store, task_function, unkeyed
+from tickflow.llm.frames import Compute, field_names, once_per_worker, store, task_function, unkeyed
 from tickflow.llm.texts import RollingHash, Spans, split_terms
 from tickflow.storage import release
 
@@ -164,8 +163,8 @@ class ItemIndex:
         return to_lists(matches, np.searchsorted(texts, np.arange(len(column) + 1)))
 
 
-def _start_search(pickled_index: Broadcast) -> Compute:
-    index = cloudpickle.loads(pickled_index.value)
+def _start_search(pickled_index: bytes) -> Compute:
+    index = cloudpickle.loads(pickled_index)
     return lambda texts: [index.search(texts)]
 
 
@@ -204,8 +203,8 @@ def find_contamination(
             release(stored)
             stored = rows
         index = ItemIndex(*(column.combine_chunks() for column in block.columns), matching)
-        shipped = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
-        search = task_function(f"matches {_MATCH_LIST}", partial(_start_search, shipped), _SLICE_BYTES)
+        start = once_per_worker(docs.sparkSession, _start_search, cloudpickle.dumps(index))
+        search = task_function(f"matches {_MATCH_LIST}", start, _SLICE_BYTES)
         rows = rows.withColumn("matches", F.concat("matches", search(F.make_valid_utf8("doc.text"))["matches"]))
     contaminated = (F.size("matches") > 0).alias("contaminated")
     return unkeyed(rows, F.struct(contaminated, F.sort_array("matches").alias("matches")))

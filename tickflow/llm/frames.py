@@ -1,11 +1,12 @@
 """What the operators share on the Spark side: row keys, stored steps, and numpy functions of texts."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from tickflow.storage import materialize
 SLICE_BYTES = 2**19
 
 Compute = Callable[..., Sequence[np.ndarray | pa.Array]]
+Data, Built = TypeVar("Data"), TypeVar("Built")
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -65,6 +67,18 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch[rows]
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[Data], Built], data: Data) -> Callable[[], Built]:
+    """Broadcast ``data``. In a task, the result gives ``build(data)``, which the worker keeps for its later tasks."""
+    shipped = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> Built:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["data"])
+        return shipped.value["built"]
+
+    return built
+
+
 def task_function(fields: str, start: Callable[[], Compute], limit: int = SLICE_BYTES) -> Callable[..., Column]:
     """Like ``batch_function``, for a computation that ``start`` sets up once in each task."""
     schema = StructType.fromDDL(fields)

@@ -7,7 +7,7 @@ from itertools import count, repeat
 import numpy as np
 import pyarrow as pa
 
-from tickflow.llm.arrays import changes, from_binary, ranges, run_offsets, to_binary, to_lists
+from tickflow.llm.arrays import changes, from_binary, from_lists, ranges, run_offsets, to_binary, to_lists
 from tickflow.llm.texts import SPACE, eight_bytes, is_continuation
 
 # The pattern by which the byte-level vocabularies split a text, and the contractions that it names.
@@ -25,6 +25,12 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_ids(token_ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = from_lists(token_ids)
+    return to_binary(ids.astype("<u4"), offsets)
+
+
 class WordSplitter:
     """Finds the matches of ``SPLIT_PATTERN`` with array operations, many times faster than a regex engine.
 

@@ -3,7 +3,6 @@
 Texts and token ids are reported by their checksums, so that runs can be compared without keeping their output.
 """
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -47,10 +46,6 @@ def _id_bytes(token_ids: pa.ListArray) -> Iterator[memoryview]:
     return (packed[start:stop] for start, stop in zip(offsets, offsets[1:]))
 
 
-def _ids_sha256(token_ids: pa.ListArray) -> list[pa.Array]:
-    return [pa.array(hashlib.sha256(ids).hexdigest() for ids in _id_bytes(token_ids))]
-
-
 def _ids_crc32(token_ids: pa.ListArray) -> list[pa.Array]:
     return [pa.array(map(zlib.crc32, _id_bytes(token_ids)))]
 
@@ -102,10 +97,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with checksums of their ids and of the bytes that they decode to."""
     docs = read_corpus_table(spark, data_dir)
-    return bpe.encode(docs, vocabulary_file(RANK_FILE, tokenizer_dir), with_decoded=True).select(
+    return bpe.encode(docs, vocabulary_file(RANK_FILE, tokenizer_dir), ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_function("digest string", _ids_sha256)("token_ids")["digest"].alias("ids_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -9,7 +9,7 @@ from tickflow.functions.statistics import correlation, slope
 from tickflow.functions.symbols import is_paired, paired_exchange
 from tickflow.operators.bars import market_returns
 from tickflow.operators.python_tasks import best_columns
-from tickflow.operators.tiles import TILE_MARKETS, TilePair, compare_markets
+from tickflow.operators.tiles import Tile, TilePair, Tiling, compare_markets
 from tickflow.storage import materialize
 
 # A spread this small beside the values it came from is rounding error, and the series is constant.
@@ -37,58 +37,79 @@ def market_betas(ticks: DataFrame, min_minutes: int = 10) -> DataFrame:
     return fits.where(F.col("n_minutes") >= min_minutes)
 
 
-def _pairwise_correlations(pair: TilePair, min_minutes: int) -> tuple[np.ndarray, np.ndarray]:
+def _pairwise_correlations(left: np.ndarray, right: np.ndarray, min_minutes: int) -> tuple[np.ndarray, np.ndarray]:
     """Shared minutes and correlation of each left and right market; minus infinity if they do not qualify."""
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = np.zeros((6, len(pair.left), len(pair.right)))
-    for left, right in pair.days():
-        x, y = np.nan_to_num(left), np.nan_to_num(right)
-        has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right)
-        n += has_x @ has_y.T
-        sum_x += x @ has_y.T
-        sum_y += has_x @ y.T
-        sum_xx += (x * x) @ has_y.T
-        sum_yy += has_x @ (y * y).T
-        sum_xy += x @ y.T
-    spread_x, spread_y = n * sum_xx - sum_x**2, n * sum_yy - sum_y**2
-    qualifies = (n >= min_minutes) & (spread_x > _ROUNDING * n * sum_xx) & (spread_y > _ROUNDING * n * sum_yy)
+    x, y = np.nan_to_num(left), np.nan_to_num(right)
+    has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right)
+    n, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+    squares_x, squares_y = n * ((x * x) @ has_y.T), n * (has_x @ (y * y).T)
+    spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
+    qualifies = (n >= min_minutes) & (spread_x > _ROUNDING * squares_x) & (spread_y > _ROUNDING * squares_y)
     scale = np.sqrt(np.where(qualifies, spread_x * spread_y, 1))
-    correlations = np.where(qualifies, np.clip((n * sum_xy - sum_x * sum_y) / scale, -1, 1), -np.inf)
-    if pair.is_diagonal:
-        correlations = np.minimum(correlations, correlations.T)
-        np.fill_diagonal(correlations, -np.inf)
-    return n.astype(np.int64), correlations
+    return n, np.where(qualifies, np.clip((n * (x @ y.T) - sum_x * sum_y) / scale, -1, 1), -np.inf)
 
 
-def _best_partners(pair: TilePair, partners: int, min_minutes: int) -> pa.Table:
-    def best(markets: pa.Array, others: pa.Array, n: np.ndarray, correlations: np.ndarray) -> pa.Table:
-        rows, columns = best_columns(correlations.round(_TIE_DECIMALS), partners)
+class _BestPartners:
+    """The running best partners of a tile's markets among another's, which must be offered in market order."""
+
+    def __init__(self, own: Tile, others: Tile, count: int):
+        self._own, self._others, self._count = own, others, count
+        self._correlations = np.full((len(own.markets), count), -np.inf)
+        self._n_minutes, self._partners = np.zeros((2, len(own.markets), count), np.int64)
+
+    def offer(self, own: slice, others: slice, n_minutes: np.ndarray, correlations: np.ndarray) -> None:
+        partners = np.broadcast_to(others.start + np.arange(correlations.shape[1]), correlations.shape)
+        scores = np.hstack([self._correlations[own], correlations]).round(_TIE_DECIMALS)
+        rows, columns = best_columns(scores, self._count)
+        by_row = np.argsort(rows, kind="stable")
+        rows, columns = rows[by_row], columns[by_row]
+        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        for best, new in ((self._correlations, correlations), (self._n_minutes, n_minutes), (self._partners, partners)):
+            best[own][rows, places] = np.hstack([best[own], new])[rows, columns]
+
+    def table(self) -> pa.Table:
+        found = self._correlations > -np.inf
         return pa.table(
             {
-                "market": markets.take(rows),
-                "other_market": others.take(columns),
-                "n_minutes": n[rows, columns],
-                "correlation": correlations[rows, columns],
+                "market": self._own.markets.take(np.nonzero(found)[0]),
+                "other_market": self._others.markets.take(self._partners[found]),
+                "n_minutes": self._n_minutes[found],
+                "correlation": self._correlations[found],
             }
         )
 
-    n, correlations = _pairwise_correlations(pair, min_minutes)
-    found = best(pair.left, pair.right, n, correlations)
-    return found if pair.is_diagonal else pa.concat_tables([found, best(pair.right, pair.left, n.T, correlations.T)])
+
+def _best_partners(pair: TilePair, partners: int, min_minutes: int) -> pa.Table:
+    of_left = _BestPartners(pair.left, pair.right, partners)
+    of_right = of_left if pair.is_diagonal else _BestPartners(pair.right, pair.left, partners)
+    for left, right, same in pair.blocks():
+        n, correlations = _pairwise_correlations(pair.left.values[left], pair.right.values[right], min_minutes)
+        if same:
+            correlations = np.minimum(correlations, correlations.T)
+            np.fill_diagonal(correlations, -np.inf)
+        else:
+            of_right.offer(right, left, n.T, correlations.T)
+        of_left.offer(left, right, n, correlations)
+    return of_left.table() if pair.is_diagonal else pa.concat_tables([of_left.table(), of_right.table()])
 
 
 def correlated_markets(
-    ticks: DataFrame, quote: str = "USDT", partners: int = 5, min_minutes: int = 10, tile_markets: int = TILE_MARKETS
+    ticks: DataFrame, quote: str = "USDT", partners: int = 5, min_minutes: int = 10, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """For each market in ``quote``, the ``partners`` others with the greatest correlation of returns.
 
-    Each pair is judged on exactly the minutes in which both have a return.
+    Each pair is judged on exactly the minutes in which both have a return. Markets with too few returns, or with
+    constant ones, can have no partner and are never sent to the comparison.
     """
     returns = market_returns(ticks.where(F.col("market").startswith(f"{quote}-")))
+    points = returns.groupBy("market").agg(F.sort_array(F.collect_list(F.struct("start_ms", "ret"))).alias("points"))
+    series = points.select("market", F.col("points.start_ms").alias("minutes"), F.col("points.ret").alias("values"))
+    can_qualify = (F.size("values") >= min_minutes) & (F.array_min("values") < F.array_max("values"))
     best_of_tiles = compare_markets(
-        returns.withColumnRenamed("ret", "value"),
+        series.where(can_qualify).withColumn("band", F.lit(0)),
         lambda pair: _best_partners(pair, partners, min_minutes),
         "market string, other_market string, n_minutes bigint, correlation double",
-        tile_markets,
+        tiling,
     )
     ranking = Window.partitionBy("market").orderBy(F.round("correlation", _TIE_DECIMALS).desc(), "other_market")
     ranked = best_of_tiles.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= partners)

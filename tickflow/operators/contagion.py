@@ -3,20 +3,21 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import BAR_MS, MINUTE_MS, floor_ms
+from tickflow.functions.values import or_zero
 from tickflow.operators.bars import spike_bars
-from tickflow.operators.graphs import SHARD_ROWS, connected_components, hub_pagerank
-from tickflow.operators.tiles import TILE_MARKETS, TilePair, compare_markets
+from tickflow.operators.graphs import connected_components, hub_pagerank
+from tickflow.operators.krylov import LINKS_PER_TASK
+from tickflow.operators.tiles import TilePair, Tiling, compare_markets
 from tickflow.rules import SPIKE_RETURN
 from tickflow.storage import materialize
 
 
-def _least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the least node that the given edges connect it with."""
-    root = np.arange(size)
+def _join_trees(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """From the least node that each node is connected with, the same after adding some edges."""
     while np.any(root[first] != root[second]):
         ends = root[first], root[second]
         np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
@@ -26,57 +27,66 @@ def _least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.nda
 
 
 def _link_tiles(pair: TilePair, min_shared: int, one_in: int) -> pa.Table:
-    """One row per market of two tiles: its links between them, and the least market they lead it to."""
-    shared, n_left, n_right = 0, 0, 0
-    for left, right in pair.days():
-        left, right = np.nan_to_num(left), np.nan_to_num(right)
-        shared += left @ right.T
-        n_left += left.sum(axis=1)
-        n_right += right.sum(axis=1)
-    linked = (shared >= min_shared) & (shared * one_in >= np.add.outer(n_left, n_right) - shared)
-    markets = pa.concat_arrays([pair.left, pair.right]).unique().sort()
-    rows, columns = np.nonzero(np.triu(linked, 1) if pair.is_diagonal else linked)
-    first = pc.index_in(pair.left, markets).to_numpy()[rows]
-    second = pc.index_in(pair.right, markets).to_numpy()[columns]
-    return pa.table(
-        {
-            "market": markets,
-            "n_spike_minutes": n_left.astype(np.int64) if pair.is_diagonal else np.zeros(len(markets), np.int64),
-            "n_links": np.bincount(np.append(first, second), minlength=len(markets)),
-            "root": markets.take(_least_connected(len(markets), first, second)),
-        }
-    )
+    """A row per set of minutes with links between two tiles: the markets it links to, and the least it leads to."""
+    markets = pa.concat_arrays([pair.left.markets, pair.right.markets]).unique().sort()
+    tiles = pair.left, pair.right
+    places = [pc.index_in(tile.markets, markets).to_numpy() for tile in tiles]
+    spikes = [np.nan_to_num(tile.values).astype(np.float32) for tile in tiles]
+    sizes = [minutes.sum(axis=1) for minutes in spikes]
+    n_alike = [tile.rows["n_alike"].to_numpy() for tile in tiles]
+    n_links, root = np.zeros(len(markets), np.int64), np.arange(len(markets))
+    for left, right, same in pair.blocks():
+        shared = spikes[0][left] @ spikes[1][right].T
+        linked = (shared >= min_shared) & (shared * (one_in + 1) >= np.add.outer(sizes[0][left], sizes[1][right]))
+        rows, columns = np.nonzero(np.triu(linked, 1) if same else linked)
+        first, second = places[0][left][rows], places[1][right][columns]
+        np.add.at(n_links, first, n_alike[1][right][columns])
+        np.add.at(n_links, second, n_alike[0][left][rows])
+        root = _join_trees(root, first, second)
+    return pa.table({"market": markets, "n_links": n_links, "root": markets.take(root)}).filter(n_links > 0)
+
+
+def _size_band(one_in: int) -> Column:
+    """Bands of set sizes, each ``one_in`` times the one before. Sets two bands apart are too unequal to link."""
+    factor = max(one_in, 2)
+    borders = F.lit([factor**band for band in range(1, 32) if factor**band < 2**31])
+    return F.size(F.filter(borders, lambda border: border <= F.size("minutes")))
 
 
 def shock_groups(
-    ticks: DataFrame,
-    threshold: float = SPIKE_RETURN,
-    min_shared: int = 2,
-    one_in: int = 3,
-    tile_markets: int = TILE_MARKETS,
+    ticks: DataFrame, threshold: float = SPIKE_RETURN, min_shared: int = 2, one_in: int = 3, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """Groups of markets that spike in the same minutes, directly or through a chain of others.
 
-    Two markets are linked if they share ``min_shared`` spike minutes, and at least one in ``one_in`` of
-    those in which either spikes. Links are counted and contracted in the task that finds them.
+    Two markets are linked if they share ``min_shared`` spike minutes, and at least one in ``one_in`` of those in
+    which either spikes. Markets with too few minutes are set aside, and those with the same minutes are compared as
+    one. Links are counted and contracted in the task that finds them.
     """
-    minutes = spike_bars(ticks, threshold).select("market", floor_ms("start_ms", MINUTE_MS).alias("start_ms"))
+    minutes = F.sort_array(F.collect_set(floor_ms("start_ms", MINUTE_MS))).alias("minutes")
+    markets = materialize(spike_bars(ticks, threshold).groupBy("market").agg(minutes))
+    alike = markets.where(F.size("minutes") >= min_shared).groupBy("minutes")
+    sets = materialize(alike.agg(F.min("market").alias("node"), F.count("*").alias("n_alike")))
     found = compare_markets(
-        minutes.distinct().withColumn("value", F.lit(1.0)),
+        sets.withColumnRenamed("node", "market").withColumn("band", _size_band(one_in)),
         lambda pair: _link_tiles(pair, min_shared, one_in),
-        "market string, n_spike_minutes bigint, n_links bigint, root string",
-        tile_markets,
-    ).transform(materialize)
-    edges = found.where(F.col("root") != F.col("market")).select(F.col("market").alias("node"), "root")
-    roots = connected_components(edges).withColumnRenamed("node", "market")
-    markets = found.groupBy("market").agg(*(F.sum(name).alias(name) for name in ("n_spike_minutes", "n_links")))
-    grouped = markets.join(roots, "market", "left").withColumn("group_market", F.coalesce("root", "market"))
+        "market string, n_links bigint, root string",
+        tiling,
+    )
+    found = materialize(found.withColumnRenamed("market", "node"))
+    roots = connected_components(found.where(F.col("root") != F.col("node")).select("node", "root"))
+    links = found.groupBy("node").agg(F.sum("n_links").alias("n_other"))
+    grouped = markets.join(sets.join(links, "node", "left").join(roots, "node", "left"), "minutes", "left").select(
+        "market",
+        F.size("minutes").cast("bigint").alias("n_spike_minutes"),
+        (or_zero("n_other") + or_zero(F.col("n_alike") - 1)).alias("n_links"),
+        F.coalesce("root", "node", "market").alias("group_market"),
+    )
     sizes = grouped.groupBy("group_market").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_market").select(*markets.columns, "group_market", "group_size")
+    return grouped.join(sizes, "group_market").select(*grouped.columns, "group_size")
 
 
 def shock_leaders(
-    ticks: DataFrame, threshold: float = SPIKE_RETURN, damping: float = 0.85, shard_rows: int = SHARD_ROWS
+    ticks: DataFrame, threshold: float = SPIKE_RETURN, damping: float = 0.85, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """Markets ranked by PageRank, where each spike votes for the other markets that spiked the same way in
     the window before. ``n_followed`` counts a market's votes, and the scores sum to 1."""
@@ -86,4 +96,4 @@ def shock_leaders(
         F.col("market").alias("node"), F.posexplode(F.array(own_hub, own_hub + BAR_MS)).alias("leads", "hub")
     )
     members = roles.groupBy("node", "hub").agg((1 - F.min("leads")).alias("sends"), F.max("leads").alias("receives"))
-    return hub_pagerank(members, damping, shard_rows=shard_rows).toDF("market", "n_followed", "score")
+    return hub_pagerank(members, damping, links_per_task=links_per_task).toDF("market", "n_followed", "score")

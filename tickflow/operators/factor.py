@@ -1,127 +1,57 @@
 """The first principal component of all markets' standardised one-minute returns.
 
-Z, the table of minutes by markets, stays distributed as rows of (``market``, ``start_ms``, ``z``).
+Z is the table of minutes by markets. Neither it nor Z'Z is ever gathered: the leading eigenvector is found by
+Lanczos steps, each of which sums over markets and then over minutes.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.statistics import varies
 from tickflow.functions.values import square
 from tickflow.operators.bars import market_returns
-from tickflow.operators.python_tasks import spread_groups
-from tickflow.storage import materialize
+from tickflow.operators.krylov import LINKS_PER_TASK, combination, projections
 
-_CELLS_PER_TASK = 1_000_000
-_SLAB_ROWS = 2_048
-_BAND_ROWS = 64
 
+def _standardised_markets(ticks: DataFrame, min_returns: int) -> DataFrame:
+    """A row per market with enough returns that vary, which links it to each minute by its standardised return."""
+    moments = market_returns(ticks).groupBy(F.col("market").alias("node"))
+    markets = moments.agg(
+        F.count("*").alias("n_returns"),
+        F.avg("ret").alias("mean"),
+        F.when(varies("ret"), F.stddev_pop("ret")).alias("deviation"),
+        F.collect_list(F.struct("start_ms", "ret")).alias("minutes"),
+    ).where((F.col("n_returns") >= min_returns) & (F.col("deviation") > 0))
 
-def _slabs(cells: pa.Table, side: str, other: str, labels: pa.Array) -> Iterator[np.ndarray]:
-    """The given cells as dense matrices of bounded height, with one column per label of ``side``."""
-    rows = pc.index_in(cells[other], cells[other].unique()).to_numpy()
-    columns, values = pc.index_in(cells[side], labels).to_numpy(), cells["z"].to_numpy()
-    for first in range(0, rows.max() + 1, _SLAB_ROWS):
-        inside = (rows >= first) & (rows < first + _SLAB_ROWS)
-        slab = np.zeros((rows[inside].max() - first + 1, len(labels)))
-        slab[rows[inside] - first, columns[inside]] = values[inside]
-        yield slab
-
-
-def _partial_gram(cells: pa.Table, side: str, other: str, labels: pa.Array) -> pa.Table:
-    gram = sum(slab.T @ slab for slab in _slabs(cells, side, other, labels))
-    bands = range(0, len(labels), _BAND_ROWS)
-    return pa.table({"band": bands, "entries": [gram[band : band + _BAND_ROWS].ravel() for band in bands]})
-
-
-def _add_bands(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
-    for part in parts:
-        total += part["entries"].flatten().to_numpy().reshape(len(part), -1).sum(axis=0)
-    yield pa.record_batch({"band": part["band"][:1], "entries": [total]})
-
-
-def _top_eigenvector(cells: DataFrame, n_cells: int, side: str, other: str) -> tuple[DataFrame, float]:
-    """The leading eigenvector and eigenvalue of the Gram matrix of a ``side`` known to be short."""
-    labels = cells.select(side).distinct().toArrow()[side].combine_chunks().sort()
-    n_parts = math.ceil(n_cells / _CELLS_PER_TASK)
-    parts = spread_groups(cells.withColumn("part", F.pmod(F.hash(other), F.lit(n_parts))), "part", n_groups=n_parts)
-    schema = "band bigint, entries array<double>"
-    partial = parts.applyInArrow(lambda part: _partial_gram(part, side, other, labels), schema)
-    bands = partial.groupBy("band").applyInArrow(_add_bands, schema).toArrow().sort_by("band")
-    gram = pc.list_flatten(bands["entries"]).to_numpy().reshape(len(labels), len(labels))
-    values, vectors = np.linalg.eigh(gram)
-    return cells.sparkSession.createDataFrame(pa.table({side: labels, "weight": vectors[:, -1]})), float(values[-1])
-
-
-def _multiply(cells: DataFrame, vector: DataFrame, side: str, other: str) -> DataFrame:
-    """Z times a vector over ``side``, giving a vector over ``other``."""
-    return cells.join(vector, side).groupBy(other).agg(F.sum(F.col("z") * F.col("weight")).alias("weight"))
-
-
-def _unit(vector: DataFrame) -> tuple[DataFrame, float]:
-    """A vector scaled to length 1 and a positive sum, and the length it had."""
-    vector = materialize(vector)
-    length, total = vector.agg(F.sqrt(F.sum(square("weight"))), F.sum("weight")).first()
-    return vector.withColumn("weight", F.col("weight") / math.copysign(length, total)), length
-
+    def link(minute):
+        z = (minute["ret"] - F.col("mean")) / F.col("deviation")
+        return F.struct(minute["start_ms"].alias("hub"), z.alias("sends"), z.alias("receives"))
 
-def _power_iteration(
-    cells: DataFrame, markets: DataFrame, tolerance: float, max_iterations: int
-) -> tuple[DataFrame, float]:
-    # Returns mostly move together, so nearly equal weights are a good start.
-    loadings, _ = _unit(markets.select("market", (1 + F.hash("market") / 2**33).alias("weight")))
-    for _ in range(max_iterations):
-        previous = loadings.withColumnRenamed("weight", "previous")
-        factor = _multiply(cells, loadings, "market", "start_ms")
-        loadings, eigenvalue = _unit(_multiply(cells, factor, "start_ms", "market"))
-        moves = [F.sum(square(F.col("weight") - sign * F.col("previous"))) for sign in (1, -1)]
-        if loadings.join(previous, "market").agg(F.sqrt(F.least(*moves))).first()[0] < tolerance:
-            return loadings, eigenvalue
-    raise RuntimeError(f"the common factor did not converge in {max_iterations} iterations")
+    return markets.select("node", "n_returns", F.transform("minutes", link).alias("links"))
 
 
 def common_factor(
-    ticks: DataFrame,
-    min_returns: int = 10,
-    max_gram_side: int = 3_000,
-    tolerance: float = 1e-10,
-    max_iterations: int = 1_000,
+    ticks: DataFrame, min_returns: int = 10, tolerance: float = 1e-12, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """Each market's ``loading`` on the common factor, and the share of all variance that it explains.
 
-    If Z has at most ``max_gram_side`` markets or minutes, tasks sum the Gram matrix of that side in one
-    pass and its eigenvector is solved directly. Otherwise the factor is found by distributed power iteration.
+    The steps end once the eigenvector's residual is at most ``tolerance`` times its eigenvalue.
     """
-    returns = materialize(market_returns(ticks))
-    moments = returns.groupBy("market").agg(
-        F.count("*").alias("n_returns"),
-        F.avg("ret").alias("mean"),
-        F.when(varies("ret"), F.stddev_pop("ret")).alias("deviation"),
-    )
-    markets = moments.where((F.col("n_returns") >= min_returns) & (F.col("deviation") > 0))
-    z = ((F.col("ret") - F.col("mean")) / F.col("deviation")).alias("z")
-    cells = materialize(returns.join(markets, "market").select("market", "start_ms", z))
-    n_cells, n_markets, n_minutes = cells.agg(
-        F.count("*"), F.count_distinct("market"), F.count_distinct("start_ms")
-    ).first()
-
-    if n_cells == 0:
-        loadings, eigenvalue = cells.select("market", F.col("z").alias("weight")), 0.0
-    elif min(n_markets, n_minutes) > max_gram_side:
-        loadings, eigenvalue = _power_iteration(cells, markets, tolerance, max_iterations)
-    elif n_markets <= n_minutes:
-        direction, eigenvalue = _top_eigenvector(cells, n_cells, "market", "start_ms")
-        loadings, _ = _unit(direction)
-    else:
-        factor, eigenvalue = _top_eigenvector(cells, n_cells, "start_ms", "market")
-        loadings, _ = _unit(_multiply(cells, factor, "start_ms", "market"))
+    # Returns mostly move together, so nearly equal weights are a good start.
+    start = {"start": 1 + F.hash("node") / 2**33, "diagonal": F.lit(0.0)}
+    markets, eigenvalue = _standardised_markets(ticks, min_returns).withColumns(start), 0.0
+    weighted = markets.withColumn("weight", F.col("start"))
+    for projection in projections(markets, links_per_task):
+        values, vectors = np.linalg.eig(projection.small)
+        eigenvalue, coefficients = float(values.real.max()), vectors[:, values.real.argmax()].real
+        if abs(coefficients[-1]) * projection.remainder <= tolerance * eigenvalue:
+            weighted = projection.nodes.withColumn("weight", combination("basis", coefficients))
+            break
+    length, total, n_cells = weighted.agg(F.sqrt(F.sum(square("weight"))), F.sum("weight"), F.sum("n_returns")).first()
+    loading = (F.col("weight") / math.copysign(length or 1, total or 1)).alias("loading")
     # Standardised returns have a mean square of 1, so the squares of Z sum to its number of cells.
-    share = F.lit(eigenvalue / max(n_cells, 1)).alias("explained_share")
-    return markets.join(loadings, "market").select("market", "n_returns", F.col("weight").alias("loading"), share)
+    share = F.lit(eigenvalue / (n_cells or 1)).alias("explained_share")
+    return weighted.select(F.col("node").alias("market"), "n_returns", loading, share)

@@ -1,19 +1,13 @@
 """Connected components and PageRank. Every iteration is written to shared storage before the next."""
 
-import math
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.values import or_zero
-from tickflow.operators.python_tasks import spread_groups
+from tickflow.operators.krylov import LINKS_PER_TASK, combination, projections
 from tickflow.storage import materialize, release
 
-SHARD_ROWS = 1_000_000
-
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node has a single root, and no root has one of its own."""
@@ -44,31 +38,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _settle_shard(rows: pa.Table, damping: float, tolerance: float) -> pa.Table:
-    """Iterate one shard's scores to convergence, with the flow from all other shards held fixed."""
-    node, hub = (pc.index_in(rows[name], rows[name].unique()).to_numpy() for name in ("node", "hub"))
-    share, receives, start, flow = (rows[name].to_numpy() for name in ("share", "receives", "score", "flow"))
-    outside = flow - np.bincount(hub, share * start)[hub]
-    score, previous = start, np.inf
-    while np.any(np.abs(score - previous) > tolerance * score):
-        sent = share * score
-        received = receives * (outside + np.bincount(hub, sent)[hub] - sent)
-        score, previous = 1 + damping * np.bincount(node, received)[node], score
-    settled = rows.select(["node", "hub", "shard", "share", "receives"]).append_column("score", pa.array(score))
-    return settled.append_column("change", pa.array(np.abs(score - start) / score))
-
-
-def _edge_weights(members: DataFrame) -> DataFrame:
-    """Each node's ``out_weight`` and ``in_weight``: its number of edges through all hubs, none to itself."""
+def _passing_on(members: DataFrame) -> DataFrame:
+    """The matrix of who passes what share of its score to whom, and each node's ``in_weight``."""
     sends, receives = F.col("sends"), F.col("receives")
-    hubs = members.groupBy("hub").agg(F.sum(sends).alias("senders"), F.sum(receives).alias("receivers"))
-    out_weight = F.sum(sends * (F.col("receivers") - receives)).alias("out_weight")
-    in_weight = F.sum(receives * (F.col("senders") - sends)).alias("in_weight")
-    return members.join(hubs, "hub").groupBy("node").agg(out_weight, in_weight)
+    hubs = materialize(members.groupBy("hub").agg(F.sum(sends).alias("senders"), F.sum(receives).alias("receivers")))
+    by_node = members.join(hubs, "hub").groupBy("node")
+    nodes = by_node.agg(
+        or_zero(F.try_divide(F.lit(1), F.sum(sends * (F.col("receivers") - receives)))).alias("share"),
+        F.sum(receives * (F.col("senders") - sends)).alias("in_weight"),
+        F.sum(sends * receives).alias("n_loops"),
+        F.collect_list(F.struct("hub", "sends", "receives")).alias("links"),
+    )
+    links = F.transform("links", lambda link: link.withField("sends", link["sends"] * F.col("share")))
+    # The diagonal takes back what a node would pass to itself through a hub.
+    diagonal = -F.col("n_loops") * F.col("share")
+    return nodes.select("node", "in_weight", links.alias("links"), diagonal.alias("diagonal"))
 
 
 def hub_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, shard_rows: int = SHARD_ROWS
+    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """Each ``node``'s ``in_weight`` and PageRank ``score`` in a graph that is given by hubs.
 
@@ -76,36 +64,16 @@ def hub_pagerank(
     hub stands for an edge from each of its senders to each of its other receivers. Scores flow through
     the hubs' totals, so those edges, which can be quadratically many, are never listed.
 
-    Nodes are hashed into shards of about ``shard_rows`` rows. Each pass settles every shard on its own
-    and then exchanges the totals (block Jacobi). Nodes without edges pass their score to all alike,
-    which only rescales the solution, so the final normalisation accounts for them.
+    This solves ``score = 1 + damping * what is passed on`` in a growing Krylov space, which takes far fewer passes
+    than iterating that equation, until its residual is within ``tolerance``. Nodes without edges pass their score
+    to all alike, which only rescales the solution, so the final normalisation accounts for them.
     """
-    members = materialize(members)
-    nodes = materialize(_edge_weights(members))
-    n_shards = max(1, math.ceil(members.count() / shard_rows))
-    state = members.join(nodes, "node").select(
-        "node",
-        "hub",
-        F.pmod(F.hash("node"), F.lit(n_shards)).alias("shard"),
-        or_zero(F.try_divide("sends", "out_weight")).alias("share"),
-        "receives",
-        F.lit(1.0).alias("score"),
-        F.lit(math.inf).alias("change"),
-    )
-    schema, score = state.schema.toNullable(), F.col("score")
-    # In the solution, the score that is not passed on adds up to 1 per node. Rescaling to that between
-    # passes removes the error that would otherwise fade the slowest.
-    balance = F.count("*") / F.sum(score * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1))
-    while True:
-        flows = state.groupBy("hub").agg(F.sum(F.col("share") * score).alias("flow"))
-        shards = spread_groups(state.join(flows, "hub"), "shard", n_groups=n_shards)
-        state = materialize(shards.applyInArrow(lambda rows: _settle_shard(rows, damping, tolerance / 100), schema))
-        settled = state.groupBy("node").agg(F.max(score).alias("score"), F.max("change").alias("change"))
-        scores = nodes.join(settled, "node")
-        if n_shards == 1:
-            break
-        change, factor = scores.agg(F.max("change"), balance).first()
-        if change <= tolerance:
+    nodes = _passing_on(materialize(members)).withColumn("start", F.lit(1.0))
+    scores = nodes.withColumn("score", F.col("start"))
+    for projection in projections(nodes, links_per_task):
+        identity = np.eye(len(projection.small))
+        coefficients = np.linalg.solve(identity - damping * projection.small, identity[0])
+        if abs(coefficients[-1]) * projection.remainder <= tolerance:
+            scores = projection.nodes.withColumn("score", combination("basis", coefficients))
             break
-        state = state.withColumn("score", score * factor)
-    return scores.select("node", "in_weight", (score / scores.agg(F.sum("score")).scalar()).alias("score"))
+    return scores.select("node", "in_weight", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))

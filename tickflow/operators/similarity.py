@@ -1,12 +1,11 @@
 """Nearest neighbours among the price paths around spikes.
 
-Shapes are divided into k-means cells, and crowded cells into shards of bounded size. A spike's own shard
-gives a distance within which its neighbours must lie. It then visits the cells whose border is near
-enough to matter, however many those are.
+Shapes are divided into k-means cells, whose number grows with the root of theirs, and cells into shards of
+bounded size. A spike's own shard gives a distance within which its neighbours must lie. It then visits the
+cells whose border is near enough to matter, however many those are.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +23,9 @@ from tickflow.operators.python_tasks import best_columns, spread_groups
 from tickflow.rules import SPIKE_RETURN, is_spike
 from tickflow.storage import materialize
 
-_MAX_CELLS = 4_096
-_TRAINING_SHAPES_PER_CELL = 64
 _QUERIES_PER_PRODUCT = 512
 _SPIKE = ["market", "start_ms"]
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The cells' centres, and the cell of each shard."""
-
-    centres: np.ndarray
-    of_shard: np.ndarray
+_SHARD = ["cell", "part"]
 
 
 def spike_shapes(ticks: DataFrame, windows: int = 6, threshold: float = SPIKE_RETURN) -> DataFrame:
@@ -71,23 +61,25 @@ def _nearest(queries: pa.Table, members: pa.Table, count: int) -> tuple[np.ndarr
     return rows, columns, np.linalg.norm(points[rows] - candidates[columns], axis=1)
 
 
-def _plan_visits(members: pa.Table, cells: _Cells, count: int, thoroughness: float) -> pa.Table:
-    """Add to one shard's spikes their search ``radius`` and the shards they must visit."""
+def _plan_visits(members: pa.Table, centres: np.ndarray, count: int, thoroughness: float) -> pa.Table:
+    """One shard's spikes with their search ``radius`` and the cells that they must visit."""
     rows, _, distances = _nearest(members, members, count)
     radius = np.where(np.bincount(rows, minlength=len(members)) < count, np.inf, 0)
     np.maximum.at(radius, rows, distances)
 
-    shard = members["shard"][0].as_py()
-    home = cells.centres[cells.of_shard[shard]]
-    axes = cells.centres - home
+    home = members["cell"][0].as_py()
+    axes, points = centres - centres[home], _matrix(members) - centres[home]
     lengths = np.linalg.norm(axes, axis=1)
-    # Another cell begins no nearer than the plane halfway between its centre and this one.
-    to_border = lengths / 2 - (_matrix(members) - home) @ axes.T / np.where(lengths > 0, lengths, 1)
-    visited = (to_border < thoroughness * radius[:, None])[:, cells.of_shard]
-    visited[:, shard] = True
-    offsets = np.append(0, visited.sum(axis=1).cumsum())
-    visits = pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])
-    return members.append_column("radius", pa.array(radius)).append_column("visits", visits)
+    visits = []
+    for first in range(0, len(points), _QUERIES_PER_PRODUCT):
+        part = slice(first, first + _QUERIES_PER_PRODUCT)
+        # Another cell begins no nearer than the plane halfway between its centre and this one.
+        to_border = lengths / 2 - points[part] @ axes.T / np.where(lengths > 0, lengths, 1)
+        visited = to_border < thoroughness * radius[part, None]
+        visited[:, home] = True
+        visits.append(pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()), np.nonzero(visited)[1]))
+    planned = members.select([*_SPIKE, "shape"]).append_column("radius", pa.array(radius))
+    return planned.append_column("visits", pa.concat_arrays(visits).cast(pa.list_(pa.int32())))
 
 
 def _search_shard(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
@@ -99,32 +91,21 @@ def _search_shard(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
     )
 
 
-def _into_shards(shapes: DataFrame, n_shapes: int, shard_size: int) -> tuple[DataFrame, _Cells]:
-    """Add each shape's ``shard``. The centres are learned from a sample, and every shape is assigned."""
-    n_cells = min(math.ceil(n_shapes / shard_size), _MAX_CELLS)
+def _into_cells(shapes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Add each shape's ``cell``, and return the cells' centres, which are learned from all shapes."""
+    if not (n_shapes := shapes.count()):
+        return shapes.withColumn("cell", F.lit(0)), np.zeros((1, 0))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    training = points.sample(min(1.0, n_cells * _TRAINING_SHAPES_PER_CELL / n_shapes), seed=0)
-    model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0, predictionCol="cell").fit(training)
-    assigned = materialize(model.transform(points).drop("features"))
-
-    centres = np.array(model.clusterCenters())
-    n_shards = np.zeros(len(centres), np.int64)
-    for cell, size in assigned.groupBy("cell").count().collect():
-        n_shards[cell] = math.ceil(size / (2 * shard_size))
-    first, count = (F.get(F.lit(values), "cell") for values in (n_shards.cumsum() - n_shards, n_shards))
-    sharded = assigned.withColumn("shard", first + F.pmod(F.xxhash64(*_SPIKE), count)).drop("cell")
-    return sharded, _Cells(centres, np.repeat(np.arange(len(centres)), n_shards))
-
-
-def _route_visits(members: DataFrame, planned: DataFrame, lane_size: int) -> tuple[DataFrame, DataFrame]:
-    """Visitors and members by ``shard`` and ``lane``. A shard with very many visitors is copied into lanes."""
-    visits = planned.withColumn("shard", F.explode("visits")).drop("visits")
-    lanes = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / lane_size).alias("n_lanes")))
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
-    return (
-        visits.join(lanes, "shard").withColumn("lane", F.pmod(F.hash(*_SPIKE), "n_lanes")),
-        members.join(lanes, "shard").withColumn("lane", every_lane),
-    )
+    n_cells = max(2, math.isqrt(n_shapes) // 4)
+    model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0, predictionCol="cell").fit(points)
+    return materialize(model.transform(points).drop("features")), np.array(model.clusterCenters())
+
+
+def _split_cells(spikes: DataFrame, size: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's spikes into groups of about ``size``, numbered in ``name``. Also list all those groups."""
+    counts = materialize(spikes.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("n_groups")))
+    dealt = spikes.join(counts, "cell").withColumn(name, F.pmod(F.xxhash64(*_SPIKE), "n_groups")).drop("n_groups")
+    return dealt, counts.select("cell", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias(name))
 
 
 def nearest_shapes(shapes: DataFrame, count: int = 5, thoroughness: float = 0.5, shard_size: int = 2_048) -> DataFrame:
@@ -133,23 +114,20 @@ def nearest_shapes(shapes: DataFrame, count: int = 5, thoroughness: float = 0.5,
     A cell is searched if its border lies within ``thoroughness`` times the distance to beat. At 1 the
     result is exact; the default skips the cells that are barely in reach, which seldom hold a neighbour.
     """
-    shapes = materialize(shapes)
-    n_shapes, n_shards = shapes.count(), 1
-    if n_shapes <= 2 * shard_size:
-        members = shapes.withColumns({"shard": F.lit(0), "lane": F.lit(0)})
-        visitors = members.withColumn("radius", F.lit(math.inf))
-    else:
-        members, cells = _into_shards(shapes, n_shapes, shard_size)
-        n_shards = len(cells.of_shard)
-        planned = spread_groups(members, "shard", n_groups=n_shards).applyInArrow(
-            lambda shard: _plan_visits(shard, cells, count, thoroughness),
-            "market string, start_ms bigint, shape array<double>, shard bigint, radius double, visits array<bigint>",
-        )
-        visitors, members = _route_visits(members, materialize(planned), 16 * shard_size)
+    assigned, centres = _into_cells(materialize(shapes))
+    members, parts = _split_cells(assigned, shard_size, "part")
+    n_shards = parts.count()
+    planned = spread_groups(members, *_SHARD, n_groups=n_shards).applyInArrow(
+        lambda shard: _plan_visits(shard, centres, count, thoroughness),
+        "market string, start_ms bigint, shape array<double>, radius double, visits array<int>",
+    )
+    # A cell with very many visitors is copied into lanes.
+    visits = materialize(planned).withColumn("cell", F.explode("visits")).drop("visits")
+    visitors, lanes = _split_cells(visits, 16 * shard_size, "lane")
 
     # Both sides derive from one table; toDF gives each its own columns, as a cogroup requires.
-    sides = [side.toDF(*side.columns) for side in (visitors, members)]
-    left, right = (spread_groups(side, "shard", "lane", n_groups=n_shards) for side in sides)
+    sides = [side.toDF(*side.columns) for side in (visitors.join(parts, "cell"), members.join(lanes, "cell"))]
+    left, right = (spread_groups(side, *_SHARD, "lane", n_groups=n_shards) for side in sides)
     found = left.cogroup(right).applyInArrow(
         lambda queries, shard: _search_shard(queries, shard, count),
         "market string, start_ms bigint, other_market string, other_start_ms bigint, distance double",

@@ -1,69 +1,98 @@
-"""Exact comparison of every market with every other, without ever making a row per pair.
+"""Exact comparison of markets with each other, without ever making a row per pair.
 
-Markets are hashed into tiles of bounded size. One task per pair of tiles compares them by matrix
-products, a day at a time, and returns only its conclusions, such as each market's best partners.
+Markets are hashed into tiles that are as large as a task can hold, since each is shuffled once for every tile that
+it meets. One task per pair of tiles compares them by matrix products, a small block at a time, and returns only
+its conclusions, such as each market's best partners.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import DAY_MS, MINUTE_MS, floor_ms
 from tickflow.operators.python_tasks import spread_groups
 from tickflow.storage import materialize
 
-TILE_MARKETS = 1_024
-TILE_VALUES = 4_000_000
+
+@dataclass(frozen=True)
+class Tiling:
+    """The most markets, and cells of markets by minutes, in a tile, and the markets in one matrix product."""
+
+    tile_markets: int = 32_768
+    tile_cells: int = 16_000_000
+    block_markets: int = 512
+
+
+class Tile:
+    """A tile's ``rows`` in market order, and their ``values`` as markets by minutes, with NaN where there is none."""
+
+    def __init__(self, rows: pa.Table, minutes: pa.Array):
+        self.rows = rows.sort_by("market")
+        self.markets = self.rows["market"].combine_chunks()
+        own = self.rows["minutes"].combine_chunks()
+        self.values = np.full((len(rows), len(minutes)), np.nan)
+        cells = own.value_parent_indices().to_numpy(), pc.index_in(own.flatten(), minutes).to_numpy()
+        self.values[cells] = pc.list_flatten(self.rows["values"]).to_numpy() if "values" in rows.column_names else 1
 
 
 class TilePair:
-    """The minute series of two tiles. ``left`` and ``right`` are their market names, sorted."""
+    """Two tiles over the same minutes, or a tile and itself."""
 
-    def __init__(self, rows: pa.Table):
-        self._rows = rows
+    def __init__(self, rows: pa.Table, block_markets: int):
+        self._block_markets = block_markets
         self.is_diagonal = rows["left"][0] == rows["right"][0]
-        self.left, self.right = (
-            rows["market"].filter(pc.equal(rows["tile"], rows[side])).unique().sort() for side in ("left", "right")
-        )
-
-    def days(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each day, both tiles as markets by minutes, with NaN where a market has no value."""
-        markets = self.left if self.is_diagonal else pa.concat_arrays([self.left, self.right])
-        for day in self._rows["day_ms"].unique().sort():
-            rows = self._rows.filter(pc.equal(self._rows["day_ms"], day))
-            points = rows["points"].combine_chunks()
-            minute, value = (field.to_numpy() for field in points.flatten().flatten())
-            market = np.repeat(pc.index_in(rows["market"], markets).to_numpy(), points.value_lengths())
-            matrix = np.full((len(markets), np.ptp(minute) + 1), np.nan)
-            matrix[market, minute - minute.min()] = value
-            yield matrix[: len(self.left)], matrix[-len(self.right) :]
+        minutes, on_left = pc.list_flatten(rows["minutes"]).unique().sort(), pc.equal(rows["tile"], rows["left"])
+        self.left = Tile(rows.filter(on_left), minutes)
+        self.right = self.left if self.is_diagonal else Tile(rows.filter(pc.invert(on_left)), minutes)
+
+    def blocks(self) -> Iterator[tuple[slice, slice, bool]]:
+        """Each unordered pair of blocks once, in market order, and whether it is a block with itself."""
+        size = self._block_markets
+        for left in range(0, len(self.left.markets), size):
+            for right in range(left if self.is_diagonal else 0, len(self.right.markets), size):
+                yield slice(left, left + size), slice(right, right + size), self.is_diagonal and left == right
+
+
+def _tiles_per_band(series: DataFrame, tiling: Tiling) -> list[int]:
+    """Enough tiles for each to fit a task, and for the pairs of all to occupy every core."""
+    cells = series.select("band", F.posexplode("minutes").alias("position", "minute"))
+    bands = cells.groupBy("band").agg(F.count_if(F.col("position") == 0), F.approx_count_distinct("minute")).collect()
+    for_all_cores = math.isqrt(2 * series.sparkSession.sparkContext.defaultParallelism - 1)
+    counts, n_all = [0] * max((band + 1 for band, _, _ in bands), default=0), sum(n for _, n, _ in bands)
+    for band, n_markets, n_minutes in bands:
+        per_market = max(1 / tiling.tile_markets, n_minutes / tiling.tile_cells)
+        counts[band] = max(math.ceil(n_markets * per_market), round(for_all_cores * n_markets / n_all))
+    return counts
 
 
 def compare_markets(
-    series: DataFrame, compare: Callable[[TilePair], pa.Table], schema: str, tile_markets: int = TILE_MARKETS
+    series: DataFrame, compare: Callable[[TilePair], pa.Table], schema: str, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Apply ``compare`` to each unordered pair of tiles, a tile with itself included.
+    """Apply ``compare`` to each unordered pair of tiles that can matter, a tile with itself included.
 
-    ``series`` has one ``value`` per ``market`` and minute (``start_ms``).
+    ``series`` has a row per ``market`` with its ``minutes`` and, unless they are all 1, its ``values``. Markets are
+    compared only if their ``band``, a small number from 0, differs by at most one.
     """
-    minute = (F.pmod("start_ms", F.lit(DAY_MS)) / MINUTE_MS).cast("int").alias("minute")
-    market_days = series.groupBy("market", floor_ms("start_ms", DAY_MS).alias("day_ms"))
-    packed = materialize(market_days.agg(F.collect_list(F.struct(minute, "value")).alias("points")))
-    n_markets, n_values = packed.agg(F.approx_count_distinct("market"), F.sum(F.size("points"))).first()
-    n_tiles = max(1, math.ceil(n_markets / tile_markets), math.ceil((n_values or 0) / TILE_VALUES))
-
-    tiled = packed.withColumn("tile", F.pmod(F.hash("market"), F.lit(n_tiles)))
-    sent = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+    series = materialize(series)
+    counts = _tiles_per_band(series, tiling)
+    first_tiles = F.lit(list(accumulate([0, 0, *counts, 0])))
+
+    def first_tile(bands_on: int) -> Column:
+        return F.get(first_tiles, F.col("band") + (bands_on + 1))
+
+    tiled = series.withColumn("tile", first_tile(0) + F.pmod(F.hash("market"), first_tile(1) - first_tile(0)))
+    sent = tiled.withColumn("partner", F.explode(F.sequence(first_tile(-1), first_tile(2) - 1)))
     paired = sent.withColumns({"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")})
 
     def compare_unless_empty(rows: pa.Table) -> pa.Table:
-        pair = TilePair(rows)
-        return compare(pair) if len(pair.left) and len(pair.right) else pa.table({})
+        pair = TilePair(rows, tiling.block_markets)
+        return compare(pair) if len(pair.left.markets) and len(pair.right.markets) else pa.table({})
 
-    pairs = spread_groups(paired, "left", "right", n_groups=n_tiles * (n_tiles + 1) // 2)
+    pairs = spread_groups(paired, "left", "right", n_groups=math.comb(sum(counts) + 1, 2))
     return pairs.applyInArrow(compare_unless_empty, schema)

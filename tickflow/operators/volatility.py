@@ -7,13 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.statistics import varies
 from tickflow.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_ms, span_start
 from tickflow.functions.values import all_present, square
 from tickflow.operators.bars import exchange_bars, market_bars, market_returns, start_as
 from tickflow.operators.blocks import before, so_far, with_previous
 from tickflow.rules import EVENT_RETURN
-from tickflow.storage import materialize
 
 
 def log_returns(ticks: DataFrame, block_ms: int) -> DataFrame:
@@ -101,59 +99,21 @@ def _clip_outliers(returns: pa.Table, max_deviations: float) -> pa.Table:
     return pa.table({"market": returns["market"][:1], **counts, "calm_sd": [spread]})
 
 
-def _clip_in_passes(returns: DataFrame, max_deviations: float) -> DataFrame:
-    """``_clip_outliers`` by distributed aggregations. What a market keeps is always an interval of returns."""
-    bounds = returns.groupBy("market").agg(
-        F.count("*").alias("n_returns"),
-        F.lit(0).alias("n_rounds"),
-        F.min("ret").alias("low"),
-        F.max("ret").alias("high"),
-    )
-    spread = F.when(varies("ret"), F.stddev_pop("ret")).otherwise(0.0)
-    reach = F.when(varies("ret"), max_deviations * spread)
-    low, high = F.greatest(F.min("ret"), F.avg("ret") - reach), F.least(F.max("ret"), F.avg("ret") + reach)
-    removes = (low > F.min("ret")) | (high < F.max("ret"))
-    while True:
-        kept = returns.join(bounds, "market").where(F.col("ret").between(F.col("low"), F.col("high")))
-        bounds = kept.groupBy("market", "n_returns").agg(
-            F.count("*").alias("n_kept"),
-            (F.max("n_rounds") + removes.cast("int")).alias("n_rounds"),
-            spread.alias("calm_sd"),
-            low.alias("low"),
-            high.alias("high"),
-            removes.alias("removes"),
-        )
-        bounds = materialize(bounds)
-        if bounds.where("removes").isEmpty():
-            return bounds.drop("low", "high", "removes")
-
-
 def clipped_thresholds(
-    ticks: DataFrame,
-    max_deviations: float = 3,
-    multiple: float = 4,
-    min_returns: int = 10,
-    task_returns: int = 2_000_000,
+    ticks: DataFrame, max_deviations: float = 3, multiple: float = 4, min_returns: int = 10
 ) -> DataFrame:
     """A threshold per market: ``multiple`` times the standard deviation of its calm one-minute returns.
 
-    Returns beyond ``max_deviations`` from the mean are removed again and again until none is left. One
-    task does that for a market with up to ``task_returns``, about four years; longer ones take a job per step.
+    Returns beyond ``max_deviations`` from the mean are removed again and again until none is left. One task does
+    that for a market: however busy it is, it has one return a minute, or 4 MB a year.
     """
     # One return among nine equal ones lies exactly 3 deviations out, and rounding must not push it over.
     max_deviations *= 1 + 1e-12
-    returns = materialize(market_returns(ticks).select("market", "ret"))
-    long_markets = materialize(returns.groupBy("market").count().where(F.col("count") > task_returns))
-    calm = (
-        returns.join(long_markets, "market", "left_anti")
-        .groupBy("market")
-        .applyInArrow(
-            lambda rows: _clip_outliers(rows, max_deviations),
-            "market string, n_returns bigint, n_kept bigint, n_rounds int, calm_sd double",
-        )
+    by_market = market_returns(ticks).select("market", "ret").groupBy("market")
+    calm = by_market.applyInArrow(
+        lambda rows: _clip_outliers(rows, max_deviations),
+        "market string, n_returns bigint, n_kept bigint, n_rounds int, calm_sd double",
     )
-    if not long_markets.isEmpty():
-        calm = calm.unionByName(_clip_in_passes(returns.join(long_markets, "market", "left_semi"), max_deviations))
     threshold = F.greatest(F.lit(EVENT_RETURN), multiple * F.col("calm_sd"))
     return calm.where(F.col("n_returns") >= min_returns).withColumn("threshold", threshold)
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickflow.cli import BATCH_JOBS
-from tickflow.operators import bars, frames, messages
-from tickflow.operators.blocks import TickBlocks
+from tickflow.operators import bars, cusum, frames, medians, messages, tick_scans
+from tickflow.operators.blocks import TickBlocks, in_lanes
 from tickflow.sinks.tables import clustered
 from tickflow.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def test_bars_take_one_shuffle_and_read_only_what_they_need(odd_ticks, plan_of):
 def test_filters_do_not_repeat_the_json_parse(spark, odd_dir, plan_of):
     ticks = bars.priced(messages.decode_tickers(read_table(spark, odd_dir, "ticker_log")))
     published = frames.to_messages(frames.normalize_binance(read_table(spark, odd_dir, "binance_frames")))
-    assert [plan_of(rows).count("from_json") for rows in (ticks, published)] == [1, 1]
+    assert [plan_of(rows).count("from_json(StructField(values") for rows in (ticks, published)] == [1, 1]
 
 
 @pytest.mark.parametrize("spacing_ms", [1, 1000], ids=["one burst", "many hours"])
@@ -61,3 +61,43 @@ def test_a_single_market_is_spread_over_all_tasks(spark, as_if_large, spacing_ms
     for spread in (TickBlocks(block_ticks=100).assign_once(ticks), clustered(ticks, "market")):
         sizes = spread.select("*", F.spark_partition_id().alias("task")).toPandas().task.value_counts()
         assert sizes.max() < 50_000 / 4
+
+
+BURST_ROWS = 120_000
+
+
+@pytest.fixture
+def burst(spark):
+    """One market's ticks within the same ten seconds, at prices that keep changing."""
+    return spark.range(BURST_ROWS).select(
+        F.lit("KRW-HOT").alias("market"),
+        F.col("id").alias("seq"),
+        (F.col("id") % 10_000).alias("event_time_ms"),
+        (100 + F.hash("id") / 2**31).alias("price"),
+    )
+
+
+def largest_task(rows) -> int:
+    return rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pandas().value_counts().max()
+
+
+def test_no_task_sorts_a_quarter_of_a_burst_for_an_as_of_join(burst, as_if_large):
+    quotes = {name: F.when(F.col("seq") % 200 == rest, F.col("price")) for rest, name in enumerate(["own", "common"])}
+    laned = in_lanes(burst.withColumns(quotes), {"own": ["market"], "common": []}, max_age_ms=60_000, block_ms=120_000)
+    assert largest_task(laned.where(~F.col("is_quote"))) < BURST_ROWS / 4
+    assert laned.groupBy("block_ms", "lane").count().agg(F.max("count")).first()[0] < BURST_ROWS / 4
+
+
+def test_no_task_sorts_a_quarter_of_a_burst_for_trailing_shocks(burst, as_if_large):
+    assert largest_task(tick_scans.restless_moments(burst, 0.003, 10_000)) == 10_000
+
+
+def test_no_task_sorts_a_quarter_of_a_group_for_its_median(burst, as_if_large):
+    moves = burst.select("market", F.when(F.col("seq") % 3 == 0, 0).otherwise(F.col("price") - 99.3).alias("move"))
+    assert largest_task(medians.middle_values(moves, "market", "move")) < BURST_ROWS / 100
+    assert medians.exact_medians(moves, "market", "move").first().median == moves.toPandas().move.median()
+
+
+def test_cusum_segments_are_bounded_within_one_millisecond(burst):
+    segments = cusum.price_segments(burst.withColumn("event_time_ms", F.lit(0).cast("long")), 1_000)
+    assert segments.agg(F.max(F.size("price"))).first()[0] == 1_000

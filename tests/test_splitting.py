@@ -7,8 +7,9 @@ from itertools import accumulate
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tickflow.operators import aftermath, comovement, contagion, tick_scans, volatility
+from tickflow.operators import aftermath, comovement, contagion, exchanges, tick_scans, volatility
 from tickflow.operators.blocks import TickBlocks, Timeline, fill_as_of, with_earlier_max, with_previous
+from tickflow.operators.tiles import Tiling
 from tickflow.plans import feeds_sql, markets_sql, shocks_sql
 
 CASES = [
@@ -17,9 +18,10 @@ CASES = [
     (partial(tick_scans.frozen_runs, blocks=TickBlocks(7_000, block_ticks=2)), feeds_sql.FROZEN_PRICE_RUNS),
     (partial(tick_scans.max_drawdowns, blocks=TickBlocks(3_000, block_ticks=3)), markets_sql.MAX_DRAWDOWN),
     (partial(aftermath.recovery_times, spans_ms=(640_000, 80_000, 20_000)), shocks_sql.SPIKE_RECOVERY_TIME),
+    (partial(exchanges.premiums, lane_rows=7), markets_sql.EXCHANGE_PREMIUM_ASOF),
     (partial(volatility.ewma_volatility, block_ms=240_000), markets_sql.EWMA_VOLATILITY),
-    (partial(comovement.correlated_markets, tile_markets=2), markets_sql.CORRELATED_MARKETS),
-    (partial(contagion.shock_groups, tile_markets=3), markets_sql.SHOCK_GROUPS),
+    (partial(comovement.correlated_markets, tiling=Tiling(2, block_markets=1)), markets_sql.CORRELATED_MARKETS),
+    (partial(contagion.shock_groups, tiling=Tiling(3, block_markets=2)), markets_sql.SHOCK_GROUPS),
 ]
 
 
@@ -57,11 +59,11 @@ def test_the_earlier_maximum_spans_all_levels_of_blocks(spark):
     assert rows_of(found, "seq", "earlier") == list(zip(positions, [None, *accumulate(values, max)]))
 
 
-@pytest.mark.parametrize("block_ms", [2, 7, 1000])
-def test_prices_as_of_are_fresh_and_ignore_arrival_order(spark, times, block_ms):
+@pytest.mark.parametrize("block_ms, lane_rows", [(2, 1000), (7, 3), (1000, 50)])
+def test_prices_as_of_are_fresh_and_ignore_arrival_order(spark, times, block_ms, lane_rows):
     quotes = [(time, seq, float(seq)) for seq, time in enumerate(times * 2, start=1000)]
     ticks = [(time, time + 200, None) for time in range(-200, 200)]
     rows = spark.createDataFrame(ticks * 2 + quotes, "event_time_ms bigint, seq bigint, quote double")
-    found = fill_as_of(rows, "quote", keys=[], max_age_ms=5, block_ms=block_ms)
+    found = fill_as_of(rows, {"quote": []}, max_age_ms=5, block_ms=block_ms, lane_rows=lane_rows)
     fresh = {time: [quote for quote in quotes if 0 <= time - quote[0] <= 5] for time, _, _ in ticks}
     assert rows_of(found, "event_time_ms", "quote") == [(t, max(q)[2] if q else None) for t, q in fresh.items()]

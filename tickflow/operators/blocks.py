@@ -1,6 +1,6 @@
 """Ordered work on long series, cut into blocks so that no task ever sees a whole market or feed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.times import DAY_MS, MINUTE_MS, floor_ms, steps
-from tickflow.functions.values import ColumnOrName, column
+from tickflow.functions.values import ColumnOrName, any_of, column
 from tickflow.storage import materialize
 
+LANE_ROWS = 500_000
+_LEAST_LANE_ROWS = 1_000
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """All rows up to and including the current one."""
@@ -166,22 +169,59 @@ def with_earlier_max(
     return scanned.where("kept").drop("kept", *block)
 
 
-def fill_as_of(rows: DataFrame, quote: str, keys: Sequence[str], max_age_ms: int, block_ms: int) -> DataFrame:
-    """An as-of join within one table: rows with a value in ``quote`` offer it to the rows without.
+def _crowded_blocks(asking: DataFrame, lane_rows: int) -> DataFrame:
+    """``n_lanes`` for each crowded ``block_ms`` and ``key_hash``, and under a null hash for the block as a whole."""
+    counts = asking.groupBy("block_ms", "key_hash").count()
+    share = counts.agg(F.sum("count")).scalar() / (4 * asking.sparkSession.sparkContext.defaultParallelism)
+    lane_size = F.least(F.lit(lane_rows), F.greatest(share, F.lit(_LEAST_LANE_ROWS)))
+    levels = counts.groupingSets([("block_ms", "key_hash"), ("block_ms",)], "block_ms", "key_hash")
+    sizes = levels.agg(F.sum("count").alias("size"))
+    return materialize(sizes.withColumn("n_lanes", F.ceil(F.col("size") / lane_size)).where(F.col("n_lanes") > 1))
+
+
+def in_lanes(
+    rows: DataFrame, quotes: Mapping[str, Sequence[str]], max_age_ms: int, block_ms: int, lane_rows: int = LANE_ROWS
+) -> DataFrame:
+    """Partition the rows of ``fill_as_of`` by ``block_ms`` and ``lane``, each with all the quotes that it may need.
+
+    A crowded block is cut into lanes. A key's asking rows are salted over as many of them as they fill, and its
+    quotes, reduced to one a millisecond, are copied to just these. Quotes without a key go to all lanes.
+    """
+    keys, time = max(quotes.values(), key=len), F.col("event_time_ms")
+    is_quote = any_of(*(F.col(quote).isNotNull() for quote in quotes))
+    keyed = rows.withColumns({"is_quote": is_quote, "key_hash": F.hash(F.lit(0), *keys)})
+    asking = keyed.where(~is_quote).withColumn("block_ms", floor_ms(time, block_ms))
+    last = [F.max_by(quote, F.when(F.col(quote).isNotNull(), F.col("seq"))).alias(quote) for quote in quotes]
+    offers = keyed.where(is_quote).groupBy(*keys, "key_hash", "is_quote", time).agg(*last)
+    offers = offers.withColumn("block_ms", steps(floor_ms(time, block_ms), time + max_age_ms, block_ms))
+
+    crowded = _crowded_blocks(asking, lane_rows)
+    of_block = crowded.where(F.col("key_hash").isNull()).select("block_ms", F.col("n_lanes").alias("block_lanes"))
+    of_key = crowded.select("block_ms", "key_hash", F.col("n_lanes").alias("key_lanes"))
+    both = asking.unionByName(offers, allowMissingColumns=True)
+    sized = both.join(of_block, "block_ms", "left").join(of_key, ["block_ms", "key_hash"], "left")
+    block_lanes, key_lanes = (F.coalesce(name, F.lit(1)) for name in ("block_lanes", "key_lanes"))
+    is_for_all = any_of(F.lit(False), *(F.col(quote).isNotNull() for quote, by in quotes.items() if not by))
+    copies = F.sequence(F.lit(0), F.when(is_for_all, block_lanes).otherwise(key_lanes) - 1)
+    salts = F.when(F.col("is_quote"), copies).otherwise(F.array(F.pmod(F.xxhash64("seq"), key_lanes)))
+    lane = F.pmod(F.col("key_hash") + F.col("salt"), block_lanes).alias("lane")
+    return sized.withColumn("salt", F.explode(salts)).select(*both.columns, lane).repartition("block_ms", "lane")
+
+
+def fill_as_of(
+    rows: DataFrame, quotes: Mapping[str, Sequence[str]], max_age_ms: int, block_ms: int, lane_rows: int = LANE_ROWS
+) -> DataFrame:
+    """As-of joins within one table: rows with a value in a column of ``quotes`` offer it to the rows with none.
 
-    Returns each of the latter once, with the key's last quote that is not after it and at most ``max_age_ms``
-    older, or null. A quote is copied into the later blocks in which it may still be fresh.
+    ``quotes`` maps each such column to the keys that must match, which are either the same for all or empty.
+    Returns each asking row once, with the last quotes that are not after it and at most ``max_age_ms`` older, or null.
     """
     time, is_quote = F.col("event_time_ms"), F.col("is_quote")
-    fresh_until = time + F.when(is_quote, max_age_ms).otherwise(0)
-    blocked = rows.withColumn("is_quote", F.col(quote).isNotNull()).withColumn(
-        "block_ms", steps(floor_ms(time, block_ms), floor_ms(fresh_until, block_ms), block_ms)
-    )
-    in_order = Window.partitionBy(*keys, "block_ms").orderBy(time, is_quote.desc(), "seq")
-
-    def last_quoted(value: ColumnOrName) -> Column:
-        return F.last(F.when(is_quote, column(value)), ignorenulls=True).over(so_far(in_order))
-
-    found = F.when(time - last_quoted(time) <= max_age_ms, last_quoted(quote))
-    filled = blocked.withColumns({quote: found, "kept": ~is_quote & is_first_copy(in_order)})
-    return filled.where("kept").select(*rows.columns)
+    filled = {}
+    for quote, keys in quotes.items():
+        in_order = Window.partitionBy("block_ms", "lane", *keys).orderBy(time, is_quote.desc(), "seq")
+        quoted_at = F.last(F.when(F.col(quote).isNotNull(), time), ignorenulls=True).over(so_far(in_order))
+        filled[quote] = F.when(time - quoted_at <= max_age_ms, F.last(quote, ignorenulls=True).over(so_far(in_order)))
+        filled["kept"] = ~is_quote & is_first_copy(in_order)
+    laned = in_lanes(rows, quotes, max_age_ms, block_ms, lane_rows)
+    return laned.withColumns(filled).where("kept").select(*rows.columns)

@@ -3,36 +3,74 @@
 Every shift restarts the sums, so a tick's outcome can depend on the market's whole past. A busy market is
 nevertheless cut into segments that run side by side. Each starts from a guess, and is run again whenever
 the segment before it ends in another state than it assumed. Two runs of a segment agree from their first
-common shift onwards, so this usually settles in two passes, and it always ends with the exact result.
+common shift onwards, so this usually settles in two passes, and it always ends with the exact result. These
+passes store only one ending per segment; the shifts are found once, from the settled states.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
-from tickflow.functions.times import BAR_MS, floor_ms
-from tickflow.functions.values import any_of, direction, or_zero
+from tickflow.functions.values import direction
 from tickflow.operators.bars import priced
-from tickflow.operators.blocks import before
-from tickflow.storage import materialize
+from tickflow.storage import materialize, release
 
-_MAX_PUSHED_RANGES = 64
 _SEGMENT = ["market", "segment"]
-# What a segment hands to the next. A last price of 0 stands for none.
-_STATE = ["last_price", "up", "down"]
-# A segment gives one row per shift and a last row, without a seq, with the time and state in which it ended.
-_OUTCOME = (
-    "market string, segment bigint, seq bigint, event_time_ms bigint, price double, cumulative_move double,"
-    " last_price double, up double, down double"
+_TICK = ["seq", "event_time_ms", "price"]
+_PACKED = (
+    "market string, segment bigint, last_price double, seq array<bigint>, event_time_ms array<bigint>, "
+    "price array<double>"
 )
-
-
-def _accumulate(moves: list[float], up: float, down: float, threshold: float) -> tuple[dict[int, float], float, float]:
-    """The sum reached at each shift, by position, and the two sums after the last move."""
+# What a segment hands to the next. A last price of 0 stands for none.
+_STATE = "struct<last_price: double, up: double, down: double>"
+_SHIFT = "market string, seq bigint, event_time_ms bigint, price double, cumulative_move double"
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``; the last may be smaller."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        while n_waiting >= size:
+            joined = pa.concat_batches(waiting) if len(waiting) > 1 else waiting[0]
+            yield joined[:size]
+            waiting, n_waiting = [joined[size:]], n_waiting - size
+    if n_waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], segment_ticks: int) -> Iterator[pa.RecordBatch]:
+    """Sorted ticks as a row per segment. A repeated price, as in a copy, changes no sum and is left out."""
+    for number, ticks in enumerate(_chunks(batches, segment_ticks), start=TaskContext.get().partitionId() << 32):
+        opens, moves = (np.append(True, pc.not_equal(ticks[key][1:], ticks[key][:-1])) for key in ("market", "price"))
+        ticks, opens = ticks.filter(opens | moves), opens[opens | moves]
+        offsets = np.append(np.flatnonzero(opens), len(ticks)).astype(np.int32)
+        about = {"market": ticks["market"].filter(opens), "segment": np.full(opens.sum(), number)}
+        lists = {name: pa.ListArray.from_arrays(offsets, ticks[name]) for name in _TICK}
+        yield pa.record_batch({**about, "last_price": ticks["price"].take(offsets[1:] - 1), **lists})
+
+
+def price_segments(ticks: DataFrame, segment_ticks: int) -> DataFrame:
+    """Each market's price changes in rows of at most ``segment_ticks``, whose ``segment`` numbers ascend with time.
+
+    The ticks are cut by ranges of time and position, so even a single millisecond can fill several segments.
+    """
+    in_order = priced(ticks).repartitionByRange("market", *EVENT_ORDER).sortWithinPartitions("market", *EVENT_ORDER)
+    return in_order.mapInArrow(partial(_pack, segment_ticks=segment_ticks), _PACKED)
+
+
+def _run(prices: np.ndarray, threshold: float, last_price: float, up: float, down: float) -> tuple[dict, tuple]:
+    """The sum reached at each shift, by position, and the state after the last price."""
     shifts = {}
-    for position, move in enumerate(moves):
+    for position, move in enumerate(np.log(prices / np.append(last_price or prices[0], prices[:-1])).tolist()):
         up += move
         down += move
         if up >= threshold or down <= -threshold:
@@ -42,62 +80,54 @@ def _accumulate(moves: list[float], up: float, down: float, threshold: float) ->
             up = 0.0
         elif down > 0:
             down = 0.0
-    return shifts, up, down
+    return shifts, (prices[-1], up, down)
 
 
-def _run_segment(ticks: pa.Table, threshold: float) -> pa.Table:
-    last_price, up, down = (ticks[name][0].as_py() for name in _STATE)
-    ticks = ticks.drop_columns(_STATE).sort_by([(name, "ascending") for name in EVENT_ORDER])
-    prices = ticks["price"].to_numpy()
-    moves = np.log(prices / np.append(last_price or prices[0], prices[:-1]))
-    shifts, up, down = _accumulate(moves.tolist(), up, down, threshold)
+def _runs(segments: pa.RecordBatch, threshold: float) -> Iterator[tuple[dict, tuple]]:
+    for prices, entry in zip(segments["price"], segments["entry"].to_pylist()):
+        yield _run(prices.values.to_numpy(), threshold, **entry)
 
-    found = ticks.take(pa.array(shifts, pa.int64()))
-    found = found.append_column("cumulative_move", pa.array(shifts.values(), pa.float64()))
-    ending = {name: ticks[name][-1:] for name in (*_SEGMENT, "event_time_ms")}
-    ending |= {"last_price": prices[-1:], "up": [up], "down": [down]}
-    return pa.concat_tables([found, pa.table(ending)], promote_options="default")
 
+def _endings(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for segments in batches:
+        endings = pa.array([ending for _, ending in _runs(segments, threshold)], segments["entry"].type)
+        yield segments.select([*_SEGMENT, "entry"]).append_column("ending", endings)
 
-def _with_segments(ticks: DataFrame, segment_ticks: int) -> DataFrame:
-    """Number each market's stretches of about ``segment_ticks`` ticks, cutting between 10-second bars."""
-    located = ticks.withColumn("bar_ms", floor_ms("event_time_ms", BAR_MS))
-    earlier = F.sum("count").over(before(Window.partitionBy("market").orderBy("bar_ms")))
-    bars = located.groupBy("market", "bar_ms").count().withColumn("segment", F.floor(earlier / segment_ticks))
-    later_bars = materialize(bars.where(F.col("segment") > 0).drop("count"))
-    joined = located.join(later_bars, ["market", "bar_ms"], "left")
-    return joined.withColumn("segment", or_zero("segment")).drop("bar_ms")
 
+def _shifts(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for segments in batches:
+        runs = enumerate(_runs(segments, threshold))
+        if found := [(row, *shift) for row, (shifts, _) in runs for shift in shifts.items()]:
+            rows, positions, moves = map(np.array, zip(*found))
+            places = segments["price"].offsets.to_numpy()[rows] + positions
+            ticks = {name: segments[name].values.take(places) for name in _TICK}
+            yield pa.record_batch({"market": segments["market"].take(rows), **ticks, "cumulative_move": moves})
 
-def _during(mistaken: list[Row]) -> Column:
-    """A filter by which the scan skips what lies outside a few segments; for many it lets everything pass."""
-    if len(mistaken) > _MAX_PUSHED_RANGES:
-        return F.lit(True)
-    return any_of(*(F.col("event_time_ms").between(segment.after_ms, segment.event_time_ms) for segment in mistaken))
+
+def _settled_entries(segments: DataFrame, threshold: float) -> DataFrame:
+    """The true ``entry`` state of each segment."""
+    zero, in_order = F.lit(0.0), Window.partitionBy("market").orderBy("segment")
+    guess = F.struct("last_price", zero, zero).cast(_STATE)
+    states = segments.select(*_SEGMENT, F.lit(None).cast(_STATE).alias("assumed"), guess.alias("ending"))
+    entry = F.coalesce(F.lag("ending").over(in_order), F.struct(zero, zero, zero).cast(_STATE))
+    is_due = F.lead("segment").over(in_order).isNotNull() & ~entry.eqNullSafe(F.col("assumed"))
+    previous = states
+    while True:
+        checked = materialize(states.withColumns({"entry": entry, "is_due": is_due}))
+        release(previous)
+        due = checked.where("is_due").select(*_SEGMENT, "entry")
+        first, last = due.agg(F.min("segment"), F.max("segment")).first()
+        if first is None:
+            return checked.select(*_SEGMENT, "entry")
+        again = segments.where(F.col("segment").between(first, last)).select(*_SEGMENT, "price").join(due, _SEGMENT)
+        schema = f"market string, segment bigint, entry {_STATE}, ending {_STATE}"
+        corrected = again.mapInArrow(partial(_endings, threshold=threshold), schema)
+        previous, states = checked, checked.where(~F.col("is_due")).select(*states.columns).union(corrected)
 
 
 def cusum_shifts(ticks: DataFrame, threshold: float = 0.005, segment_ticks: int = 500_000) -> DataFrame:
     """The ticks at which a market's summed log returns reach ``threshold``, upwards or downwards."""
-    segments = _with_segments(priced(ticks), segment_ticks)
-    fresh_start = F.struct(*(F.lit(0.0).alias(name) for name in _STATE))
-
-    def run(due: DataFrame) -> DataFrame:
-        # A copy of a tick is a move of zero, which changes nothing, so copies need not be removed.
-        flat = due.select(*segments.columns, "entry.*").groupBy(*_SEGMENT)
-        return flat.applyInArrow(lambda rows: _run_segment(rows, threshold), _OUTCOME)
-
-    outcomes = materialize(run(segments.withColumn("entry", fresh_start)).withColumn("entry", fresh_start))
-    in_order = Window.partitionBy("market").orderBy("segment")
-    previous = {"actual": F.lag(F.struct(*_STATE)).over(in_order), "after_ms": F.lag("event_time_ms").over(in_order)}
-    while True:
-        endings = outcomes.where(F.col("seq").isNull()).withColumns(previous)
-        mistaken = endings.where(F.col("entry") != F.col("actual"))
-        first_few = mistaken.take(_MAX_PUSHED_RANGES + 1)
-        if not first_few:
-            break
-        entries = materialize(mistaken.select(*_SEGMENT, F.col("actual").alias("entry")))
-        corrected = run(segments.where(_during(first_few)).join(entries, _SEGMENT)).join(entries, _SEGMENT)
-        outcomes = materialize(outcomes.join(entries, _SEGMENT, "left_anti").unionByName(corrected))
-    move = F.col("cumulative_move")
-    shifts = outcomes.where(F.col("seq").isNotNull())
+    segments = materialize(price_segments(ticks, segment_ticks))
+    entered = segments.join(_settled_entries(segments, threshold), _SEGMENT)
+    shifts, move = entered.mapInArrow(partial(_shifts, threshold=threshold), _SHIFT), F.col("cumulative_move")
     return shifts.select("seq", "market", "event_time_ms", "price", direction(move).alias("direction"), move)

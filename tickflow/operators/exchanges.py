@@ -12,7 +12,7 @@ from tickflow.functions.symbols import BINANCE, RATE_MARKET, UPBIT, UPBIT_PREFIX
 from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration, floor_ms
 from tickflow.functions.values import all_present, close_return
 from tickflow.operators.bars import priced
-from tickflow.operators.blocks import Timeline, fill_as_of
+from tickflow.operators.blocks import LANE_ROWS, Timeline, fill_as_of
 
 
 def paired_closes(ticks: DataFrame, span_ms: int) -> DataFrame:
@@ -41,24 +41,23 @@ def log_spread() -> Column:
     return F.log(F.col("upbit_close") / F.col("binance_close"))
 
 
-def premiums(ticks: DataFrame, max_age_ms: int = MINUTE_MS, block_ms: int = 2 * MINUTE_MS) -> DataFrame:
+def premiums(
+    ticks: DataFrame, max_age_ms: int = MINUTE_MS, block_ms: int = 2 * MINUTE_MS, lane_rows: int = LANE_ROWS
+) -> DataFrame:
     """Every KRW tick against the asset's latest USDT price and the latest KRW-per-USDT rate.
 
     A ``price_ratio`` above 1 means that upbit is dearer. Quotes older than ``max_age_ms`` do not count.
     """
     market, price = F.col("market"), F.col("price")
-    in_won = market.startswith(UPBIT_PREFIX)
-    both = priced(ticks.where(is_paired() & (market != RATE_MARKET))).select(
+    in_won, is_rate = market.startswith(UPBIT_PREFIX), market == RATE_MARKET
+    sides = priced(ticks.where(is_paired())).select(
         market_base().alias("asset"),
         *EVENT_ORDER,
-        F.when(in_won, price).alias("krw_price"),
+        F.when(in_won & ~is_rate, price).alias("krw_price"),
         F.when(~in_won, price).alias("usdt_price"),
+        F.when(is_rate, price).alias("krw_per_usdt"),
     )
-    quoted = fill_as_of(both, "usdt_price", ["asset"], max_age_ms, block_ms)
-    rates = priced(ticks.where(market == RATE_MARKET)).select(*EVENT_ORDER, price.alias("krw_per_usdt"))
-    # All assets share the one rate, so only time can divide this lookup, and its blocks are shorter.
-    with_rates = quoted.unionByName(rates, allowMissingColumns=True)
-    rated = fill_as_of(with_rates, "krw_per_usdt", [], max_age_ms, min(block_ms, 2 * BAR_MS))
+    rated = fill_as_of(sides, {"usdt_price": ["asset"], "krw_per_usdt": []}, max_age_ms, block_ms, lane_rows)
     ratio = F.try_divide("krw_price", F.col("usdt_price") * F.col("krw_per_usdt"))
     return rated.select(
         "seq", "asset", "event_time_ms", "krw_price", "usdt_price", "krw_per_usdt", ratio.alias("price_ratio")

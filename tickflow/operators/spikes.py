@@ -14,6 +14,7 @@ from tickflow.operators.bars import exchange_bars, market_bars, price_bars, pric
 from tickflow.operators.blocks import TrailingSpan
 from tickflow.operators.candles import final_volumes, with_volume
 from tickflow.operators.detectors import newest_first
+from tickflow.operators.medians import exact_medians
 from tickflow.rules import (
     CONFIRM_RATIO,
     EVENT_RETURN,
@@ -23,6 +24,7 @@ from tickflow.rules import (
     is_confirmed,
     is_spike,
 )
+from tickflow.storage import materialize
 
 _SWEEP_COUNTS = ("n_windows", "n_events", "n_range_only", "n_up", "n_markets")
 _RULES_PER_PASS = 24
@@ -147,26 +149,26 @@ def market_wide_shocks(
 ) -> DataFrame:
     """The windows in which at least ``min_spikes`` markets, and ``min_percent`` of the active ones, spike.
 
-    The exact median comes from ranks in a sort that can spill, not from a buffer of all returns.
+    Windows are counted first, and only those that qualify have their exact median taken.
     """
-    by_return = Window.partitionBy("start_ms").orderBy("bar_return")
-    whole = by_return.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    off_centre = 2 * F.row_number().over(by_return).cast("bigint") - F.count("*").over(whole) - 1
-    spike = is_spike("bar_return", threshold)
-    top = F.min(F.struct(-F.abs("bar_return"), "market", "bar_return"))
-    ranked = market_bars(ticks).withColumn("in_middle", F.abs(off_centre) <= 1)
-    windows = ranked.groupBy("start_ms").agg(
-        start_as("window_start"),
+    bars = materialize(market_bars(ticks).select("start_ms", "market", "bar_return"))
+    spike, n_spikes = is_spike("bar_return", threshold), F.col("n_spikes")
+    counts = bars.groupBy("start_ms").agg(
         F.count("*").alias("n_active"),
         F.count_if(spike).alias("n_spikes"),
         F.count_if(spike & (F.col("bar_return") > 0)).alias("n_up"),
-        F.avg(F.when(F.col("in_middle"), F.col("bar_return"))).alias("median_return"),
-        top["market"].alias("top_market"),
-        top["bar_return"].alias("top_return"),
     )
-    n_spikes = F.col("n_spikes")
-    widespread = (n_spikes >= min_spikes) & (n_spikes * 100 >= F.col("n_active") * min_percent)
-    return windows.where(widespread).drop("start_ms")
+    windows = materialize(counts.where((n_spikes >= min_spikes) & (n_spikes * 100 >= F.col("n_active") * min_percent)))
+    within = bars.join(windows, "start_ms", "left_semi")
+    tops = within.groupBy("start_ms").agg(F.min(F.struct(-F.abs("bar_return"), "market", "bar_return")).alias("top"))
+    described = windows.join(exact_medians(within, "start_ms", "bar_return"), "start_ms").join(tops, "start_ms")
+    return described.select(
+        start_as("window_start"),
+        *counts.columns[1:],
+        F.col("median").alias("median_return"),
+        F.col("top.market").alias("top_market"),
+        F.col("top.bar_return").alias("top_return"),
+    )
 
 
 def top_movers(ticks: DataFrame, places: int = 5) -> DataFrame:

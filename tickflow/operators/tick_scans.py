@@ -99,10 +99,10 @@ def frozen_runs(
     )
 
 
-def trailing_shocks(ticks: DataFrame, threshold: float = SPIKE_RETURN, span_ms: int = BAR_MS) -> DataFrame:
-    """Ticks that lie ``threshold`` above the low, or below the high, of the ``span_ms`` before them.
+def restless_moments(ticks: DataFrame, threshold: float, span_ms: int) -> DataFrame:
+    """Per market and millisecond of the stretches that could hold a shock: its own extremes and those before it.
 
-    Bars of that length first rule out the calm stretches, whose ticks are then never sorted.
+    Bars rule out the calm stretches. In the others, a task sorts one row a millisecond, however many ticks it has.
     """
     line = Timeline(back_ms=span_ms)
     two_bars = line.between(-span_ms, 0)
@@ -115,14 +115,24 @@ def trailing_shocks(ticks: DataFrame, threshold: float = SPIKE_RETURN, span_ms:
 
     span = TrailingSpan(span_ms, time="event_time_ms")
     wanted = span.split(priced(ticks)).join(materialize(restless), ["market", "block_ms"], "left_semi")
+    moments = wanted.groupBy("market", "block_ms", "event_time_ms")
     extremes = {
-        "low_before": F.least(*span.parts(F.min, "price")),
-        "high_before": F.greatest(*span.parts(F.max, "price")),
+        "low_before": F.least(*span.parts(F.min, "low")),
+        "high_before": F.greatest(*span.parts(F.max, "high")),
     }
-    moves = {"rise": change("low_before", "price"), "fall": change("high_before", "price")}
-    is_shock = (F.col("rise") >= threshold) | (F.col("fall") <= -threshold)
-    shocks = span.add_to_split(wanted, extremes, moves).where(is_shock)
-    return shocks.select("seq", "market", "event_time_ms", "price", *extremes, *moves).distinct()
+    return span.add_to_split(moments.agg(F.min("price").alias("low"), F.max("price").alias("high")), extremes)
+
+
+def trailing_shocks(ticks: DataFrame, threshold: float = SPIKE_RETURN, span_ms: int = BAR_MS) -> DataFrame:
+    """Ticks that lie ``threshold`` above the low, or below the high, of the ``span_ms`` before them."""
+
+    def is_shock(high: str, low: str) -> Column:
+        return (change("low_before", high) >= threshold) | (change("high_before", low) <= -threshold)
+
+    moments = materialize(restless_moments(ticks, threshold, span_ms).where(is_shock("high", "low")))
+    shocks = priced(ticks).join(moments, ["market", "event_time_ms"]).where(is_shock("price", "price"))
+    moves = change("low_before", "price").alias("rise"), change("high_before", "price").alias("fall")
+    return shocks.select("seq", "market", "event_time_ms", "price", "low_before", "high_before", *moves).distinct()
 
 
 def max_drawdowns(ticks: DataFrame, blocks: TickBlocks = TickBlocks()) -> DataFrame:

@@ -192,6 +192,20 @@ def test_planted_anomalies_score_highest(spark):
     }
 
 
+def test_minutes_without_volume_stand_out_in_a_busy_market(spark):
+    rng = np.random.default_rng(9)
+    volumes = {minute: rng.uniform(700, 1300) for minute in range(120) if minute != 80} | {40: 0.0, 60: 0.5}
+    ticks = [tick(n, 12 * n, 100 + rng.normal(0, 0.05)) for n in range(600)]
+    candles = [candle(minute, 60 * minute, volume) for minute, volume in volumes.items()]
+    scores = anomalies.anomaly_scores(samples.frame(spark, "ticks", ticks), samples.frame(spark, "candles", candles))
+    top = scores.orderBy(F.desc("score")).limit(3).toArrow().to_pylist()
+    assert {(row["minute_ts"], row["main_signal"], row["no_candles"]) for row in top} == {
+        (samples.at(2400), "volume", False),
+        (samples.at(3600), "volume", False),
+        (samples.at(4800), "volume", True),
+    }
+
+
 @pytest.mark.parametrize(
     "job, value, minutes",
     [

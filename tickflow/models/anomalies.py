@@ -7,23 +7,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.symbols import is_paired, market_base
-from tickflow.functions.times import MINUTE_MS
-from tickflow.functions.values import or_zero, square
+from tickflow.functions.times import MINUTE_MS, floor_ms
+from tickflow.functions.values import or_zero, positive, square
 from tickflow.operators.bars import price_bars, priced, start_as
-from tickflow.operators.candles import minute_volumes
+from tickflow.operators.candles import final_candles
+from tickflow.sources.schemas import VOLUME
 from tickflow.storage import materialize
 
 SIGNALS = ("price_move", "volume", "message_rate", "exchange_gap")
 
 # Pulls the signals' covariance towards independence, which keeps it invertible when one never varies.
 _SHRINKAGE = 0.05
+# The share of a typical volume below which a smaller one is hardly more unusual.
+_NEGLIGIBLE_VOLUME = 0.1
 
 
 def minute_signals(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     """Per market and minute with ticks: its return, final volume, number of ticks, and how far that
-    return lies from the same asset's on the other exchange (null without one)."""
+    return lies from the same asset's on the other exchange (null without one).
+
+    ``no_candles`` tells a minute for which no candle was sent from one whose candles report no volume.
+    """
     bars = price_bars(priced(ticks).distinct(), MINUTE_MS)
-    minutes = bars.join(minute_volumes(candles), ["market", "start_ms"], "left")
+    minute = floor_ms("event_time_ms", MINUTE_MS).alias("start_ms")
+    by_minute = final_candles(candles, [VOLUME]).groupBy("market", minute)
+    volumes = by_minute.agg(or_zero(F.sum(positive(VOLUME))).alias("volume"))
+    minutes = bars.join(volumes, ["market", "start_ms"], "left")
     pair = Window.partitionBy("start_ms", is_paired(), F.when(is_paired(), market_base()).otherwise(F.col("market")))
     move = F.col("bar_return")
     return minutes.select(
@@ -33,14 +42,20 @@ def minute_signals(ticks: DataFrame, candles: DataFrame) -> DataFrame:
         or_zero("volume").alias("volume"),
         F.col("n_ticks").alias("message_rate"),
         F.when(F.count("*").over(pair) == 2, 2 * move - F.sum(move).over(pair)).alias("exchange_gap"),
+        F.col("volume").isNull().alias("no_candles"),
     )
 
 
 def _standardise(minutes: DataFrame) -> DataFrame:
     """Add ``z_<signal>``: the signal in standard deviations from its own market's mean; 0 if unknown."""
-    # Volumes and counts vary by factors, so they are compared on a logarithmic scale.
-    scaled = {name: F.log(name) if name in ("volume", "message_rate") else F.col(name) for name in SIGNALS}
-    norms = minutes.groupBy("market").agg(
+    # Volumes and counts vary by factors, so they are compared on a logarithmic scale. That of volumes levels off
+    # far below the market's typical one, which makes zero the lowest volume and not an unknown one.
+    typical = minutes.groupBy("market").agg(F.exp(F.avg(F.log("volume"))).alias("typical_volume"))
+    compared = minutes.join(typical, "market")
+    scaled = {name: F.col(name) for name in SIGNALS}
+    scaled["volume"] = F.log1p(F.try_divide("volume", _NEGLIGIBLE_VOLUME * F.col("typical_volume")))
+    scaled["message_rate"] = F.log("message_rate")
+    norms = compared.groupBy("market").agg(
         *(
             F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("deviation")).alias(f"usual_{name}")
             for name, value in scaled.items()
@@ -50,7 +65,7 @@ def _standardise(minutes: DataFrame) -> DataFrame:
         or_zero(F.try_divide(value - F.col(f"usual_{name}.mean"), f"usual_{name}.deviation")).alias(f"z_{name}")
         for name, value in scaled.items()
     ]
-    return minutes.join(norms, "market").select(*minutes.columns, *scores)
+    return compared.join(norms, "market").select(*minutes.columns, *scores)
 
 
 def anomaly_scores(ticks: DataFrame, candles: DataFrame) -> DataFrame:
@@ -69,6 +84,5 @@ def anomaly_scores(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     furthest = F.greatest(
         *(F.struct(F.abs(value).alias("size"), F.lit(name).alias("name")) for name, value in zip(SIGNALS, z))
     )
-    return minutes.select(
-        "market", start_as("minute_ts"), *SIGNALS, *z, score.alias("score"), furthest["name"].alias("main_signal")
-    )
+    verdict = score.alias("score"), furthest["name"].alias("main_signal")
+    return minutes.select("market", start_as("minute_ts"), *SIGNALS, "no_candles", *z, *verdict)

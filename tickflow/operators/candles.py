@@ -6,7 +6,7 @@ An exchange re-sends a running candle with its totals so far, so only a second's
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER, latest
@@ -19,6 +19,13 @@ from tickflow.rules import CONFIRM_RATIO, is_confirmed
 from tickflow.sources.schemas import CANDLE_PRICES, CANDLE_VALUES, NOTIONAL, VOLUME
 
 
+def has_bad_notional() -> Column:
+    """Whether a candle's notional per unit of volume lies more than 1% outside its range; null if that is unknown."""
+    _, high, low, _, volume, notional = (finite(name) for name in CANDLE_VALUES)
+    mean_price = F.try_divide(notional, volume)
+    return (volume > 0) & ((mean_price < 0.99 * low) | (mean_price > 1.01 * high))
+
+
 def final_candles(candles: DataFrame, values: Sequence[str] = CANDLE_VALUES) -> DataFrame:
     """The ``values`` of each market's last message per second; ``event_time_ms`` is the second's start."""
     second = floor_ms("event_time_ms", SECOND_MS).alias("second_ms")

@@ -11,6 +11,7 @@ from tickflow.functions.times import BAR_MS, DAY_MS, HOUR_MS, MINUTE_MS, SECOND_
 from tickflow.functions.values import all_present, any_of, close_return, finite
 from tickflow.operators.bars import priced
 from tickflow.operators.blocks import with_earlier_max, with_previous
+from tickflow.operators.candles import has_bad_notional
 from tickflow.operators.messages import decode_tickers
 from tickflow.rules import SPIKE_RETURN
 from tickflow.sources.schemas import CANDLE_VALUES, INSTRUMENT
@@ -76,14 +77,13 @@ def validate_candles(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The candles that pass all plausibility rules, and the others with their ``broken_rules``; each once."""
     values = [finite(name) for name in CANDLE_VALUES]
     opening, high, low, close, volume, notional = values
-    mean_price = F.try_divide(notional, volume)
     rules = {
         "missing_key": ~all_present(*INSTRUMENT, "event_time_ms"),
         "missing_value": any_of(*(value.isNull() for value in values)),
         "bad_price": F.least(opening, high, low, close) <= 0,
         "bad_range": (high < F.greatest(low, opening, close)) | (low > F.least(opening, close)),
         "negative_amount": F.least(volume, notional) < 0,
-        "bad_notional": (volume > 0) & ((mean_price < 0.99 * low) | (mean_price > 1.01 * high)),
+        "bad_notional": has_bad_notional(),
     }
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
     is_rejected = any_of(*rules.values()).eqNullSafe(True)

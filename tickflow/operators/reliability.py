@@ -8,10 +8,10 @@ from tickflow.functions.symbols import market_base
 from tickflow.functions.times import BAR_MS, HOUR_MS, MINUTE_MS, floor_ms, span_start
 from tickflow.functions.values import all_present, change, is_positive
 from tickflow.operators.bars import market_bars, price_aggregates, priced, start_as, with_moves
-from tickflow.operators.candles import final_candles
+from tickflow.operators.candles import final_candles, has_bad_notional
 from tickflow.operators.tick_scans import bad_ticks
 from tickflow.rules import BAR_LATENESS_MS, SPIKE_RETURN, is_late, is_spike
-from tickflow.sources.schemas import NOTIONAL
+from tickflow.sources.schemas import NOTIONAL, VOLUME
 from tickflow.storage import materialize
 
 
@@ -66,9 +66,11 @@ def price_impact(ticks: DataFrame, candles: DataFrame, threshold: float = SPIKE_
     """Per market and hour, the notional that it took on average to move the price by a spike's ``threshold``.
 
     This inverts Amihud's illiquidity, over the minutes that have both ticks and trades. Where it is low,
-    a spike says more about a thin market than about news.
+    a spike says more about a thin market than about news. A notional counts only if its candle's volume and
+    prices bear it out, since a single corrupt one would make a thin market look deep.
     """
-    traded = final_candles(candles, [NOTIONAL]).where(is_positive(NOTIONAL))
+    borne_out = F.when(is_positive(VOLUME) & ~has_bad_notional(), F.col(NOTIONAL))
+    traded = final_candles(candles.withColumn(NOTIONAL, borne_out), [NOTIONAL]).where(is_positive(NOTIONAL))
     minute = floor_ms("event_time_ms", MINUTE_MS).alias("start_ms")
     notionals = traded.groupBy("market", minute).agg(F.sum(NOTIONAL).alias(NOTIONAL))
     minutes = market_bars(ticks, MINUTE_MS).join(notionals, ["market", "start_ms"])
@@ -81,22 +83,28 @@ def price_impact(ticks: DataFrame, candles: DataFrame, threshold: float = SPIKE_
     )
 
 
-def stablecoin_peg(ticks: DataFrame) -> DataFrame:
-    """Per minute, the price of a USDC in USDT that the assets closing in both quotes imply.
+def _median_towards_par(rate: str) -> Column:
+    """Aggregate: the median, taking between the middle two the value nearest to 1. It leaves par only by a majority."""
+    lower, upper = (F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {rate} {way})") for way in ("ASC", "DESC"))
+    return F.least(F.greatest(lower, F.lit(1.0)), upper)
 
-    The return gap pools an asset's binance markets, which is sound only while this rate stays near 1.
+
+def stablecoin_peg(ticks: DataFrame, threshold: float = SPIKE_RETURN, pair_ms: int = BAR_MS) -> DataFrame:
+    """Per minute, the price of a USDC in USDT that the assets trading in both quotes imply.
+
+    An asset gives a rate for each window of ``pair_ms`` in which both of its markets have a tick. Medians are taken
+    over its windows and then over the assets, and ``is_depegged`` needs two assets or more, so no single wrong price
+    raises it. The return gap pools an asset's binance markets, which is sound only while this rate stays near 1.
     """
     in_usdt, in_usdc = (F.col("market").startswith(prefix) for prefix in ("USDT-", "USDC-"))
-    minute = span_start("event_time_ms", MINUTE_MS).alias("minute_ts")
-    rate = latest("price", MINUTE_MS, in_usdt) / latest("price", MINUTE_MS, in_usdc)
-    rates = priced(ticks).where(in_usdt | in_usdc).groupBy(market_base(), minute).agg(rate.alias("rate"))
-    return (
-        rates.where(all_present("rate"))
-        .groupBy("minute_ts")
-        .agg(
-            F.count("*").alias("n_assets"),
-            F.exp(F.avg(F.log("rate"))).alias("usdt_per_usdc"),
-            F.min("rate").alias("min_rate"),
-            F.max("rate").alias("max_rate"),
-        )
+    window = market_base().alias("asset"), floor_ms("event_time_ms", pair_ms).alias("start_ms")
+    rate = latest("price", pair_ms, in_usdt) / latest("price", pair_ms, in_usdc)
+    pairs = priced(ticks).where(in_usdt | in_usdc).groupBy(*window).agg(rate.alias("rate")).where(all_present("rate"))
+    by_asset = pairs.groupBy("asset", span_start("start_ms", MINUTE_MS).alias("minute_ts"))
+    minutes = by_asset.agg(_median_towards_par("rate").alias("rate")).groupBy("minute_ts").agg(
+        F.count("*").alias("n_assets"),
+        _median_towards_par("rate").alias("usdt_per_usdc"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
     )
+    return minutes.withColumn("is_depegged", (F.col("n_assets") > 1) & is_spike(F.col("usdt_per_usdc") - 1, threshold))

@@ -39,21 +39,27 @@ SELECT market, (peak - price) / peak AS max_drawdown, peak AS peak_price,
     min(event_time_ms) OVER (PARTITION BY market, peak) AS peak_ms, price AS trough_price, event_time_ms AS trough_ms
 FROM falls QUALIFY row_number() OVER (PARTITION BY market ORDER BY max_drawdown DESC, event_time_ms, seq) = 1"""
 
-_PAID = f"(SELECT * FROM {sql.final_candles()} WHERE isfinite(candle_acc_trade_price) AND candle_acc_trade_price > 0)"
+_PAID = f"""(
+    SELECT * FROM {sql.traded(sql.final_candles())}
+    WHERE isfinite(low_price + high_price + candle_acc_trade_price) AND candle_acc_trade_price > 0
+        AND candle_acc_trade_price / candle_acc_trade_volume BETWEEN 0.99 * low_price AND 1.01 * high_price)"""
 
 PRICE_IMPACT = f"""
 SELECT market, epoch_ms({floor("t", 3_600_000)}) AS hour_start, count(*) AS n_minutes, sum(notional) AS notional,
     sum(abs(r)) AS total_abs_return, {sql.ratio("sum(notional) * 0.003", "sum(abs(r))")} AS notional_per_spike
 FROM {sql.bars(PRICED, 60_000)} JOIN {sql.volumes(_PAID, 60_000)} USING (market, t) GROUP BY market, hour_start"""
 
+_MEDIAN_RATE = "list_median(if(count(*) % 2 = 0, list_append(list(rate), 1), list(rate)))"
+
 STABLECOIN_PEG = f"""
-WITH closes AS {sql.bars(PRICED, 60_000)}
-SELECT epoch_ms(t) AS minute_ts, count(*) AS n_assets, geomean(rate) AS usdt_per_usdc,
-    min(rate) AS min_rate, max(rate) AS max_rate
-FROM (
-    SELECT t, a.last_price / b.last_price AS rate
+WITH closes AS {sql.bars()},
+pairs AS (
+    SELECT base, {floor("t", 60_000)} AS minute, a.last_price / b.last_price AS rate
     FROM {_side("closes", "USDT-")} a JOIN {_side("closes", "USDC-")} b USING (base, t))
-GROUP BY t"""
+SELECT epoch_ms(minute) AS minute_ts, count(*) AS n_assets, {_MEDIAN_RATE} AS usdt_per_usdc,
+    min(rate) AS min_rate, max(rate) AS max_rate, n_assets > 1 AND abs(usdt_per_usdc - 1) >= 0.003 AS is_depegged
+FROM (SELECT minute, {_MEDIAN_RATE} AS rate FROM pairs GROUP BY base, minute)
+GROUP BY minute"""
 
 EXCHANGE_PREMIUM_ASOF = f"""
 WITH quotes AS (SELECT market, event_time_ms AS t, last(price ORDER BY seq) AS quote FROM {PRICED} GROUP BY ALL)

@@ -58,6 +58,28 @@ def test_merges_accumulate_and_quarantine_what_is_no_tick(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "rejected_ticks")), "seq", "msg_value") == [(4, b"{")]
 
 
+def test_a_second_merge_leaves_the_files_of_untouched_dates_alone(spark, tmp_path):
+    def merge(name, log):
+        samples.add_file(tmp_path / name, "ticks", [tick(1, -5, 1.0), tick(2, 5, 2.0)])
+        samples.add_file(tmp_path / name, "ticker_log", log)
+        merged = tables.tick_archive_merge(spark, str(tmp_path / name), str(tmp_path))
+        return merged.count(), [set(tmp_path.glob(f"ticks/event_date=2025-{day}/*")) for day in ("02-28", "03-01")]
+
+    log = [logged(tick(3, 6, 3.0)), logged(tick(4, 6, 3.0), event_time_ms=1000 * samples.ms(6))]
+    (_, first), (count, second), again = merge("first", []), merge("second", log), merge("third", log)
+    assert count == 4 and second[0] == first[0] and second[1] != first[1]
+    assert again == (count, second)
+
+
+def test_a_later_capture_of_the_same_day_adds_to_the_quarantine(spark, tmp_path):
+    # Both frames are cut off on purpose.
+    for name, seq, payload in (("first", 1, b"{"), ("second", 2, b"[1"), ("again", 2, b"[1")):
+        samples.add_file(tmp_path / name, "upbit_frames", [{**tick(seq, seq, 1.0), "payload": payload}])
+        samples.add_file(tmp_path / name, "binance_frames", [])
+        quarantined = feeds.frame_quarantine(spark, str(tmp_path / name), str(tmp_path))
+    assert rows_of(quarantined, "seq", "payload_bytes") == [(1, 1), (2, 2)]
+
+
 def test_applying_a_log_again_changes_no_close(spark, odd_dir, tmp_path):
     changes = tables.minute_close_refresh(spark, odd_dir, str(tmp_path))
     closes = spark.read.parquet(str(tmp_path / "closes"))
@@ -123,3 +145,11 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     rows = storage.materialize(spark.range(3))
     assert all(storage.shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
     assert rows_of(rows, "id") == [(0,), (1,), (2,)]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    given = spark.read.parquet(samples.add_file(tmp_path, "ticks", [tick(1, 1, 1.0)]))
+    scratch = storage.materialize(given)
+    files = given.inputFiles() + scratch.inputFiles()
+    storage.release(given, scratch)
+    assert [storage.exists(spark, path) for path in files] == [True, False]

@@ -36,7 +36,7 @@ def not_archived(log: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def merge_ticks(ticks: DataFrame, ticker_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The archive with the log's new ticks, one row per ``seq``, and the new log rows that are no ticks.
+    """The archive, copies included, with the log's new ticks, and the new log rows that are no ticks.
 
     A message needs a market and an event time. Merged rows gain ``event_date`` and their ``origin``.
     """
@@ -45,7 +45,7 @@ def merge_ticks(ticks: DataFrame, ticker_log: DataFrame) -> tuple[DataFrame, Dat
     raw_if_rejected = {name: F.when(~is_tick, F.col(name)) for name in ("msg_key", "msg_value")}
     fresh = materialize(decode_tickers(not_archived(ticker_log, ticks)).withColumns(raw_if_rejected))
     added = fresh.where(is_tick).select(*ticks.columns, F.lit("log").alias("origin"))
-    merged = ticks.distinct().withColumn("origin", F.lit("archive")).unionByName(added)
+    merged = ticks.withColumn("origin", F.lit("archive")).unionByName(added)
     event_date = F.when(is_time(), utc_date("event_time_ms")).alias("event_date")
     return merged.select(*ticks.columns, event_date, "origin"), fresh.where(~is_tick).select(*ticker_log.columns)
 

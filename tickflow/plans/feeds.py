@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import frames, quality, tick_scans
 from tickflow.operators.blocks import TickBlocks
-from tickflow.sinks.tables import store, store_by_date, with_date
+from tickflow.sinks.tables import KeyedTable, read_stored, store_by_date, with_date
 from tickflow.sources.tables import read_table, read_tables
 from tickflow.storage import scratch_folder
 
@@ -15,9 +15,15 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set aside in ``quarantined_frames`` every raw frame that cannot be normalised, with the reason."""
+    """Set aside in ``quarantined_frames`` every raw frame that cannot be normalised, with the reason.
+
+    The frames of earlier captures stay, also those of the same day.
+    """
     rejected = with_date(frames.rejected(_frames(spark, data_dir)), "received_at")
-    return store(rejected, f"{output or scratch_folder(spark)}/quarantined_frames", "date").drop("payload", "date")
+    path = f"{output or scratch_folder(spark)}/quarantined_frames"
+    # Each capture may count from 0 again, so a frame is known by its arrival as well as its position.
+    KeyedTable(path, ["exchange", "seq", "received_at"], ["reason"], "date").upsert(rejected)
+    return read_stored(spark, path, rejected.schema).drop("payload", "date")
 
 
 def frame_routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

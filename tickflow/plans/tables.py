@@ -29,15 +29,16 @@ def archive_republish(spark: SparkSession, data_dir: str, output: str | None = N
 def tick_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the tick archive and the ticker log into ``ticks``, where each feed position is stored once.
 
-    New log rows that are no ticks go to ``rejected_ticks`` unchanged.
+    New log rows that are no ticks go to ``rejected_ticks`` unchanged. Only the dates that gain or change a row
+    are rewritten.
     """
     output = output or scratch_folder(spark)
     merged, rejected = archive.merge_ticks(*read_tables(spark, data_dir, "ticks", "ticker_log"))
     table = KeyedTable(f"{output}/ticks", ["seq"], ["is_archived", "received_at"], "event_date")
     ranked = merged.withColumn("is_archived", F.col("origin") == "archive")
-    table.upsert(clustered(ranked, "event_date", "seq"))
+    table.upsert(clustered(table.news(ranked).distinct(), "event_date", "seq"))
     quarantine = KeyedTable(f"{output}/rejected_ticks", ["seq"], ["received_at"], "date")
-    quarantine.upsert(with_date(rejected, "received_at"))
+    quarantine.upsert(quarantine.news(with_date(rejected, "received_at")))
     return read_stored(spark, table.path, merged.schema)
 
 

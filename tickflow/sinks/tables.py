@@ -73,11 +73,27 @@ class KeyedTable:
     version: Sequence[str]
     partition: str
 
+    def _partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions as text, which can also name a date that Python's dates do not reach."""
+        return [name for (name,) in rows.select(F.col(self.partition).cast("string")).distinct().collect()]
+
+    def _within(self, names: list[str | None]) -> Column:
+        partition = F.col(self.partition).cast("string")
+        return partition.isin(names) | (partition.isNull() & F.lit(None in names))
+
     def touched_by(self, rows: DataFrame) -> Column:
         """A filter for the partitions in which ``rows`` fall, by which a scan skips all others."""
-        values = rows.select(self.partition).distinct().toArrow()[0].to_pylist()
-        partition = F.col(self.partition)
-        return partition.isin(values) | (partition.isNull() & F.lit(None in values))
+        return self._within(self._partitions_of(rows))
+
+    def news(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks or holds in an older version. Only keys and versions are compared."""
+        if not storage.exists(rows.sparkSession, self.path):
+            return rows
+        version = F.struct(*self.version)
+        stored = read_stored(rows.sparkSession, self.path, rows.schema).select(*self.key, version.alias("stored"))
+        compared = rows.select(*self.key, version.alias("offered")).join(stored, list(self.key), "left")
+        keys = compared.where(F.col("stored").isNull() | (F.col("offered") > F.col("stored"))).select(*self.key)
+        return rows.join(storage.materialize(keys), list(self.key), "left_semi")
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge rows, at most one per key, into the table, rewriting only the partitions they touch."""
@@ -94,8 +110,10 @@ class KeyedTable:
         pending = f"{self.path}/_pending/upserts"
         with storage.folder_kept_on_failure(spark, pending) as saved:
             changes.write.parquet(f"{saved}/changes")
+            if not (touched := self._partitions_of(read(f"{saved}/changes"))):
+                return
             unapplied = spark.read.schema(changes.schema).parquet(pending, recursiveFileLookup=True)
-            known = read(self.path).unionByName(unapplied).where(self.touched_by(read(f"{saved}/changes")))
+            known = read(self.path).unionByName(unapplied).where(self._within(touched))
             newest_rows(known, self.key, self.version).write.parquet(f"{saved}/merged")
             merged = clustered(read(f"{saved}/merged"), self.partition, *self.version)
             write_partitions(merged, self.path, self.partition)

@@ -19,6 +19,8 @@ CORRUPTED = sorted(
         for skip in (0, 1)
         for stray in (b"", *(bytes([byte]) for byte in b"\"{}[],:\\0 x'\n\xff"))
     }
+    | {MESSAGE + closing for closing in (b",null]} junk", b',null],"end":0} junk', b"]}", b',null],"x":[1')}
+    | {b'{"a": "x", "inner": {"b": "text"}, "k": 1, "k": 2, "n": 7}', b'{"n": "text", "k": 1, "k": 2}'}
 )
 
 

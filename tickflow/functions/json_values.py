@@ -5,9 +5,10 @@ Such fields are parsed as variants, which tell an absent key (SQL null) from a J
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
+_SEAL = "_seal"
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 
@@ -22,14 +23,19 @@ def with_json_object(rows: DataFrame, payload: str, schema: StructType, name: st
 
     A field of the wrong type is null and leaves the others intact.
     """
-    # Spark stops reading after the first value. Inside an array, whatever trails it has to parse too.
-    text = F.concat(F.lit('{"values":['), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]}"))
-    wrapper = StructType().add("values", ArrayType(schema)).add("faulty", "string")
+    # Spark stops reading after the first value. Inside an array, whatever trails it has to parse too. The array ends
+    # with the payload's hash, which no payload can contain, so one that closes the array by itself is found out.
+    body, seal = F.try_validate_utf8(F.col(payload).cast("string")), F.xxhash64(payload)
+    text = F.concat(F.lit('{"values":['), body, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]}"))
+    sealed = StructType([*schema, StructField(_SEAL, LongType())])
+    wrapper = StructType().add("values", ArrayType(sealed)).add("faulty", "string")
     parsed = rows.withColumn(name, evaluated_once(F.from_json(text, wrapper, _STRICT)))
-    # It also reads on after any fault in a field, so the few faulty texts have their syntax checked apart.
-    is_well_formed = F.expr(f"{name}.faulty IS NULL OR try_parse_json({name}.faulty) IS NOT NULL")
-    values = F.col(f"{name}.values")
-    return parsed.withColumn(name, F.when((F.size(values) == 2) & is_well_formed, F.get(values, 0)))
+    # It also reads on after any fault in a field, so the few faulty texts are read again for their syntax alone.
+    values, faulty = F.col(f"{name}.values"), F.col(f"{name}.faulty")
+    syntax = F.from_json(faulty, StructType().add("absent", "long").add("faulty", "string"), _STRICT)
+    is_alone = (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == seal)
+    is_well_formed = faulty.isNull() | syntax["faulty"].isNull()
+    return parsed.withColumn(name, F.when(is_alone & is_well_formed, F.get(values, 0).dropFields(_SEAL)))
 
 
 def to_json_object(*fields: Column | str) -> Column:

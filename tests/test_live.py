@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import rows_of
 from tests.samples import at, candle, logged, ms, tick
-from tickflow import session
+from tickflow import session, storage
 from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.topics import Topic
 from tickflow.streaming import alerts, boards, detection, ingest, windows
@@ -65,6 +65,43 @@ def test_events_allow_thirty_seconds_of_lateness_and_are_reported(feed, tmp_path
     assert [event["last_price"] for event in report["newest_events"]] == [102]
 
 
+def test_decisions_wait_for_both_feeds_and_the_parsed_messages_are_kept(feed):
+    job = detection.decide_spikes
+    run = feed.deliver(job, spike(0) + clock(91), [candle(1, 5, 3.0), candle(2, 179, 1.0)])
+    assert run.table("spike_decisions").isEmpty()
+    run = feed.deliver(job, [], [candle(3, 15, 7.0), candle(4, 181, 1.0)])
+    decided = rows_of(run.table("spike_decisions"), "candle_window_start", "vol_10s", "baseline_vol_1m", "is_spike")
+    assert decided == [(at(0), 3, 10, True), (at(10), 7, 10, True)]
+    assert rows_of(run.table("parsed_tickers"), "event_ts", "price") == [(at(0), 100), (at(1), 101), (at(91), 1)]
+    assert rows_of(run.table("parsed_candles"), "seq", "candle_acc_trade_volume") == [(1, 3), (2, 1), (3, 7), (4, 1)]
+
+
+def test_a_tick_from_the_future_is_diverted_and_late_ones_are_reported(feed, tmp_path):
+    job = detection.compare_returns
+    feed.deliver(job, [tick(1, 0, 1.0), tick(2, 86_400, 9.0, received_at=at(1))])
+    feed.deliver(job, [tick(3, 60, 2.0), tick(4, 3600, 3.0)])
+    assert not any(tmp_path.glob("dropped/*.json"))
+    run = feed.deliver(job, [tick(5, 120, 4.0, received_at=at(3601))])
+    assert rows_of(run.table("minute_closes"), "minute_ts", "close_price") == [(at(0), 1), (at(60), 2), (at(3600), 3)]
+    assert rows_of(run.table("ahead_of_time_1"), "seq") == [(2,)]
+    assert [json.loads(path.read_text())["dropped_rows"] for path in tmp_path.glob("dropped/*.json")] == [1, 1]
+
+
+def test_the_console_shows_only_the_chosen_output(spark, feed, tmp_path):
+    jvm = spark._jvm
+    printed = jvm.java.io.ByteArrayOutputStream()
+    console = getattr(getattr(jvm.scala, "Console$"), "MODULE$")
+    usual = console.out()
+    console.setOutDirect(jvm.java.io.PrintStream(printed))
+    try:
+        ticks = [tick(1, 0, 123.5), tick(2, 1, 678.5, received_at=at(100))]
+        feed.deliver(windows.build_on_time_bars, ticks, console_rows=5, console_output="late_ticks")
+    finally:
+        console.setOutDirect(usual)
+    assert "678.5" in printed.toString() and "123.5" not in printed.toString()
+    assert [path.name for path in tmp_path.glob("checkpoints/*_console")] == ["late_ticks_console"]
+
+
 def test_candidates_do_not_wait_for_candles_and_state_is_evicted(spark, feed, tmp_path):
     job = detection.publish_spike_topics
     run = feed.deliver(job, spike(0) + clock(41), [])
@@ -147,6 +184,31 @@ def test_a_replay_in_small_batches_waits_for_its_last_file(feed, tmp_path):
     assert len(list(tmp_path.glob("checkpoints/spike_matches/commits/[0-9]*"))) > 4
 
 
+def test_the_state_of_a_long_replay_does_not_grow_and_a_crash_loses_nothing(spark, feed, tmp_path, monkeypatch):
+    def replay(ticks):
+        return feed.deliver(alerts.raise_alerts, ticks, mode=Mode.REPLAY, max_files_per_batch=1)
+
+    def move_twice_then_die(*arguments):
+        if len(list(tmp_path.glob("checkpoints/*/*/*/released/*"))) == 2:
+            raise OSError("stopped")
+        move(*arguments)
+
+    # Each file reaches over the whole log, so no window could close before the last one if they were read in turn.
+    ticks, move = [row for window in range(40) for row in spike(10 * window)], storage.move
+    samples.add_file(tmp_path, "ticker_log", [logged(row) for row in ticks[::2]])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(storage, "move", move_twice_then_die)
+        replay(ticks[1::2])
+    run = replay([])
+    assert rows_of(run.table("spikes"), "start_ms") == [(ms(10 * window),) for window in range(40)]
+
+    checkpoint = tmp_path / "checkpoints" / "spikes"
+    with session.defaults(spark, spark_defaults(spark, run.settings)):
+        reader = spark.read.format("statestore")
+        batches = [path.name for path in checkpoint.glob("commits/[0-9]*")]
+        assert max(reader.option("batchId", batch).load(str(checkpoint)).count() for batch in batches) <= 16
+
+
 def test_a_replay_with_bounded_disorder_emits_early_and_refuses_to_lose_rows(feed):
     def replay(ticks):
         bounded = {"mode": Mode.REPLAY, "replay_disorder_ms": 600_000, "more_input": True}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import rows_of, run_sql
 from tests.samples import logged, tick
-from tickflow.functions.times import EARLIEST_MS, LATEST_MS, iso_text, utc_date
+from tickflow.functions.times import CALENDAR_MS, iso_text, utc_date
 from tickflow.operators.messages import ticker_table
 from tickflow.operators.quality import minute_stamp_problems
 from tickflow.plans.tables import archive_republish
@@ -34,7 +34,7 @@ def test_republished_messages_parse_back_to_the_archive(spark, data_dir):
 
 def test_iso_text_and_date_agree_with_python(spark):
     skipped_by_summer_time = 1_741_487_400_000
-    times = [EARLIEST_MS, -1, 0, 10, samples.ms(-0.001), samples.ms(0), skipped_by_summer_time, LATEST_MS]
+    times = [CALENDAR_MS[0], -1, 0, 10, samples.ms(-0.001), samples.ms(0), skipped_by_summer_time, CALENDAR_MS[1]]
     converted = spark.range(1).select(F.explode(F.lit(times)).alias("ms"))
     converted = converted.withColumns({"text": iso_text("ms"), "date": utc_date("ms")})
     expected = [(time, samples.instant(time).isoformat(), samples.instant(time).date()) for time in times]
@@ -54,7 +54,7 @@ def test_a_bad_field_leaves_the_others_intact(spark):
     assert rows_of(decoded, "seq", "market", "price", "event_ts", "usable") == [
         (0, "USDT-AAA", None, samples.at(0), False),
         (1, "USDT-AAA", None, samples.at(0), False),
-        (2, "USDT-AAA", 2.0, None, False),
+        (2, "USDT-AAA", 2.0, None, True),
         (3, "USDT-AAA", 3.0, None, False),
         (4, None, None, None, False),
     ]

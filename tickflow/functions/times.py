@@ -11,9 +11,12 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# The first and last millisecond of the years 1 to 9999, which timestamps and ISO text can both hold.
-EARLIEST_MS = -62_135_596_800_000
-LATEST_MS = 253_402_300_799_999
+# The times that windows are made of: half the range of a timestamp, since a replay's watermark needs the other half.
+# They reach far enough to take in a present-day time that was sent in microseconds.
+EARLIEST_MS = -500_000_000_000_000
+LATEST_MS = 4_100_000_000_000_000
+# The first and last millisecond of the years 1 to 9999, which ISO text can hold.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def duration(span_ms: int) -> str:
@@ -22,7 +25,7 @@ def duration(span_ms: int) -> str:
 
 
 def is_time(ms: ColumnOrName = "event_time_ms") -> Column:
-    """Whether a value is present and within the calendar, so that no conversion of it can overflow."""
+    """Whether a value is present and small enough that no window or timestamp made of it can overflow."""
     return column(ms).between(EARLIEST_MS, LATEST_MS)
 
 
@@ -41,9 +44,19 @@ def steps(first_ms: Column, last_ms: Column, step_ms: int) -> Column:
     return F.explode(F.sequence(first_ms, last_ms, F.lit(step_ms).cast("bigint")))
 
 
+def timestamp_or_null(ms: ColumnOrName) -> Column:
+    """Milliseconds as a timestamp, or null if no timestamp can hold them."""
+    return F.timestamp_micros(F.try_multiply(column(ms), F.lit(1000)))
+
+
+def nearest_time(ms: ColumnOrName) -> Column:
+    """Any integer, held within the times that windows are made of."""
+    return F.least(F.greatest(ms, F.lit(EARLIEST_MS)), F.lit(LATEST_MS))
+
+
 def state_clock(ms: ColumnOrName) -> Column:
-    """A timestamp for a watermark on single rows, of which Spark drops any that is not after the epoch."""
-    return F.timestamp_millis(F.greatest(ms, F.lit(1)))
+    """A timestamp for a watermark on single rows, made of any integer. Spark drops those not after the epoch."""
+    return F.timestamp_millis(F.greatest(nearest_time(ms), F.lit(1)))
 
 
 def utc_date(ms: ColumnOrName) -> Column:
@@ -53,7 +66,7 @@ def utc_date(ms: ColumnOrName) -> Column:
 def iso_text(ms: ColumnOrName) -> Column:
     """UTC text such as ``2025-03-01T01:59:11.480000+00:00``, without the fraction when it is zero."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("MILLISECOND", F.when(is_time(ms), column(ms)), epoch)
+    wall_clock = F.timestamp_add("MILLISECOND", F.when(column(ms).between(*CALENDAR_MS), column(ms)), epoch)
     to_the_second = F.replace(F.substring(wall_clock.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
     millis = F.pmod(ms, F.lit(SECOND_MS))
     fraction = F.concat(F.lit("."), F.lpad((millis * 1000).cast("string"), 6, "0"))

@@ -27,12 +27,9 @@ def window_bounds(prefix: str = "window") -> list[Column]:
     return [F.col("window.start").alias(f"{prefix}_start"), F.col("window.end").alias(f"{prefix}_end")]
 
 
-def windowed_bars(
-    ticks: DataFrame, keys: Sequence[str], span_ms: int = BAR_MS, slide_ms: int | None = None
-) -> DataFrame:
-    """Price bars per key and ``window``, a column by which a stream can close them."""
-    window = F.window("event_ts", duration(span_ms), duration(slide_ms or span_ms))
-    return with_moves(ticks.groupBy(*keys, window).agg(*price_aggregates(None if slide_ms else span_ms)))
+def windowed_bars(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """10-second price bars per key and ``window``, a column by which a stream can close them."""
+    return with_moves(ticks.groupBy(*keys, F.window("event_ts", duration(BAR_MS))).agg(*price_aggregates(BAR_MS)))
 
 
 def _bars_with_volume(ticks: DataFrame, candles: DataFrame, keys: Sequence[str]) -> DataFrame:

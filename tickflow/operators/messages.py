@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.functions.json_values import to_json_object, with_json_object
-from tickflow.functions.times import MINUTE_MS, floor_ms, is_time, iso_text, span_start
+from tickflow.functions.times import MINUTE_MS, floor_ms, is_time, iso_text, timestamp_or_null
 from tickflow.functions.values import all_present, finite
 from tickflow.sources.schemas import (
     CANDLE_MESSAGE,
@@ -58,23 +58,24 @@ def with_event_ts(messages: DataFrame) -> DataFrame:
 
 def ticker_table(log: DataFrame) -> DataFrame:
     """Every row of the ticker log as typed columns; ``usable`` marks those with a time and a price."""
-    time_ms = F.when(is_time(), F.col("event_time_ms"))
+    minute_ms = F.try_subtract("event_time_ms", F.pmod("event_time_ms", F.lit(MINUTE_MS)))
     return decode_tickers(log).select(
         "seq",
         key_text().alias("market_key"),
         *INSTRUMENT,
         *TICKER_VALUES,
         "event_time_ms",
-        F.timestamp_millis(time_ms).alias("event_ts"),
-        span_start(time_ms, MINUTE_MS).alias("minute_ts"),
-        (time_ms.isNotNull() & all_present("price")).alias("usable"),
+        timestamp_or_null("event_time_ms").alias("event_ts"),
+        timestamp_or_null(minute_ms).alias("minute_ts"),
+        all_present("event_time_ms", "price").alias("usable"),
     )
 
 
 def candle_table(log: DataFrame) -> DataFrame:
-    """The candle log's messages that have an event time, as typed columns."""
-    candles = with_event_ts(decode_candles(log))
-    return candles.select("seq", "exchange", "candle_type", "market", "asset", *CANDLE_VALUES, "event_ts")
+    """The candle log's messages that have an event time, as typed columns. One beyond all timestamps is null."""
+    candles = decode_candles(log).where(all_present("event_time_ms"))
+    event_ts = timestamp_or_null("event_time_ms").alias("event_ts")
+    return candles.select("seq", "exchange", "candle_type", "market", "asset", *CANDLE_VALUES, event_ts)
 
 
 def with_time_texts(ticks: DataFrame) -> DataFrame:

@@ -35,6 +35,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return sum(files.getContentSummary(match.getPath()).getLength() for match in files.globStatus(location) or ())
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a pattern names."""
+    files, location = _locate(spark, pattern)
+    return [match.getPath().toString() for match in files.globStatus(location) or ()]
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def scheme(spark: SparkSession, path: str) -> str:
     """The kind of file system behind a path, such as ``file``, ``hdfs`` or ``s3a``."""
     return _locate(spark, path)[0].getUri().getScheme()

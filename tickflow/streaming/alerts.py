@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickflow.functions.symbols import BINANCE, UPBIT, is_paired, market_base, paired_exchange
-from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration, state_clock
-from tickflow.functions.values import all_present
+from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration, nearest_time
 from tickflow.operators.bars import start_as
 from tickflow.operators.detectors import windowed_bars
 from tickflow.rules import BAR_LATENESS_MS, SPIKE_RETURN, is_spike
 from tickflow.sources.schemas import INTEGER, NUMBER, TEXT, record
 from tickflow.sources.topics import Topic
-from tickflow.streaming.inputs import priced_stream, tick_stream
+from tickflow.streaming.inputs import market_stream, priced_stream
+from tickflow.streaming.replay import CLOCK_SHIFT_MS
 from tickflow.streaming.run import StreamRun
 
 _ALERT = record(market=TEXT, start_ms=INTEGER, return_10s=NUMBER, alert_number=INTEGER, n_suppressed_before=INTEGER)
@@ -61,7 +61,8 @@ def raise_alerts(
     Only an alert starts a cooldown; the spikes that it suppresses are counted in the next alert.
     """
     ticks = run.watermarked(priced_stream(run, tickers), lateness_ms)
-    run.append("spikes", _spikes(ticks, threshold).drop("window"))
+    spikes = _spikes(ticks, threshold).drop("window")
+    run.append("spikes", spikes.withColumn("start_ms", F.col("start_ms") - run.clock_shift_ms))
     by_market = run.read_appended("spikes").groupBy("market")
     alerts = by_market.applyInPandasWithState(
         lambda key, spikes, state: _cool_down(key[0], spikes, state, cooldown_ms),
@@ -122,7 +123,7 @@ def match_exchange_spikes(
 ) -> None:
     """Append to ``spike_matches`` which exchange spiked first on an asset, or that a spike stayed local."""
     ticks = run.watermarked(priced_stream(run, tickers), lateness_ms)
-    run.append("spike_matches", match_spikes(ticks, max_gap_ms, threshold))
+    run.append("spike_matches", run.real_times(match_spikes(ticks, max_gap_ms, threshold)))
     run.wait()
 
 
@@ -132,9 +133,9 @@ def _watch(market: str, activity: Iterator[pd.DataFrame], state: GroupState, max
     windows = pd.concat(activity).sort_values("first_ms")
     first_ms, last_ms = windows["first_ms"].to_numpy(), windows["last_ms"].to_numpy()
     last_seen_ms = np.append(state.get if state.exists else first_ms[0], last_ms[:-1])
-    resumed = first_ms - last_seen_ms > max_silence_ms
+    resumed = (first_ms - last_seen_ms).view(np.uint64) > max_silence_ms
     state.update((int(last_ms[-1]),))
-    state.setTimeoutTimestamp(int(last_ms[-1]) + max_silence_ms)
+    state.setTimeoutTimestamp(int(windows["clock_ms"].max()) + max_silence_ms)
     return pd.DataFrame({"market": market, "last_seen_ms": last_seen_ms[resumed], "resumed_ms": first_ms[resumed]})
 
 
@@ -146,15 +147,21 @@ def watch_silent_markets(
     One row is written as soon as the other markets' clock shows the silence, and another, with
     ``resumed_ms``, when the market comes back. ``activity`` has each market's first and last time per window.
     """
-    ticks = run.watermarked(tick_stream(run, tickers, "market").where(all_present("market")), lateness_ms)
-    # No silence fits inside a window that is half as long.
-    windows = ticks.groupBy("market", F.window("event_ts", duration(max_silence_ms // 2)))
+    event_ts = F.timestamp_millis(nearest_time("event_time_ms"))
+    ticks = run.watermarked(market_stream(run, tickers).withColumn("event_ts", event_ts), lateness_ms)
+    # No silence fits inside a window that is half as long. Times beyond all windows are kept apart by their slot.
+    window_ms = max_silence_ms // 2
+    slot = F.expr(f"event_time_ms div {window_ms}").alias("slot")
+    windows = ticks.groupBy("market", F.window("event_ts", duration(window_ms)), slot)
     activity = windows.agg(F.min("event_time_ms").alias("first_ms"), F.max("event_time_ms").alias("last_ms"))
-    run.append("activity", activity.drop("window"))
-
-    # Finished windows arrive in time order, so the second stage has no lateness to allow.
-    finished = run.read_appended("activity").withColumn("event_ts", state_clock("last_ms"))
-    by_market = finished.withWatermark("event_ts", duration(0)).groupBy("market")
+    run.append("activity", activity.drop("window", "slot"))
+
+    # Finished windows arrive in time order, so the second stage has no lateness to allow. Its clock may lie beyond
+    # the timestamps of pandas, so Python gets it as a number.
+    clock = F.timestamp_millis(nearest_time("last_ms") + CLOCK_SHIFT_MS)
+    finished = run.read_appended("activity").withColumn("clock", clock).withWatermark("clock", duration(0))
+    clock_ms = F.unix_millis("clock").alias("clock_ms", metadata=finished.schema["clock"].metadata)
+    by_market = finished.select("market", "first_ms", "last_ms", clock_ms).groupBy("market")
     alarms = by_market.applyInPandasWithState(
         lambda key, rows, state: iter([_watch(key[0], rows, state, max_silence_ms)]),
         outputStructType="market string, last_seen_ms bigint, resumed_ms bigint",

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
+from tickflow.functions.values import is_positive
 from tickflow.operators.detectors import minute_closes
 from tickflow.rules import CLOSE_LATENESS_MS
 from tickflow.sinks.tables import with_hour
 from tickflow.sources.schemas import TICKER_VALUES
 from tickflow.sources.topics import Topic
-from tickflow.streaming.inputs import priced_stream, tick_stream
+from tickflow.streaming.inputs import market_stream, tick_stream
 from tickflow.streaming.run import StreamRun
 
 
-def upsert_minute_closes(run: StreamRun, ticks: DataFrame, lateness_ms: int) -> None:
-    """Declare the output ``minute_closes``. It is divided by hour, so a micro-batch rewrites little of it."""
-    closes = minute_closes(run.watermarked(ticks, lateness_ms, closes_windows=False)).select(
+def upsert_minute_closes(run: StreamRun, ticks: DataFrame) -> None:
+    """Declare ``minute_closes`` of watermarked ticks. It is divided by hour, so a micro-batch rewrites little of it."""
+    closes = minute_closes(ticks).select(
         "exchange",
         "asset",
         F.col("window.start").alias("minute_ts"),
@@ -24,12 +25,13 @@ def upsert_minute_closes(run: StreamRun, ticks: DataFrame, lateness_ms: int) ->
         "close_seq",
     )
     key, version = ["exchange", "asset", "minute_ts"], ["close_time_ms", "close_seq"]
-    run.upsert("minute_closes", with_hour(closes, "minute_ts"), key, version, "hour_ms")
+    run.upsert("minute_closes", with_hour(run.real_times(closes), "minute_ts"), key, version, "hour_ms")
 
 
 def track_minute_closes(run: StreamRun, tickers: Topic, lateness_ms: int = CLOSE_LATENESS_MS) -> None:
     """Keep in ``minute_closes`` the running close of every exchange, asset and minute."""
-    upsert_minute_closes(run, tick_stream(run, tickers, "exchange", "asset", "price"), lateness_ms)
+    ticks = tick_stream(run, tickers, "exchange", "asset", "price")
+    upsert_minute_closes(run, run.watermarked(ticks, lateness_ms, closes_windows=False))
     run.wait()
 
 
@@ -38,7 +40,7 @@ def track_latest_quotes(run: StreamRun, tickers: Topic, buckets: int = 4) -> Non
 
     The state is one row per market. The table is divided into ``buckets``, which must never change.
     """
-    ticks = priced_stream(run, tickers, "exchange", "acc_vol_24h", "signed_change_rate")
+    ticks = market_stream(run, tickers, "exchange", *TICKER_VALUES).where(is_positive("price"))
     newest = F.max(F.struct(*EVENT_ORDER, "exchange", *TICKER_VALUES))
     quotes = ticks.groupBy("market").agg(
         *(newest[name].alias(name) for name in ("seq", "exchange", *TICKER_VALUES, "event_time_ms")),

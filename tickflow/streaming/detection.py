@@ -66,7 +66,7 @@ def decide_spikes(
         parsed_candles=candle_stream(run, candles, "market", "asset", VOLUME, NOTIONAL),
     )
     ticks, volumes = run.watermarked(ticks, window_lateness_ms), run.watermarked(volumes, baseline_lateness_ms)
-    run.append("spike_decisions", detectors.spike_decisions(ticks, volumes, threshold, ratio))
+    run.append("spike_decisions", run.real_times(detectors.spike_decisions(ticks, volumes, threshold, ratio)))
     run.wait()
 
 
@@ -108,8 +108,8 @@ def emit_spike_events(
         log.info("%s", text)
 
     ticks, volumes = run.watermarked(ticks, ticker_lateness_ms), run.watermarked(volumes, candle_lateness_ms)
-    events = detectors.spike_events(ticks, volumes, rule).withColumn("event_created_at", F.current_timestamp())
-    run.append_batches("spike_events", events, report=report)
+    events = run.real_times(detectors.spike_events(ticks, volumes, rule))
+    run.append_batches("spike_events", events.withColumn("event_created_at", F.current_timestamp()), report=report)
     run.wait()
 
 
@@ -141,11 +141,15 @@ def publish_spike_topics(
     baseline_lateness_ms: int = BASELINE_LATENESS_MS,
 ) -> None:
     """Publish spike ``candidates`` from the tickers alone, and ``decisions`` once the minute's candles are in."""
-    ticks = run.watermarked(tick_stream(run, tickers, "market", "asset", "price"), window_lateness_ms)
-    volumes = candle_stream(run, candles, "market", "asset", VOLUME, NOTIONAL)
-    outcomes = detectors.candidate_outcomes(ticks, run.watermarked(volumes, baseline_lateness_ms), threshold, ratio)
-    run.publish("candidates", _spike_messages(detectors.spike_candidates(ticks, threshold), CANDIDATE_TOPIC))
-    run.publish("decisions", _spike_messages(outcomes, DECISION_TOPIC))
+    ticks, volumes = run.parsed_once(
+        parsed_tickers=tick_stream(run, tickers, "market", "asset", "price"),
+        parsed_candles=candle_stream(run, candles, "market", "asset", VOLUME, NOTIONAL),
+    )
+    ticks, volumes = run.watermarked(ticks, window_lateness_ms), run.watermarked(volumes, baseline_lateness_ms)
+    candidates = detectors.spike_candidates(ticks, threshold)
+    outcomes = detectors.candidate_outcomes(ticks, volumes, threshold, ratio)
+    run.publish("candidates", _spike_messages(run.real_times(candidates), CANDIDATE_TOPIC))
+    run.publish("decisions", _spike_messages(run.real_times(outcomes), DECISION_TOPIC))
     run.wait()
 
 
@@ -154,9 +158,10 @@ def compare_returns(run: StreamRun, tickers: Topic, lateness_ms: int = CLOSE_LAT
 
     The running closes are kept in ``minute_closes``. When live, reading starts at the latest message.
     """
-    ticks = tick_stream(run, tickers, "exchange", "asset", "price", live_start=Start.LATEST)
-    upsert_minute_closes(run, ticks, lateness_ms)
-    run.append("return_gaps", detectors.return_gaps(run.watermarked(ticks, lateness_ms)))
+    parsed = tick_stream(run, tickers, "exchange", "asset", "price", live_start=Start.LATEST)
+    ticks = run.watermarked(*run.parsed_once(parsed_tickers=parsed), lateness_ms)
+    upsert_minute_closes(run, ticks)
+    run.append("return_gaps", run.real_times(detectors.return_gaps(ticks)))
     run.wait()
 
 
@@ -171,5 +176,5 @@ def compare_raw_feeds(
         publish_feeds(run, {UPBIT: upbit_frames, BINANCE: binance_frames})
         published = run.read_published("messages", TICKER_TOPIC)
         ticks = with_event_ts(decode_tickers(published, ("exchange", "asset", "price")))
-        run.append("return_gaps", detectors.return_gaps(run.watermarked(ticks, lateness_ms)))
+        run.append("return_gaps", run.real_times(detectors.return_gaps(run.watermarked(ticks, lateness_ms))))
         run.wait()

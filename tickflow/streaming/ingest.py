@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.symbols import BINANCE, UPBIT
 from tickflow.functions.times import HOUR_MS, state_clock
-from tickflow.functions.values import all_present
 from tickflow.operators import frames as raw
 from tickflow.operators.messages import candle_table, ticker_table
 from tickflow.sources.schemas import INSTRUMENT, TABLES, TICKER_VALUES
 from tickflow.sources.topics import Topic
-from tickflow.streaming.inputs import tick_stream
+from tickflow.streaming.inputs import market_stream
 from tickflow.streaming.run import StreamRun
 
 
@@ -61,10 +60,11 @@ def deduplicate_ticks(run: StreamRun, tickers: Topic, lateness_ms: int = HOUR_MS
 
     A tick is remembered for ``lateness_ms``. A copy that comes later than that is dropped as late.
     """
-    ticks = tick_stream(run, tickers, *INSTRUMENT, *TICKER_VALUES).where(all_present("market"))
+    ticks = market_stream(run, tickers, "exchange", "asset", *TICKER_VALUES)
     # State keys are compared bit by bit; adding zero turns -0.0 into 0.0.
     values = [(F.col(name) + 0.0).alias(name) for name in TICKER_VALUES]
-    keys = ticks.select(*INSTRUMENT, "event_time_ms", *values, state_clock("event_time_ms").alias("event_ts"))
-    distinct = run.watermarked(keys, lateness_ms, closes_windows=False).dropDuplicates()
+    clock = state_clock("event_time_ms").alias("event_ts")
+    timed = ticks.select(*INSTRUMENT, "event_time_ms", *values, clock, "received_at")
+    distinct = run.watermarked(timed, lateness_ms, closes_windows=False).drop("received_at").dropDuplicates()
     run.append("distinct_ticks", distinct.drop("event_ts"))
     run.wait()

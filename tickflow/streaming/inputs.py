@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tickflow.functions.values import all_present
 from tickflow.operators.bars import priced
 from tickflow.operators.messages import decode_candles, decode_tickers, with_event_ts
 from tickflow.sources.topics import Topic
@@ -10,17 +11,23 @@ from tickflow.streaming.settings import Start
 
 
 def tick_stream(run: StreamRun, topic: Topic, *fields: str, live_start: Start = Start.EARLIEST) -> DataFrame:
-    """The ticker messages that have an event time."""
+    """The ticker messages whose event time makes a timestamp, ``event_ts``."""
     decoded = decode_tickers(run.subscribe(topic, live_start), fields)
     return with_event_ts(decoded).drop("msg_key", "msg_value")
 
 
 def candle_stream(run: StreamRun, topic: Topic, *fields: str, live_start: Start = Start.EARLIEST) -> DataFrame:
-    """The candle messages that have an event time."""
+    """The candle messages whose event time makes a timestamp, ``event_ts``."""
     decoded = decode_candles(run.subscribe(topic, live_start), fields)
     return with_event_ts(decoded).drop("msg_key", "msg_value")
 
 
-def priced_stream(run: StreamRun, topic: Topic, *extra: str) -> DataFrame:
-    """The ticker messages with a market, an event time and a positive price."""
-    return priced(tick_stream(run, topic, "market", "price", *extra), "event_ts", "received_at", *extra)
+def market_stream(run: StreamRun, topic: Topic, *fields: str) -> DataFrame:
+    """The ticker messages with a market and any integer as their event time, for jobs that report it as it is."""
+    decoded = decode_tickers(run.subscribe(topic), ("market", *fields))
+    return decoded.where(all_present("market", "event_time_ms")).drop("msg_key", "msg_value")
+
+
+def priced_stream(run: StreamRun, topic: Topic) -> DataFrame:
+    """The ticker messages with a market, an ``event_ts`` and a positive price."""
+    return priced(tick_stream(run, topic, "market", "price"), "event_ts", "received_at")

@@ -1,20 +1,32 @@
 """Watermarks for replaying a stored log, which must lose no message and leave no window open.
 
-The watermark is held back while the log is read. A marker far in the future then closes all windows.
+A log that takes several micro-batches is sorted into periods of event time first, so that the watermark can follow
+it and evict state without any message being late. Otherwise the watermark is held back while the log is read.
+Either way, a marker far in the future then closes all windows.
 """
 
-from functools import cached_property
+import math
+import uuid
+from collections.abc import Iterator
+from functools import cached_property, reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickflow import storage
-from tickflow.functions.times import LATEST_MS, duration
+from tickflow.functions.times import DAY_MS, EARLIEST_MS, LATEST_MS, duration
 
-# More lateness than any two event times can differ by, and a time beyond even that.
-UNLIMITED_LATENESS_MS = 2 * LATEST_MS
-_END_OF_INPUT_MS = 4 * LATEST_MS
+# Spark's watermark starts in 1970, so a replay's clock runs ahead by enough whole days to put every time after that.
+CLOCK_SHIFT_MS = (1 - EARLIEST_MS // DAY_MS) * DAY_MS
+_LATEST_CLOCK_MS = LATEST_MS + CLOCK_SHIFT_MS
+# As much lateness as any two event times can differ by, and a time beyond even that.
+UNLIMITED_LATENESS_MS = _LATEST_CLOCK_MS
+_END_OF_INPUT_MS = 2 * _LATEST_CLOCK_MS + 366 * DAY_MS
+# By default Spark ignores a new file that is dated a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class IncompleteReplay(RuntimeError):
@@ -36,26 +48,86 @@ class EndMarker:
         return self._spark.readStream.text(self._folder).select(end.alias("event_ts"))
 
     def attach(self, rows: DataFrame, lateness_ms: int) -> DataFrame:
-        """``rows`` with a watermark that the marker will move past all of them.
-
-        Spark's watermark starts in 1970, so, as in a live run, earlier times count as no time at all.
-        """
+        """``rows`` with a watermark that the marker will move past all of them."""
         self.n_attached += 1
         marked = rows.unionByName(self._stream, allowMissingColumns=True)
         watermarked = marked.withWatermark("event_ts", duration(lateness_ms))
         # No filter is pushed below an observation, so none can remove the marker before the watermark sees it.
         counted = watermarked.observe(f"replayed_input_{self.n_attached}", F.count("*").alias("rows"))
-        return counted.where(F.unix_millis("event_ts").between(0, LATEST_MS))
+        return counted.where(F.unix_millis("event_ts") != _END_OF_INPUT_MS)
 
     def release(self) -> None:
         storage.write_text(self._spark, f"{self._folder}/marker", "end of input\n")
 
 
-def check_nothing_dropped(query: StreamingQuery) -> None:
-    """Raise if one of a query's recent micro-batches has dropped rows as late."""
-    for progress in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            raise IncompleteReplay(
-                f"{query.name} dropped late rows in batch {progress.batchId}: either its replay had already been"
-                " finished, or the log is further out of order than replay_disorder_ms; replay into a new output"
-            )
+class OrderedFeed:
+    """Takes in whole parsed logs, and hands them on to the replayed queries one period of event time at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._inputs: dict[str, StructType] = {}
+        self.writers: list[DataStreamWriter] = []
+
+    def is_chosen(self, wanted: bool) -> bool:
+        """Whether to go through this feed. A resumed replay keeps its first choice, which its checkpoints rest on."""
+        ordered, as_read = (f"{self._folder}/{choice}" for choice in ("in_time_order", "as_read"))
+        chosen = storage.exists(self._spark, ordered) or wanted and not storage.exists(self._spark, as_read)
+        storage.make_folder(self._spark, ordered if chosen else as_read)
+        return chosen
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """A stream of the same rows, which begins once ``writers`` have run and ``periods`` is iterated."""
+        folder = f"{self._folder}/in_time_order/{len(self._inputs)}"
+        self._inputs[folder] = rows.schema
+        writer = rows.writeStream.format("parquet").option("path", f"{folder}/parsed")
+        self.writers.append(writer.option("checkpointLocation", f"{folder}/checkpoint"))
+        storage.make_folder(self._spark, f"{folder}/released")
+        reader = self._spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+        return reader.parquet(f"{folder}/released")
+
+    def _read(self, folder: str, table: str, **options: bool) -> DataFrame:
+        return self._spark.read.schema(self._inputs[folder]).options(**options).parquet(f"{folder}/{table}")
+
+    def _timed(self, folder: str) -> DataFrame:
+        return self._read(folder, "parsed").withColumn("clock_ms", F.unix_millis("event_ts").cast("double"))
+
+    @cached_property
+    def _into_periods(self) -> Bucketizer:
+        """As many periods as the logs took micro-batches, with about equally many rows in each."""
+        commits = storage.matching(self._spark, f"{self._folder}/in_time_order/*/checkpoint/commits/[0-9]*")
+        n_periods = max((int(path.rpartition("/")[2]) + 1 for path in commits), default=1)
+        times = reduce(DataFrame.union, (self._timed(folder).select("clock_ms") for folder in self._inputs))
+        ends = times.approxQuantile("clock_ms", [(n + 1) / n_periods for n in range(n_periods)], 0.1 / n_periods)
+        splits = sorted({-math.inf, 0.0, *(end + 1 for end in ends), math.inf})
+        return Bucketizer(splits=splits, inputCol="clock_ms", outputCol="period")
+
+    def _waiting(self, folder: str) -> dict[int, str]:
+        """The folders of an input's periods that have not been handed on. An interrupted sort is begun anew."""
+        if not (finished := storage.matching(self._spark, f"{folder}/sorted/*/_SUCCESS")):
+            attempt = f"{folder}/sorted/{uuid.uuid4().hex}"
+            rows = self._into_periods.transform(self._timed(folder)).withColumn("period", F.col("period").cast("int"))
+            rows.drop("clock_ms").hint("rebalance", "period").write.partitionBy("period").parquet(attempt)
+            finished = [attempt]
+        paths = storage.matching(self._spark, f"{finished[0].removesuffix('/_SUCCESS')}/period=*")
+        return {int(path.rpartition("=")[2]): path for path in paths}
+
+    def periods(self) -> Iterator[int]:
+        """Hand on each remaining period in turn. The queries must catch up before the next is asked for."""
+        waiting = {folder: self._waiting(folder) for folder in self._inputs}
+        for period in sorted(set().union(*waiting.values())):
+            for folder, paths in waiting.items():
+                if period in paths:
+                    storage.move(self._spark, paths[period], f"{folder}/released/{period}")
+            yield period
+        for folder in self._inputs:
+            if self._read(folder, "parsed").count() > self._read(folder, "released", recursiveFileLookup=True).count():
+                raise IncompleteReplay("the log has grown since its replay began; replay into a new output")
+
+
+def dropped_rows(query: StreamingQuery) -> dict[int, int]:
+    """For each recent micro-batch that dropped rows as late, how many. Spark counts them after partial aggregation."""
+    counts = {
+        progress.batchId: sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        for progress in query.recentProgress
+    }
+    return {batch_id: count for batch_id, count in counts.items() if count}

@@ -1,10 +1,13 @@
 """The inputs, watermarks and outputs of one streaming job."""
 
+import json
+import logging
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickflow import session, storage
@@ -14,9 +17,19 @@ from tickflow.sinks.topics import to_kafka, to_log
 from tickflow.sources.schemas import PUBLISHED_LOG
 from tickflow.sources.tables import holds_json, skip_present_files, spread_for_parsing, stream_files
 from tickflow.sources.topics import KAFKA_PREFIX, Topic, from_kafka, kafka_servers
-from tickflow.streaming.replay import UNLIMITED_LATENESS_MS, EndMarker, check_nothing_dropped
+from tickflow.streaming.replay import (
+    ANY_FILE_AGE,
+    CLOCK_SHIFT_MS,
+    UNLIMITED_LATENESS_MS,
+    EndMarker,
+    IncompleteReplay,
+    OrderedFeed,
+    dropped_rows,
+)
 from tickflow.streaming.settings import Mode, Start, StreamSettings, partitions_for, spark_defaults
 
+logger = logging.getLogger(__name__)
+
 
 class StreamRun:
     """A job declares its named outputs here and then calls ``wait``. Each has its own checkpoint."""
@@ -27,12 +40,16 @@ class StreamRun:
         self._schemas: dict[str, StructType] = {}
         # Only a complete replay of files knows how much input there will be.
         self._input_bytes = 0 if settings.mode == Mode.REPLAY and not settings.more_input else math.inf
+        self._reported_drops: dict[str, int] = {}
+        self._n_watermarks = 0
+        self.clock_shift_ms = CLOCK_SHIFT_MS if settings.mode == Mode.REPLAY else 0
         self._begin_stage(0)
 
     def _begin_stage(self, number: int) -> None:
         self._stage = number
         self._writers: list[DataStreamWriter] = []
         self._end_marker = EndMarker(self.spark, f"{self.settings.checkpoint_folder}/end_of_stage_{number}")
+        self._feed = OrderedFeed(self.spark, f"{self.settings.checkpoint_folder}/input_of_stage_{number}")
         self._takes_several_batches = bool(self.settings.max_messages_per_batch)
 
     def path(self, name: str) -> str:
@@ -56,8 +73,7 @@ class StreamRun:
             if not options and replayed_bytes > self.settings.replay_batch_bytes:
                 options = {"maxBytesPerTrigger": self.settings.replay_batch_bytes}
             self._takes_several_batches |= bool(options)
-            # By default Spark ignores a new file that is dated a week before the newest it has seen.
-            options["maxFileAge"] = "36500d"
+            options |= ANY_FILE_AGE
         stream = stream_files(self.spark, path, schema, **options)
         if start == Start.LATEST:
             stream = skip_present_files(stream, path, f"{self.settings.checkpoint_folder}/start_of_{name}")
@@ -96,21 +112,43 @@ class StreamRun:
             self.wait()
 
     def watermarked(self, rows: DataFrame, lateness_ms: int, closes_windows: bool = True) -> DataFrame:
-        """Set the watermark on ``event_ts``. A replay ignores ``lateness_ms``.
+        """Set the watermark on ``event_ts``. Results with times from its windows must pass through ``real_times``.
+
+        A replay ignores ``lateness_ms``. Otherwise, a message stamped further than that ahead of its arrival would
+        make all punctual ones late, so it is diverted to ``ahead_of_time_1``, ``_2`` and so on, by watermark.
 
-        Outputs that do not wait for a window to close pass ``closes_windows=False``. Their state then
-        outlasts a replay, so that it can be continued.
+        Outputs that do not wait for a window to close pass ``closes_windows=False``. The end of a replay then
+        leaves their state as it is.
         """
         if self.settings.mode == Mode.REPLAY:
-            lateness_ms = self.settings.replay_disorder_ms or UNLIMITED_LATENESS_MS
-            if closes_windows:
-                return self._end_marker.attach(rows, lateness_ms)
+            return self._replayed(rows, closes_windows)
+        if "received_at" in rows.columns:
+            self._n_watermarks += 1
+            is_ahead = F.unix_millis("event_ts") - F.unix_millis("received_at") > lateness_ms
+            self.append(f"ahead_of_time_{self._n_watermarks}", rows.where(is_ahead))
+            rows = rows.where(~is_ahead)
+        return rows.withWatermark("event_ts", duration(lateness_ms))
+
+    def _replayed(self, rows: DataFrame, closes_windows: bool) -> DataFrame:
+        settings = self.settings
+        rows = rows.withColumn("event_ts", F.timestamp_millis(F.unix_millis("event_ts") + self.clock_shift_ms))
+        lateness_ms = settings.replay_disorder_ms or UNLIMITED_LATENESS_MS
+        may_sort = not settings.more_input and not settings.replay_disorder_ms
+        if self._feed.is_chosen(may_sort and self._takes_several_batches):
+            rows, lateness_ms = self._feed.attach(rows), 0
+        if closes_windows:
+            return self._end_marker.attach(rows, lateness_ms)
         return rows.withWatermark("event_ts", duration(lateness_ms))
 
+    def real_times(self, rows: DataFrame) -> DataFrame:
+        """Take all timestamp columns from the watermark's clock, which runs ahead in a replay, back to real time."""
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        return rows.withColumns({name: F.timestamp_millis(F.unix_millis(name) - self.clock_shift_ms) for name in times})
+
     def _add(self, name: str, rows: DataFrame, writer: DataStreamWriter, output_mode: str = "append") -> None:
         self._schemas[name] = rows.schema
         writers = {name: writer}
-        if self.settings.console_rows:
+        if self.settings.console_rows and self.settings.console_output in (None, name):
             console = rows.writeStream.format("console").options(numRows=self.settings.console_rows, truncate=False)
             writers[f"{name}_console"] = console
         job = self.settings.output.rstrip("/").rpartition("/")[2]
@@ -131,9 +169,15 @@ class StreamRun:
             self.append(name, rows)
         if self.settings.mode != Mode.REPLAY:
             return list(streams.values())
+        several_batches = self._takes_several_batches
         self.wait()
+        self._takes_several_batches = several_batches
         return [self._read_files(name, self.path(name), self._schemas[name], Start.EARLIEST, None) for name in streams]
 
+    def parsed_once(self, **streams: DataFrame) -> list[DataFrame]:
+        """For inputs that several outputs read: ``side_outputs`` in a replay, and else the streams as they are."""
+        return self.side_outputs(**streams) if self.settings.mode == Mode.REPLAY else list(streams.values())
+
     def append_batches(
         self,
         name: str,
@@ -176,15 +220,34 @@ class StreamRun:
 
     def wait(self) -> None:
         """Run the declared outputs until they end. If one fails, stop the others and raise its error."""
+        if self._feed.writers:
+            self._run_queries(self._feed.writers)
+            for _ in self._feed.periods():
+                self._run_queries(self._writers)
         if self._end_marker.n_attached and not self.settings.more_input:
             # Input that is spread over several batches goes first, or the marker would overtake it.
             if self._takes_several_batches:
-                self._run_queries()
+                self._run_queries(self._writers)
             self._end_marker.release()
-        self._run_queries()
+        self._run_queries(self._writers)
         self._begin_stage(self._stage + 1)
 
-    def _run_queries(self) -> None:
+    def _report_drops(self, query: StreamingQuery) -> None:
+        """Log each micro-batch that has dropped rows as late, and note it under ``dropped``. A replay ends there."""
+        for batch_id, count in dropped_rows(query).items():
+            if batch_id <= self._reported_drops.get(query.name, -1):
+                continue
+            self._reported_drops[query.name] = batch_id
+            text = json.dumps({"query": query.name, "batch_id": batch_id, "dropped_rows": count})
+            storage.write_text(self.spark, self.path(f"dropped/{query.name}-{batch_id:08d}.json"), text + "\n")
+            logger.warning("%s", text)
+            if self.settings.mode == Mode.REPLAY:
+                raise IncompleteReplay(
+                    f"{query.name} dropped late rows in batch {batch_id}: either its replay had already been"
+                    " finished, or the log is further out of order than replay_disorder_ms; replay into a new output"
+                )
+
+    def _run_queries(self, writers: list[DataStreamWriter]) -> None:
         mode = self.settings.mode
         interval = duration(self.settings.batch_interval_ms)
         trigger = {"processingTime": interval} if mode == Mode.LIVE else {"availableNow": True}
@@ -194,14 +257,13 @@ class StreamRun:
                 session.defaults(self.spark, spark_defaults(self.spark, self.settings)),
                 session.temporarily(self.spark, partitions_for(self.spark, self._input_bytes)),
             ):
-                for writer in self._writers:
+                for writer in writers:
                     running.append(writer.trigger(**trigger).start())
             while running:
                 for query in list(running):
                     if query.awaitTermination(1):
                         running.remove(query)
-                    if mode == Mode.REPLAY:
-                        check_nothing_dropped(query)
+                    self._report_drops(query)
         finally:
             for query in running:
                 query.stop()

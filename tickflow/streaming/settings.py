@@ -49,12 +49,13 @@ class StreamSettings:
     batch_interval_ms: int = _setting("the time from one live micro-batch to the next", 5_000)
     max_files_per_batch: int | None = _setting("how many input files a micro-batch may read", None)
     max_messages_per_batch: int | None = _setting("how many Kafka messages a micro-batch may read", None)
-    replay_batch_bytes: int = _setting("a replay reads larger files in micro-batches of this size", 64 * 2**30)
+    replay_batch_bytes: int = _setting("a replay sorts a larger log by time, into batches of this size", 64 * 2**30)
     replay_disorder_ms: int | None = _setting(
-        "how far a replayed log may be out of order; this bounds the state, and the replay fails if it is wrong", None
+        "how far a replayed log may be out of order; this saves the sort, and the replay fails if it is wrong", None
     )
     more_input: bool = _setting("in a replay, leave the windows open for a later instalment", False)
     console_rows: int = _setting("also print this many rows of each output's micro-batches", 0)
+    console_output: str | None = _setting("the one output to print, such as parsed_tickers, if not all", None)
 
     @property
     def checkpoint_folder(self) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.ordering import latest
 from tickflow.functions.times import BAR_MS, MINUTE_MS, SECOND_MS, duration
 from tickflow.functions.values import all_present, or_zero
+from tickflow.operators.bars import with_moves
 from tickflow.operators.detectors import window_bounds, windowed_bars
 from tickflow.operators.messages import key_text
 from tickflow.rules import BAR_LATENESS_MS, EventRule, is_late
@@ -13,6 +14,7 @@ from tickflow.sources.schemas import NOTIONAL, VOLUME
 from tickflow.sources.topics import Topic
 from tickflow.streaming.inputs import candle_stream, priced_stream
 from tickflow.streaming.run import StreamRun
+from tickflow.streaming.settings import Mode
 
 # How far the arrival times in a topic may be out of order, as when its partitions are read at different speeds.
 ARRIVAL_DISORDER_MS = 10 * SECOND_MS
@@ -27,14 +29,18 @@ def build_on_time_bars(
     Windows close by the arrival clock. An exchange clock that runs ahead can therefore neither close a
     window early nor make a punctual tick late.
     """
-    ticks = priced_stream(run, tickers)
+    (ticks,) = run.parsed_once(parsed_tickers=priced_stream(run, tickers))
     late = is_late(lateness_ms)
     run.append("late_ticks", ticks.where(late))
 
-    # The arrival times carry the watermark. They form bars without a price, which are discarded.
-    arrivals = run.subscribe(tickers).select(F.col("received_at").alias("event_ts"))
-    clock = run.watermarked(arrivals, lateness_ms + disorder_ms)
-    bars = windowed_bars(clock.unionByName(ticks.where(~late), allowMissingColumns=True), ["market"])
+    if run.settings.mode == Mode.REPLAY:
+        timed = run.watermarked(ticks.where(~late), lateness_ms)
+    else:
+        # The arrival times carry the watermark. They form bars without a price, which are discarded.
+        arrivals = run.subscribe(tickers).select(F.col("received_at").alias("event_ts"))
+        clock = run.watermarked(arrivals, lateness_ms + disorder_ms)
+        timed = clock.unionByName(ticks.where(~late), allowMissingColumns=True)
+    bars = windowed_bars(timed, ["market"])
     on_time = bars.where(all_present("first_price")).select(
         "market",
         F.col("window.start").alias("window_start"),
@@ -43,7 +49,7 @@ def build_on_time_bars(
         "last_price",
         F.col("bar_return").alias("return_10s"),
     )
-    run.append("on_time_bars", on_time)
+    run.append("on_time_bars", run.real_times(on_time))
     run.wait()
 
 
@@ -64,7 +70,7 @@ def build_final_volume_bars(run: StreamRun, candles: Topic, lateness_ms: int = B
     vwap = F.when(F.col("vol_10s") > 0, F.col("notional_10s") / F.col("vol_10s")).alias("vwap")
     start = F.col("bar.start").alias("window_start")
     finished = bars.select("market", start, "n_seconds", "n_replaced", "vol_10s", "notional_10s", vwap)
-    run.append("final_volume_bars", finished)
+    run.append("final_volume_bars", run.real_times(finished))
     run.wait()
 
 
@@ -74,7 +80,15 @@ def detect_sliding_shocks(
     """Append to ``sliding_shocks`` the one-minute windows, 10 seconds apart, whose return or range reaches
     ``threshold``."""
     ticks = run.watermarked(priced_stream(run, tickers), lateness_ms)
-    windows = windowed_bars(ticks, ["market"], MINUTE_MS, slide_ms=BAR_MS)
+    bars = windowed_bars(ticks, ["market"]).withColumn("start_ms", F.unix_millis("window.start"))
+    minutes = bars.groupBy("market", F.window("window", duration(MINUTE_MS), duration(BAR_MS)).alias("minute")).agg(
+        F.min_by("first_price", "start_ms").alias("first_price"),
+        F.max_by("last_price", "start_ms").alias("last_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("n_ticks").alias("n_ticks"),
+    )
+    windows = with_moves(minutes).withColumnRenamed("minute", "window")
     shocks = windows.where(EventRule(threshold).fires("bar_return", "bar_range")).select(
         "market",
         *window_bounds(),
@@ -84,7 +98,7 @@ def detect_sliding_shocks(
         F.col("bar_range").alias("range_60s"),
         "n_ticks",
     )
-    run.append("sliding_shocks", shocks)
+    run.append("sliding_shocks", run.real_times(shocks))
     run.wait()
 
 
@@ -115,5 +129,5 @@ def find_busiest_markets(
         .select(F.col("window.start").alias("period_start"), "market", "n_messages")
     )
     # All markets of a period close in the same micro-batch, so that batch knows the period's total.
-    run.append_batches("busiest_markets", counts, finish=lambda closed: dominant_markets(closed, min_percent))
+    run.append_batches("busiest_markets", run.real_times(counts), lambda closed: dominant_markets(closed, min_percent))
     run.wait()

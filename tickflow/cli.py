@@ -98,7 +98,9 @@ def arguments_for(target: Callable, options: argparse.Namespace) -> dict[str, An
     return {parameter.name: value(parameter) for parameter in _parameters(target)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    batch_jobs: Sequence[Callable] = BATCH_JOBS, stream_jobs: Sequence[Callable] = STREAM_JOBS
+) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     common.add_argument("--notify", metavar="URL", help="a chat webhook to tell whether the job succeeded")
@@ -111,9 +113,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickflow", description="Price-shock detection on Apache Spark.")
     kinds = parser.add_subparsers(dest="kind", required=True)
     for kind, summary, jobs, shared in (
-        ("stream", "run a streaming job", STREAM_JOBS, streaming),
-        ("batch", "run a job over a folder of feed tables", BATCH_JOBS, batch),
+        ("stream", "run a streaming job", stream_jobs, streaming),
+        ("batch", "run a job over a folder of tables", batch_jobs, batch),
     ):
+        if not jobs:
+            continue
         commands = kinds.add_parser(kind, help=summary).add_subparsers(metavar="JOB", required=True)
         for job in jobs:
             text = inspect.getdoc(job).replace("``", "")
@@ -135,8 +139,9 @@ def _run(options: argparse.Namespace) -> None:
         options.job(spark, **arguments).show(options.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, **jobs: Sequence[Callable]) -> None:
+    """Run a command. ``batch_jobs`` and ``stream_jobs`` may name other jobs than the market-data ones."""
+    options = build_parser(**jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickflow").setLevel(logging.INFO)
     with announced(options.job.__name__, [webhook_channel(options.notify)] if options.notify else []):

@@ -29,7 +29,8 @@ def prose(rng: random.Random, count: int) -> str:
 def frame(spark, texts, ids=None, id_name="doc_id", **others):
     """A table of texts over several partitions. The ids count from 0 unless they are given."""
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({id_name: ids, "text": pa.array(texts, pa.string()), **others})).repartition(3)
+    table = pa.table({id_name: ids, "text": pa.array(texts, pa.string()), **others})
+    return spark.createDataFrame(table).repartition(3)
 
 
 def by_id(result, *columns):

@@ -37,7 +37,7 @@ def test_ties_and_seams_are_right_even_if_ranks_follow_no_training_order(rng, se
 
 def test_unknown_ids_and_broken_bytes_have_a_defined_result(spark):
     rank_file = vocabulary_file(RANK_FILE)
-    ids = spark.createDataFrame([(0, None), (1, []), (2, [64, 10**6]), (3, [None])], "doc_id long, token_ids array<int>")
+    ids = spark.createDataFrame(enumerate([None, [], [64, 10**6], [None]]), "doc_id long, token_ids array<int>")
     assert corpus.by_id(bpe.decode(ids.coalesce(1), rank_file), "decoded") == [b"", b"", None, None]
     # The text is corrupted on purpose.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))

@@ -18,7 +18,7 @@ from tickflow.llm.reports import RANK_FILE, TOKENIZER_FILE
 COPIED, OTHER, LEAKED = (corpus.prose(random.Random(seed), 30) for seed in range(3))
 # The rows in the order in which results are listed below.
 ROWS = [(1, COPIED), (1, COPIED), (1, OTHER), (2, None), (3, ""), (None, COPIED), (None, LEAKED)]
-CLASHING = "row doc new score SHARD slot kept matches token_ids n_words fingerprint kept_text n_bytes other_0 a.b".split()
+CLASHING = "row doc new score SHARD kept matches token_ids n_words fingerprint kept_text n_bytes other_0 a.b".split()
 
 
 def benchmark(docs):

@@ -33,6 +33,7 @@ def test_verdicts_at_and_beyond_the_limits(spark):
 
 
 def test_good_documents_that_pass_the_base_rule_are_kept(spark, medium_dir):
-    labelled = reports.repetition_quality(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
+    labels = reports.read_corpus_table(spark, medium_dir, "labels")
+    labelled = reports.repetition_quality(spark, medium_dir).join(labels, "doc_id")
     good = labelled.where((F.col("quality") == 1) & ~F.col("base_failed"))
     assert good.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.99

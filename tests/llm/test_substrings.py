@@ -13,7 +13,7 @@ def texts(rng):
     common, passage = corpus.prose(rng, 45), corpus.words(rng, 90)
     texts = [*corpus.ODD_TEXTS, "ab" * 2_000, "c" * 200, "d" * 201, "p q r " * 8, " ".join(passage)]
     texts += [f"{corpus.prose(rng, 3)} {' '.join(passage[n : 2 * n])}\t{corpus.prose(rng, n)}" for n in range(15, 45)]
-    texts += [f"{corpus.prose(rng, rng.randrange(3))} {common} {corpus.prose(rng, rng.randrange(3))}" for _ in range(30)]
+    texts += [f"{corpus.prose(rng, n % 3)} {common} {corpus.prose(rng, n % 4)}" for n in range(30)]
     halves = corpus.prose(rng, 12), corpus.prose(rng, 12)
     texts += [*halves, " ".join(halves), *rng.sample(texts, 5), f"{corpus.prose(rng, 30_000)} {' '.join(passage)}"]
     return texts

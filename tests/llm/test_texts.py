@@ -34,7 +34,8 @@ def test_words_and_their_hashes(values):
 
 def test_terms_ignore_case_and_punctuation():
     terms = texts.split_terms(pa.array(["«Ça va?»—it’s 4U!", None, "語。語"]))
-    assert arrays.to_lists(terms.strings(), terms.offsets).to_pylist() == [["ça", "va", "it", "s", "4u"], [], ["語", "語"]]
+    found = arrays.to_lists(terms.strings(), terms.offsets)
+    assert found.to_pylist() == [["ça", "va", "it", "s", "4u"], [], ["語", "語"]]
 
 
 @examples

@@ -150,3 +150,17 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs across documents."""
     cleaned = line_templates.drop_template_lines(read_corpus_table(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "kept_text")
+
+
+JOBS = (
+    near_duplicate_groups,
+    hilbert_shards,
+    repetition_quality,
+    toxicity_scores,
+    bpe_round_trip,
+    repeated_bytes,
+    repeated_windows,
+    benchmark_leaks,
+    token_file_round_trip,
+    boilerplate_lines,
+)

@@ -36,7 +36,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop the lines whose template recurs, and bring ``n_chars`` up to date.
 
     The first document with a template keeps it, so a text that was copied many times with small edits survives
-    once. Every row comes back, even if no line is left of it, and a null text stays null.
+    once, and equal texts stay equal. Every row comes back, even if no line is left of it; a null text stays null.
     """
 
     def without_templates(rows: DataFrame) -> DataFrame:

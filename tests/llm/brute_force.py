@@ -141,7 +141,7 @@ def without_template_lines(texts, rules):
     recurring = {found for found, own in holders.items() if found and len({texts[n] for n in own}) >= rules.min_texts}
 
     def kept(number):
-        is_first = {found for _, found in parsed[number] if rules.keep_first and holders[found][0] == number}
-        return "\n".join(line for line, found in parsed[number] if found not in recurring or found in is_first)
+        dropped = {found for found in recurring if not rules.keep_first or texts[holders[found][0]] != texts[number]}
+        return "\n".join(line for line, found in parsed[number] if found not in dropped)
 
     return [None if text is None else kept(number) for number, text in enumerate(texts)]

@@ -91,7 +91,7 @@ class HashSet:
 
     def __init__(self, hashes: np.ndarray):
         self.hashes = hashes
-        self._shift = 64 - min(len(hashes).bit_length() + 6, 24)
+        self._shift = 64 - min(len(hashes).bit_length() + 4, 24)
         self._occupied = np.zeros(2 ** (64 - self._shift), bool)
         self._occupied[hashes >> self._shift] = True
 

@@ -178,7 +178,7 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), block_bytes: int = 2**23
+    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), block_bytes: int = 2**22
 ) -> DataFrame:
     """Add whether each document is ``contaminated`` by ``items`` (``item_id``, ``text``), and its ``matches``.
 

@@ -128,8 +128,8 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder: a file per shard, and the box of values in each."""
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write the result of ``assign_shards`` to a new folder: each shard's files in order, and its box of values."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(f"{folder}/shards")
     written = sharded.sparkSession.read.schema(sharded.schema).parquet(f"{folder}/shards")
     sides = [F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in dimensions]

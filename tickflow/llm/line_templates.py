@@ -36,7 +36,7 @@ class TemplateRules:
 
     ``depth`` leading tokens route a line. At least ``min_constant_percent`` of its tokens stay in its template. A
     template recurs if ``min_texts`` distinct texts hold it; copies of a whole text count once, as they are a matter
-    for document deduplication. With ``keep_first``, the first document that holds a template keeps it.
+    for document deduplication. With ``keep_first``, the first document with a template keeps it, as do its copies.
     """
 
     depth: int = 2
@@ -115,9 +115,10 @@ def _recurring_lines(rows: DataFrame, rules: TemplateRules) -> DataFrame:
     templates = _templates(shapes, rules)
     parsed = store(lines.join(templates, ["leaf", "shape"]).select("row", "line", "text_hash", "template"))
     release(lines, shapes, templates)
-    spread = parsed.groupBy("template").agg(F.count_distinct("text_hash").alias("n_texts"), F.min("row").alias("first"))
+    by_text = parsed.groupBy("template", "text_hash").agg(F.min("row").alias("row"))
+    spread = by_text.groupBy("template").agg(F.count("*").alias("n_texts"), F.min_by("text_hash", "row").alias("first"))
     dropped = parsed.join(store(spread.where(F.col("n_texts") >= rules.min_texts)), "template")
-    return dropped.where(F.col("row") != F.col("first")) if rules.keep_first else dropped
+    return dropped.where(F.col("text_hash") != F.col("first")) if rules.keep_first else dropped
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

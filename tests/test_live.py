@@ -69,10 +69,10 @@ def test_decisions_wait_for_both_feeds_and_the_parsed_messages_are_kept(feed):
     job = detection.decide_spikes
     run = feed.deliver(job, spike(0) + clock(91), [candle(1, 5, 3.0), candle(2, 179, 1.0)])
     assert run.table("spike_decisions").isEmpty()
-    run = feed.deliver(job, [], [candle(3, 15, 7.0), candle(4, 181, 1.0)])
+    run = feed.deliver(job, clock(92), [candle(3, 55, 7.0), candle(4, 181, 1.0)])
     decided = rows_of(run.table("spike_decisions"), "candle_window_start", "vol_10s", "baseline_vol_1m", "is_spike")
-    assert decided == [(at(0), 3, 10, True), (at(10), 7, 10, True)]
-    assert rows_of(run.table("parsed_tickers"), "event_ts", "price") == [(at(0), 100), (at(1), 101), (at(91), 1)]
+    assert decided == [(at(0), 3, 10, True), (at(50), 7, 10, True)]
+    assert rows_of(run.table("parsed_tickers"), "seq", "price") == [(0, 100), (1, 101), (91, 1), (92, 1)]
     assert rows_of(run.table("parsed_candles"), "seq", "candle_acc_trade_volume") == [(1, 3), (2, 1), (3, 7), (4, 1)]
 
 

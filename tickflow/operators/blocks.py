@@ -13,6 +13,7 @@ from tickflow.storage import materialize
 
 LANE_ROWS = 500_000
 _LEAST_LANE_ROWS = 1_000
+_LANES_PER_CORE = 16
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -172,7 +173,8 @@ def with_earlier_max(
 def _crowded_blocks(asking: DataFrame, lane_rows: int) -> DataFrame:
     """``n_lanes`` for each crowded ``block_ms`` and ``key_hash``, and under a null hash for the block as a whole."""
     counts = asking.groupBy("block_ms", "key_hash").count()
-    share = counts.agg(F.sum("count")).scalar() / (4 * asking.sparkSession.sparkContext.defaultParallelism)
+    n_cores = asking.sparkSession.sparkContext.defaultParallelism
+    share = counts.agg(F.sum("count")).scalar() / (_LANES_PER_CORE * n_cores)
     lane_size = F.least(F.lit(lane_rows), F.greatest(share, F.lit(_LEAST_LANE_ROWS)))
     levels = counts.groupingSets([("block_ms", "key_hash"), ("block_ms",)], "block_ms", "key_hash")
     sizes = levels.agg(F.sum("count").alias("size"))

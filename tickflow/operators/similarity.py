@@ -94,7 +94,7 @@ def _search_shard(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
 def _into_cells(shapes: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Add each shape's ``cell``, and return the cells' centres, which are learned from all shapes."""
     if not (n_shapes := shapes.count()):
-        return shapes.withColumn("cell", F.lit(0)), np.zeros((1, 0))
+        return materialize(shapes.withColumn("cell", F.lit(0))), np.zeros((1, 0))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     n_cells = max(2, math.isqrt(n_shapes) // 4)
     model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0, predictionCol="cell").fit(points)

@@ -135,7 +135,7 @@ def _watch(market: str, activity: Iterator[pd.DataFrame], state: GroupState, max
     last_seen_ms = np.append(state.get if state.exists else first_ms[0], last_ms[:-1])
     resumed = (first_ms - last_seen_ms).view(np.uint64) > max_silence_ms
     state.update((int(last_ms[-1]),))
-    state.setTimeoutTimestamp(int(windows["clock_ms"].max()) + max_silence_ms)
+    state.setTimeoutTimestamp(int(windows["clock_us"].max()) // 1000 + max_silence_ms)
     return pd.DataFrame({"market": market, "last_seen_ms": last_seen_ms[resumed], "resumed_ms": first_ms[resumed]})
 
 
@@ -157,11 +157,11 @@ def watch_silent_markets(
     run.append("activity", activity.drop("window", "slot"))
 
     # Finished windows arrive in time order, so the second stage has no lateness to allow. Its clock may lie beyond
-    # the timestamps of pandas, so Python gets it as a number.
+    # the timestamps of pandas, so Python gets its microseconds, to which the metadata hands on the watermark.
     clock = F.timestamp_millis(nearest_time("last_ms") + CLOCK_SHIFT_MS)
     finished = run.read_appended("activity").withColumn("clock", clock).withWatermark("clock", duration(0))
-    clock_ms = F.unix_millis("clock").alias("clock_ms", metadata=finished.schema["clock"].metadata)
-    by_market = finished.select("market", "first_ms", "last_ms", clock_ms).groupBy("market")
+    clock_us = F.unix_micros("clock").alias("clock_us", metadata=finished.schema["clock"].metadata)
+    by_market = finished.select("market", "first_ms", "last_ms", clock_us).groupBy("market")
     alarms = by_market.applyInPandasWithState(
         lambda key, rows, state: iter([_watch(key[0], rows, state, max_silence_ms)]),
         outputStructType="market string, last_seen_ms bigint, resumed_ms bigint",

@@ -16,6 +16,11 @@ from tickflow.session import defaults
 from tickflow.storage import materialize
 
 SLICE_BYTES = 2**19
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot key's join partition even where an aggregation on the same key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 Compute = Callable[..., Sequence[np.ndarray | pa.Array]]
 Data, Built = TypeVar("Data"), TypeVar("Built")
@@ -23,7 +28,7 @@ Data, Built = TypeVar("Data"), TypeVar("Built")
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared scratch, and free the shuffle files that led to it."""
-    with defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with defaults(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 

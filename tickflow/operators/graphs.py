@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014), which never add to the number of edges and shorten chains geometrically. Edges meet
     only stored tables with one row per key, so Spark can split the partition of a node with very many.
     """
-    edges = materialize(edges.distinct())
+    # Edges are stored before any shuffle, since a repeated task may span the same components by other edges.
+    edges = materialize(edges)
     while not _is_star_forest(edges):
         above = _least_roots(edges)
         raised = edges.join(above.withColumnRenamed("node", "root"), "root", "left")
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooked = lifted.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
         previous, edges = edges, materialize(least.union(hooked).toDF("node", "root").distinct())
         release(previous, above, lifted, least)
-    return edges
+    return edges.distinct()
 
 
 def _passing_on(members: DataFrame) -> DataFrame:

@@ -159,7 +159,9 @@ def _first_level(texts: DataFrame, length: int, passes: int) -> DataFrame:
     """The runs of repeated short windows. All windows are candidates, so each pass takes a share of the names."""
     n_buckets = max(_n_buckets(texts, F.octet_length("text") / (_LEAST_USUAL_WORD_BYTES * passes)), 1)
     deal = partial(_first_candidates, length=length, n_shares=passes, n_buckets=n_buckets)
-    shares = [texts.mapInArrow(partial(deal, share=share), _PACKED) for share in range(passes)]
+    # Where a window is sent depends on its slice, so a repeated task has to see its rows in the same order.
+    in_order = texts.sortWithinPartitions("row")
+    shares = [in_order.mapInArrow(partial(deal, share=share), _PACKED) for share in range(passes)]
     survivors = [store(_compared(candidates, n_buckets)) for candidates in shares]
     runs = store(_as_runs(reduce(DataFrame.union, survivors), length))
     release(*survivors)

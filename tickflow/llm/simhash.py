@@ -167,6 +167,6 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     components = store(rooted.groupBy("root").agg(*leaders).toDF("root", "leader", "component_id"))
     classes = rooted.select("fingerprint", "root").join(components, "root")
     members = store(prints.join(classes, "fingerprint").select("row", "fingerprint", "component_id", "leader"))
-    release(prints, distinct, roots, components)
+    release(prints, distinct, components)
     results = F.struct("fingerprint", "component_id", (F.col("row") == F.col("leader")).alias("is_representative"))
     return unkeyed(rows.join(members, "row"), results)

@@ -45,6 +45,9 @@ _SEGMENTS = "segments array<struct<anchor: long, digest: long, start: int, n_win
 _RUNS = "runs array<struct<digest: long, first: int, count: int>>"
 _SLICE_BYTES = 2**17
 _MAX_LENGTH = 2**16
+_FIRST_GRAMS_PER_WINDOW = 6
+# Each refinement leaves this many times fewer of a window's bytes outside its gram, and cuts about that much finer.
+_REFINEMENT = 4
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
@@ -140,24 +143,38 @@ def _indexed_runs(segments: DataFrame, window: int) -> DataFrame:
     return indexed.select("anchor", F.inline("index.runs"))
 
 
-def _repeated_windows(texts: DataFrame, window: int, grams: list[int], group_bytes: int) -> DataFrame:
-    """For each ``source`` with its ``data`` and ``copies``, the ``first`` and ``count`` of runs of repeated windows."""
-    places = _candidate_places(texts, window, grams[0])
-    segments = _distinct_segments(texts, places, window)
+def _joined_runs(runs: DataFrame) -> DataFrame:
+    """Each source's disjoint runs as one ascending list, in which those that touch have become one."""
+    ends = runs.groupBy("source").agg(
+        F.collect_list("first").alias("firsts"), F.collect_list(F.col("first") + F.col("count")).alias("stops")
+    )
+    firsts, stops = F.sort_array(F.array_except("firsts", "stops")), F.sort_array(F.array_except("stops", "firsts"))
+    joined = F.zip_with(firsts, stops, lambda first, stop: F.struct(first, stop - first))
+    return ends.select("source", joined.cast("array<struct<first: int, count: int>>").alias("runs"))
+
+
+def _segment_runs(segments: DataFrame, window: int, gram: int, group_bytes: int) -> DataFrame:
+    """The runs of repeated windows in distinct segments. Those of crowded anchors are searched again as texts."""
+    if gram == window:
+        return _indexed_runs(segments, window)
     sizes = segments.groupBy("anchor").agg(F.sum(F.col("n_windows") + (window - 1)).alias("size"))
     crowded = store(sizes.where(F.col("size") > group_bytes).select("anchor"))
-    if len(grams) == 1 or crowded.isEmpty():
-        runs = _indexed_runs(segments, window)
-    else:
-        overflow = store(segments.join(crowded, "anchor", "semi").withColumn("source", F.monotonically_increasing_id()))
-        deeper = _repeated_windows(overflow.select("source", "data", "copies"), window, grams[1:], group_bytes)
-        runs = _indexed_runs(segments.join(crowded, "anchor", "anti"), window)
-        runs = runs.union(deeper.join(overflow, "source").select(*runs.columns))
-    runs = store(runs)
-    first = (F.col("start") + F.col("first")).alias("first")
-    found = store(places.join(runs, ["anchor", "digest"]).select("source", first, "count"))
-    release(places, segments, crowded, runs)
-    return found
+    if crowded.isEmpty():
+        return _indexed_runs(segments, window)
+    overflow = segments.join(crowded, "anchor", "semi").withColumn("source", F.struct("anchor", "digest"))
+    longer_gram = window - (window - gram) // _REFINEMENT
+    deeper = _repeated_windows(overflow.select("source", "data", "copies"), window, longer_gram, group_bytes)
+    indexed = _indexed_runs(segments.join(crowded, "anchor", "anti"), window)
+    return indexed.union(deeper.select("source.*", F.inline("runs")))
+
+
+def _repeated_windows(texts: DataFrame, window: int, gram: int, group_bytes: int) -> DataFrame:
+    """The ``runs`` of repeated windows of each ``source`` that has any, given its ``data`` and number of ``copies``."""
+    places = _candidate_places(texts, window, gram)
+    segments = _distinct_segments(texts, places, window)
+    runs = store(_segment_runs(segments, window, gram, group_bytes))
+    release(segments)
+    return _joined_runs(places.join(runs, ["anchor", "digest"]).withColumn("first", F.col("start") + F.col("first")))
 
 
 def _remove(column: pa.Array, runs: pa.ListArray, window: int) -> list[np.ndarray | pa.Array]:
@@ -191,8 +208,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, group_bytes: i
     rows = keyed(docs, _RESULTS)
     data = F.col("doc.text").cast("binary")
     texts = rows.select(F.col("row").alias("source"), data.alias("data"), F.lit(1).alias("copies"))
-    grams = sorted({-(-min_length * sixths // 6) for sixths in (1, 4, 6)})
-    runs = _repeated_windows(texts, min_length, grams, group_bytes).withColumnRenamed("source", "row")
-    by_row = runs.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "count"))).alias("runs"))
+    gram = -(-min_length // _FIRST_GRAMS_PER_WINDOW)
+    by_row = _repeated_windows(texts, min_length, gram, group_bytes).withColumnRenamed("source", "row")
     remove = batch_function(_RESULTS, partial(_remove, window=min_length))
     return unkeyed(rows.join(by_row, "row", "left"), remove(data, "runs"))

@@ -126,9 +126,10 @@ def _candidate_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _distinct_segments(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
-    """Each distinct segment's bytes, cut from any one of its places, and its number of ``copies``."""
-    one_place = [F.first(name).alias(name) for name in ("source", "start", "n_windows")]
-    distinct = places.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), *one_place)
+    """Each distinct segment's bytes, cut from the least source that has it, and its number of ``copies``."""
+    distinct = places.groupBy("anchor", "digest", "n_windows").agg(
+        F.sum("copies").alias("copies"), F.min("source").alias("source"), F.min_by("start", "source").alias("start")
+    )
     data = F.substring("data", F.col("start") + 1, F.col("n_windows") + (window - 1)).alias("data")
     with_text = texts.drop("copies").join(distinct, "source")
     return store(with_text.select("anchor", "digest", "n_windows", "copies", data))

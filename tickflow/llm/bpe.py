@@ -68,8 +68,7 @@ GROUP BY text
 """
 
 _OUTPUT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
-_SLICE_BYTES = 2**21
-_ROWS_PER_QUERY = 2**19
+_ROWS_PER_QUERY = 2**17
 _PIECE_BYTES = 64
 _LONGEST_PIECE = 2**16 - 1
 _SEAM_TOKENS = 4
@@ -206,7 +205,7 @@ def encode(docs: DataFrame, rank_file: str, outputs: Sequence[str] = ("token_ids
     """
     start = once_per_worker(docs.sparkSession, partial(_start_encoding, outputs=outputs), read_ranks(rank_file))
     fields = ", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)
-    return annotate(docs, fields, task_function(fields, start, _SLICE_BYTES)(F.make_valid_utf8("text")))
+    return annotate(docs, fields, task_function(fields, start)(F.make_valid_utf8("text")))
 
 
 def decode(rows: DataFrame, rank_file: str) -> DataFrame:

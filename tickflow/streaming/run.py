@@ -126,7 +126,7 @@ class StreamRun:
             self._n_watermarks += 1
             is_ahead = F.unix_millis("event_ts") - F.unix_millis("received_at") > lateness_ms
             self.append(f"ahead_of_time_{self._n_watermarks}", rows.where(is_ahead))
-            rows = rows.where(~is_ahead)
+            rows = rows.where(~is_ahead.eqNullSafe(True))
         return rows.withWatermark("event_ts", duration(lateness_ms))
 
     def _replayed(self, rows: DataFrame, closes_windows: bool) -> DataFrame:

@@ -3,11 +3,7 @@
 Texts and token ids are reported by their checksums, so that runs can be compared without keeping their output.
 """
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm import (
@@ -22,8 +18,6 @@ from tickflow.llm import (
     token_files,
     toxicity,
 )
-from tickflow.llm.arrays import from_lists
-from tickflow.llm.frames import batch_function
 from tickflow.llm.pretokens import vocabulary_file
 from tickflow.sources.tables import table_path
 from tickflow.storage import scratch_folder
@@ -39,15 +33,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _id_bytes(token_ids: pa.ListArray) -> Iterator[memoryview]:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    ids, offsets = from_lists(token_ids)
-    packed = memoryview(ids.astype("<u4"))
-    return (packed[start:stop] for start, stop in zip(offsets, offsets[1:]))
-
-
-def _ids_crc32(token_ids: pa.ListArray) -> list[pa.Array]:
-    return [pa.array(map(zlib.crc32, _id_bytes(token_ids)))]
+def _n_tokens() -> Column:
+    return (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +86,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     docs = read_corpus_table(spark, data_dir)
     return bpe.encode(docs, vocabulary_file(RANK_FILE, tokenizer_dir), ["packed_ids", "decoded"]).select(
         "doc_id",
-        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        _n_tokens(),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -141,9 +128,9 @@ def token_file_round_trip(
     folder = output or scratch_folder(spark)
     docs = read_corpus_table(spark, data_dir)
     token_files.write_sequences(docs, folder, vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
-    ids_crc32 = batch_function("digest long", _ids_crc32)("token_ids")["digest"].alias("ids_crc32")
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return token_files.read_documents(spark, folder).select("doc_id", "start", n_tokens, ids_crc32)
+    return token_files.read_documents(spark, folder, packed=True).select(
+        "doc_id", "start", _n_tokens(), F.crc32("packed_ids").alias("ids_crc32")
+    )
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

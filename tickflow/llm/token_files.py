@@ -6,7 +6,7 @@ task writes the file of one range of ids, and only that file's last sequence is
 files in order. It is committed last, so files left by lost or repeated tasks are never read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -15,17 +15,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyarrow import fs
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tickflow import storage
 from tickflow.llm.arrays import from_lists, offsets_of, to_lists, to_structs
-from tickflow.llm.frames import sliced, store
-from tickflow.llm.pretokens import TextEncoder, WordSplitter
+from tickflow.llm.frames import once_per_worker, sliced, store
+from tickflow.llm.pretokens import TextEncoder, WordSplitter, pack_ids
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 _WORDS_PER_CALL = 512
 _FILES = "part int, file string, n_tokens long, n_sequences long"
 _BEGINNING = pa.struct({"doc_id": pa.int64(), "offset": pa.int32()})
@@ -130,15 +130,20 @@ class _SequenceWriter:
         self.n_tokens += n_tokens
 
 
+def _load_tokenizer(definition: str) -> tuple[TextEncoder | _LibraryEncoder, int]:
+    """An encoder for a tokenizer's JSON, and the greatest id that it can give."""
+    tokenizer = Tokenizer.from_str(definition)
+    return _text_encoder(tokenizer), max(tokenizer.get_vocab().values())
+
+
 def _write_file(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: Broadcast, layout: Layout
+    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: Callable[[], tuple], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
     parts = sliced(batches, "text", _SLICE_BYTES)
     if (docs := next(parts, None)) is None:
         return
-    tokenizer, task = Tokenizer.from_str(definition.value), TaskContext.get()
-    encoder = _text_encoder(tokenizer)
-    id_type = np.uint16 if max(*tokenizer.get_vocab().values(), layout.end_id) < 2**16 else np.uint32
+    (encoder, greatest_id), task = tokenizer(), TaskContext.get()
+    id_type = np.uint16 if max(greatest_id, layout.end_id) < 2**16 else np.uint32
     files, path = _locate(folder)
     name = f"sequences-{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
     with files.open_output_stream(f"{path}/{name}") as sink:
@@ -163,11 +168,11 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, layout: L
     if storage.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds sequences")
     storage.make_folder(spark, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = once_per_worker(spark, _load_tokenizer, Path(tokenizer_file).read_text(encoding="utf-8"))
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     in_order = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     texts = in_order.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    written = store(texts.mapInArrow(partial(_write_file, folder=folder, definition=definition, layout=layout), _FILES))
+    written = store(texts.mapInArrow(partial(_write_file, folder=folder, tokenizer=tokenizer, layout=layout), _FILES))
     so_far = Window.orderBy("part")
     beginnings = {
         "first_token": F.sum("n_tokens").over(so_far) - F.col("n_tokens"),
@@ -195,17 +200,22 @@ def _file_documents(reader: pa.ipc.RecordBatchFileReader, position: int) -> Iter
         ids, starts, doc_ids, position = ids[end:], starts[-1:] - end, doc_ids[n_whole:], position + end
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch], folder: str, packed: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for entry in batch.to_pylist():
-            yield from _file_documents(_open(folder, entry["file"]), entry["first_token"])
+            for docs in _file_documents(_open(folder, entry["file"]), entry["first_token"]):
+                yield docs.set_column(2, "packed_ids", pack_ids(docs["token_ids"])) if packed else docs
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each written document's ``doc_id``, its ``token_ids`` with the end id, and ``start``, the ids before it."""
+def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each written document's ``doc_id``, ``start``, which counts the ids before it, and ``token_ids`` with the end id.
+
+    With ``packed``, the ids come as ``packed_ids`` in little-endian 32-bit integers, which Spark takes in faster.
+    """
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "first_token")
     by_file = manifest.repartition(max(manifest.count(), 1))
-    return by_file.mapInArrow(partial(_read_files, folder=folder), "doc_id long, start long, token_ids array<int>")
+    ids = "packed_ids binary" if packed else "token_ids array<int>"
+    return by_file.mapInArrow(partial(_read_files, folder=folder, packed=packed), f"doc_id long, start long, {ids}")
 
 
 class SequenceFiles:

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import candles, comovement, contagion, exchanges, factor, reliability, tick_scans, volatility
+from tickflow.operators import (
+    candles,
+    comovement,
+    contagion,
+    drift,
+    exchanges,
+    factor,
+    reliability,
+    tick_scans,
+    volatility,
+)
 from tickflow.operators.blocks import TickBlocks
 from tickflow.sources.tables import read_table, read_tables
 
@@ -90,3 +100,8 @@ def shock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shock_leader_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets ranked by how much the spikes of others follow theirs."""
     return contagion.shock_leaders(read_table(spark, data_dir, "ticks"))
+
+
+def move_distribution_drift(spark: SparkSession, data_dir: str, min_moves: int = drift.MIN_MOVES) -> DataFrame:
+    """Whether each market's 10-second moves in the log still look like the archive's, or need a new threshold."""
+    return drift.move_drift(*read_tables(spark, data_dir, "ticks", "ticker_log"), min_moves)

@@ -140,3 +140,20 @@ reach AS (
 SELECT market, n AS n_spike_minutes, (SELECT count(*) FROM links WHERE links.market = reach.market) AS n_links,
     min(reached) AS group_market, count(*) AS group_size
 FROM reach GROUP BY market, n"""
+
+MOVE_DISTRIBUTION_DRIFT = f"""
+WITH messages AS (
+    SELECT market, event_time_ms, seq, price FROM {PRICED}
+    UNION ALL SELECT market, event_time_ms, seq, price FROM {sql.PRICED_MESSAGES} ANTI JOIN ticks USING (seq)),
+moves AS (
+    SELECT market, abs(r) AS move, t * 1000 <= (SELECT max(epoch_us(received_at)) FROM ticks) AS is_baseline
+    FROM {sql.bars("messages")}),
+shares AS (
+    SELECT market, count(*) FILTER (is_baseline) OVER whole AS n_baseline,
+        count(*) FILTER (NOT is_baseline) OVER whole AS n_current,
+        count(*) FILTER (is_baseline) OVER up_to / n_baseline
+            - count(*) FILTER (NOT is_baseline) OVER up_to / n_current AS gap
+    FROM moves WINDOW whole AS (PARTITION BY market), up_to AS (PARTITION BY market ORDER BY move))
+SELECT market, n_baseline, n_current, max(abs(gap)) AS ks_distance,
+    1.628 * sqrt(1 / n_baseline + 1 / n_current) AS critical_value, ks_distance > critical_value AS drifted
+FROM shares WHERE n_baseline >= 20 AND n_current >= 20 GROUP BY market, n_baseline, n_current"""

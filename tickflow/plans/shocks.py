@@ -6,9 +6,12 @@ from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.values import finite
 from tickflow.operators import aftermath, candles, cusum, detectors, reliability, similarity, spikes, tick_scans
 from tickflow.operators.messages import with_event_ts
+from tickflow.operators.trades import ExitRule, spike_trades, trade_totals
 from tickflow.rules import BAR_LATENESS_MS, CONFIRM_RATIO, REPORTED_EVENTS, SPIKE_RETURN, EventRule
+from tickflow.sinks.tables import write_partitions
 from tickflow.sources.schemas import INSTRUMENT, NOTIONAL, VOLUME
 from tickflow.sources.tables import read_table, read_tables
+from tickflow.storage import materialize, scratch_folder
 
 
 def _as_messages(rows: DataFrame, *numbers: str) -> DataFrame:
@@ -129,3 +132,19 @@ def spike_context_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every spike, the five spikes in other markets with the most similar price path around them."""
     return similarity.similar_shocks(read_table(spark, data_dir, "ticks"))
+
+
+def spike_trade_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    threshold: float = SPIKE_RETURN,
+    rule: ExitRule = ExitRule(),
+) -> DataFrame:
+    """The trades of someone who follows every spike that finds their market without a position.
+
+    Their number and summed gain, per market and overall, are reported in ``trade_totals``.
+    """
+    trades = materialize(spike_trades(read_table(spark, data_dir, "ticks"), threshold, rule))
+    write_partitions(trade_totals(trades), f"{output or scratch_folder(spark)}/trade_totals", "scope")
+    return trades

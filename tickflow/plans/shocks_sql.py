@@ -152,3 +152,27 @@ SELECT s.market, epoch_ms(t) AS window_start, seq, p.market AS tick_market, even
 FROM (SELECT *, {_BASE} FROM {_SPIKES}) s
 JOIN (SELECT *, {_BASE} FROM {PRICED}) p
     ON p.base = s.base AND event_time_ms >= t - 30000 AND event_time_ms < t + 40000"""
+
+SPIKE_TRADE_BACKTEST = f"""
+WITH RECURSIVE numbered AS (SELECT *, row_number() OVER (PARTITION BY market {sql.IN_ORDER}) AS n FROM {PRICED}),
+entries AS (
+    SELECT market, t, if(r > 0, 1, -1) AS side, n AS entry_n, seq AS entry_seq, price AS entry_price,
+        event_time_ms AS entry_ms
+    FROM {_SPIKES} JOIN numbered USING (market) WHERE event_time_ms >= t + 10000
+    QUALIFY row_number() OVER (PARTITION BY market, t ORDER BY n) = 1),
+exits AS (
+    SELECT market, t, n AS exit_n, seq AS exit_seq, price AS exit_price,
+        side * (price - entry_price) / entry_price AS gain,
+        CASE WHEN gain >= 0.003 THEN 'target' WHEN gain <= -0.003 THEN 'stop' ELSE 'timeout' END AS outcome
+    FROM entries JOIN numbered USING (market)
+    WHERE n > entry_n AND (abs(gain) >= 0.003 OR event_time_ms - entry_ms >= 300000)
+    QUALIFY row_number() OVER (PARTITION BY market, t ORDER BY n) = 1),
+possible AS (SELECT * FROM entries LEFT JOIN exits USING (market, t)),
+taken AS (
+    SELECT market, min(t) AS t FROM possible GROUP BY market
+    UNION ALL
+    SELECT market, min(later.t) FROM taken JOIN possible held USING (market, t) JOIN possible later USING (market)
+    WHERE later.entry_n > held.exit_n GROUP BY market)
+SELECT market, epoch_ms(t) AS window_start, side, entry_seq, entry_price, exit_seq, exit_price,
+    coalesce(outcome, 'open') AS outcome, gain
+FROM taken JOIN possible USING (market, t)"""

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
-from tickflow.functions.times import MINUTE_MS
-from tickflow.operators import archive, bars, candles, messages
+from tickflow.functions.times import MINUTE_MS, utc_date
+from tickflow.operators import archive, bars, candles, messages, retention
 from tickflow.sinks.tables import KeyedTable, clustered, read_stored, store, store_by_date, with_date, with_hour
 from tickflow.sources.schemas import INSTRUMENT
 from tickflow.sources.tables import Dates, read_table, read_tables
-from tickflow.storage import materialize, scratch_folder
+from tickflow.storage import materialize, release, scratch_folder
 
 
 def watchlist_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,27 @@ def tick_archive_merge(spark: SparkSession, data_dir: str, output: str | None =
     return read_stored(spark, table.path, merged.schema)
 
 
+def tick_archive_retention(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Thin the days before the newest to the ticks that define their price bars, and add the rest to ``cold_ticks``.
+
+    The thinned archive is published as ``kept_ticks/cutoff_date=<day>`` once its bars have been checked and the cold
+    ticks are safe. The input and the editions of earlier days stay as they are.
+    """
+    output = output or scratch_folder(spark)
+    ticks = read_table(spark, data_dir, "ticks")
+    cutoff_ms = retention.last_midnight_ms(ticks)
+    tiered, is_cold = materialize(retention.assign_tiers(ticks, cutoff_ms)), F.col("tier") == retention.COLD
+    retention.check_same_bars(ticks, tiered.where(~is_cold))
+
+    cold = KeyedTable(f"{output}/cold_ticks", ["seq"], ["received_at"], "date")
+    cold.upsert(clustered(cold.news(with_date(tiered.where(is_cold).drop("tier"), "received_at")), "date", "seq"))
+    cutoff_date = utc_date(F.lit(cutoff_ms))
+    edition = clustered(tiered.where(~is_cold), "event_time_ms").withColumn("cutoff_date", cutoff_date)
+    editions = store(edition, f"{output}/kept_ticks", "cutoff_date")
+    release(tiered)
+    return editions.where(F.col("cutoff_date") == cutoff_date).drop("cutoff_date")
+
+
 def final_candle_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, dates: Dates = Dates()
 ) -> DataFrame:

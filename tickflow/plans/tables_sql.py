@@ -91,3 +91,17 @@ SELECT market, epoch_ms(t + age * 60000) AS minute_ts, arg_min(last_price, age)
     min(age)::INT AS age_minutes
 FROM (SELECT *, unnest(range(11)) AS age FROM closes)
 WHERE t + age * 60000 <= (SELECT max(t) FROM closes) GROUP BY market, minute_ts"""
+
+TICK_ARCHIVE_RETENTION = f"""
+WITH aged AS (
+    SELECT DISTINCT ON (seq) *,
+        coalesce(event_time_ms < (SELECT {floor("max(epoch_ms(received_at))", 86_400_000)} FROM ticks), false) AS is_old
+    FROM ticks),
+defining AS (
+    SELECT unnest([
+        first(seq {IN_ORDER}), last(seq {IN_ORDER}),
+        first(seq ORDER BY price, event_time_ms, seq), first(seq ORDER BY price DESC, event_time_ms, seq)]) AS seq
+    FROM aged WHERE is_old AND isfinite(price) GROUP BY exchange, asset, market, {floor("event_time_ms", 10_000)})
+SELECT seq, exchange, market, asset, price, acc_vol_24h, signed_change_rate, event_time_ms,
+    make_timestamp(epoch_us(received_at)) AS received_at, if(is_old, 'thinned', 'full') AS tier
+FROM aged WHERE NOT is_old OR seq IN (SELECT seq FROM defining)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import frames, quality, tick_scans
+from tickflow.operators import frame_profile, frames, quality, tick_scans
 from tickflow.operators.blocks import TickBlocks
 from tickflow.sinks.tables import KeyedTable, read_stored, store_by_date, with_date
 from tickflow.sources.tables import read_table, read_tables
@@ -83,3 +83,8 @@ def frozen_price_runs(spark: SparkSession, data_dir: str, blocks: TickBlocks = T
 def tick_candle_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two feeds minute by minute: where one is absent, and where their closes disagree."""
     return quality.reconcile(*read_tables(spark, data_dir, "ticks", "candles"))
+
+
+def frame_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and value type in each kind of raw message, so that a change of an exchange's format shows."""
+    return frame_profile.field_profile(_frames(spark, data_dir))

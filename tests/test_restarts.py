@@ -11,7 +11,7 @@ from tickflow.operators.messages import decode_published
 from tickflow.plans import replays_sql
 from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.topics import Topic
-from tickflow.streaming import alerts, boards, detection, ingest, windows
+from tickflow.streaming import alerts, arrivals, boards, detection, ingest, windows
 from tickflow.streaming.run import StreamRun
 from tickflow.streaming.settings import Mode, StreamSettings
 
@@ -36,6 +36,10 @@ def silences(run):
     return alerts.silences(run.table("silence_alarms"), run.table("activity"))
 
 
+def state_changes(run):
+    return arrivals.decode_state_changes(run.table("state_changes"))
+
+
 CASES = {
     ingest.ingest_upbit: (FRAMES[:1], published_messages, replays_sql.UPBIT_FEED_INGEST),
     ingest.ingest_binance: (FRAMES[1:], published_messages, replays_sql.BINANCE_FEED_INGEST),
@@ -47,6 +51,8 @@ CASES = {
     detection.publish_spike_topics: (BOTH, published_spikes, replays_sql.SPIKE_TOPICS_STREAM),
     detection.compare_returns: (TICKERS, "return_gaps", replays_sql.RETURN_GAP_STREAM),
     detection.compare_raw_feeds: (FRAMES, "return_gaps", replays_sql.RAW_FEEDS_TO_RETURN_GAP),
+    detection.digest_shocks: (BOTH, "shock_digest", replays_sql.SHOCK_DIGEST_STREAM),
+    arrivals.announce_provisional_spikes: (TICKERS, state_changes, replays_sql.PROVISIONAL_SPIKE_STREAM),
     boards.track_minute_closes: (TICKERS, "minute_closes", replays_sql.MINUTE_CLOSE_UPSERT_STREAM),
     boards.track_latest_quotes: (TICKERS, "latest_quotes", replays_sql.LATEST_QUOTE_STREAM),
     windows.build_on_time_bars: (TICKERS, "on_time_bars", replays_sql.ON_TIME_BARS_STREAM),

@@ -16,7 +16,7 @@ from tickflow.session import build_session
 from tickflow.sinks.notices import announced, webhook_channel
 from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.topics import Topic
-from tickflow.streaming import alerts, boards, detection, ingest, windows
+from tickflow.streaming import alerts, arrivals, boards, detection, ingest, windows
 from tickflow.streaming.run import StreamRun
 from tickflow.streaming.settings import StreamSettings
 
@@ -31,6 +31,9 @@ STREAM_JOBS = (
     detection.publish_spike_topics,
     detection.compare_returns,
     detection.compare_raw_feeds,
+    detection.digest_shocks,
+    arrivals.publish_in_order,
+    arrivals.announce_provisional_spikes,
     boards.track_minute_closes,
     boards.track_latest_quotes,
     windows.build_on_time_bars,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.times import DAY_MS, MINUTE_MS, floor_ms, steps
-from tickflow.functions.values import ColumnOrName, any_of, column
+from tickflow.functions.values import ColumnOrName, any_of, column, or_zero
 from tickflow.storage import materialize
 
 LANE_ROWS = 500_000
@@ -170,6 +170,25 @@ def with_earlier_max(
     return scanned.where("kept").drop("kept", *block)
 
 
+def with_earlier_sum(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_bits: int = 22, bits: int = 64
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows before this one, in the order of the integer ``position``.
+
+    It works by blocks of positions, as ``with_earlier_max`` does, but keeps rows that share a position.
+    """
+    block = []
+    if bits > block_bits:
+        block = ["position_block"]
+        rows = rows.withColumn("position_block", F.shiftright(position, block_bits))
+        sums = rows.groupBy(*keys, F.col("position_block").alias(position)).agg(F.sum(value).alias(value))
+        earlier = with_earlier_sum(sums, keys, position, value, name, block_bits, bits - block_bits)
+        handed_on = earlier.select(*keys, F.col(position).alias("position_block"), F.col(name).alias(value))
+        rows = rows.unionByName(handed_on, allowMissingColumns=True)
+    total = or_zero(F.sum(value).over(before(Window.partitionBy(*keys, *block).orderBy(position))))
+    return rows.withColumn(name, total).where(F.col(position).isNotNull()).drop(*block)
+
+
 def _crowded_blocks(asking: DataFrame, lane_rows: int) -> DataFrame:
     """``n_lanes`` for each crowded ``block_ms`` and ``key_hash``, and under a null hash for the block as a whole."""
     counts = asking.groupBy("block_ms", "key_hash").count()

@@ -9,7 +9,7 @@ from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.tables import table_path
 from tickflow.sources.topics import Topic
 from tickflow.storage import scratch_folder
-from tickflow.streaming import alerts, boards, detection, ingest, windows
+from tickflow.streaming import alerts, arrivals, boards, detection, ingest, windows
 from tickflow.streaming.run import StreamRun
 from tickflow.streaming.settings import Mode, StreamSettings
 
@@ -131,3 +131,21 @@ def silent_market_stream(spark: SparkSession, data_dir: str, output: str | None
     """Each time a market sent no ticker for more than a minute, whether or not it came back."""
     run = _replay(spark, output, alerts.watch_silent_markets, _tickers(data_dir))
     return alerts.silences(run.table("silence_alarms"), run.table("activity"))
+
+
+def shock_digest_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What the three detectors found when run together, as one record per shaken asset and minute."""
+    run = _replay(spark, output, detection.digest_shocks, _tickers(data_dir), _candles(data_dir))
+    return run.table("shock_digest")
+
+
+def provisional_spike_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each tick that announced a spike before its window closed, turned one round or retracted it."""
+    run = _replay(spark, output, arrivals.announce_provisional_spikes, _tickers(data_dir))
+    return arrivals.decode_state_changes(run.table("state_changes"))
+
+
+def ordered_publish_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each message's partition and offset, once both topics are published with every market in arrival order."""
+    run = _replay(spark, output, arrivals.publish_in_order, _tickers(data_dir), _candles(data_dir))
+    return arrivals.published_positions(run.table("tickers").unionByName(run.table("candles")))

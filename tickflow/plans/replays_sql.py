@@ -126,3 +126,39 @@ SELECT market, t AS last_seen_ms, lead(t) OVER (PARTITION BY market ORDER BY t)
     coalesce(resumed_ms, max(t) OVER ()) - t AS silent_ms
 FROM (SELECT DISTINCT market, event_time_ms AS t FROM {TICKER_MESSAGES} WHERE market IS NOT NULL AND t IS NOT NULL)
 QUALIFY silent_ms > 60000"""
+
+_IS_NAMED = "exchange IS NOT NULL AND asset IS NOT NULL AND market IS NOT NULL"
+_NAMED_CANDLES = f"(SELECT * FROM {CANDLE_MESSAGES} WHERE {_IS_NAMED})"
+
+SHOCK_DIGEST_STREAM = f"""
+WITH used AS (SELECT * FROM {PRICED_MESSAGES} WHERE {_IS_NAMED}),
+minutes AS (
+    SELECT asset, market, {floor("t", 60_000)} AS m, sum(volume) > 0 AND max(volume) >= sum(volume) * 0.3 AS confirms
+    FROM {sql.volumes(_NAMED_CANDLES, 10_000, "asset, market")} GROUP BY ALL),
+findings AS (
+    SELECT asset, market, {floor("t", 60_000)} AS m, true AS is_event
+    FROM {sql.bars("used", keys="exchange, asset, market")} WHERE exchange = 'binance' AND spread >= 0.001
+    UNION ALL
+    SELECT asset, market, {floor("t", 60_000)}, false
+    FROM {sql.bars("used", keys="asset, market")} WHERE abs(r) >= 0.003),
+counts AS (
+    SELECT asset, epoch_ms(m) AS minute_ts, count(*) FILTER (is_event) AS n_events,
+        count(*) FILTER (NOT is_event) AS n_candidates, count(*) FILTER (NOT is_event AND confirms) AS n_confirmed
+    FROM findings LEFT JOIN minutes USING (asset, market, m) GROUP BY ALL)
+SELECT counts.*, ret_gap_pp FROM counts LEFT JOIN ({sql.return_gaps("used")}) USING (asset, minute_ts)"""
+
+PROVISIONAL_SPIKE_STREAM = f"""
+WITH ends AS (
+    SELECT *, (min(tick) OVER arrived).price AS first_price, (max(tick) OVER arrived).price AS last_price
+    FROM (
+        SELECT *, {floor("event_time_ms", 10_000)} AS t, struct_pack(event_time_ms, seq, price) AS tick
+        FROM {PRICED_MESSAGES})
+    WINDOW arrived AS (PARTITION BY market, t ORDER BY seq)),
+states AS (
+    SELECT *, (last_price - first_price) / first_price AS r,
+        CASE WHEN r >= 0.003 THEN 'UP' WHEN r <= -0.003 THEN 'DOWN' ELSE 'NONE' END AS new_state
+    FROM ends)
+SELECT seq, make_timestamp(epoch_us(received_at)) AS received_at, market, epoch_ms(t) AS window_start,
+    row_number() OVER (PARTITION BY market, t ORDER BY seq) AS revision, old_state, new_state, r AS running_return
+FROM (SELECT *, lag(new_state, 1, 'NONE') OVER (PARTITION BY market, t ORDER BY seq) AS old_state FROM states)
+WHERE old_state <> new_state"""

@@ -1,15 +1,20 @@
 """Messages in the shapes that Parquet logs and Kafka take."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickflow.functions.values import or_zero
+from tickflow.operators.blocks import with_earlier_sum
 from tickflow.sources.schemas import PUBLISHED_LOG
 from tickflow.sources.topics import SEQ_HEADER
 
+NEXT_OFFSETS = "topic_partition int, next_offset bigint"
 
-def to_log(messages: DataFrame) -> DataFrame:
+
+def to_log(messages: DataFrame, schema: StructType = PUBLISHED_LOG) -> DataFrame:
     """Messages with the columns and types of a Parquet log, ready to be divided by ``topic``."""
-    return messages.select(*(F.col(field.name).cast(field.dataType) for field in PUBLISHED_LOG))
+    return messages.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
@@ -27,3 +32,34 @@ def to_kafka(messages: DataFrame) -> DataFrame:
         F.col("msg_value").cast("binary").alias("value"),
         F.array(position).alias("headers"),
     )
+
+
+def _key_hash() -> Column:
+    """The same number for keys with the same bytes. Messages without a key are spread by their position."""
+    return F.when(F.col("msg_key").isNull(), F.hash("seq")).otherwise(F.hash("msg_key"))
+
+
+def in_key_order(messages: DataFrame) -> DataFrame:
+    """Give each key's messages to one task, by ``seq``. A broker keeps the order of a single producer only."""
+    return messages.repartition(_key_hash()).sortWithinPartitions("seq")
+
+
+def with_topic_partition(messages: DataFrame, partitions: int) -> DataFrame:
+    """Add ``topic_partition``, which depends on the key alone."""
+    return messages.withColumn("topic_partition", F.pmod(_key_hash(), F.lit(partitions)))
+
+
+def with_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add ``topic_offset``, which rises with ``seq`` from each partition's ``next_offset`` in ``offsets``, or from 0.
+
+    Many tasks number a busy partition at once.
+    """
+    counted = with_earlier_sum(messages.withColumn("one", F.lit(1)), ["topic_partition"], "seq", "one", "n_before")
+    offset = (or_zero("next_offset") + F.col("n_before")).alias("topic_offset")
+    return counted.join(offsets, "topic_partition", "left").select(*messages.columns, offset)
+
+
+def next_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Each partition's ``next_offset`` once ``messages`` have been added to it."""
+    added = messages.select("topic_partition", F.lit(1).alias("next_offset"))
+    return offsets.unionByName(added).groupBy("topic_partition").agg(F.sum("next_offset").alias("next_offset"))

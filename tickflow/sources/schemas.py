@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -20,6 +21,7 @@ TICKER_TOPIC = "market-ticker"
 CANDLE_TOPIC = "market-candle-1s"
 CANDIDATE_TOPIC = "events.spike_candidate"
 DECISION_TOPIC = "events.spike_decision"
+PROVISIONAL_TOPIC = "events.spike_provisional"
 REJECTED_TOPIC = "frames.rejected"
 UNKNOWN_TOPIC = "frames.unknown"
 
@@ -48,6 +50,7 @@ CANDLE_MESSAGE = record(
 
 MESSAGE_LOG = record(seq=INTEGER, msg_key=BYTES, msg_value=BYTES, received_at=INSTANT)
 PUBLISHED_LOG = StructType([*MESSAGE_LOG, StructField("topic", TEXT)])
+PARTITIONED_LOG = StructType([*PUBLISHED_LOG, *record(topic_partition=IntegerType(), topic_offset=INTEGER)])
 
 TABLES = {
     "ticks": record(seq=INTEGER, **_INSTRUMENT, **_TICKER_VALUES, event_time_ms=INTEGER, received_at=INSTANT),

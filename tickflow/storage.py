@@ -100,6 +100,15 @@ def folder_kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
     files.delete(location, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Those of a lost executor are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table that outlives any executor.
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickflow import storage
 from tickflow.functions.json_values import to_json_object, with_json_object
 from tickflow.functions.symbols import BINANCE, UPBIT
-from tickflow.functions.values import all_present
-from tickflow.operators import detectors
+from tickflow.functions.values import all_present, is_positive
+from tickflow.operators import detectors, digest
 from tickflow.operators.messages import decode_tickers, with_event_ts
 from tickflow.rules import (
     BAR_LATENESS_MS,
@@ -178,3 +178,36 @@ def compare_raw_feeds(
         ticks = with_event_ts(decode_tickers(published, ("exchange", "asset", "price")))
         run.append("return_gaps", run.real_times(detectors.return_gaps(run.watermarked(ticks, lateness_ms))))
         run.wait()
+
+
+def digest_shocks(
+    run: StreamRun,
+    tickers: Topic,
+    candles: Topic,
+    rule: EventRule = EventRule(),
+    threshold: float = SPIKE_RETURN,
+    ratio: float = CONFIRM_RATIO,
+    lateness_ms: int = BASELINE_LATENESS_MS,
+) -> None:
+    """Run all three detectors, and append to ``shock_digest`` one record per shaken asset and minute.
+
+    Their own findings go to ``spike_events``, ``spike_decisions`` and ``return_gaps``. All use the same messages:
+    those that name their exchange, asset and market, tickers only with a positive price. A notice of success, or of
+    failure with its error, is left under ``notices``.
+    """
+    with announced("digest_shocks", [folder_channel(run.spark, run.path("notices"))]):
+        named = all_present(*INSTRUMENT)
+        parsed = run.parsed_once(
+            parsed_tickers=tick_stream(run, tickers, *INSTRUMENT, "price").where(named & is_positive("price")),
+            parsed_candles=candle_stream(run, candles, *INSTRUMENT, VOLUME, NOTIONAL).where(named),
+        )
+        ticks, volumes = (run.watermarked(rows, lateness_ms) for rows in parsed)
+        outputs = {
+            "spike_events": detectors.spike_events(ticks, volumes, rule),
+            "spike_decisions": detectors.spike_decisions(ticks, volumes, threshold, ratio),
+            "return_gaps": detectors.return_gaps(ticks),
+            "shock_digest": digest.shock_digest(ticks, volumes, rule, threshold, ratio),
+        }
+        for name, rows in outputs.items():
+            run.append(name, run.real_times(rows))
+        run.wait()

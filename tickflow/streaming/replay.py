@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from functools import cached_property, reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -61,11 +61,12 @@ class EndMarker:
 
 
 class OrderedFeed:
-    """Takes in whole parsed logs, and hands them on to the replayed queries one period of event time at a time."""
+    """Takes in whole parsed logs, and hands them on to the replayed queries one period of a clock at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._inputs: dict[str, StructType] = {}
+        self._clocks: dict[str, Column] = {}
         self.writers: list[DataStreamWriter] = []
 
     def is_chosen(self, wanted: bool) -> bool:
@@ -75,10 +76,10 @@ class OrderedFeed:
         storage.make_folder(self._spark, ordered if chosen else as_read)
         return chosen
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """A stream of the same rows, which begins once ``writers`` have run and ``periods`` is iterated."""
+    def attach(self, rows: DataFrame, clock: Column) -> DataFrame:
+        """The same rows by ``clock``, as a stream that begins once ``writers`` have run and ``periods`` is iterated."""
         folder = f"{self._folder}/in_time_order/{len(self._inputs)}"
-        self._inputs[folder] = rows.schema
+        self._inputs[folder], self._clocks[folder] = rows.schema, clock
         writer = rows.writeStream.format("parquet").option("path", f"{folder}/parsed")
         self.writers.append(writer.option("checkpointLocation", f"{folder}/checkpoint"))
         storage.make_folder(self._spark, f"{folder}/released")
@@ -89,24 +90,24 @@ class OrderedFeed:
         return self._spark.read.schema(self._inputs[folder]).options(**options).parquet(f"{folder}/{table}")
 
     def _timed(self, folder: str) -> DataFrame:
-        return self._read(folder, "parsed").withColumn("clock_ms", F.unix_millis("event_ts").cast("double"))
+        return self._read(folder, "parsed").withColumn("clock", self._clocks[folder].cast("double"))
 
     @cached_property
     def _into_periods(self) -> Bucketizer:
         """As many periods as the logs took micro-batches, with about equally many rows in each."""
         commits = storage.matching(self._spark, f"{self._folder}/in_time_order/*/checkpoint/commits/[0-9]*")
         n_periods = max((int(path.rpartition("/")[2]) + 1 for path in commits), default=1)
-        times = reduce(DataFrame.union, (self._timed(folder).select("clock_ms") for folder in self._inputs))
-        ends = times.approxQuantile("clock_ms", [(n + 1) / n_periods for n in range(n_periods)], 0.1 / n_periods)
+        times = reduce(DataFrame.union, (self._timed(folder).select("clock") for folder in self._inputs))
+        ends = times.approxQuantile("clock", [(n + 1) / n_periods for n in range(n_periods)], 0.1 / n_periods)
         splits = sorted({-math.inf, 0.0, *(end + 1 for end in ends), math.inf})
-        return Bucketizer(splits=splits, inputCol="clock_ms", outputCol="period")
+        return Bucketizer(splits=splits, inputCol="clock", outputCol="period")
 
     def _waiting(self, folder: str) -> dict[int, str]:
         """The folders of an input's periods that have not been handed on. An interrupted sort is begun anew."""
         if not (finished := storage.matching(self._spark, f"{folder}/sorted/*/_SUCCESS")):
             attempt = f"{folder}/sorted/{uuid.uuid4().hex}"
             rows = self._into_periods.transform(self._timed(folder)).withColumn("period", F.col("period").cast("int"))
-            rows.drop("clock_ms").hint("rebalance", "period").write.partitionBy("period").parquet(attempt)
+            rows.drop("clock").hint("rebalance", "period").write.partitionBy("period").parquet(attempt)
             finished = [attempt]
         paths = storage.matching(self._spark, f"{finished[0].removesuffix('/_SUCCESS')}/period=*")
         return {int(path.rpartition("=")[2]): path for path in paths}

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from tickflow import session, storage
 from tickflow.functions.times import duration
-from tickflow.sinks.tables import KeyedTable, read_stored, write_batch
-from tickflow.sinks.topics import to_kafka, to_log
+from tickflow.sinks.tables import KeyedTable, read_stored, write_batch, write_partitions
+from tickflow.sinks.topics import in_key_order, to_kafka, to_log
 from tickflow.sources.schemas import PUBLISHED_LOG
 from tickflow.sources.tables import holds_json, skip_present_files, spread_for_parsing, stream_files
 from tickflow.sources.topics import KAFKA_PREFIX, Topic, from_kafka, kafka_servers
@@ -30,6 +30,8 @@ from tickflow.streaming.settings import Mode, Start, StreamSettings, partitions_
 
 logger = logging.getLogger(__name__)
 
+Send = Callable[[DataFrame], None]
+
 
 class StreamRun:
     """A job declares its named outputs here and then calls ``wait``. Each has its own checkpoint."""
@@ -135,11 +137,21 @@ class StreamRun:
         lateness_ms = settings.replay_disorder_ms or UNLIMITED_LATENESS_MS
         may_sort = not settings.more_input and not settings.replay_disorder_ms
         if self._feed.is_chosen(may_sort and self._takes_several_batches):
-            rows, lateness_ms = self._feed.attach(rows), 0
+            rows, lateness_ms = self._feed.attach(rows, F.unix_millis("event_ts")), 0
         if closes_windows:
             return self._end_marker.attach(rows, lateness_ms)
         return rows.withWatermark("event_ts", duration(lateness_ms))
 
+    def in_arrival_order(self, rows: DataFrame) -> DataFrame:
+        """A stream in which no micro-batch holds a smaller ``seq`` than the one before, as a live topic's key does.
+
+        A stored log may be in any order. So a replay of several batches sorts it first, once it has all of it.
+        """
+        is_cut = self._takes_several_batches or self.settings.more_input
+        if self.settings.mode == Mode.REPLAY and self._feed.is_chosen(is_cut):
+            return self._feed.attach(rows, F.col("seq"))
+        return rows
+
     def real_times(self, rows: DataFrame) -> DataFrame:
         """Take all timestamp columns from the watermark's clock, which runs ahead in a replay, back to real time."""
         times = [name for name, kind in rows.dtypes if kind == "timestamp"]
@@ -147,14 +159,22 @@ class StreamRun:
 
     def _add(self, name: str, rows: DataFrame, writer: DataStreamWriter, output_mode: str = "append") -> None:
         self._schemas[name] = rows.schema
-        writers = {name: writer}
-        if self.settings.console_rows and self.settings.console_output in (None, name):
-            console = rows.writeStream.format("console").options(numRows=self.settings.console_rows, truncate=False)
-            writers[f"{name}_console"] = console
+        self._add_query(name, writer, output_mode)
+        if n_rows := self.settings.rows_to_print(name):
+            console = rows.writeStream.format("console").options(numRows=n_rows, truncate=False)
+            self._add_query(f"{name}_console", console, output_mode)
+
+    def _add_query(self, name: str, writer: DataStreamWriter, output_mode: str = "append") -> None:
         job = self.settings.output.rstrip("/").rpartition("/")[2]
-        for query, each in writers.items():
-            each.option("checkpointLocation", f"{self.settings.checkpoint_folder}/{query}")
-            self._writers.append(each.outputMode(output_mode).queryName(f"{job}.{query}"))
+        writer.option("checkpointLocation", f"{self.settings.checkpoint_folder}/{name}")
+        self._writers.append(writer.outputMode(output_mode).queryName(f"{job}.{name}"))
+
+    def _print(self, name: str, batch: DataFrame) -> None:
+        """The console tap of an output that has its micro-batch at hand, and so needs no second query."""
+        if n_rows := self.settings.rows_to_print(name):
+            raw = [column for column, kind in batch.dtypes if kind == "binary"]
+            texts = {column: F.make_valid_utf8(F.col(column).cast("string")) for column in raw}
+            batch.withColumns(texts).show(n_rows, truncate=False)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append each row to a Parquet table exactly once."""
@@ -192,15 +212,13 @@ class StreamRun:
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
+            with storage.cached(batch):
                 finished = finish(batch)
                 write_batch(finished, self.path(name), batch_id)
                 report(finished, batch_id)
-            finally:
-                batch.unpersist()
+                self._print(name, finished)
 
-        self._add(name, rows, rows.writeStream.foreachBatch(write))
+        self._add_query(name, rows.writeStream.foreachBatch(write))
         self._schemas[name] = finish(self.spark.createDataFrame([], rows.schema)).schema
 
     def upsert(self, name: str, rows: DataFrame, key: list[str], version: list[str], partition: str) -> None:
@@ -208,20 +226,54 @@ class StreamRun:
         table = KeyedTable(self.path(name), key, version, partition)
         self._add(name, rows, rows.writeStream.foreachBatch(lambda changes, _: table.upsert(changes)), "update")
 
+    @property
+    def _producer_options(self) -> dict[str, str]:
+        """An idempotent producer neither repeats nor reorders what it has to send again."""
+        servers = self.settings.brokers
+        return {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
+
     def publish(self, name: str, messages: DataFrame) -> None:
         """Send each message to its ``topic``: a subfolder of the output, exactly once, or Kafka, at least once."""
         log = to_log(messages)
         if self.settings.brokers:
-            writer = to_kafka(messages).writeStream.format("kafka")
-            writer.option("kafka.bootstrap.servers", self.settings.brokers).option("kafka.acks", "all")
+            writer = to_kafka(messages).writeStream.format("kafka").options(**self._producer_options)
         else:
             writer = log.writeStream.format("parquet").partitionBy("topic").option("path", self.path(name))
         self._add(name, log, writer)
 
+    def publish_batches(
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int, Send], None], schema: StructType
+    ) -> None:
+        """Like ``publish``, for messages that are made from a whole micro-batch and keep their order within a key.
+
+        ``handle`` gets each batch, its id, and a function to call once with the messages, in the columns of
+        ``schema``. A batch that it has finished is never handed to it again.
+        """
+
+        def send(messages: DataFrame, batch_id: int) -> None:
+            if self.settings.brokers:
+                to_kafka(in_key_order(messages)).write.format("kafka").options(**self._producer_options).save()
+            else:
+                log = to_log(messages, schema).withColumn("batch_id", F.lit(batch_id))
+                write_partitions(log, self.path(name), "topic", "batch_id")
+            self._print(name, messages)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            receipt = self.path(f"{name}/_published/{batch_id}")
+            if not storage.exists(self.spark, receipt):
+                with storage.cached(batch):
+                    handle(batch, batch_id, lambda messages: send(messages, batch_id))
+                storage.write_text(self.spark, receipt, "")
+
+        self._add_query(name, rows.writeStream.foreachBatch(write))
+        self._schemas[name] = schema
+
     def wait(self) -> None:
         """Run the declared outputs until they end. If one fails, stop the others and raise its error."""
         if self._feed.writers:
             self._run_queries(self._feed.writers)
+            if self.settings.more_input:
+                return self._begin_stage(self._stage + 1)
             for _ in self._feed.periods():
                 self._run_queries(self._writers)
         if self._end_marker.n_attached and not self.settings.more_input:

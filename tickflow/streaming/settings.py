@@ -11,6 +11,7 @@ from tickflow import session, storage
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 16 * 2**20
+_TAP_ROWS = 30
 
 
 class Mode(str, Enum):
@@ -55,7 +56,15 @@ class StreamSettings:
     )
     more_input: bool = _setting("in a replay, leave the windows open for a later instalment", False)
     console_rows: int = _setting("also print this many rows of each output's micro-batches", 0)
-    console_output: str | None = _setting("the one output to print, such as parsed_tickers, if not all", None)
+    console_output: str | None = _setting(
+        f"the one output to print, such as parsed_tickers; {_TAP_ROWS} rows of it unless --console-rows is given", None
+    )
+
+    def rows_to_print(self, output: str) -> int:
+        """How many rows of each of an output's micro-batches go to the console."""
+        if self.console_output is None:
+            return self.console_rows
+        return (self.console_rows or _TAP_ROWS) if output == self.console_output else 0
 
     @property
     def checkpoint_folder(self) -> str:

@@ -13,6 +13,7 @@ from tests.test_live import Feed, clock, spike
 from tests.test_restarts import forget_last_commits
 from tickflow.operators import provisional
 from tickflow.operators.bars import priced
+from tickflow.plans import replays
 from tickflow.sinks.topics import in_key_order
 from tickflow.sources.schemas import CANDLE_TOPIC, TICKER_TOPIC
 from tickflow.sources.topics import Topic
@@ -117,3 +118,14 @@ def test_a_failed_digest_leaves_its_error(spark, feed, tmp_path):
         detection.digest_shocks(run, Topic(str(tmp_path / "nowhere"), TICKER_TOPIC), feed.candles)
     (notice,) = tmp_path.glob("notices/*.txt")
     assert notice.read_text().startswith("digest_shocks failed") and "nowhere" in notice.read_text()
+
+
+def test_times_before_1970_and_in_microseconds_count(spark, tmp_path):
+    starts = [-60_000, 0, samples.MIDNIGHT_MS * 1000]
+    moves = [(start + step, price) for start in starts for step, price in enumerate((100.0, 101.0))]
+    log = [logged(tick(seq, 0, price), event_time_ms=time_ms) for seq, (time_ms, price) in enumerate(moves)]
+    samples.add_file(tmp_path, "ticker_log", log)
+    samples.add_file(tmp_path, "candle_log", [])
+    for job, time in ((replays.shock_digest_stream, "minute_ts"), (replays.provisional_spike_stream, "window_start")):
+        found = job(spark, str(tmp_path)).selectExpr(f"unix_millis({time}) AS start_ms")
+        assert rows_of(found, "start_ms") == [(start,) for start in starts]

@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tickflow import storage
 from tickflow.operators import contagion, cusum, factor, graphs, similarity, volatility
 from tickflow.plans import common_sql as sql
+from tickflow.session import temporarily
 from tickflow.sources.tables import read_table
 
 
@@ -53,6 +54,16 @@ def test_cusum_is_exact_for_a_drift_whose_runs_never_meet(spark, tmp_path):
     assert_same_rows(found, table(plain_cusum(str(tmp_path)), found.columns))
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 5])
+def test_cusum_carries_its_sums_from_one_arrow_batch_to_the_next(spark, tmp_path, batch_rows):
+    draw = random.Random(3)
+    ticks = [samples.tick(i, i, 100 + draw.randrange(7) / 10, f"USDT-{draw.choice('AAAABC')}") for i in range(200)]
+    samples.add_file(tmp_path, "ticks", [*ticks, *ticks[::9], samples.tick(200, 0, 5.0, "USDT-ALONE")])
+    with temporarily(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = cusum.cusum_shifts(read_table(spark, str(tmp_path), "ticks"), segment_ticks=33)
+        assert_same_rows(found, table(plain_cusum(str(tmp_path)), found.columns))
+
+
 def test_clipped_thresholds(spark, data_dir):
     expected = []
     for market, returns in fetch(sql.returns(), data_dir).groupby("market"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickflow.cli import BATCH_JOBS
 from tickflow.operators import bars, cusum, frames, medians, messages, tick_scans
 from tickflow.operators.blocks import TickBlocks, in_lanes
+from tickflow.session import temporarily
 from tickflow.sinks.tables import clustered
 from tickflow.sources.tables import read_table
 
@@ -101,3 +102,24 @@ def test_no_task_sorts_a_quarter_of_a_group_for_its_median(burst, as_if_large):
 def test_cusum_segments_are_bounded_within_one_millisecond(burst):
     segments = cusum.price_segments(burst.withColumn("event_time_ms", F.lit(0).cast("long")), 1_000)
     assert segments.agg(F.max(F.size("price"))).first()[0] == 1_000
+
+
+def test_cusum_brings_python_small_batches_however_long_its_segments_are(spark, monkeypatch):
+    n_ticks, price = 1_000_000, "double(100 + id % 2) AS price"
+    ticks = spark.range(n_ticks).selectExpr("'KRW-HOT' AS market", "id AS seq", "id AS event_time_ms", price)
+    n_batches, n_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(ticks).mapInArrow
+
+    def counted(batch):
+        n_batches.add(1)
+        n_large.add(int(batch.nbytes > 2**20))
+        return batch
+
+    def map_and_count(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(counted, batches)), schema)
+
+    monkeypatch.setattr(type(ticks), "mapInArrow", map_and_count)
+    with temporarily(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        assert cusum.cusum_shifts(ticks).count() == n_ticks - 1
+    assert n_batches.value > 0
+    assert n_large.value == 0

@@ -5,16 +5,21 @@ nevertheless cut into segments that run side by side. Each starts from a guess,
 the segment before it ends in another state than it assumed. Two runs of a segment agree from their first
 common shift onwards, so this usually settles in two passes, and it always ends with the exact result. These
 passes store only one ending per segment; the shifts are found once, from the settled states.
+
+A Python worker packs one segment at a time, and runs segments in short pieces, one Arrow batch of them at a time.
+Its memory therefore does not grow with the size of its task.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.ordering import EVENT_ORDER
@@ -31,6 +36,7 @@ _PACKED = (
 # What a segment hands to the next. A last price of 0 stands for none.
 _STATE = "struct<last_price: double, up: double, down: double>"
 _SHIFT = "market string, seq bigint, event_time_ms bigint, price double, cumulative_move double"
+_PIECE_TICKS = 16
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -47,15 +53,23 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(waiting)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], segment_ticks: int) -> Iterator[pa.RecordBatch]:
-    """Sorted ticks as a row per segment. A repeated price, as in a copy, changes no sum and is left out."""
-    for number, ticks in enumerate(_chunks(batches, segment_ticks), start=TaskContext.get().partitionId() << 32):
+def _price_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+    """Each batch's ticks by market. A repeated price, as in a copy, changes no sum and is left out."""
+    for ticks in batches:
         opens, moves = (np.append(True, pc.not_equal(ticks[key][1:], ticks[key][:-1])) for key in ("market", "price"))
-        ticks, opens = ticks.filter(opens | moves), opens[opens | moves]
-        offsets = np.append(np.flatnonzero(opens), len(ticks)).astype(np.int32)
-        about = {"market": ticks["market"].filter(opens), "segment": np.full(opens.sum(), number)}
-        lists = {name: pa.ListArray.from_arrays(offsets, ticks[name]) for name in _TICK}
-        yield pa.record_batch({**about, "last_price": ticks["price"].take(offsets[1:] - 1), **lists})
+        markets, changes = ticks["market"].filter(opens), ticks.select(_TICK).filter(opens | moves)
+        for row, (start, end) in enumerate(pairwise([*np.flatnonzero(opens[opens | moves]), len(changes)])):
+            yield markets.slice(row, 1), changes[start:end]
+
+
+def _pack(batches: Iterator[pa.RecordBatch], segment_ticks: int) -> Iterator[pa.RecordBatch]:
+    """Sorted ticks as a row per segment, each handed on as soon as it is complete."""
+    numbers = count(TaskContext.get().partitionId() << 32)
+    for market, pieces in groupby(_price_changes(batches), key=itemgetter(0)):
+        for ticks in _chunks(map(itemgetter(1), pieces), segment_ticks):
+            about = {"market": market, "segment": [next(numbers)], "last_price": ticks["price"][-1:]}
+            lists = {name: pa.ListArray.from_arrays([0, len(ticks)], ticks[name]) for name in _TICK}
+            yield pa.record_batch({**about, **lists})
 
 
 def price_segments(ticks: DataFrame, segment_ticks: int) -> DataFrame:
@@ -83,25 +97,58 @@ def _run(prices: np.ndarray, threshold: float, last_price: float, up: float, dow
     return shifts, (prices[-1], up, down)
 
 
-def _runs(segments: pa.RecordBatch, threshold: float) -> Iterator[tuple[dict, tuple]]:
-    for prices, entry in zip(segments["price"], segments["entry"].to_pylist()):
-        yield _run(prices.values.to_numpy(), threshold, **entry)
+def _in_pieces(segments: DataFrame, *names: str) -> DataFrame:
+    """The named lists cut into short pieces, a row each and in order; ``is_last`` marks the end of a segment.
+
+    Arrow batches are counted in rows, so a batch of whole segments would bring Python millions of ticks at once.
+    """
+    last = F.size("price") - 1
+
+    def piece(start: Column) -> Column:
+        end = F.least(start + _PIECE_TICKS - 1, last)
+
+        def part(name: str) -> Column:
+            # Within ``transform``, ``slice`` would copy the whole list for every piece.
+            return F.transform(F.sequence(start, end), lambda position: F.col(name)[position]).alias(name)
+
+        return F.struct(*map(part, names), (end == last).alias("is_last"))
+
+    starts = F.sequence(F.lit(0), last, F.lit(_PIECE_TICKS))
+    return segments.select(*_SEGMENT, "entry", F.inline(F.transform(starts, piece)))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[tuple[pa.RecordBatch, dict, list]]:
+    """Each batch of pieces, with its shifts by position among its ticks and the endings of the segments it ends."""
+    state = None
+    for pieces in batches:
+        is_last = pieces["is_last"].to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.append(True, is_last[:-1]))
+        shifts, endings, n_before = {}, [], 0
+        for (start, end), entry in zip(pairwise([*starts, len(pieces)]), pieces["entry"].take(starts).to_pylist()):
+            prices = pieces["price"][start:end].flatten().to_numpy()
+            found, state = _run(prices, threshold, *(state or entry.values()))
+            shifts.update((n_before + position, move) for position, move in found.items())
+            n_before += len(prices)
+            if is_last[end - 1]:
+                endings.append(state)
+                state = None
+        yield pieces, shifts, endings
 
 
 def _endings(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for segments in batches:
-        endings = pa.array([ending for _, ending in _runs(segments, threshold)], segments["entry"].type)
-        yield segments.select([*_SEGMENT, "entry"]).append_column("ending", endings)
+    for pieces, _, endings in _runs(batches, threshold):
+        if endings:
+            ended = pieces.select([*_SEGMENT, "entry"]).filter(pieces["is_last"])
+            yield ended.append_column("ending", pa.array(endings, pieces["entry"].type))
 
 
 def _shifts(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for segments in batches:
-        runs = enumerate(_runs(segments, threshold))
-        if found := [(row, *shift) for row, (shifts, _) in runs for shift in shifts.items()]:
-            rows, positions, moves = map(np.array, zip(*found))
-            places = segments["price"].offsets.to_numpy()[rows] + positions
-            ticks = {name: segments[name].values.take(places) for name in _TICK}
-            yield pa.record_batch({"market": segments["market"].take(rows), **ticks, "cumulative_move": moves})
+    for pieces, shifts, _ in _runs(batches, threshold):
+        if shifts:
+            places, moves = pa.array(shifts.keys()), pa.array(shifts.values())
+            rows = pc.list_parent_indices(pieces["price"]).take(places)
+            ticks = {name: pieces[name].flatten().take(places) for name in _TICK}
+            yield pa.record_batch({"market": pieces["market"].take(rows), **ticks, "cumulative_move": moves})
 
 
 def _settled_entries(segments: DataFrame, threshold: float) -> DataFrame:
@@ -121,13 +168,13 @@ def _settled_entries(segments: DataFrame, threshold: float) -> DataFrame:
             return checked.select(*_SEGMENT, "entry")
         again = segments.where(F.col("segment").between(first, last)).select(*_SEGMENT, "price").join(due, _SEGMENT)
         schema = f"market string, segment bigint, entry {_STATE}, ending {_STATE}"
-        corrected = again.mapInArrow(partial(_endings, threshold=threshold), schema)
+        corrected = _in_pieces(again, "price").mapInArrow(partial(_endings, threshold=threshold), schema)
         previous, states = checked, checked.where(~F.col("is_due")).select(*states.columns).union(corrected)
 
 
 def cusum_shifts(ticks: DataFrame, threshold: float = 0.005, segment_ticks: int = 500_000) -> DataFrame:
     """The ticks at which a market's summed log returns reach ``threshold``, upwards or downwards."""
     segments = materialize(price_segments(ticks, segment_ticks))
-    entered = segments.join(_settled_entries(segments, threshold), _SEGMENT)
+    entered = _in_pieces(segments.join(_settled_entries(segments, threshold), _SEGMENT), *_TICK)
     shifts, move = entered.mapInArrow(partial(_shifts, threshold=threshold), _SHIFT), F.col("cumulative_move")
     return shifts.select("seq", "market", "event_time_ms", "price", direction(move).alias("direction"), move)

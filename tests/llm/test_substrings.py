@@ -1,5 +1,7 @@
 """The two removers of repeated passages against brute force."""
 
+from itertools import islice
+
 import pytest
 
 from tests.llm import brute_force, corpus
@@ -38,3 +40,8 @@ def test_repeated_windows(spark, texts, as_if_large, monkeypatch, window_words,
     assert [(corpus.pairs(spans), kept) for spans, kept, *_ in found] == expected
     assert all(n_words - n_removed == len(brute_force.words_of(kept)) for _, kept, n_words, n_removed, _ in found)
     assert [longest for *_, longest in found] == brute_force.longest_repeats(texts, window_words)
+
+
+@pytest.mark.parametrize("window_words, lengths", [(20, [10, 20, 40]), (27, [14, 27, 54]), (1, [1, 2, 4])])
+def test_only_one_level_comes_before_the_window(window_words, lengths):
+    assert list(islice(doubling._lengths(window_words), 3)) == lengths

Doubling substring dedup: start at half the window

Symptom: repeated_windows shuffled 12.46 times its input: 6,348 MB written and read for 0.51 GB.
Evidence: The first level shuffles every window whatever its length (1,694 MB at 5 words, 1,681 MB at 10), so the 5-word level spared nothing and only added two shuffles.
Fix: Double from half the window, 10 words by default. Removal is still decided by doubling to 20 words, and the results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 738 -> 692 s, shuffle 5.94 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4341 -> 3695 s, shuffle 76.92 -> 40.22 GB, spill 0.00 -> 0.00 GB, read 49.06 -> 33.13 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 493 -> 493 s, shuffle 1.64 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 72 MB.

@@ -169,8 +169,12 @@ def _first_level(texts: DataFrame, length: int, passes: int) -> DataFrame:
 
 
 def _lengths(window_words: int) -> Iterator[int]:
-    """Doubling lengths, from a quarter of the window through the window itself. Odd lengths have overlapping halves."""
-    yield from sorted({-(-window_words // 4), -(-window_words // 2)} - {window_words})
+    """Doubling lengths, from half of the window on. An odd window has overlapping halves.
+
+    The first level shuffles every window however short it is, so a level before this one would spare nothing.
+    """
+    if window_words > 1:
+        yield -(-window_words // 2)
     yield from (window_words << doublings for doublings in count())
 
 

@@ -5,6 +5,7 @@ from itertools import islice
 import pytest
 
 from tests.llm import brute_force, corpus
+from tests.work import work_of
 from tickflow.llm import doubling
 from tickflow.llm.suffix_dedup import remove_repeated_bytes
 
@@ -45,3 +46,27 @@ def test_repeated_windows(spark, texts, as_if_large, monkeypatch, window_words,
 @pytest.mark.parametrize("window_words, lengths", [(20, [10, 20, 40]), (27, [14, 27, 54]), (1, [1, 2, 4])])
 def test_only_one_level_comes_before_the_window(window_words, lengths):
     assert list(islice(doubling._lengths(window_words), 3)) == lengths
+
+
+@pytest.mark.parametrize("window_words", [1, 7])
+def test_repeated_windows_in_tangled_texts_with_odd_ids(spark, rng, as_if_large, window_words):
+    """Two words make many overlapping repeats, each first seen in another text or earlier in its own."""
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(30))) for _ in range(60)]
+    texts += [" ".join((rng.choices("abc", k=period) * 27)[:27]) for period in (1, 1, 2, 3, 3, 5)]
+    rng.shuffle(texts)
+    texts += [None, "", "d e " * 9, "d e " * 9, texts[0]]
+    ids = [*range(len(texts) - 3), 900, 900, None]
+    cleaned = doubling.remove_repeated_windows(corpus.frame(spark, texts, ids), window_words).toArrow()
+    found = cleaned.sort_by([("doc_id", "ascending"), ("n_removed", "ascending")]).to_pylist()
+    expected = brute_force.without_repeated_windows(texts, window_words)
+    assert [(corpus.pairs(row["removed_spans"]), row["kept_text"]) for row in found] == expected
+    assert [row["longest_repeat"] for row in found] == brute_force.longest_repeats(texts, window_words)
+
+
+def test_copied_and_periodic_passages_are_not_shuffled_window_by_window(spark, rng, tmp_path):
+    texts = [corpus.prose(rng, 600) for _ in range(30)] * 2 + [f"{corpus.prose(rng, 3)} " * 200 for _ in range(30)]
+    corpus.frame(spark, texts).write.parquet(folder := str(tmp_path / "documents"))
+    work = work_of(spark, tmp_path, lambda: doubling.remove_repeated_windows(spark.read.parquet(folder)).toArrow())
+    n_words = 600 * len(texts)
+    assert work.bytes_shuffled < 30 * n_words
+    assert work.rows_shuffled < n_words / 2

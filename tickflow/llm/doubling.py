Doubling substring dedup: shuffle runs of windows

Symptom: repeated_windows still shuffled 10.79 times its input: 5,494 MB written and read for 0.51 GB.
Evidence: Every level after the first sent each surviving window to its name and back, so a copied passage was shuffled word by word at every length, about 2,800 MB in all.
Fix: Name repeated windows after their first occurrence, so that a copied or periodic passage becomes a few short rows. Later levels count, compare and join those rows. Lengths and results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 738 -> 692 s, shuffle 5.94 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4341 -> 3695 s, shuffle 76.92 -> 40.22 GB, spill 0.00 -> 0.00 GB, read 49.06 -> 33.13 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 493 -> 493 s, shuffle 1.64 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 72 MB.

@@ -4,19 +4,22 @@ Every short window gets a 64-bit *name*. A window can repeat only if both of its
 windows whose name occurs twice and names the windows of twice the length by the names of their halves (Karp, Miller
 and Rosenberg, 1972). Levels follow until no candidate survives, and only the first reads the texts.
 
-A level shuffles its candidates twice: by name to compare them, and back by document to extend them. They travel
+The first level shuffles single windows: by name to compare them, and back by document to extend them. They travel
 as packed arrays, a row for each slice of input and bucket, since a Spark row each would triple their size.
+
+Each level renames its survivors after the *place* where they first occur. Along a copied passage the names then count
+up by one, so the later levels shuffle one short row for a whole *run* of windows.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import (
@@ -45,12 +48,18 @@ _RESULTS = (
     "longest_repeat long"
 )
 _PACKED = "bucket long, names binary, rows binary, starts binary, marks binary"
-_RUNS = "row long, start int, n_windows int, names binary, marks binary"
+# Consecutive windows of a text, whose starts, places and names count up from those of the first. Where a text goes on
+# repeating a run, one row stands for ``n_copies`` of it that begin ``period`` words apart.
+_RUNS = "row long, start int, n_windows int, n_copies int, period int, place long, name long, mark byte"
+_EXTENT = ("start", "n_windows", "n_copies", "period")
 _SLICE_BYTES = 2**21
 _WINDOWS_PER_BUCKET = 2**19
+# A run's names lie in one block of 128. All the runs that a block can hold have fewer windows than a bucket.
+_BLOCK_BITS = 7
 _LEAST_USUAL_WORD_BYTES = 5
-# What is known of a window: nothing yet, that it occurs again, or that it has also occurred before.
-_UNSEEN, _REPEATED, _LATER = range(3)
+# What is known of a window: nothing yet, that it occurs again, that it has also occurred before, or that it has done
+# so in its own slice of input. Such a window is named after that place until the first one of all is known.
+_UNSEEN, _REPEATED, _LATER, _LATER_IN_SLICE = range(4)
 
 
 class _Windows(NamedTuple):
@@ -59,9 +68,13 @@ class _Windows(NamedTuple):
     starts: np.ndarray
     marks: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "_Windows":
+    def take(self, chosen: np.ndarray | slice) -> "_Windows":
         return self._make(values[chosen] for values in self)
 
+    def places(self) -> np.ndarray:
+        """A hash of each window's row plus its start. The hash is halved so that no sum overflows a bigint."""
+        return ((mix(self.rows).view(np.int64) >> 1) + self.starts).view(np.uint64)
+
 
 def _unpack(packed: pa.Table) -> _Windows:
     kinds = zip(_Windows._fields, (np.uint64, np.int64, np.int32, np.uint8))
@@ -75,8 +88,59 @@ def _pack(windows: _Windows, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch
     return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].view(np.int64), **packed})
 
 
+def _in_text_order(windows: _Windows) -> _Windows:
+    documents = pa.array(windows.rows).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return windows.take(sort_keys((documents * (int(windows.starts.max()) + 1) + windows.starts).view(np.uint64))[0])
+
+
+def _any_changes(*columns: np.ndarray) -> np.ndarray:
+    return reduce(np.logical_or, map(changes, columns))
+
+
+def _to_runs(windows: _Windows) -> pa.Table:
+    """Join each window to the one before it in the arrays where it continues its run, and then fold the copies."""
+    opens = _any_changes(windows.rows, windows.marks, windows.names >> _BLOCK_BITS)
+    opens[1:] |= (np.diff(windows.starts) != 1) | (np.diff(windows.names) != 1)
+    offsets = run_offsets(opens)
+    sizes = np.int32(np.diff(offsets))
+    order = np.lexsort((sizes, windows.names[opens], windows.rows[opens]))
+    firsts, sizes = windows.take(offsets[order]), sizes[order]
+    # A text's first copy of a run keeps a row of its own, since it alone may be the earliest of all.
+    is_new = _any_changes(firsts.rows, firsts.marks, firsts.names, sizes)
+    periods = np.where(is_new, 0, firsts.starts - np.roll(firsts.starts, 1))
+    folded = np.flatnonzero(is_new | changes(periods))
+    firsts = firsts.take(folded)
+    runs = {
+        "row": firsts.rows,
+        "start": firsts.starts,
+        "n_windows": sizes[folded],
+        "n_copies": np.int32(np.diff(folded, append=len(sizes))),
+        "period": periods[folded],
+        "place": firsts.places().view(np.int64),
+        "name": firsts.names.view(np.int64),
+        "mark": firsts.marks.view(np.int8),
+    }
+    return pa.table(runs)
+
+
+def _window_starts(start: np.ndarray, n_windows: np.ndarray, n_copies: np.ndarray, period: np.ndarray) -> np.ndarray:
+    copy_starts = np.repeat(start, n_copies) + ranges(0, n_copies) * np.repeat(period, n_copies)
+    return ranges(copy_starts, np.repeat(n_windows, n_copies))
+
+
+def _from_runs(runs: pa.Table) -> _Windows:
+    start, n_windows, n_copies, period = (runs[column].to_numpy() for column in _EXTENT)
+    starts = _window_starts(start, n_windows, n_copies, period).astype(np.int32)
+    names = ranges(np.repeat(runs["name"].to_numpy(), n_copies), np.repeat(n_windows, n_copies))
+    rows, marks = (np.repeat(runs[column].to_numpy(), n_windows * n_copies) for column in ("row", "mark"))
+    return _Windows(names.view(np.uint64), rows, starts, marks.view(np.uint8))
+
+
 def _compare(windows: _Windows) -> _Windows:
-    """Mark the windows whose name occurs more than once among these, and all of them but the earliest as later."""
+    """Mark the windows whose name occurs more than once among these, and all of them but the earliest as later.
+
+    Every window is also renamed after the place of the earliest with its name, which may be itself.
+    """
     order, groups = group_keys(windows.names)
     sizes = np.diff(groups)
     shared, sizes = order[ranges(groups[:-1][sizes > 1], sizes[sizes > 1])], sizes[sizes > 1]
@@ -85,9 +149,10 @@ def _compare(windows: _Windows) -> _Windows:
         return values == np.repeat(np.minimum.reduceat(values, np.cumsum(sizes) - sizes), sizes)
 
     earliest = is_least(np.where(is_least(windows.rows[shared]), windows.starts[shared], np.iinfo(np.int32).max))
-    marks = windows.marks.copy()
+    names, marks = windows.places(), windows.marks.copy()
+    names[shared] = np.repeat(names[shared[earliest]], sizes)
     marks[shared] = np.maximum(marks[shared], _LATER - earliest)
-    return windows._replace(marks=marks)
+    return windows._replace(names=names, marks=marks)
 
 
 def _deal(names: np.ndarray, rows: np.ndarray, starts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
@@ -99,6 +164,9 @@ def _deal(names: np.ndarray, rows: np.ndarray, starts: np.ndarray, n_buckets: in
     windows = _compare(_Windows(names, rows, starts.astype(np.int32), np.full(len(names), _UNSEEN, np.uint8)))
     keys, later = names.copy(), windows.marks == _LATER
     keys[later] = mix(rows[later])
+    windows.marks[later] = _LATER_IN_SLICE
+    # The earliest have yet to meet their equals from other slices, so they keep their hashes.
+    np.copyto(windows.names, names, where=~later)
     return _pack(windows, keys, n_buckets)
 
 
@@ -115,32 +183,38 @@ def _first_candidates(
         yield _deal(names[chosen], docs["row"].to_numpy()[owners], firsts - words.offsets[owners], n_buckets)
 
 
-def _doubled_candidates(batches: Iterator[pa.RecordBatch], step: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    for runs in sliced(batches, "names", _SLICE_BYTES):
-        halves, offsets = from_binary(runs["names"], np.uint64)
-        n_windows = np.diff(offsets) - step
-        left = ranges(offsets[:-1], n_windows)
-        rows, starts = np.repeat(runs["row"].to_numpy(), n_windows), ranges(runs["start"].to_numpy(), n_windows)
-        yield _deal(mix(halves[left] * GOLDEN + halves[left + step]), rows, starts, n_buckets)
+def _doubled(halves: _Windows, step: int) -> _Windows:
+    """The windows that are ``step`` words longer and hold only given ones, which must come in text order."""
+    left, right = halves.take(slice(None, -step)), halves.take(slice(step, None))
+    # Where the names of both halves count up, their difference stays the same and so the new names count up too.
+    names = left.names + mix((right.names - left.names) * GOLDEN)
+    return left._replace(names=names).take((left.rows == right.rows) & (left.starts + step == right.starts))
+
+
+def _doubled_candidates(runs: pa.Table, step: int) -> pa.Table:
+    """The candidates of the next level in a bucket of documents."""
+    return _to_runs(_doubled(_in_text_order(_from_runs(runs)), step))
 
 
 def _survivors(packed: pa.Table, n_buckets: int) -> pa.Table:
     """The repeated windows of a bucket of names, addressed to the buckets of their documents."""
-    windows = _compare(_unpack(packed))
+    candidates = _unpack(packed)
+    windows = _compare(candidates)
+    np.copyto(windows.names, candidates.names, where=candidates.marks == _LATER_IN_SLICE)
     windows = windows.take(np.flatnonzero(windows.marks != _UNSEEN))
     return pa.table(_pack(windows, mix(windows.rows), n_buckets))
 
 
 def _runs(packed: pa.Table) -> pa.Table:
     """The windows of a bucket of documents, as runs of consecutive ones."""
-    windows = _unpack(packed)
-    documents = pa.array(windows.rows).dictionary_encode().indices.to_numpy().astype(np.int64)
-    order, places = sort_keys((documents * (int(windows.starts.max()) + 2) + windows.starts).view(np.uint64))
-    offsets = run_offsets(changes(places.view(np.int64) - np.arange(len(places))))
-    firsts = order[offsets[:-1]]
-    runs = {"row": windows.rows[firsts], "start": windows.starts[firsts], "n_windows": np.int32(np.diff(offsets))}
-    names, marks = (to_binary(values[order], offsets) for values in (windows.names, windows.marks))
-    return pa.table({**runs, "names": names, "marks": marks})
+    return _to_runs(_in_text_order(_unpack(packed)))
+
+
+def _first_occurrences(runs: pa.Table) -> pa.Table:
+    """The earliest window of each repeated name in a bucket of blocks, still under that name."""
+    windows = _from_runs(runs)
+    windows = windows._replace(marks=_compare(windows).marks)
+    return _to_runs(windows.take(np.flatnonzero(windows.marks == _REPEATED)))
 
 
 def _n_buckets(rows: DataFrame, n_windows: Column) -> int:
@@ -151,8 +225,36 @@ def _compared(candidates: DataFrame, n_buckets: int) -> DataFrame:
     return candidates.groupBy("bucket").applyInArrow(lambda packed: _survivors(packed, n_buckets), _PACKED)
 
 
-def _as_runs(survivors: DataFrame, length: int) -> DataFrame:
-    return survivors.groupBy("bucket").applyInArrow(_runs, _RUNS).withColumn("length", F.lit(length).cast("long"))
+def _as_runs(survivors: DataFrame) -> DataFrame:
+    return survivors.groupBy("bucket").applyInArrow(_runs, _RUNS)
+
+
+def _block(name: Column) -> Column:
+    return F.shiftright(name, _BLOCK_BITS)
+
+
+def _in_buckets(runs: DataFrame, key: Column, n_buckets: int) -> GroupedData:
+    bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias("bucket")
+    return runs.select(bucket, "row", *_EXTENT, "name", "mark").groupBy("bucket")
+
+
+def _renamed(runs: DataFrame, known: DataFrame, old: str, new: str) -> DataFrame:
+    """The parts of runs whose names are ``old`` values of the ``known`` runs, named by the matching ``new`` values."""
+    name, n_further = F.col("name"), F.col("n_windows") - 1
+    last_old = F.col(old) + n_further
+    blocks = F.explode(F.sequence(_block(F.col(old)), _block(last_old)))
+    renames = known.select(blocks, old, last_old, new).toDF("block", "first_old", "last_old", "first_new")
+    first, last = F.greatest(name, "first_old"), F.least(name + n_further, "last_old")
+    # Both sides grow with the corpus, so neither is held in memory. A block has at most one rename for each name.
+    return runs.join(renames.hint("merge"), (_block(name) == F.col("block")) & (first <= last)).select(
+        "row",
+        (F.col("start") + (first - name)).cast("int").alias("start"),
+        (last - first + 1).cast("int").alias("n_windows"),
+        "n_copies",
+        "period",
+        (F.col("place") + (first - name)).alias("place"),
+        (F.col("first_new") + (first - F.col("first_old"))).alias("name"),
+    )
 
 
 def _first_level(texts: DataFrame, length: int, passes: int) -> DataFrame:
@@ -163,11 +265,31 @@ def _first_level(texts: DataFrame, length: int, passes: int) -> DataFrame:
     in_order = texts.sortWithinPartitions("row")
     shares = [in_order.mapInArrow(partial(deal, share=share), _PACKED) for share in range(passes)]
     survivors = [store(_compared(candidates, n_buckets)) for candidates in shares]
-    runs = store(_as_runs(reduce(DataFrame.union, survivors), length))
+    compared = store(_as_runs(reduce(DataFrame.union, survivors)))
     release(*survivors)
+    pending = F.col("mark") == _LATER_IN_SLICE
+    named = compared.where(~pending).drop("mark")
+    runs = store(named.unionByName(_renamed(compared.where(pending), named, old="place", new="name")))
+    release(compared)
     return runs
 
 
+def _next_level(runs: DataFrame, step: int, n_buckets: int) -> DataFrame:
+    """The runs of repeated windows that are ``step`` words longer than those of the given ones.
+
+    Equal runs are counted before they are compared, so a passage that many texts share does not crowd a bucket.
+    """
+    by_document = _in_buckets(runs.withColumn("mark", F.lit(_UNSEEN).cast("byte")), F.col("row"), n_buckets)
+    candidates = store(by_document.applyInArrow(lambda halves: _doubled_candidates(halves, step), _RUNS))
+    mark = F.when(F.sum("n_copies") > 1, _REPEATED).otherwise(_UNSEEN).cast("byte").alias("mark")
+    counted = candidates.groupBy("name", "n_windows").agg(F.min(F.struct("row", "start")).alias("earliest"), mark)
+    distinct = counted.select("*", "earliest.*", F.lit(1).alias("n_copies"), F.lit(0).alias("period"))
+    by_block = _in_buckets(distinct, _block(F.col("name")), n_buckets)
+    longer = store(_renamed(candidates, by_block.applyInArrow(_first_occurrences, _RUNS), old="name", new="place"))
+    release(candidates)
+    return longer
+
+
 def _lengths(window_words: int) -> Iterator[int]:
     """Doubling lengths, from half of the window on. An odd window has overlapping halves.
 
@@ -178,32 +300,34 @@ def _lengths(window_words: int) -> Iterator[int]:
     yield from (window_words << doublings for doublings in count())
 
 
-def _repeated_runs(texts: DataFrame, window_words: int, passes: int) -> DataFrame:
-    """Runs of repeated windows of each ``length`` from ``window_words`` on. Those of that length keep their marks."""
-    lengths = _lengths(window_words)
-    length = next(lengths)
-    runs = _first_level(texts, length, passes)
-    results = {"names": F.lit(None).cast("binary"), "marks": F.when(F.col("length") == window_words, F.col("marks"))}
-    while True:
-        step = next(lengths) - length
-        extensible = runs.where((F.col("length") == length) & (F.col("n_windows") > step))
-        finished = runs.where(F.col("length") >= window_words).withColumns(results)
-        if not (n_buckets := _n_buckets(extensible, F.col("n_windows") - step)):
-            return finished
-        deal = partial(_doubled_candidates, step=step, n_buckets=n_buckets)
-        survivors = _compared(extensible.select("row", "start", "names").mapInArrow(deal, _PACKED), n_buckets)
-        length += step
-        previous, runs = runs, store(_as_runs(survivors, length).union(finished))
-        release(previous)
+def _repeated_runs(texts: DataFrame, window_words: int, passes: int) -> dict[int, DataFrame]:
+    """The stored runs of repeated windows by their length, up to the first length that has none."""
+    runs = _first_level(texts, next(_lengths(window_words)), passes)
+    levels = {}
+    for length, next_length in pairwise(_lengths(window_words)):
+        levels[length] = runs
+        if not (n_buckets := _n_buckets(runs, F.col("n_windows") * F.col("n_copies"))):
+            break
+        runs = _next_level(runs, next_length - length, n_buckets)
+    return levels
+
+
+def _by_row(levels: dict[int, DataFrame], window_words: int) -> DataFrame:
+    """For each text with a repeated window, the ``longest`` length that repeats and its ``runs`` of later windows."""
+    by_length = (runs.withColumn("length", F.lit(length).cast("long")) for length, runs in levels.items())
+    repeated = reduce(DataFrame.union, by_length).where(F.col("length") >= window_words)
+    longest = repeated.groupBy("row").agg(F.max("length").alias("longest"))
+    later = repeated.where((F.col("length") == window_words) & (F.col("name") != F.col("place")))
+    both = longest.unionByName(later.select("row", F.struct(*_EXTENT).alias("run")), allowMissingColumns=True)
+    return both.groupBy("row").agg(F.collect_list("run").alias("runs"), F.max("longest").alias("longest"))
 
 
 def _remove(column: pa.Array, runs: pa.ListArray, longest: pa.Array, window_words: int) -> list[np.ndarray | pa.Array]:
     words = split_words(column)
-    run_starts, run_marks = runs.flatten().flatten()
-    marks, offsets = from_binary(run_marks)
+    run_starts, *shapes = (values.to_numpy() for values in runs.flatten().flatten())
     # A gap after each text keeps spans of neighbouring texts from joining.
     apart = words.offsets + np.arange(len(words.offsets))
-    later = ranges(run_starts.to_numpy() + apart[owners_of(list_offsets(runs))], np.diff(offsets))[marks == _LATER]
+    later = np.sort(_window_starts(run_starts + apart[owners_of(list_offsets(runs))], *shapes))
     starts, stops = merge_spans(later, later + window_words)
     by_text = np.searchsorted(starts, apart)
     owners = owners_of(by_text)
@@ -228,8 +352,8 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = 20, passes: int
     if window_words < 1 or passes < 1:
         raise ValueError("window_words and passes must be positive")
     rows = keyed(docs, _RESULTS)
-    runs = _repeated_runs(rows.select("row", F.col("doc.text").alias("text")), window_words, passes)
-    marked = F.sort_array(F.collect_list(F.when(F.col("marks").isNotNull(), F.struct("start", "marks"))))
-    by_row = runs.groupBy("row").agg(marked.alias("runs"), F.max("length").alias("longest"))
+    levels = _repeated_runs(rows.select("row", F.col("doc.text").alias("text")), window_words, passes)
+    by_row = store(_by_row(levels, window_words))
+    release(*levels.values())
     remove = batch_function(_RESULTS, partial(_remove, window_words=window_words))
     return unkeyed(rows.join(by_row, "row", "left"), remove("doc.text", "runs", "longest"))

@@ -7,6 +7,7 @@ import pytest
 from tests import samples
 from tests.compare import rows_of
 from tests.samples import tick
+from tests.work import work_of
 from tickflow.operators import retention
 from tickflow.plans.tables import tick_archive_retention
 
@@ -31,3 +32,30 @@ def test_nothing_is_published_if_a_bar_would_change(spark, tmp_path, monkeypatch
     with pytest.raises(retention.BarsChanged):
         tick_archive_retention(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_passes_over_the_kept_ticks_do_not_read_the_cold_ones(spark, tmp_path):
+    ticks = [tick(seq, seq / 100 - 20, 1.0 + seq % 7) for seq in range(2_001)]
+    samples.add_file(tmp_path, "ticks", ticks)
+    work = work_of(spark, tmp_path, lambda: tick_archive_retention(spark, str(tmp_path)))
+    # Nearly all ticks are cold: four passes read them in the input, and two lay them out in the cold table.
+    assert work.rows_read < 6.1 * len(ticks)
+
+
+UNNAMED = [{**tick(seq, seq - 9, 1.0), "exchange": None, "market": None, "asset": None} for seq in range(3)]
+
+
+@pytest.mark.parametrize(
+    "ticks, kept, cold",
+    [
+        ([], [], []),
+        ([tick(1, 1, 1.0)] * 2, [(1, "full")], []),
+        ([tick(1, -1, None, received_at=samples.at(1))] * 2, [], [(1,)]),
+        ([*UNNAMED * 2, tick(3, 1, None)], [(0, "thinned"), (2, "thinned"), (3, "full")], [(1,)]),
+    ],
+    ids=["no ticks", "none old", "all cold", "null instrument"],
+)
+def test_any_tier_may_be_empty(spark, tmp_path, ticks, kept, cold):
+    samples.add_file(tmp_path, "ticks", ticks)
+    assert rows_of(tick_archive_retention(spark, str(tmp_path), str(tmp_path / "out")), "seq", "tier") == kept
+    assert rows_of(spark.read.schema("seq long").parquet(str(tmp_path / "out/cold_ticks")), "seq") == cold

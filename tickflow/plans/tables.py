@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from tickflow.functions.ordering import EVENT_ORDER
 from tickflow.functions.times import MINUTE_MS, utc_date
 from tickflow.operators import archive, bars, candles, messages, retention
-from tickflow.sinks.tables import KeyedTable, clustered, read_stored, store, store_by_date, with_date, with_hour
+from tickflow.sinks.tables import (
+    KeyedTable,
+    clustered,
+    read_stored,
+    store,
+    store_by_date,
+    unsorted_writes,
+    with_date,
+    with_hour,
+)
 from tickflow.sources.schemas import INSTRUMENT
 from tickflow.sources.tables import Dates, read_table, read_tables
 from tickflow.storage import materialize, release, scratch_folder
@@ -51,7 +60,10 @@ def tick_archive_retention(spark: SparkSession, data_dir: str, output: str | Non
     output = output or scratch_folder(spark)
     ticks = read_table(spark, data_dir, "ticks")
     cutoff_ms = retention.last_midnight_ms(ticks)
-    tiered, is_cold = materialize(retention.assign_tiers(ticks, cutoff_ms)), F.col("tier") == retention.COLD
+    # Every later pass wants either the kept ticks or the cold ones, and skips the files of the others.
+    with unsorted_writes(spark):
+        tiered = materialize(retention.assign_tiers(ticks, cutoff_ms), partition_by="tier")
+    is_cold = F.col("tier") == retention.COLD
     retention.check_same_bars(ticks, tiered.where(~is_cold))
 
     cold = KeyedTable(f"{output}/cold_ticks", ["seq"], ["received_at"], "date")

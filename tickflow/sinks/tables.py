@@ -1,6 +1,7 @@
 """Partitioned Parquet tables whose writes can be repeated safely."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql.types import StructType
 from tickflow import storage
 from tickflow.functions.times import HOUR_MS, floor_ms, utc_date
 from tickflow.operators.versions import newest_rows
+from tickflow.session import defaults
+
+# Four open files buffer no more together than one does with Parquet's usual row groups of 128 MB.
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4", "parquet.block.size": str(32 * 2**20)}
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,6 +34,11 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task that writes to up to three partitions keeps their files open, and so need not sort."""
+    return defaults(spark, _SEVERAL_OPEN_FILES)
+
+
 def clustered(rows: DataFrame, *order: str) -> DataFrame:
     """Give each task an equal, contiguous share of the rows in the given order, ready to be written.
 

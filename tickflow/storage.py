@@ -109,15 +109,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, into a scratch table that outlives any executor.
 
     This cuts their lineage, and it gives Spark their real size: a later join broadcasts them if they
-    are below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+    are below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. A filter on the ``partition_by``
+    column, which comes last, reads only the files of the values that it wants.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _SCRATCH_FOLDERS[table] = folder
     return table

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import rows_of, run_sql
 from tests.samples import logged, tick
+from tests.work import work_of
 from tickflow.functions.times import CALENDAR_MS, iso_text, utc_date
 from tickflow.operators.messages import ticker_table
 from tickflow.operators.quality import minute_stamp_problems
 from tickflow.plans.tables import archive_republish
+from tickflow.session import temporarily
 from tickflow.sinks.topics import to_kafka
 from tickflow.sources.topics import Topic, from_kafka
 
@@ -32,6 +34,23 @@ def test_republished_messages_parse_back_to_the_archive(spark, data_dir):
         assert (row.event_time, row.minute_ts) == (wanted.get("event_time"), wanted.get("minute_ts"))
 
 
+def test_republishing_deduplicates_once_and_splits_a_busy_day(spark, tmp_path):
+    ticks = [tick(0, -1, None), *(tick(seq, 1, 2.0) for seq in range(1, 2_000))]
+    left_out = [{**tick(2_000, 1, 2.0), "market": None}, tick(2_001, 1, 2.0, event_time_ms=None)]
+    samples.add_file(tmp_path, "ticks", ticks * 2 + left_out)
+    samples.add_file(tmp_path, "candles", [])
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with temporarily(spark, small_tasks):
+        work = work_of(spark, tmp_path, lambda: archive_republish(spark, str(tmp_path), str(tmp_path)))
+    assert work.rows_fetched == work.rows_shuffled
+    assert rows_of(spark.read.parquet(f"{tmp_path}/messages"), "seq") == [(seq,) for seq in range(2_000)]
+    quiet_day, busy_day = sorted((tmp_path / "messages/topic=market-ticker").iterdir())
+    assert len([*quiet_day.glob("*.parquet")]) == 1 < len([*busy_day.glob("*.parquet")])
+
+
 def test_iso_text_and_date_agree_with_python(spark):
     skipped_by_summer_time = 1_741_487_400_000
     times = [CALENDAR_MS[0], -1, 0, 10, samples.ms(-0.001), samples.ms(0), skipped_by_summer_time, CALENDAR_MS[1]]

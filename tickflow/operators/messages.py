@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.functions.json_values import to_json_object, with_json_object
-from tickflow.functions.times import MINUTE_MS, floor_ms, is_time, iso_text, timestamp_or_null
+from tickflow.functions.times import MINUTE_MS, floor_ms, is_time, iso_text, timestamp_or_null, utc_date
 from tickflow.functions.values import all_present, finite
 from tickflow.sources.schemas import (
     CANDLE_MESSAGE,
@@ -107,8 +107,10 @@ def encode_archive(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     """Archived rows with a market and an event time as messages keyed by market, each ``seq`` once."""
 
     def publishable(rows: DataFrame) -> DataFrame:
-        # Rows are deduplicated and laid out by arrival while they are narrow; the JSON is never shuffled.
-        return rows.where(all_present("market") & is_time()).distinct().repartitionByRange("seq")
+        # Rows are deduplicated and gathered by day of arrival while they are narrow; the JSON is never shuffled.
+        # Rebalancing splits a large day by its shuffled size, where ranges would need a pass to sample the rows.
+        distinct = rows.where(all_present("market") & is_time()).distinct()
+        return distinct.withColumn("day", utc_date(F.unix_millis("received_at"))).hint("rebalance", "day")
 
     def message(topic: str, value: Column) -> list[Column]:
         key = F.col("market").cast("binary").alias("msg_key")
